@@ -13,6 +13,7 @@ from tidemark.runtime import checkpointed
 BROADCAST_ITEMS = ("spark.tidemark.broadcastItems", "1000000")
 HOT_KEY_ROWS = ("spark.tidemark.hotKeyRows", "2000000")
 
+MAX_HOT_KEYS = 100_000
 STREAM_SHARDS = 16
 
 Order = Sequence[Column | str]
@@ -47,20 +48,25 @@ class Lookup:
         if self.is_small:
             return facts, F.broadcast(self.table), self.keys
         if facts.isStreaming:
-            facts, table = (side.withColumn("_shards", F.lit(STREAM_SHARDS)) for side in (facts, self.table))
+            facts = facts.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {STREAM_SHARDS})"))
+            table = self.table.withColumn("_shards", F.lit(STREAM_SHARDS))
         else:
+            # Rows keep their order in a checkpoint, so a retried task salts them the same way.
             facts = checkpointed(facts)
-            hot = self._hot_keys(facts)
-            facts, table = (side.join(hot, self.keys, "left").fillna({"_shards": 1}) for side in (facts, self.table))
-        facts = facts.withColumn("_salt", F.expr("spark_partition_id() % _shards")).drop("_shards")
-        table = table.withColumn("_salt", F.expr("explode(sequence(0, _shards - 1))")).drop("_shards")
-        return facts, table.hint("merge"), [*self.keys, "_salt"]
+            hot = F.broadcast(self._hot_keys(facts))
+            # A null key matches nothing, so such facts can go to any task.
+            salt = f"if({' OR '.join(f'{key} IS NULL' for key in self.keys)}, _salt, _salt % coalesce(_shards, 1))"
+            counted = facts.withColumn("_salt", F.monotonically_increasing_id())
+            facts = counted.join(hot, self.keys, "left").withColumn("_salt", F.expr(salt))
+            table = self.table.join(hot, self.keys, "left")
+        table = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))"))
+        return facts.drop("_shards"), table.drop("_shards").hint("merge"), [*self.keys, "_salt"]
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
+        """The keys that need several tasks. Any beyond ``MAX_HOT_KEYS`` holds too small a share to matter."""
         limit = int(facts.sparkSession.conf.get(*HOT_KEY_ROWS))
-        shards = F.expr(f"int(ceil(count(*) / {limit})) AS _shards")
-        hot = Lookup(facts.groupBy(*self.keys).agg(shards).where("_shards > 1"), self.keys)
-        return hot.table.hint("broadcast" if hot.is_small else "merge")
+        shards = facts.groupBy(*self.keys).agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
+        return checkpointed(shards.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
