@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from tidemark.operators.graph import TASK_LINKS
-from tidemark.operators.skew import BROADCAST_ITEMS, HOT_KEY_ROWS
 from tidemark.plans.warehouse import Warehouse
 from tidemark.runtime import build_session
+from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS, TASK_LINKS
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -59,9 +58,9 @@ def as_if_large(configure):
     """Make small inputs take the paths meant for large ones: no broadcast, salted keys, no merged partitions."""
     configure(
         {
-            BROADCAST_ITEMS[0]: "0",
-            HOT_KEY_ROWS[0]: "5",
-            TASK_LINKS[0]: "0",
+            BROADCAST_ITEMS.key: "0",
+            HOT_KEY_ROWS.key: "5",
+            TASK_LINKS.key: "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )

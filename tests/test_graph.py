@@ -5,7 +5,8 @@ from itertools import pairwise
 from tests.builders import frame
 from tests.compare import tuples
 from tidemark.operators.encounters import encounter_groups
-from tidemark.operators.graph import TASK_LINKS, connected_components, hops_from
+from tidemark.operators.graph import connected_components, hops_from
+from tidemark.settings import TASK_LINKS
 
 LINKS = "node string, other string"
 
@@ -52,7 +53,7 @@ def test_components_equal_a_flood_fill(spark):
 
 
 def test_components_by_joins_alone(spark, configure):
-    configure({TASK_LINKS[0]: "0"})
+    configure({TASK_LINKS.key: "0"})
     assert_components_match(spark, tangle(40))
 
 
@@ -62,7 +63,7 @@ def test_hops_equal_a_breadth_first_search(spark):
 
 
 def test_hops_by_joins_alone(spark, configure):
-    configure({TASK_LINKS[0]: "0"})
+    configure({TASK_LINKS.key: "0"})
     assert_hops_match(spark, tangle(9), ["c001", "c005", "s2", "s1"])
 
 

@@ -10,10 +10,11 @@ from tidemark.operators import areas, staging
 from tidemark.operators.nearest import nearest_area
 from tidemark.operators.screen import ZoneScreen
 from tidemark.operators.zones import MercatorZones, Zones, with_area_names
+from tidemark.settings import CELLS_PER_DEGREE
 
 RADIUS = 10 / 111
 POINTS = "id string, region string, lon double, lat double"
-POLYGONS = f"region string, mpa_id string, radius double, rings {schemas.POLYGON}"
+POLYGONS = f"region string, mpa_id string, polygon_id bigint, radius double, rings {schemas.POLYGON}"
 
 
 def staged(spark, *features):
@@ -40,7 +41,8 @@ class Maze:
         places += [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(20)] + [(180.0, 90.0), (-180.0, -90.0)]
         places += [places[0]] * 40
 
-        self.polygons = frame(spark, [("north", area, RADIUS, rings) for area, rings in shapes], POLYGONS)
+        rows = [("north", area, i, RADIUS, rings) for i, (area, rings) in enumerate(shapes)]
+        self.polygons = frame(spark, rows, POLYGONS)
         self.points = points_at(spark, {str(i): place for i, place in enumerate(places)})
         self.facts = {}
         for i, place in enumerate(places):
@@ -92,14 +94,22 @@ def test_zones_and_the_area_that_is_named(spark):
     assert mapping(named, "id", "mpa_name")["inside"] == "Another name"
 
 
+def test_features_that_simplify_to_the_same_polygon_do_not_cancel_out(spark):
+    with_a_repeated_position = ring((0, 0), (1, 0), (1, 0), (1, 1), (0, 1))
+    features = staged(spark, raw_area(1, [box(0, 0, 1, 1)]), raw_area(1, [with_a_repeated_position]))
+    classified = Zones(areas.buffered_polygons(features)).classify(points_at(spark, {"a": (0.5, 0.5)}))
+    assert tuples(classified, "proximity_zone") == [("inside",)]
+
+
 def test_without_areas_everything_is_outside(spark):
     zones = Zones(areas.buffered_polygons(staged(spark, raw_area(1))))
     assert tuples(zones.classify(points_at(spark, {"a": (0.0, 0.0)})), "proximity_zone") == [("outside",)]
 
 
-@pytest.mark.parametrize("cell_degrees", [1, 1 / 16, 1 / 64])
-def test_matches_equal_brute_force_at_any_cell_size(maze, cell_degrees):
-    matches = Zones(maze.polygons, cell_degrees).matches(maze.points)
+@pytest.mark.parametrize("cells_per_degree", ["1", "16", "64"])
+def test_matches_equal_brute_force_at_any_cell_size(maze, configure, cells_per_degree):
+    configure({CELLS_PER_DEGREE.key: cells_per_degree})
+    matches = Zones(maze.polygons).matches(maze.points)
     assert tuples(matches, "id", "mpa_id", "is_inside") == maze.matches()
 
 
@@ -136,3 +146,10 @@ def test_the_mercator_edge_zone_narrows_towards_the_poles(spark):
     places = {"inside": (0.5, 70.5), "equator": (0.5, -0.05), "arctic": (0.5, 69.95), "arctic, west": (-0.05, 70.5)}
     zones = mapping(MercatorZones(features).classify(points_at(spark, places)), "id", "proximity_zone")
     assert zones == {"inside": "inside", "equator": "edge", "arctic": "outside", "arctic, west": "edge"}
+
+
+def test_mercator_zones_judge_inside_in_degrees_and_not_after_projection(spark):
+    features = staged(spark, raw_area(1, [ring((0, 60), (10, 70), (10, 60))]))
+    places = {"below the straight side": (5.0, 64.9), "between the two lines": (5.0, 65.05), "on the bent one": (5.0, 65.46)}
+    zones = mapping(MercatorZones(features).classify(points_at(spark, places)), "id", "proximity_zone")
+    assert zones == dict(zip(places, ["inside", "outside", "edge"]))

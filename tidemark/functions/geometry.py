@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
 
-
-def is_located() -> Column:
-    """Whether ``lon`` and ``lat`` are a place on Earth; false if either is null."""
-    return F.expr("coalesce(abs(lat) <= 90 AND abs(lon) <= 180, false)")
+# Whether ``lon`` and ``lat`` are a place on Earth; false if either is null.
+IS_LOCATED = "coalesce(abs(lat) <= 90 AND abs(lon) <= 180, false)"
 
 
 def usable_polygons(shape: str) -> Column:

@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, 'T' or a space, time, up to six fraction digits, then 'Z', an offset or nothing.
-ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+# Date, 'T' or a space, time and up to six fraction digits. After that comes 'Z', an offset or nothing.
+ISO_CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?+"
+ISO_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def utc_time(text: str) -> Column:
     """ISO text as a UTC ``timestamp_ntz``; null unless it is well formed and names a real moment."""
-    sign = f"substring({text}, -6, 1)"
-    return F.expr(f"""
-        CASE WHEN NOT {text} RLIKE r'{ISO_TIME}' THEN NULL
-             WHEN {sign} IN ('+', '-')
+    hours, minutes = f"int(substring({text}, -6, 3))", f"int(substring({text}, -6, 1) || substring({text}, -2))"
+    return F.expr(rf"""
+        CASE WHEN {text} RLIKE r'{ISO_CLOCK}Z?\z' THEN try_cast(trim(TRAILING 'Z' FROM {text}) AS timestamp_ntz)
+             WHEN {text} RLIKE r'{ISO_CLOCK}{ISO_OFFSET}\z'
              THEN try_cast(substring({text}, 1, length({text}) - 6) AS timestamp_ntz)
-                  - make_dt_interval(0, int(substring({text}, -6, 3)), int({sign} || substring({text}, -2)))
-             ELSE try_cast(trim(TRAILING 'Z' FROM {text}) AS timestamp_ntz) END""")
+                  - make_dt_interval(0, {hours}, {minutes}) END""")
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -24,7 +24,7 @@ def expected_depth(rows: np.ndarray | int) -> np.ndarray:
 
 
 def grow(pool: np.ndarray, seed: int) -> Forest:
-    """Grow all trees level by level, each on its own sample of at least two rows of ``pool``.
+    """Grow all trees level by level, each on its own sample of the rows of ``pool``.
 
     Returns each node's split feature, its threshold and the path length expected on reaching it.
     """

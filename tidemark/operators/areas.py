@@ -20,11 +20,15 @@ NO_TAKE_CATEGORIES = ("IA", "IB", "II")
 
 
 def area_polygons(staged_areas: DataFrame) -> DataFrame:
-    """One row per distinct polygon of each area, as ``rings``, with its number of ``copies``."""
+    """One row per distinct polygon of each area, as ``rings``, with its number of ``copies``.
+
+    ``polygon_id`` is taken now, since polygons that differ here can become equal when simplified.
+    """
     return (
         staged_areas.select(*AREA_KEY, F.explode("geom").alias("rings"))
         .groupBy(*AREA_KEY, "rings")
         .agg(F.count("*").alias("copies"))
+        .withColumn("polygon_id", F.expr("xxhash64(mpa_id, transform(rings, ring -> size(ring)), rings)"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +41,6 @@ def vessel_activity(classified: DataFrame) -> DataFrame:
     )
 
 
-def effort_by_vessel(staged_effort: DataFrame) -> DataFrame:
-    """Each vessel's reported fishing hours in each region."""
-    return staged_effort.groupBy(*VESSEL_KEY).agg(F.expr("coalesce(sum(fishing_hours), 0D) AS total_fishing_hours"))
-
-
 def events_by_zone(classified: DataFrame) -> DataFrame:
     """Each vessel's number of events per zone and event type."""
     return (
@@ -53,15 +50,29 @@ def events_by_zone(classified: DataFrame) -> DataFrame:
     )
 
 
-def zone_counts(activity: DataFrame) -> DataFrame:
-    """The ``EVENT_COUNTS`` of each vessel that has events."""
-    counts = (F.expr(f"sum(if({condition}, events, 0)) AS {name}") for name, condition in EVENT_COUNTS.items())
-    return activity.groupBy(*VESSEL_KEY).agg(*counts)
+def _totals(*contributions: DataFrame) -> DataFrame:
+    """Add up, in a single shuffle, tables that each hold some of the features. What a vessel lacks is 0."""
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), contributions)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FEATURES if name in stacked.columns)
+    return stacked.groupBy(*VESSEL_KEY).agg(*sums)
+
+
+def _hours(staged_effort: DataFrame) -> DataFrame:
+    return staged_effort.selectExpr(*VESSEL_KEY, "fishing_hours AS total_fishing_hours")
+
+
+def _event_counts(activity: DataFrame) -> DataFrame:
+    return activity.selectExpr(*VESSEL_KEY, *(f"if({test}, events, 0) AS {name}" for name, test in EVENT_COUNTS.items()))
+
+
+def effort_by_vessel(staged_effort: DataFrame) -> DataFrame:
+    """Each vessel's reported fishing hours in each region."""
+    return _totals(_hours(staged_effort))
 
 
-def vessel_mart(activity: DataFrame, vessel_effort: DataFrame) -> DataFrame:
-    """Hours and event counts of every vessel that has either; what it lacks is 0."""
-    return vessel_effort.join(zone_counts(activity), VESSEL_KEY, "full").fillna(0)
+def vessel_mart(activity: DataFrame, staged_effort: DataFrame) -> DataFrame:
+    """Hours and ``EVENT_COUNTS`` of every vessel that has either."""
+    return _totals(_hours(staged_effort), _event_counts(activity))
 
 
 def dark_then_reappear(activity: DataFrame) -> DataFrame:
@@ -81,6 +92,6 @@ def dark_then_reappear(activity: DataFrame) -> DataFrame:
     )
 
 
-def vessel_features(mart: DataFrame, activity: DataFrame) -> DataFrame:
+def vessel_features(activity: DataFrame, staged_effort: DataFrame) -> DataFrame:
     """The mart's seven measures and the dark-then-reappear count: the eight ``FEATURES``, never null."""
-    return mart.join(dark_then_reappear(activity), VESSEL_KEY, "left").fillna(0)
+    return _totals(_hours(staged_effort), _event_counts(activity), dark_then_reappear(activity))

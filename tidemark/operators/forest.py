@@ -18,8 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tidemark import schemas
 from tidemark.functions import trees
 from tidemark.operators.features import FEATURES
-from tidemark.operators.skew import Lookup
-from tidemark.runtime import checkpointed
+from tidemark.regions import per_region
 
 SEED = 42
 POOL_ROWS = trees.TREES * trees.TREE_ROWS
@@ -39,14 +38,14 @@ class Population:
 
     def __init__(self, features: DataFrame, seeds: Sequence[int] = (SEED,)):
         self._columns = [*features.columns, "seed"]
-        self._sizes = Lookup(features.groupBy("region").agg(F.expr("count(*) AS region_size")), ["region"])
-        self._vessels = self._sizes.join(features).withColumn("seed", F.explode(F.lit(list(seeds))))
+        self._sizes = per_region(features.groupBy("region").agg(F.expr("count(*) AS region_size")))
+        self._vessels = features.join(self._sizes, "region").withColumn("seed", F.explode(F.lit(list(seeds))))
 
     def fit(self) -> DataFrame:
         """One forest per region and seed. A region with a single vessel has nothing to compare and gets none."""
         drawn = f"shiftrightunsigned(xxhash64(vessel_id, seed), 11) / pow(2, 53) < {POOL_ROWS} / region_size"
-        pool = self._vessels.where(f"region_size > 1 AND {drawn}").select("region", "seed", *FEATURES)
-        return checkpointed(pool.groupBy("region", "seed").applyInArrow(_fit_pool, schemas.FORESTS))
+        pool = self._vessels.where(drawn).select("region", "seed", *FEATURES)
+        return pool.groupBy("region", "seed").applyInArrow(_fit_pool, schemas.FORESTS)
 
     def score(self, forests: DataFrame, explain: bool = False) -> DataFrame:
         """Add ``seed`` and ``raw_score``, which is null where there is no forest.
@@ -55,7 +54,7 @@ class Population:
         """
         shards = f"int(ceil(region_size / {SHARD_ROWS}))"
         vessels = self._vessels.selectExpr(*self._columns, f"int(pmod(xxhash64(vessel_id), {shards})) AS shard")
-        copies = self._sizes.join(forests).selectExpr(
+        copies = forests.join(self._sizes, "region").selectExpr(
             "region AS forest_region",
             "seed AS forest_seed",
             f"explode(sequence(0, {shards} - 1)) AS forest_shard",
@@ -87,7 +86,7 @@ def _fit_pool(pool: pa.Table) -> pa.Table:
     forest = pool.select(["region", "seed"]).slice(0, 1)
     for name, nodes in zip(_NODE_COLUMNS, trees.grow(_feature_matrix(pool), pool["seed"][0].as_py())):
         forest = forest.append_column(name, pa.array([nodes]))
-    return forest
+    return forest if len(pool) > 1 else forest.slice(0, 0)
 
 
 def _score_shard(vessels: pa.Table, forests: pa.Table, explain: bool) -> pa.Table:

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Lookup
 from tidemark.runtime import checkpointed
-
-# A session setting with its default.
-TASK_LINKS = ("spark.tidemark.taskLinks", "250000")
+from tidemark.settings import TASK_LINKS
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _fits_one_task(links: DataFrame) -> bool:
-    return links.count() <= int(links.sparkSession.conf.get(*TASK_LINKS))
+    return links.count() <= TASK_LINKS.get(links.sparkSession)
 
 
 def _in_one_task(remainder: DataFrame, settle, schema: str) -> DataFrame:

@@ -1,25 +1,26 @@
-"""Exact point-in-polygon and within-distance joins, as equi-joins on square grid cells.
+"""An exact point-in-polygon and within-distance join, as an equi-join on square grid cells.
 
 Polygons are broken into sides and each cell keeps only the sides that can decide a point in it.
 A point is looked up by its own cell, so it is never paired with far-away areas, and a cell that is
-wholly inside an area or wholly within reach of it needs no geometry at all. The work per point does
-not depend on the size of a polygon. Both joins leave one row per point and also work on streams.
+wholly inside a polygon or wholly within reach of it needs no geometry at all. The work per point
+does not depend on the size of a polygon. The join leaves one row per point and also works on streams.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import distance_sql, is_located, segment, turn_sql
-from tidemark.operators.skew import Lookup
+from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment, turn_sql
+from tidemark.operators.skew import Lookup, spread
+from tidemark.settings import CELLS_PER_DEGREE
 
-CELL_KEY = ["region", "cell_y", "cell_x"]
+CELL_KEY = ["cell_x", "cell_y", "region"]
 
-# A power of two, so that cell borders are exact. It changes the speed but never the result.
-CELL_DEGREES = 1 / 16
+# How a polygon relates to a point, closest first.
+HOLDS, REACHES, MISSES = 1, 2, 3
 
 # Sides reach this much further when they are assigned to cells, which covers rounding errors.
 SLACK = 1e-9
@@ -28,22 +29,27 @@ SLACK = 1e-9
 WORLD_LIMIT = 360
 
 
-def cell_sql(coordinate: str, size: float) -> str:
+def cell_sql(coordinate: str, size: float | str) -> str:
     """The number of the row or column of cells that holds a coordinate."""
-    return f"int(floor(least(greatest({coordinate}, -{WORLD_LIMIT}), {WORLD_LIMIT}) / {size}D))"
+    return f"int(floor(least(greatest({coordinate}, -{WORLD_LIMIT}D), {WORLD_LIMIT}D) / double({size})))"
+
+
+def with_cell(points: DataFrame, size: float, y: str = "lat") -> DataFrame:
+    """Add each point's ``cell_x`` and ``cell_y``. A point that is not located is in no cell."""
+    return points.selectExpr(
+        "*", f"if({IS_LOCATED}, {cell_sql('lon', size)}, NULL) AS cell_x", f"{cell_sql(y, size)} AS cell_y"
+    )
 
 
 def polygon_sides(polygons: DataFrame) -> DataFrame:
-    """Replace ``rings`` by one row per side, from ``(x1, y1)`` up to ``(x2, y2)``, and a ``polygon`` id."""
+    """Replace ``rings`` by one row per side, from ``(x1, y1)`` up to ``(x2, y2)``."""
     kept = [name for name in polygons.columns if name != "rings"]
     pairs = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
     return (
-        polygons.withColumn("polygon", F.xxhash64("rings"))
-        .selectExpr(*kept, "polygon", "explode(rings) AS ring")
-        .selectExpr(*kept, "polygon", f"inline({pairs}) AS (a, b)")
+        polygons.selectExpr(*kept, "explode_outer(rings) AS ring")
+        .selectExpr(*kept, f"inline({pairs}) AS (a, b)")
         .selectExpr(
             *kept,
-            "polygon",
             "if(a.y <= b.y, a.x, b.x) AS x1",
             "least(a.y, b.y) AS y1",
             "if(a.y <= b.y, b.x, a.x) AS x2",
@@ -52,119 +58,122 @@ def polygon_sides(polygons: DataFrame) -> DataFrame:
     )
 
 
-def _sides_by_cell(sides: DataFrame, margin: str, size: float) -> DataFrame:
-    """Repeat each side for the cells it may come within ``margin`` of, partitioned by row of cells.
-
-    The side is cut to each row first, so a long diagonal costs its length and not its envelope.
-    """
-
-    def x_at(y: str, if_level: int) -> str:
-        return f"x1 + (x2 - x1) * least(greatest(coalesce(try_divide({y} - y1, y2 - y1), {if_level}), 0), 1)"
-
-    ends = f"{x_at(f'cell_y * {size}D - {margin}', 0)}, {x_at(f'(cell_y + 1) * {size}D + {margin}', 1)}"
-    rows = f"sequence({cell_sql(f'y1 - {margin}', size)}, {cell_sql(f'y2 + {margin}', size)})"
-    return (
-        sides.selectExpr("*", f"explode({rows}) AS cell_y")
-        .repartition(int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cell_y", "region")
-        .selectExpr("*", f"{cell_sql(f'least({ends}) - {margin}', size)} AS first_x")
-        .selectExpr("*", f"explode(sequence(first_x, {cell_sql(f'greatest({ends}) + {margin}', size)})) AS cell_x")
-    )
-
-
-def by_cell(entries: DataFrame, *fields: str) -> Lookup:
-    """Gather each cell's entries, which have ``fields`` and an array of ``sides``, into one row."""
-    gathered = F.collect_list(F.struct(*fields, "sides")).alias("entries")
-    cells = entries.groupBy("cell_y", "cell_x", "region").agg(gathered)
-    return Lookup(cells, CELL_KEY, items="size(entries) + size(flatten(entries.sides))")
-
+class PolygonGrid:
+    """Polygons prepared for finding those that hold a point or pass within their own ``radius`` of it.
 
-def look_up(
-    cells: Lookup, points: DataFrame, size: float, name: str, answer: Column, y: str = "lat", how: str = "left"
-) -> DataFrame:
-    """Add ``answer``, computed from the ``entries`` of each point's cell. Unlocated points have none."""
-    own_cell = {"cell_x": F.when(is_located(), F.expr(cell_sql("lon", size))), "cell_y": F.expr(cell_sql(y, size))}
-    return cells.join(points.withColumns(own_cell), how).select(*points.columns, answer.alias(name))
+    Holding follows the even-odd rule, and a point on an outline is not held. The rule counts the
+    sides that a ray going east from the point crosses. The sides that touch the point's cell, its
+    ``outline``, are tested one by one. For all sides further east, the cell stores whether their
+    number is ``odd`` along its southern border, and the latitudes (``flips``) at which that changes,
+    which is where the outline leaves the cell eastwards.
 
+    A cell is either ``in_reach`` as a whole, or lists the sides that reach part of it as its ``fringe``.
+    """
 
-class Containment:
-    """Finds the areas that hold a point, by the even-odd rule. A point on an outline is not held.
+    def __init__(self, polygons: DataFrame, label: str = "mpa_id", filled: bool = True):
+        """``polygons`` has ``rings``, ``radius`` and a ``polygon_id`` that is unique per ``region`` and ``label``.
+
+        Polygons that are not ``filled`` are mere outlines, which hold nothing.
+        """
+        self._filled = filled
+        self._size = 1 / CELLS_PER_DEGREE.get(polygons.sparkSession)
+        sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
+        entries = self._with_interior(self._entries(self._sides_by_cell(sides)))
+        gathered = F.expr("collect_list(struct(label, odd, flips, outline, in_reach, radius, fringe)) AS entries")
+        items = "size(entries) + size(flatten(entries.outline)) + size(flatten(entries.fringe))"
+        self._cells = Lookup(entries.groupBy(*CELL_KEY).agg(gathered), CELL_KEY, items)
+
+    def relate(self, points: DataFrame, name: str, y: str = "lat") -> DataFrame:
+        """Add the array ``name`` of ``struct<relation, label>`` for the polygons around ``lon`` and ``y``.
+
+        Only the point's own ``region`` is searched. The array is null if there are no such polygons.
+        """
+        turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", y)
+        holds = f"""
+            aggregate(e.outline, aggregate(e.flips, e.odd, (odd, flip) -> odd != (flip <= {y})), (odd, s) ->
+                CASE WHEN {y} < s.y1 OR {y} > s.y2 THEN odd
+                     WHEN lon > greatest(s.x1, s.x2) THEN odd
+                     WHEN lon < least(s.x1, s.x2) OR {turn} > 0 THEN odd != ({y} < s.y2)
+                     WHEN {turn} < 0 THEN odd END)"""
+        reaches = f"""
+            e.in_reach OR exists(e.fringe, s ->
+                hypot(lon - s.x, {y} - s.y) - s.half <= e.radius
+                AND {distance_sql("lon", y, "s")} <= e.radius)"""
+        relation = f"CASE WHEN {holds} THEN {HOLDS} WHEN {reaches} THEN {REACHES} ELSE {MISSES} END"
+        return self._cells.join(with_cell(points, self._size, y), "left").selectExpr(
+            *points.columns, f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label)) AS {name}"
+        )
 
-    The rule counts the sides that a ray going east from the point crosses. Sides that touch the
-    point's cell are tested one by one. For all sides further east, the cell stores whether their
-    number is ``odd`` along its southern border, and the latitudes (``flips``) at which that changes,
-    which is where an outline leaves the cell eastwards.
-    """
+    def _sides_by_cell(self, sides: DataFrame) -> DataFrame:
+        """Repeat each side for the cells that it may reach, with its ``gap`` to their centre.
+
+        The side is cut to each row of cells first, so a long diagonal costs its length and not its
+        envelope. Rows of cells are the unit of work from here on, so this is the only shuffle.
+        """
+        size = self._size
+
+        def columns_within(margin: str) -> tuple[str, str]:
+            borders = {0: f"cell_y * {size}D - {margin}", 1: f"(cell_y + 1) * {size}D + {margin}"}
+            shares = (f"if(y1 = y2, {end}, ({y} - y1) / (y2 - y1))" for end, y in borders.items())
+            ends = ", ".join(f"x1 + (x2 - x1) * least(greatest({share}, 0D), 1D)" for share in shares)
+            return cell_sql(f"least({ends}) - {margin}", size), cell_sql(f"greatest({ends}) + {margin}", size)
+
+        reach = f"(radius + {SLACK}D)"
+        rows = f"sequence({cell_sql(f'y1 - {reach}', size)}, {cell_sql(f'y2 + {reach}', size)})"
+        in_row = f"{self._filled} AND y2 >= cell_y * {size}D AND y1 <= (cell_y + 1) * {size}D"
+        first_touched, last_touched = columns_within(f"{SLACK}D")
+        return (
+            spread(sides.selectExpr("*", f"explode({rows}) AS cell_y"), "cell_y", "region")
+            .withColumn("side", segment())
+            .selectExpr("*", f"if({in_row}, {first_touched}, NULL) AS first_x", f"{last_touched} AS last_x")
+            .selectExpr("*", f"explode(sequence({', '.join(columns_within(reach))})) AS cell_x")
+            .selectExpr(
+                "*",
+                "cell_x >= first_x AND cell_x <= last_x AS touches",
+                f"{distance_sql(f'(cell_x + 0.5D) * {size}D', f'(cell_y + 0.5D) * {size}D', 'side')} AS gap",
+            )
+        )
 
-    def __init__(self, polygons: DataFrame, cell_degrees: float = CELL_DEGREES):
-        """``polygons`` has one row per distinct ``rings`` of each ``region`` and ``mpa_id``."""
-        self._size = cell_degrees
-        south, east = f"cell_y * {cell_degrees}D", f"(cell_x + 1) * {cell_degrees}D"
-        flips = (f"collect_list(y{end}) FILTER (WHERE x{end} >= {east} AND y{end} > {south})" for end in (1, 2))
-        row_key = ["cell_y", "region", "mpa_id", "polygon"]
-        from_east = Window.partitionBy(*row_key).orderBy(F.desc("cell_x"))
-
-        sides = polygon_sides(polygons.select("region", "mpa_id", "rings"))
-        on_outline = (
-            _sides_by_cell(sides, f"{SLACK}D", cell_degrees)
-            .groupBy(*row_key, "cell_x")
+    def _entries(self, sides_by_cell: DataFrame) -> DataFrame:
+        """One row per polygon and cell that its outline touches or reaches."""
+        south, east = f"cell_y * {self._size}D", f"(cell_x + 1) * {self._size}D"
+        to_corner = f"{self._size / math.sqrt(2) + SLACK}D"
+        flips = (f"filter(outline, s -> s.x{end} >= {east} AND s.y{end} > {south}).y{end}" for end in (1, 2))
+        from_east = "OVER (PARTITION BY polygon_id, cell_y, region, label ORDER BY cell_x DESC)"
+        return (
+            sides_by_cell.where(f"touches OR gap - {to_corner} <= radius")
+            .groupBy("polygon_id", *CELL_KEY, "label", "radius")
             .agg(
-                F.expr("collect_list(struct(x1, y1, x2, y2)) AS sides"),
-                F.expr(f"concat({', '.join(flips)}) AS flips"),
+                F.expr("collect_list(if(touches, struct(x1, y1, x2, y2), NULL)) AS outline"),
                 F.expr(f"count_if(cell_x = first_x AND y1 <= {south} AND y2 > {south}) AS crossings"),
+                F.expr(f"min(gap) + {to_corner} < radius AS in_reach"),
+                F.expr("collect_list(side) AS fringe"),
             )
-            .withColumns(
-                {
-                    "odd": (F.sum("crossings").over(from_east) - F.col("crossings")) % 2 == 1,
-                    "next_x": F.lag("cell_x").over(from_east),
-                }
+            .selectExpr(
+                "*",
+                f"concat({', '.join(flips)}) AS flips",
+                f"(sum(crossings) {from_east} - crossings) % 2 = 1 AS odd",
+                f"lag(cell_x) {from_east} AS next_x",
             )
         )
-        with_interior = on_outline.selectExpr(
-            "*", "explode(sequence(0, if(odd, next_x - cell_x - 1, 0))) AS step"
-        ).selectExpr(
-            *row_key,
+
+    @staticmethod
+    def _with_interior(entries: DataFrame) -> DataFrame:
+        """Add the cells deep inside each polygon, and drop the fringe wherever no point can need it."""
+        return entries.selectExpr("*", "explode(sequence(0, if(odd, next_x - cell_x - 1, 0))) AS step").selectExpr(
             "cell_x + step AS cell_x",
+            "cell_y",
+            "region",
+            "label",
             "odd",
             "if(step = 0, flips, array()) AS flips",
-            "if(step = 0, sides, array()) AS sides",
+            "if(step = 0, outline, array()) AS outline",
+            "in_reach",
+            "radius",
+            "if(step > 0 OR in_reach OR odd AND size(outline) = 0, array(), fringe) AS fringe",
         )
-        self._cells = by_cell(with_interior, "mpa_id", "odd", "flips")
 
-    def holders(self, points: DataFrame, name: str) -> DataFrame:
-        """Add the array ``name``: ids of the areas of the point's ``region`` that hold ``lon`` and ``lat``."""
-        turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", "lat")
-        holds = f"""
-            aggregate(e.sides, aggregate(e.flips, e.odd, (odd, flip) -> odd != (flip <= lat)), (odd, s) ->
-                CASE WHEN lat < s.y1 OR lat > s.y2 THEN odd
-                     WHEN {turn} = 0 AND lon >= least(s.x1, s.x2) AND lon <= greatest(s.x1, s.x2) THEN NULL
-                     ELSE odd != (lat < s.y2 AND {turn} > 0) END)"""
-        ids = F.expr(f"coalesce(array_distinct(filter(entries, e -> {holds}).mpa_id), array())")
-        return look_up(self._cells, points, self._size, name, ids)
-
-
-class Reach:
-    """Finds the polygons whose outline passes within their own ``radius`` of a point."""
-
-    def __init__(self, polygons: DataFrame, label: str = "mpa_id", cell_degrees: float = CELL_DEGREES):
-        """``polygons`` has ``region``, ``rings``, ``radius`` and the ``label`` to report them by."""
-        self._size, self._label = cell_degrees, label
-        to_corner = cell_degrees / math.sqrt(2) + SLACK
-        from_centre = distance_sql(f"(cell_x + 0.5D) * {cell_degrees}D", f"(cell_y + 0.5D) * {cell_degrees}D", "side")
-
-        sides = polygon_sides(polygons.select("region", label, "radius", "rings")).withColumn("side", segment())
-        entries = (
-            _sides_by_cell(sides, f"(radius + {SLACK}D)", cell_degrees)
-            .withColumn("gap", F.expr(from_centre))
-            .where(f"gap - {to_corner}D <= radius")
-            .groupBy("cell_y", "cell_x", "region", label, "radius")
-            .agg(F.expr(f"min(gap) + {to_corner}D < radius AS whole"), F.collect_list("side").alias("sides"))
-            .withColumn("sides", F.expr("if(whole, array(), sides)"))
-        )
-        self._cells = by_cell(entries, label, "radius", "whole")
-
-    def neighbours(self, points: DataFrame, name: str, y: str = "lat", inclusive: bool = True) -> DataFrame:
-        """Add the array ``name``: labels of the polygons of the point's ``region`` that reach ``lon`` and ``y``."""
-        close = f"{distance_sql('lon', y, 's')} {'<=' if inclusive else '<'} e.radius"
-        reaching = f"filter(entries, e -> e.whole OR exists(e.sides, s -> {close}))"
-        labels = F.expr(f"coalesce(array_distinct({reaching}.{self._label}), array())")
-        return look_up(self._cells, points, self._size, name, labels, y)
+
+def labels_sql(relations: str, at_most: int) -> str:
+    """The distinct labels in a result of :meth:`PolygonGrid.relate` with a relation as close as ``at_most``."""
+    return f"coalesce(array_distinct(filter({relations}, found -> found.relation <= {at_most}).label), array())"

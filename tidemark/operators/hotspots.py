@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import hexgrid
-from tidemark.functions.geometry import is_located
+from tidemark.functions.geometry import IS_LOCATED
 from tidemark.operators.graph import connected_components
 from tidemark.operators.skew import Lookup
-from tidemark.regions import RegionCatalog
+from tidemark.regions import RegionCatalog, per_region
 from tidemark.runtime import checkpointed
 
 PYRAMID_RESOLUTIONS = (3, 4, 5, 6, 7)
@@ -30,7 +30,7 @@ def region_grids(catalog: RegionCatalog, resolutions: Sequence[int] | None = Non
 def assign_cells(points: DataFrame, grids: DataFrame) -> DataFrame:
     """Add ``resolution`` and ``cell_id`` to each located point of a configured region, once per grid."""
     return (
-        points.where(is_located())
+        points.where(IS_LOCATED)
         .join(grids, "region")
         .withColumns(hexgrid.grid_position())
         .withColumns(hexgrid.nearest_cell())
@@ -74,8 +74,7 @@ def cluster_hotspots(hotspots: DataFrame, hot_factor: float = HOT_FACTOR) -> Dat
     hotspots = checkpointed(hotspots)
     totals = hotspots.groupBy("region").agg(F.expr("count(*) AS cells"), F.expr("sum(intensity) AS events"))
     hot = (
-        Lookup(totals, ["region"])
-        .join(hotspots)
+        hotspots.join(per_region(totals), "region")
         .where(f"intensity * cells >= {hot_factor} * events")
         .selectExpr("region", "cell_id", "intensity", "concat(cell_id, ' ', region) AS node")
     )

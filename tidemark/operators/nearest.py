@@ -8,13 +8,16 @@ a handful of sides, however many its region has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import distance_sql, is_located, segment
-from tidemark.operators.grid import CELL_KEY, Containment, by_cell, cell_sql, look_up, polygon_sides
-from tidemark.operators.skew import Lookup
+from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment
+from tidemark.operators.grid import CELL_KEY, polygon_sides, with_cell
+from tidemark.operators.skew import Lookup, spread
+from tidemark.operators.zones import Zones
 from tidemark.runtime import checkpointed, concurrently
 
-# Cell sizes in degrees, each a power of two. The whole globe has at most 288 cells of the first.
-LEVELS = (16, 2, 1 / 4, 1 / 16)
+FINEST_DEGREES = 1 / 8
+
+# Each level's cell size, as doublings of the finest. The whole globe has fewer than 300 cells of the first.
+LEVELS = (7, 4, 2, 0)
 
 DISTANCE_DECIMALS = 7
 
@@ -28,54 +31,65 @@ def nearest_area(points: DataFrame, polygons: DataFrame) -> DataFrame:
     The distance is 0 inside an area. Ties at seven decimals go to the smallest id as text. Points
     of regions without areas are left out.
     """
-    spark = points.sparkSession
-    points, polygons = concurrently(
-        spark, lambda: checkpointed(points.where(is_located())), lambda: checkpointed(polygons)
-    )
-    containment, candidates = concurrently(spark, lambda: Containment(polygons), lambda: _candidates(points, polygons))
-    distance = f"round(array_min(transform(e.sides, s -> {distance_sql('lon', 'lat', 's')})), {DISTANCE_DECIMALS})"
+    spark, located, bare = points.sparkSession, points.where(IS_LOCATED), polygons.withColumn("radius", F.lit(0.0))
+    points, polygons = concurrently(spark, lambda: checkpointed(located), lambda: checkpointed(bare))
+    zones, candidates = concurrently(spark, lambda: Zones(polygons), lambda: _candidates(points, polygons))
+    scale = 10**DISTANCE_DECIMALS
+    distance = f"floor({distance_sql('lon', 'lat', 's')} * {scale} + 0.5D) / {scale}"
     best = f"""array_min(concat(
         transform(holders, id -> named_struct('distance_deg', 0D, 'mpa_id', id)),
-        transform(entries, e -> named_struct('distance_deg', {distance}, 'mpa_id', e.mpa_id))))"""
-    found = look_up(candidates, containment.holders(points, "holders"), LEVELS[-1], "best", F.expr(best), how="inner")
-    return found.select(*points.columns, "best.mpa_id", "best.distance_deg")
+        transform(sides, s -> named_struct('distance_deg', {distance}, 'mpa_id', s.mpa_id))))"""
+    return (
+        candidates.join(with_cell(zones.holders(points), FINEST_DEGREES))
+        .withColumn("best", F.expr(best))
+        .select(*points.columns, "best.mpa_id", "best.distance_deg")
+    )
 
 
 def _candidates(points: DataFrame, polygons: DataFrame) -> Lookup:
     """The sides that can be nearest in each of the finest cells that hold a point."""
-    finest = LEVELS[-1]
-    occupied = checkpointed(
-        points.selectExpr(
-            "region", f"{cell_sql('lon', finest)} * {finest}D AS west", f"{cell_sql('lat', finest)} * {finest}D AS south"
-        ).distinct()
-    )
-    sides = polygon_sides(polygons).select("region", "mpa_id", segment().alias("side"))
-    sides = sides.selectExpr("*", "0 AS cell_x", "0 AS cell_y")
-    parent = ("0", "0")
-    for size in LEVELS:
-        child = (cell_sql("west", size), cell_sql("south", size))
-        children = occupied.selectExpr(
-            "region", f"{parent[0]} AS cell_x", f"{parent[1]} AS cell_y", f"{child[0]} AS x", f"{child[1]} AS y"
-        )
-        offered = Lookup(children.distinct(), CELL_KEY).join(sides)
-        sides = checkpointed(_contenders(offered.selectExpr("region", "mpa_id", "side", "x AS cell_x", "y AS cell_y"), size))
+    children = Lookup(_occupied_cells(points), ["level", *CELL_KEY])
+    sides = spread(polygon_sides(polygons).withColumn("side", segment()), "side")
+    sides = sides.selectExpr("region", "mpa_id", "side", "0 AS level", "0 AS cell_x", "0 AS cell_y")
+    for _ in LEVELS:
+        sides = _contenders(children.join(checkpointed(sides)))
+    gathered = sides.groupBy(*CELL_KEY).agg(F.expr("collect_list(struct(mpa_id, side.*)) AS sides"))
+    return Lookup(gathered, CELL_KEY, items="size(sides)")
+
+
+def _occupied_cells(points: DataFrame) -> DataFrame:
+    """Each level's cells ``x``, ``y`` that hold a point, under their parent ``cell_x``, ``cell_y``."""
+    steps, parent = [], "0, 0"
+    for level, doublings in enumerate(LEVELS):
+        child = f"shiftright(cell_x, {doublings}), shiftright(cell_y, {doublings})"
+        steps.append(f"{level}, {parent}, {child}, {FINEST_DEGREES * 2**doublings}D")
         parent = child
-    return by_cell(sides.groupBy(*CELL_KEY, "mpa_id").agg(F.collect_list("side").alias("sides")), "mpa_id")
+    ancestry = f"stack({len(steps)}, {', '.join(steps)}) AS (level, cell_x, cell_y, x, y, size)"
+    return with_cell(points, FINEST_DEGREES).select(*CELL_KEY).distinct().selectExpr("region", ancestry).distinct()
 
 
-def _contenders(sides: DataFrame, size: float) -> DataFrame:
-    """Drop the sides that a cell's witness, the outline point nearest to its centre, beats at all four corners.
+def _contenders(offered: DataFrame) -> DataFrame:
+    """Drop the sides that a witness, the outline point nearest to the cell's centre, beats at all four corners.
 
     The places closer to a point than to a side form a convex set, so beaten at the corners means
-    beaten in the whole cell.
+    beaten in the whole cell. Both passes over the offered sides filter or aggregate them in place.
     """
-    x, y = f"(cell_x + 0.5D) * {size}D", f"(cell_y + 0.5D) * {size}D"
+    x, y = "(x + 0.5D) * size", "(y + 0.5D) * size"
     along = f"least(greatest(({x} - side.x) * side.ux + ({y} - side.y) * side.uy, -side.half), side.half)"
-    nearest = f"min(struct({distance_sql(x, y, 'side')}, side.x + {along} * side.ux AS x, side.y + {along} * side.uy AS y))"
-    witnesses = Lookup(sides.groupBy(*CELL_KEY).agg(F.expr(f"{nearest} AS witness")), CELL_KEY)
-    corners = [(f"(cell_x + {east}) * {size}D", f"(cell_y + {north}) * {size}D") for east in (0, 1) for north in (0, 1)]
+    child_key = ["x", "y", "region"]
+    witnesses = (
+        offered.selectExpr("*", f"{distance_sql(x, y, 'side')} AS gap", f"{along} AS along")
+        .groupBy(*child_key)
+        .agg(*(F.expr(f"min_by(side.{axis} + along * side.u{axis}, gap) AS witness_{axis}") for axis in "xy"))
+    )
+    corners = [(f"(x + {east}) * size", f"(y + {north}) * size") for east in (0, 1) for north in (0, 1)]
     holds_a_corner = " OR ".join(
-        f"{distance_sql(cx, cy, 'side')} <= sqrt(pow({cx} - witness.x, 2) + pow({cy} - witness.y, 2)) + {_TIE_MARGIN}D"
+        f"{distance_sql(cx, cy, 'side')} <= sqrt(pow({cx} - witness_x, 2) + pow({cy} - witness_y, 2)) + {_TIE_MARGIN}D"
         for cx, cy in corners
     )
-    return witnesses.join(sides).where(holds_a_corner).drop("witness")
+    return (
+        Lookup(witnesses, child_key)
+        .join(offered)
+        .where(holds_a_corner)
+        .selectExpr("region", "mpa_id", "side", "level + 1 AS level", "x AS cell_x", "y AS cell_y")
+    )

@@ -11,12 +11,12 @@ from tidemark.functions.text import tidy_code
 from tidemark.functions.times import seconds_between
 from tidemark.operators.areas import AREA_KEY, KM_PER_DEGREE, area_names
 from tidemark.operators.features import VESSEL_KEY, VISIT_KEY
-from tidemark.operators.grid import CELL_DEGREES, Containment, Reach
+from tidemark.operators.grid import HOLDS, REACHES, PolygonGrid, labels_sql
 from tidemark.operators.rules import RULES, Rule
 from tidemark.operators.skew import Lookup, top_per_group
 from tidemark.operators.zones import MercatorZones, Zones
 from tidemark.regions import RegionCatalog
-from tidemark.runtime import checkpointed, concurrently
+from tidemark.runtime import checkpointed
 
 SWEEP_WIDTHS_KM = (2, 5, 10, 20)
 TOP_VISITORS = 5
@@ -82,13 +82,12 @@ def effort_near_areas(raw_effort: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
-def fishing_inside(events: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Each vessel's fishing events inside any of ``polygons``, with their hours and the areas concerned."""
+def fishing_inside(events: DataFrame, zones: Zones) -> DataFrame:
+    """Each vessel's fishing events inside any area of ``zones``, with their hours and the areas concerned."""
     fishing = events.where("event_type = 'fishing' AND vessel_id IS NOT NULL")
     seconds = F.greatest(seconds_between("start_ts", "end_ts"), F.lit(0))
     return (
-        Containment(polygons)
-        .holders(fishing, "holders")
+        zones.holders(fishing)
         .selectExpr("*", "posexplode_outer(holders) AS (nth_area, mpa_id)")
         .where("mpa_id IS NOT NULL")
         .withColumn("seconds", seconds)
@@ -114,15 +113,17 @@ def zone_method_comparison(events: DataFrame, zones: Zones, mercator_zones: Merc
 
 def buffer_width_sweep(events: DataFrame, polygons: DataFrame, widths_km: Sequence[int] = SWEEP_WIDTHS_KM) -> DataFrame:
     """Count each region's events per zone for several widths of the edge zone, in one pass over the events."""
-    polygons = checkpointed(polygons)
     each_width = F.explode(F.lit(list(widths_km)))
     widened = polygons.withColumn("buffer_km", each_width).withColumn("radius", F.col("buffer_km") / KM_PER_DEGREE)
-    containment, reach = concurrently(
-        events.sparkSession, lambda: Containment(polygons), lambda: Reach(widened, "buffer_km", CELL_DEGREES)
-    )
     return (
-        reach.neighbours(containment.holders(events, "holders"), "widths")
-        .groupBy("region", "vessel_id", F.expr("size(holders) > 0 AS inside"), F.expr("array_min(widths) AS narrowest"))
+        PolygonGrid(widened, "buffer_km")
+        .relate(events, "around")
+        .selectExpr(
+            *VESSEL_KEY,
+            f"array_contains(around.relation, {HOLDS}) IS TRUE AS inside",
+            f"array_min({labels_sql('around', REACHES)}) AS narrowest",
+        )
+        .groupBy(*VESSEL_KEY, "inside", "narrowest")
         .agg(F.expr("count(*) AS events"))
         .withColumn("buffer_km", each_width)
         .withColumn("near", F.expr("inside OR coalesce(narrowest <= buffer_km, false)"))

@@ -11,7 +11,8 @@ from tidemark.operators.areas import AREA_KEY
 from tidemark.operators.features import FEATURES, VESSEL_KEY, VISIT_KEY
 from tidemark.operators.forest import SEED, Population, forest_scores
 from tidemark.operators.rules import RULES, Rule, apply_rules
-from tidemark.operators.skew import Lookup, top_per_group
+from tidemark.operators.skew import top_per_group
+from tidemark.regions import per_region
 from tidemark.runtime import checkpointed
 
 POINTS_PER_FLAG = 10
@@ -41,11 +42,8 @@ def rescale(scored: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``anomaly_score``: the place of ``raw_score`` in its group's range, from 0 to 100; 0 without a range."""
     keys = [name for name in ranges.columns if name not in ("lowest", "highest")]
     share = "coalesce(try_divide(raw_score - lowest, highest - lowest), 0D)"
-    return (
-        Lookup(ranges, keys)
-        .join(scored, "left")
-        .selectExpr(*scored.columns, f"100 * least(greatest({share}, 0D), 1D) AS anomaly_score")
-    )
+    in_range = scored.join(per_region(ranges), keys, "left")
+    return in_range.selectExpr(*scored.columns, f"100 * least(greatest({share}, 0D), 1D) AS anomaly_score")
 
 
 def normalize_scores(scored: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
@@ -125,8 +123,7 @@ def explain_scores(features: DataFrame) -> DataFrame:
         for i, name in enumerate(FEATURES)
     )
     return (
-        Lookup(features.groupBy("region").agg(medians), ["region"])
-        .join(scored)
+        scored.join(per_region(features.groupBy("region").agg(medians)), "region")
         .withColumn("all_saved", F.expr("aggregate(splits_saved, 0D, (total, saved) -> total + greatest(saved, 0D))"))
         .selectExpr("*", "size(flags) = 0 AS model_only", f"posexplode(sort_array(array({parts}))) AS (place, part)")
         .selectExpr(

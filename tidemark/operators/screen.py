@@ -8,7 +8,7 @@ outwards by less than 0.01 degrees.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import is_located, segment
+from tidemark.functions.geometry import IS_LOCATED, segment
 from tidemark.operators.grid import SLACK, cell_sql, polygon_sides
 from tidemark.operators.skew import Lookup
 from tidemark.runtime import checkpointed
@@ -26,7 +26,7 @@ class ZoneScreen:
     """Buffered polygons as a bitmap, for screening very many points."""
 
     def __init__(self, buffered_polygons: DataFrame):
-        sides = checkpointed(polygon_sides(buffered_polygons.select("region", "mpa_id", "radius", "rings")))
+        sides = checkpointed(polygon_sides(buffered_polygons.select("region", "polygon_id", "radius", "rings")))
         first, last = cell_sql("west", PIXEL_WIDTH), cell_sql("east", PIXEL_WIDTH)
         bits = "shiftleft(-1L, greatest(first - 64 * word, 0)) & shiftrightunsigned(-1L, 63 - least(last - 64 * word, 63))"
         words = (
@@ -43,7 +43,7 @@ class ZoneScreen:
     def classify(self, points: DataFrame) -> DataFrame:
         """Add a ``proximity_zone`` that is the exact one, or the next closer one just beyond a border."""
         pixel = {
-            "pixel_row": F.when(is_located(), F.expr(cell_sql("lat", PIXEL_HEIGHT))),
+            "pixel_row": F.expr(f"if({IS_LOCATED}, {cell_sql('lat', PIXEL_HEIGHT)}, NULL)"),
             "word": F.expr(f"shiftright({cell_sql('lon', PIXEL_WIDTH)}, 6)"),
             "bit": F.expr(f"{cell_sql('lon', PIXEL_WIDTH)} & 63"),
         }
@@ -60,7 +60,7 @@ def _by_pixel_row(sides: DataFrame, margin: str) -> DataFrame:
 
 def _interior_spans(sides: DataFrame) -> DataFrame:
     """The stretches of each row between a polygon's odd and even crossings."""
-    eastwards = "OVER (PARTITION BY polygon, pixel_row, region, mpa_id ORDER BY west)"
+    eastwards = "OVER (PARTITION BY polygon_id, pixel_row, region ORDER BY west)"
     return (
         _by_pixel_row(sides, "0")
         .where(f"y1 <= {_MIDDLE} AND y2 > {_MIDDLE}")

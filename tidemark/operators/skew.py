@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.runtime import checkpointed
-
-# Session settings, with their defaults. An item is a row or a nested element of about 100 bytes.
-BROADCAST_ITEMS = ("spark.tidemark.broadcastItems", "1000000")
-HOT_KEY_ROWS = ("spark.tidemark.hotKeyRows", "2000000")
+from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 100_000
 STREAM_SHARDS = 16
@@ -31,7 +28,7 @@ class Lookup:
         self.keys = list(keys)
         self.table = checkpointed(table)
         size = self.table.selectExpr(f"coalesce(sum({items}), 0)").collect()[0][0]
-        self.is_small = size <= int(table.sparkSession.conf.get(*BROADCAST_ITEMS))
+        self.is_small = size <= BROADCAST_ITEMS.get(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti."""
@@ -64,11 +61,20 @@ class Lookup:
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys that need several tasks. Any beyond ``MAX_HOT_KEYS`` holds too small a share to matter."""
-        limit = int(facts.sparkSession.conf.get(*HOT_KEY_ROWS))
+        limit = HOT_KEY_ROWS.get(facts.sparkSession)
         shards = facts.groupBy(*self.keys).agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
         return checkpointed(shards.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash rows over the session's full number of shuffle partitions.
+
+    Adaptive execution merges partitions that hold few bytes, which is wrong for rows that are small
+    but about to fan out or to cost much work each.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Keep each group's first ``count`` rows, numbered from 1 in ``place``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import is_located, usable_polygons, vertex_count
+from tidemark.functions.geometry import IS_LOCATED, usable_polygons, vertex_count
 from tidemark.functions.times import utc_time
 from tidemark.operators.skew import top_per_group
 
@@ -81,7 +81,7 @@ def current_events_with_copies(staged_events: DataFrame) -> DataFrame:
         staged_events.groupBy("event_id", "region")
         .agg(F.min(version_rank()).alias("winner"), F.count("*").alias("copies"))
         .select(*EVENT_KEY, *(f"winner.{name}" for name in TIE_BREAKERS), "winner.landed_at", "copies")
-        .withColumn("located", is_located())
+        .withColumn("located", F.expr(IS_LOCATED))
     )
 
 

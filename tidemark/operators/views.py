@@ -12,8 +12,8 @@ from tidemark.functions.text import whole_json
 from tidemark.operators.anomalies import ALERT_COLUMNS, decode_reasons, newest_per_region
 from tidemark.operators.hotspots import region_grids, with_geometry
 from tidemark.operators.scoring import TOP_VESSELS, comparable_score, rank_areas
-from tidemark.operators.skew import Lookup, numbered, top_per_group
-from tidemark.regions import RegionCatalog
+from tidemark.operators.skew import numbered, top_per_group
+from tidemark.regions import RegionCatalog, per_region
 
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 200
@@ -108,11 +108,8 @@ def area_detail(area_scores: DataFrame, vessels: DataFrame) -> DataFrame:
     """
     in_order = "sort_array(collect_list(struct(place, struct(vessel_id, score, reasons) AS vessel))).vessel"
     leaders = top_vessels(vessels).groupBy("region").agg(F.expr(f"{in_order} AS top_vessels"))
-    return (
-        Lookup(leaders, ["region"])
-        .join(_in_first_region(area_scores, "mpa_id"))
-        .select("mpa_id", "region", "score", "top_vessels")
-    )
+    areas = _in_first_region(area_scores, "mpa_id")
+    return areas.join(per_region(leaders), "region").select("mpa_id", "region", "score", "top_vessels")
 
 
 def hotspots_in_view(

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import mercator
 from tidemark.operators.areas import AREA_KEY, area_names, area_polygons
-from tidemark.operators.grid import CELL_DEGREES, Containment, Reach
+from tidemark.operators.grid import HOLDS, REACHES, PolygonGrid, labels_sql
 from tidemark.operators.skew import Lookup
 from tidemark.regions import DEFAULT_EDGE_BUFFER_KM
 from tidemark.runtime import checkpointed, concurrently
 
-ZONE = "CASE WHEN size(holders) > 0 THEN 'inside' WHEN size(neighbours) > 0 THEN 'edge' ELSE 'outside' END"
-
 
 class Zones:
     """Buffered polygons prepared for classifying any number of batches or streams of points.
@@ -21,16 +21,8 @@ class Zones:
     Points have ``region``, ``lon`` and ``lat``, and are compared with their own region's areas only.
     """
 
-    def __init__(self, buffered_polygons: DataFrame, cell_degrees: float = CELL_DEGREES):
-        polygons = checkpointed(buffered_polygons)
-        self._containment, self._reach = concurrently(
-            polygons.sparkSession,
-            lambda: Containment(polygons, cell_degrees),
-            lambda: Reach(polygons, cell_degrees=cell_degrees),
-        )
-
-    def _candidates(self, points: DataFrame) -> DataFrame:
-        return self._reach.neighbours(self._containment.holders(points, "holders"), "neighbours")
+    def __init__(self, buffered_polygons: DataFrame):
+        self._grid = PolygonGrid(buffered_polygons)
 
     def classify(self, points: DataFrame) -> DataFrame:
         """Add each point's ``proximity_zone`` and ``mpa_id``.
@@ -38,45 +30,58 @@ class Zones:
         Inside beats edge, and among areas of the winning kind the smallest id as text is named.
         A point on an outline is on the edge. A point that is not located is outside.
         """
-        return self._candidates(points).selectExpr(
-            *points.columns,
-            "coalesce(array_min(holders), array_min(neighbours)) AS mpa_id",
-            f"{ZONE} AS proximity_zone",
+        zone = f"CASE best.relation WHEN {HOLDS} THEN 'inside' WHEN {REACHES} THEN 'edge' ELSE 'outside' END"
+        area = f"if(best.relation <= {REACHES}, best.label, NULL)"
+        return (
+            self._grid.relate(points, "around")
+            .withColumn("best", F.array_min("around"))
+            .selectExpr(*points.columns, f"{area} AS mpa_id", f"{zone} AS proximity_zone")
         )
 
+    def holders(self, points: DataFrame) -> DataFrame:
+        """Add ``holders``, the ids of all areas that each point is inside."""
+        return self._grid.relate(points, "around").selectExpr(*points.columns, f"{labels_sql('around', HOLDS)} AS holders")
+
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and area that holds or reaches it, with ``is_inside`` and the point's ``match_count``."""
         return (
-            self._candidates(points)
-            .withColumn("matched", F.array_union("holders", "neighbours"))
-            .select("*", F.explode_outer("matched").alias("mpa_id"))
+            self._grid.relate(points, "around")
+            .withColumn("matched", F.expr(labels_sql("around", REACHES)))
+            .selectExpr("*", "explode_outer(matched) AS mpa_id")
             .where("mpa_id IS NOT NULL")
             .selectExpr(
                 *points.columns,
                 "mpa_id",
-                "array_contains(holders, mpa_id) AS is_inside",
+                f"array_contains(around, named_struct('relation', {HOLDS}, 'label', mpa_id)) AS is_inside",
                 "size(matched) AS match_count",
             )
         )
 
 
 class MercatorZones:
-    """Like :class:`Zones`, but on unsimplified areas and with the edge zone in Web Mercator metres."""
+    """Like :class:`Zones`, but on unsimplified areas and with the edge zone in Web Mercator metres.
+
+    A side that is straight in degrees is not straight after projection, so there is a grid for each.
+    """
 
     def __init__(self, staged_areas: DataFrame, edge_buffer_km: float = DEFAULT_EDGE_BUFFER_KM):
         polygons = checkpointed(area_polygons(staged_areas))
-        projected = polygons.withColumns(
-            {"rings": mercator.project_polygon("rings"), "radius": F.lit(mercator.from_km(edge_buffer_km))}
-        )
-        self._containment, self._reach = concurrently(
-            polygons.sparkSession, lambda: Containment(polygons), lambda: Reach(projected)
+        strictly_below = F.lit(math.nextafter(mercator.from_km(edge_buffer_km), 0))
+        projected = polygons.withColumns({"rings": mercator.project_polygon("rings"), "radius": strictly_below})
+        self._in_degrees, self._projected = concurrently(
+            polygons.sparkSession,
+            lambda: PolygonGrid(polygons.withColumn("radius", F.lit(0.0))),
+            lambda: PolygonGrid(projected, filled=False),
         )
 
     def classify(self, points: DataFrame, name: str = "proximity_zone") -> DataFrame:
         """Add each point's zone as ``name``. No area is named."""
-        held = self._containment.holders(points, "holders").withColumn("northing", F.expr(mercator.northing_sql("lat")))
-        candidates = self._reach.neighbours(held, "neighbours", y="northing", inclusive=False)
-        return candidates.selectExpr(*points.columns, f"{ZONE} AS {name}")
+        zone = f"""
+            CASE WHEN array_min(plain.relation) = {HOLDS} THEN 'inside'
+                 WHEN array_min(projected.relation) <= {REACHES} THEN 'edge' ELSE 'outside' END"""
+        plain = self._in_degrees.relate(points, "plain").withColumn("northing", F.expr(mercator.northing_sql("lat")))
+        both = self._projected.relate(plain, "projected", y="northing")
+        return both.selectExpr(*points.columns, f"{zone} AS {name}")
 
 
 def with_area_names(classified: DataFrame, areas: DataFrame) -> DataFrame:

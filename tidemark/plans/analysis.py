@@ -87,12 +87,12 @@ class Analysis:
     @cached_property
     def mart(self) -> DataFrame:
         """Hours and event counts per region and vessel."""
-        return features.vessel_mart(self.activity, features.effort_by_vessel(self.staged_effort))
+        return features.vessel_mart(self.activity, self.staged_effort)
 
     @cached_property
     def features(self) -> DataFrame:
         """The eight features per region and vessel."""
-        return checkpointed(features.vessel_features(self.mart, self.activity))
+        return checkpointed(features.vessel_features(self.activity, self.staged_effort))
 
     @cached_property
     def flags(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import areas, estimates, nearest, profiles
 from tidemark.operators.screen import ZoneScreen
 from tidemark.operators.staging import EVENT_KEY
-from tidemark.operators.zones import MercatorZones, with_area_names
+from tidemark.operators.zones import MercatorZones, Zones, with_area_names
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.runtime import concurrently
@@ -90,7 +90,7 @@ def effort_near_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_take_fishing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels that fished inside strictly protected areas."""
     chain = Analysis.of_folder(spark, data_dir)
-    strict = areas.buffered_polygons(areas.no_take_areas(chain.staged_areas))
+    strict = Zones(areas.buffered_polygons(areas.no_take_areas(chain.staged_areas)))
     return profiles.fishing_inside(chain.current_events, strict)
 
 

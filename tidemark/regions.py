@@ -82,6 +82,14 @@ class RegionCatalog:
         )
 
 
+def per_region(summary: DataFrame) -> DataFrame:
+    """Mark a summary with a fixed number of small rows per region for broadcast.
+
+    Loaders admit only the catalog's regions, so it is bounded by ``MAX_REGIONS`` however much data there is.
+    """
+    return F.broadcast(summary)
+
+
 def window_bounds(day: str) -> tuple[str, str]:
     """``window_start`` and ``window_end``: the month of ``day``, clipped to the row's region's dates."""
     return (

@@ -59,7 +59,8 @@ CURRENT_EVENTS = """
     lat double, lon double, vessel_id string, vessel_flag string, met_vessel_id string,
     landed_at timestamp_ntz, last_merge string"""
 
-BUFFERED_AREAS = f"region string, mpa_id string, mpa_name string, radius double, copies bigint, rings {POLYGON}"
+BUFFERED_AREAS = f"""
+    region string, mpa_id string, mpa_name string, polygon_id bigint, copies bigint, radius double, rings {POLYGON}"""
 
 CLASSIFIED_EVENTS = """
     region string, event_id string, event_type string, start_ts timestamp_ntz, end_ts timestamp_ntz,

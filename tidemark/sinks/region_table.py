@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.skew import spread
 from tidemark.paths import SharedPath
 from tidemark.sinks.frames import conform, no_rows
 
+# A compact table's file gathers one region's rows from this many tasks, so a hot region stays split.
+TASKS_PER_FILE = 8
+
 # How Spark spells empty text in the name of a partition folder.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -27,7 +31,7 @@ class RegionTable:
     folder and takes effect with the next pointer file. A stopped write changes nothing, and a frame
     keeps showing the state it was read from. Nothing is deleted; see :meth:`superseded`.
 
-    ``compact`` spends a shuffle on writing few, evenly sized files. Large tables don't need it.
+    ``compact`` spends a shuffle on writing fewer, larger files. Large tables don't need it.
     """
 
     def __init__(
@@ -103,7 +107,7 @@ class RegionTable:
         version = f"version=v{uuid.uuid4().hex[:12]}"
         rows = conform(rows, self.schema)
         if self._compact:
-            rows = rows.hint("rebalance", *self._partitions)
+            rows = spread(rows, *self._partitions, F.expr(f"spark_partition_id() DIV {TASKS_PER_FILE}"))
         rows.write.options(**self._options).partitionBy(*self._partitions).save(str(self.folder / version), self._format)
         regions = {unquote(name.removeprefix("region=")): name for name in (self.folder / version).names()}
         return {"" if region == _EMPTY_PARTITION else region: f"{version}/{name}" for region, name in regions.items()}

@@ -90,8 +90,7 @@ class LiveVesselFeatures(StreamJob):
             .agg(F.expr("sum(weight) AS events"))
             .where("events > 0")
         )
-        mart = features.vessel_mart(activity, features.effort_by_vessel(touched.join(self._effort, "left_semi")))
-        remaining = apply_rules(features.vessel_features(mart, activity))
+        remaining = apply_rules(features.vessel_features(activity, touched.join(self._effort, "left_semi")))
         changes = touched.table.join(remaining, VESSEL_KEY, "left").withColumn("deleted", F.isnull("flags"))
         self.vessels.upsert(changes, batch)
 
