@@ -11,7 +11,9 @@ from tidemark.queries.zones import approx_area_reach
 
 
 def test_vessels_per_cell_are_close_and_an_empty_id_is_a_vessel(spark):
-    crowd = spark.range(200_000).selectExpr("'north' AS region", "'crowded' AS cell_id", "string(id % 50000) AS vessel_id")
+    crowd = spark.range(200_000).selectExpr(
+        "'north' AS region", "'crowded' AS cell_id", "string(id % 50000) AS vessel_id"
+    )
     few = [("north", "nobody", None), ("north", "two", ""), ("north", "two", "a"), ("north", "two", "a")]
     events = crowd.union(frame(spark, few, "region string, cell_id string, vessel_id string"))
     assert mapping(estimates.vessels_per_cell(events), "cell_id", "vessels_estimate") == {
@@ -22,8 +24,18 @@ def test_vessels_per_cell_are_close_and_an_empty_id_is_a_vessel(spark):
 
 
 def test_a_vessel_counts_once_in_every_total(spark):
-    visits = [("1", 1, "a"), ("1", 40, "a"), ("2", 40, "a"), ("2", 40, "b"), ("2", None, "c"), (None, 1, "d"), ("1", 1, None)]
-    events = [classified_event(str(i), mpa_id=area, start=at, vessel_id=who) for i, (area, at, who) in enumerate(visits)]
+    visits = [
+        ("1", 1, "a"),
+        ("1", 40, "a"),
+        ("2", 40, "a"),
+        ("2", 40, "b"),
+        ("2", None, "c"),
+        (None, 1, "d"),
+        ("1", 1, None),
+    ]
+    events = [
+        classified_event(str(i), mpa_id=area, start=at, vessel_id=who) for i, (area, at, who) in enumerate(visits)
+    ]
     assert tuples(estimates.area_reach(frame(spark, events, schemas.CLASSIFIED_EVENTS)).drop("region")) == [
         ("1", "2024-01", 1, 1),
         ("1", "2024-02", 1, 1),
@@ -39,7 +51,9 @@ def test_a_vessel_counts_once_in_every_total(spark):
 def test_area_reach_is_close_to_the_exact_count(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     exact = [tuple(row.values()) for row in sql_records(PlainSql().statement("exact_area_reach"), data_dir)]
-    assert tuples(approx_area_reach(spark, data_dir)) == [(*row[:-1], pytest.approx(row[-1], rel=0.05)) for row in exact]
+    assert tuples(approx_area_reach(spark, data_dir)) == [
+        (*row[:-1], pytest.approx(row[-1], rel=0.05)) for row in exact
+    ]
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):

@@ -35,13 +35,31 @@ def collection(*features):
 
 def site(site_id, kind="Polygon", coordinates=(SQUARE,), **other):
     properties = {"SITE_ID": site_id, "NAME": 'Île "A"\n', "IUCN_CAT": None}
-    return {"type": "Feature", "properties": properties, "geometry": {"type": kind, "coordinates": coordinates}, **other}
+    return {
+        "type": "Feature",
+        "properties": properties,
+        "geometry": {"type": kind, "coordinates": coordinates},
+        **other,
+    }
 
 
 def test_event_files_replace_regions_that_have_rows(spark, warehouse, catalog, tmp_path):
-    event = {"encounter": {"vessel": {"id": "v2"}}, "region": "west", "event_type": "x", "id": "new", "position": {"lat": 1}}
+    event = {
+        "encounter": {"vessel": {"id": "v2"}},
+        "region": "west",
+        "event_type": "x",
+        "id": "new",
+        "position": {"lat": 1},
+    }
     # Made-up damage.
-    damaged = ['[{"id": "cut"}, {"id"', "Service busy", '{"id": "object"}', '[{"id": "a"}, 2]', "[null]", "[{}] and more"]
+    damaged = [
+        '[{"id": "cut"}, {"id"',
+        "Service busy",
+        '{"id": "object"}',
+        '[{"id": "a"}, 2]',
+        "[null]",
+        "[{}] and more",
+    ]
     folder = write_files(
         tmp_path / "landing zone+1",
         {
@@ -49,7 +67,9 @@ def test_event_files_replace_regions_that_have_rows(spark, warehouse, catalog, t
             "d2/north/events_gap.json": [{"id": "second"}],
             "d2/south/events_gap.json": [],
             **{f"bad{i}/west/events_gap.json": text for i, text in enumerate(damaged)},
-            **dict.fromkeys(["d2/west/events_gap.json.tmp", "d2/West/events_gap.json", "d2/west/events_transit.json"], [{}]),
+            **dict.fromkeys(
+                ["d2/west/events_gap.json.tmp", "d2/West/events_gap.json", "d2/west/events_transit.json"], [{}]
+            ),
             **dict.fromkeys(["deep/d2/west/events_gap.json", "west/events_gap.json"], [{}]),
         },
     )
@@ -77,13 +97,29 @@ def test_receipts_override_modification_times(spark, tmp_path):
 
 
 def test_a_readable_effort_report_replaces_its_region_even_when_empty(spark, warehouse, catalog, tmp_path):
-    hours = {"number": 1.5, "whole": 2, "tiny": 1e-9, "quoted": "3.25", "word": "n/a", "nan": "NaN", "list": [1], "null": None}
+    hours = {
+        "number": 1.5,
+        "whole": 2,
+        "tiny": 1e-9,
+        "quoted": "3.25",
+        "word": "n/a",
+        "nan": "NaN",
+        "list": [1],
+        "null": None,
+    }
     report = [{"vessel_id": name, "hours": value} for name, value in hours.items()]
-    files = {"d/north/fishing_effort.json": report, "d/south/fishing_effort.json": [], "d/west/fishing_effort.json": "[{"}
+    files = {
+        "d/north/fishing_effort.json": report,
+        "d/south/fishing_effort.json": [],
+        "d/west/fishing_effort.json": "[{",
+    }
     warehouse.raw_effort.replace(frame(spark, [(r, f"old {r}") for r in catalog.names], schemas.RAW_EFFORT))
     loading.load_effort(warehouse, catalog, read_landing(spark, write_files(tmp_path / "landing", files)))
     numbers = {"number": 1.5, "whole": 2.0, "tiny": 1e-9, "quoted": 3.25}
-    assert mapping(warehouse.raw_effort.read(), "vessel_id", "hours") == {**dict.fromkeys([*hours, "old west"]), **numbers}
+    assert mapping(warehouse.raw_effort.read(), "vessel_id", "hours") == {
+        **dict.fromkeys([*hours, "old west"]),
+        **numbers,
+    }
 
 
 def test_a_missing_folder_loads_nothing(spark, warehouse, catalog, tmp_path):
@@ -107,7 +143,9 @@ def test_an_upsert_rewrites_only_regions_with_source_rows_and_can_be_repeated(sp
 
 def test_area_collections_replace_their_regions_exactly(spark, warehouse, catalog, tmp_path):
     features = collection(site(1), site(None, "MultiPolygon", [[SQUARE], [SQUARE]]), site(3.0, "Point", [0, 0]))
-    folder = write_files(tmp_path / "areas", {"north.geojson": features, "south.json": collection(), "other.geojson": features})
+    folder = write_files(
+        tmp_path / "areas", {"north.geojson": features, "south.json": collection(), "other.geojson": features}
+    )
     old = [raw_area(9, [box(0, 0, 1, 1)[:2]], region=region) for region in catalog.names]
     warehouse.raw_areas.replace(frame(spark, old, schemas.RAW_AREAS))
 
@@ -123,7 +161,10 @@ def test_area_collections_replace_their_regions_exactly(spark, warehouse, catalo
 
 def test_the_site_layer_is_found_in_nested_folders_and_survives_extract_and_load(spark, warehouse, tmp_path):
     export = tmp_path / "export"
-    write_files(export, {"a/b/sites-polygons.geojson": collection(site(1, id=10)), "a/sites-points.geojson": collection(site(2))})
+    write_files(
+        export,
+        {"a/b/sites-polygons.geojson": collection(site(1, id=10)), "a/sites-points.geojson": collection(site(2))},
+    )
     part = frame(spark, [(30, 3, "C", "II", json.dumps(site(3)["geometry"]))], schemas.SITE_FEATURES)
     part.write.parquet(str(export / "c/sites-polygons"))
     layer = layers.read_site_layer(spark, str(export))
@@ -168,6 +209,24 @@ def test_an_extract_is_redone_only_if_it_stopped_or_its_settings_changed(spark,
     ]
 
 
+def test_extracts_load_into_the_raw_tables_without_loss(spark, warehouse):
+    catalog = catalog_of(spark, "north", far={"bbox": [50.0, 50.0, 60.0, 60.0]})
+    events = [raw_event("a", None, end_time="2024-03-10T02:30:00.000001Z"), raw_event("b", "é", met_vessel_id="")]
+    feed = staging.stage_events(frame(spark, events, schemas.RAW_EVENTS))
+    days = [
+        ("v1", date(2024, 2, 1), -0.01, 0.3, 1.5),
+        ("v1", date(2024, 2, 29), -0.1, 0.39, None),
+        (None, date(2024, 2, 1)),
+    ]
+    warehouse.raw_events.replace(frame(spark, [raw_event("old", region="far")], schemas.RAW_EVENTS))
+
+    extracting.extract_events(warehouse, catalog, feed)
+    extracting.extract_effort(warehouse, catalog, frame(spark, days, schemas.DAILY_EFFORT))
+    loading.load_extracts(warehouse, catalog)
+    assert records(staging.stage_events(warehouse.raw_events.read())) == records(feed)
+    assert tuples(warehouse.raw_effort.read()) == [("north", "v1", "2024-02", -0.05, 0.35, None, None, 1.5)]
+
+
 def test_regions_from_a_file_get_defaults_and_month_windows(spark, tmp_path):
     text = """
         long: {bbox: [0, 1, 2, 3], start_date: 2023-12-30, end_date: "2024-03-01", site_ids: [7], edge_buffer_km: 5}
@@ -175,7 +234,11 @@ def test_regions_from_a_file_get_defaults_and_month_windows(spark, tmp_path):
         reversed: {bbox: [0, 1, 2, 3], start_date: 2024-01-20, end_date: 2024-01-10}"""
     write_files(tmp_path, {"regions.yml": text, "typo.yml": text.replace("site_ids", "sites")})
     catalog = read_region_file(spark, str(tmp_path / "regions.yml"))
-    assert tuples(catalog.frame, "site_ids", "edge_buffer_km", "resolution") == [([], 10, 6), ([], 10, 6), (["7"], 5, 6)]
+    assert tuples(catalog.frame, "site_ids", "edge_buffer_km", "resolution") == [
+        ([], 10, 6),
+        ([], 10, 6),
+        (["7"], 5, 6),
+    ]
     assert tuples(catalog.month_windows()) == [
         ("long", date(2023, 12, 30), date(2023, 12, 31)),
         ("long", date(2024, 1, 1), date(2024, 1, 31)),

@@ -113,7 +113,9 @@ def test_display_shapes_equal_one_simplification_per_zoom(spark):
     large = [brute_force.blob(draw, 20, 40, 3, 300, 0.05), brute_force.blob(draw, 20, 40, 0.1, 20)]
     small = [box(30, 40, 30.05, 40.05), box(25, 30, 28, 33)]
     shapes = tiles.display_shapes(frame(spark, [("north", 1, 1, "a", [large, small])], FEATURES))
-    for z, shown in mapping(shapes, "z", "geom").items():
+    by_zoom = mapping(shapes, "z", "geom")
+    assert list(by_zoom) == list(range(9))
+    for z, shown in by_zoom.items():
         reduced = [[brute_force.simplify(ring, 3600 / 4096 / 2**z) for ring in polygon] for polygon in (large, small)]
         assert shown == [[ring for ring in polygon if len(ring) >= 4] for polygon in reduced if len(polygon[0]) >= 4]
 
@@ -121,7 +123,9 @@ def test_display_shapes_equal_one_simplification_per_zoom(spark):
 def test_clipped_tiles_fit_their_tile_and_together_cover_the_display_shape(spark):
     draw = random.Random(11)
     atoll = [brute_force.blob(draw, 0.3, 50, 6, 200, 0.01), brute_force.blob(draw, 0.3, 50, 4, 200, 0.01)]
-    features = frame(spark, [("north", 1, 1, "atoll", [atoll]), ("south", 2, 2, "plain", [[box(-40, -40, 40, 40)]])], FEATURES)
+    features = frame(
+        spark, [("north", 1, 1, "atoll", [atoll]), ("south", 2, 2, "plain", [[box(-40, -40, 40, 40)]])], FEATURES
+    )
     clipped = records(tiles.clipped_tiles(features))
     assert {(row["region"], row["max_zoom"]) for row in clipped} == {("north", 5), ("south", 0)}
 
@@ -134,7 +138,9 @@ def test_clipped_tiles_fit_their_tile_and_together_cover_the_display_shape(spark
                 assert all(0 <= value <= tiles.TILE_EXTENT for p in ring for value in p.values())
                 drawn[row["region"], row["z"]] += brute_force.signed_area(ring)
 
-    for z, ((shell, *holes),) in mapping(tiles.display_shapes(features.where("region = 'north'"), 5), "z", "geom").items():
+    unclipped = mapping(tiles.display_shapes(features.where("region = 'north'"), 5), "z", "geom")
+    assert list(unclipped) == list(range(6))
+    for z, ((shell, *holes),) in unclipped.items():
         units = tiles.TILE_EXTENT * 2**z / (2 * math.pi)
         projected = [
             [{"x": units * math.radians(p["x"]), "y": units * math.asinh(math.tan(math.radians(p["y"])))} for p in ring]

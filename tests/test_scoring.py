@@ -23,7 +23,12 @@ def fleet(size, region="north"):
     draw = random.Random(size)
     means = (3, 3, 15, 1, 0.5, 0.5, 0.3)
     return [
-        vessel(f"v{i}", round(draw.expovariate(0.02), 2), *(int(draw.expovariate(1 / mean)) for mean in means), region=region)
+        vessel(
+            f"v{i}",
+            round(draw.expovariate(0.02), 2),
+            *(int(draw.expovariate(1 / mean)) for mean in means),
+            region=region,
+        )
         for i in range(size)
     ]
 
@@ -82,7 +87,16 @@ def test_scores_ignore_row_order_sharding_other_regions_and_noise_in_sums(spark,
 
 
 def test_an_area_weighs_vessels_by_their_events_and_ties_share_a_rank(spark):
-    visits = [("1", "high"), ("1", "high"), ("1", "high"), ("1", "low"), ("2", "high"), ("3", "high"), ("4", None), (None, "low")]
+    visits = [
+        ("1", "high"),
+        ("1", "high"),
+        ("1", "high"),
+        ("1", "low"),
+        ("2", "high"),
+        ("3", "high"),
+        ("4", None),
+        (None, "low"),
+    ]
     events = [classified_event(str(i), mpa_id=area, vessel_id=name) for i, (area, name) in enumerate(visits)]
     vessels = [("north", "high", 80.0, ["a", "b"]), ("north", "low", 0.0, []), ("south", "low", 99.0, [])]
     scores = scoring.score_areas(
@@ -100,7 +114,9 @@ def test_seed_stability_summarises_five_separate_fits(spark):
     features = features_of(spark, [*fleet(110), *fleet(3, "south"), vessel("alone", region="one")])
     fits, in_top = defaultdict(list), Counter()
     for seed in scoring.STABILITY_SEEDS:
-        rows = tuples(scoring.normalize_scores(forest.forest_scores(features, seed)), "region", "vessel_id", "anomaly_score")
+        rows = tuples(
+            scoring.normalize_scores(forest.forest_scores(features, seed)), "region", "vessel_id", "anomaly_score"
+        )
         for region, vessel_id, score in rows:
             fits[region, vessel_id].append(score)
             ahead = sum(other[0] == region and (-other[2], other[1]) < (-score, vessel_id) for other in rows)
@@ -133,7 +149,9 @@ def test_saved_forests_keep_old_scores_and_put_new_vessels_on_the_same_scale(spa
     models.save_forests(warehouse, features_of(spark, fitted))
 
     newcomers = [{**fitted[0], "vessel_id": "twin"}, vessel("wild", 1e6, *[999] * 7), vessel("stray", region="unseen")]
-    scored = models.score_with_saved_forests(Warehouse(spark, str(warehouse.root)), features_of(spark, fitted + newcomers))
+    scored = models.score_with_saved_forests(
+        Warehouse(spark, str(warehouse.root)), features_of(spark, fitted + newcomers)
+    )
     assert tuples(scored.where("NOT is_new"), "vessel_id", "raw_score", "anomaly_score") == before
     stray, twin, wild = tuples(scored.where("is_new"), "vessel_id", "raw_score", "anomaly_score")
     assert stray[1:] == (None, 0)

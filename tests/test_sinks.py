@@ -84,7 +84,8 @@ def test_upserts_and_deletes_survive_snapshots_and_replays(spark, folder):
         state = {key: value for key, value in {**state, **changes}.items() if value}
         states.append(state)
     assert [mapping(table.read(before=batch + 1), "region", "n") for batch in range(4)] == states
-    assert tuples(table.read(matching=Lookup(frame(spark, [("a",), ("c",)], "region string"), ["region"]))) == [("a", 2)]
+    wanted = Lookup(frame(spark, [("a",), ("c",)], "region string"), ["region"])
+    assert tuples(table.read(matching=wanted)) == [("a", 2)]
 
 
 def test_alert_ids_are_consecutive_across_runs_and_a_retry_adds_none(spark, warehouse):

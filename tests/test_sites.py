@@ -31,7 +31,9 @@ def test_only_whole_polygon_geometries_are_decoded(spark):
     texts = {
         "plain": whole,
         "reordered": json.dumps({"coordinates": [[[*p, 9.5] for p in SQUARE]], "type": "Polygon"}, indent=2),
-        "one part open": json.dumps({"type": "MultiPolygon", "coordinates": [[SQUARE], [SQUARE[:-1]], [SQUARE, SQUARE]]}),
+        "one part open": json.dumps(
+            {"type": "MultiPolygon", "coordinates": [[SQUARE], [SQUARE[:-1]], [SQUARE, SQUARE]]}
+        ),
         "lines": json.dumps({"type": "MultiLineString", "coordinates": [SQUARE]}),
         "point": json.dumps({"type": "Point", "coordinates": [1, 2]}),
         # Made-up damage.
@@ -47,7 +49,9 @@ def test_only_whole_polygon_geometries_are_decoded(spark):
 @pytest.mark.parametrize("restore_collapsed", [True, False])
 def test_simplification_equals_the_recursive_definition(spark, restore_collapsed):
     draw = random.Random(2)
-    shapes = [[[brute_force.blob(draw, 5, 60, size, 150, 0.02)] * 2, [box(0, 0, size, size)]] for size in (1e-4, 0.01, 1)]
+    shapes = [
+        [[brute_force.blob(draw, 5, 60, size, 150, 0.02)] * 2, [box(0, 0, size, size)]] for size in (1e-4, 0.01, 1)
+    ]
     shapes += [[[ring((0, 0), (1, 0), (1, 0), (2, 0), (2, 1), (1, 1), (0, 1))]], [[ring((3, 3), (3, 3), (3, 3))]], []]
     rows = [(i, shape, tolerance) for i, shape in enumerate(shapes) for tolerance in (0.001, 0.1)]
     given = frame(spark, rows, f"id int, geom {schemas.SHAPE}, tolerance double").coalesce(1)
@@ -57,7 +61,9 @@ def test_simplification_equals_the_recursive_definition(spark, restore_collapsed
         return outline if restore_collapsed and len(simpler) < 4 else simpler
 
     for row in records(given.withColumn("simpler", simplified(F.col("geom"), F.col("tolerance"), restore_collapsed))):
-        assert row["simpler"] == [[expected(outline, row["tolerance"]) for outline in polygon] for polygon in row["geom"]]
+        assert row["simpler"] == [
+            [expected(outline, row["tolerance"]) for outline in polygon] for polygon in row["geom"]
+        ]
 
 
 def test_a_very_long_ring_stays_closed_and_within_the_tolerance(spark):

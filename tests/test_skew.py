@@ -11,8 +11,12 @@ from tidemark.operators.skew import Lookup, Timelines, numbered
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_joins_like_a_plain_join(spark, at_either_size, how):
-    facts = frame(spark, [("hot", i) for i in range(40)] + [("cold", 1), ("unknown", 2), (None, 3)], "key string, n int")
-    table = frame(spark, [("hot", "a"), ("hot", "b"), ("cold", "c"), ("unused", "d"), (None, "e")], "key string, v string")
+    facts = frame(
+        spark, [("hot", i) for i in range(40)] + [("cold", 1), ("unknown", 2), (None, 3)], "key string, n int"
+    )
+    table = frame(
+        spark, [("hot", "a"), ("hot", "b"), ("cold", "c"), ("unused", "d"), (None, "e")], "key string, v string"
+    )
     assert records(Lookup(table, ["key"]).join(facts, how)) == records(facts.join(table, "key", how))
 
 

@@ -67,7 +67,8 @@ def test_the_latest_copy_wins_whole_and_ties_go_to_the_smallest_values(spark):
             raw_event("tied", vessel="b", start=3),
         ],
     )
-    assert tuples(staging.current_events_with_copies(staged), "event_id", "region", "vessel_id", "copies", "located") == [
+    current = staging.current_events_with_copies(staged)
+    assert tuples(current, "event_id", "region", "vessel_id", "copies", "located") == [
         ("revised", "north", None, 2, False),
         ("revised", "south", "v1", 1, True),
         ("tied", "north", "b", 3, True),
@@ -77,7 +78,13 @@ def test_the_latest_copy_wins_whole_and_ties_go_to_the_smallest_values(spark):
 def test_both_ways_of_choosing_the_current_version_agree(spark):
     pick = random.Random(1).choice
     copies = [
-        raw_event(pick("abcdefgh"), pick([None, "é", "z"]), pick(["gap", "fishing"]), pick([None, (1.0, -1.0)]), pick([None, 2]))
+        raw_event(
+            pick("abcdefgh"),
+            pick([None, "é", "z"]),
+            pick(["gap", "fishing"]),
+            pick([None, (1.0, -1.0)]),
+            pick([None, 2]),
+        )
         for _ in range(60)
     ]
     counted = staging.current_events_with_copies(stage(spark, copies)).drop("copies", "located")
@@ -86,7 +93,9 @@ def test_both_ways_of_choosing_the_current_version_agree(spark):
 
 def test_a_merge_replaces_only_rows_that_landed_earlier(spark):
     stored = [raw_event(name, vessel="old", landed=5) for name in ("later", "same", "earlier", "absent")]
-    source = [raw_event(name, vessel=None, landed=at) for name, at in [("later", 6), ("same", 5), ("earlier", 4), ("new", 1)]]
+    source = [
+        raw_event(name, vessel=None, landed=at) for name, at in [("later", 6), ("same", 5), ("earlier", 4), ("new", 1)]
+    ]
     merged = staging.merge_events(*(staging.current_events(stage(spark, rows)) for rows in (stored, source)))
     assert tuples(merged, "event_id", "outcome", "vessel_id", "landed_at") == [
         ("absent", "kept", "old", day(5)),
@@ -106,7 +115,8 @@ def test_checks_count_failures_and_pass_on_an_empty_table(spark):
         ("lat", "not_null", 4, 1, False),
     ]
     assert not quality.all_passed(report)
-    assert tuples(quality.duplicate_keys(events, "events", "event_id", quality.EVENT_CONTENT), "copies", "versions") == [(3, 2)]
+    repeated = quality.duplicate_keys(events, "events", "event_id", quality.EVENT_CONTENT)
+    assert tuples(repeated, "copies", "versions") == [(3, 2)]
 
     empty = quality.check_table(events.limit(0), "events", ["lat"], unique="event_id")
     assert tuples(empty, "rows_checked", "failures") == [(0, 0), (0, 0)]

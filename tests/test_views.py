@@ -39,7 +39,15 @@ def test_a_vessel_is_looked_up_in_its_first_region(spark, vessels):
 
 @pytest.mark.parametrize(
     "box",
-    [(0, 0, 1), ("a", 0, 1, 1), (1, 0, 1, 1), (0, 2, 1, 1), (179, 0, 181, 1), (0, float("nan"), 1, 1), (0, 0, 20, 20.1)],
+    [
+        (0, 0, 1),
+        ("a", 0, 1, 1),
+        (1, 0, 1, 1),
+        (0, 2, 1, 1),
+        (179, 0, 181, 1),
+        (0, float("nan"), 1, 1),
+        (0, 0, 20, 20.1),
+    ],
 )
 def test_a_bad_or_huge_view_is_rejected(spark, catalog, box):
     with pytest.raises(ValueError):
@@ -78,7 +86,9 @@ def test_reasons_are_decoded_strictly_and_a_headline_is_always_given(spark, cata
 
 def test_feeds_take_the_highest_ids_of_configured_regions(spark, catalog):
     regions = ["south"] * 3 + ["north"] * 5 + ["retired"]
-    log = frame(spark, [logged_alert(i, region, ts=day(50 - i)) for i, region in enumerate(regions)], schemas.ANOMALY_LOG)
+    log = frame(
+        spark, [logged_alert(i, region, ts=day(50 - i)) for i, region in enumerate(regions)], schemas.ANOMALY_LOG
+    )
     assert tuples(views.latest_anomalies(log, catalog, "south", limit=2), "place", "id") == [(1, 2), (2, 1)]
     assert tuples(views.combined_feed(log, catalog, per_region=2, length=3), "place", "id") == [(1, 7), (2, 6), (3, 2)]
 

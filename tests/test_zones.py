@@ -38,7 +38,8 @@ class Maze:
         shapes.append(("10", [box(-0.5, -0.5, 0.5, 0.25), box(-0.25, -0.25, 0.25, 0.125)]))
         shapes.append(("9", [brute_force.blob(draw, 1.2, 0.3, 0.5, 60)]))
         places = [on_lattice() for _ in range(350)] + [(draw.uniform(-1, 2), draw.uniform(-1, 1)) for _ in range(450)]
-        places += [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(20)] + [(180.0, 90.0), (-180.0, -90.0)]
+        places += [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(20)]
+        places += [(180.0, 90.0), (-180.0, -90.0)]
         places += [places[0]] * 40
 
         rows = [("north", area, i, RADIUS, rings) for i, (area, rings) in enumerate(shapes)]
@@ -88,7 +89,9 @@ def test_zones_and_the_area_that_is_named(spark):
         "nowhere": ((None, 0.2), "outside", None),
         "in another region's area": ((20.5, 20.5), "outside", None),
     }
-    classified = Zones(areas.buffered_polygons(features)).classify(points_at(spark, {n: c[0] for n, c in cases.items()}))
+    classified = Zones(areas.buffered_polygons(features)).classify(
+        points_at(spark, {n: c[0] for n, c in cases.items()})
+    )
     named = with_area_names(classified, features)
     assert tuples(named, "id", "proximity_zone", "mpa_id") == sorted((name, *case[1:]) for name, case in cases.items())
     assert mapping(named, "id", "mpa_name")["inside"] == "Another name"
@@ -150,6 +153,10 @@ def test_the_mercator_edge_zone_narrows_towards_the_poles(spark):
 
 def test_mercator_zones_judge_inside_in_degrees_and_not_after_projection(spark):
     features = staged(spark, raw_area(1, [ring((0, 60), (10, 70), (10, 60))]))
-    places = {"below the straight side": (5.0, 64.9), "between the two lines": (5.0, 65.05), "on the bent one": (5.0, 65.46)}
+    places = {
+        "below the straight side": (5.0, 64.9),
+        "between the two lines": (5.0, 65.05),
+        "on the bent one": (5.0, 65.46),
+    }
     zones = mapping(MercatorZones(features).classify(points_at(spark, places)), "id", "proximity_zone")
     assert zones == dict(zip(places, ["inside", "outside", "edge"]))

@@ -16,7 +16,7 @@ from tidemark.runtime import build_session, checkpointed
 from tidemark.sources.landing import read_landing
 from tidemark.sources.layers import read_site_layer
 from tidemark.sources.region_file import read_region_file
-from tidemark.sources.tables import read_catalog
+from tidemark.sources.tables import read_catalog, read_table
 
 REQUIRED_OPTIONS = {
     "store": "root folder of the warehouse",
@@ -44,6 +44,15 @@ def _load_areas(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Loaded the areas of {len(regions)} region(s).")
 
 
+def _load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut the worldwide raw_events and daily_effort tables into regions and load them."""
+    warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
+    events, effort = (read_table(spark, args.data, name) for name in ("raw_events", "daily_effort"))
+    extracting.extract_events(warehouse, catalog, staging.stage_events(events), release=args.data)
+    extracting.extract_effort(warehouse, catalog, effort, release=args.data)
+    loading.load_extracts(warehouse, catalog)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, score, map and alert, for all regions or one."""
     warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
@@ -99,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import", _import_tables, "store", "data")
     command("load-areas", _load_areas, "store", "regions", "sites")
+    command("load-feeds", _load_feeds, "store", "regions", "data")
     run = command("run", _run, "store", "regions", "landing")
     run.add_argument("--region", help="run for this region alone")
     run.add_argument("--run-id", help="name of the run; repeating it continues that run instead of starting another")

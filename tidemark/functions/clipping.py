@@ -39,12 +39,16 @@ def clip_to_strip(shape: str, axis: str) -> Column:
 def snap_to_tile(shape: str, extent: int) -> Column:
     """Round positions to whole units within the tile, dropping those that fall on the one before."""
     snapped = f"named_struct('x', int(rint((p.x - x) * {extent})), 'y', int(rint((p.y - y) * {extent})))"
-    return _per_ring(shape, f"transform(ring, p -> {snapped})", "filter(ring, (p, i) -> i = 0 OR p != get(ring, i - 1))")
+    without_repeats = "filter(ring, (p, i) -> i = 0 OR p != get(ring, i - 1))"
+    return _per_ring(shape, f"transform(ring, p -> {snapped})", without_repeats)
 
 
 def drawable(shape: str) -> Column:
     """Drop rings and polygons that enclose nothing, and wind shells and holes in opposite directions."""
-    measured = f"transform({shape}, polygon -> transform(polygon, ring -> named_struct('ring', ring, 'area', {_SIGNED_AREA})))"
+    with_area = f"named_struct('ring', ring, 'area', {_SIGNED_AREA})"
+    measured = f"transform({shape}, polygon -> transform(polygon, ring -> {with_area}))"
     shell_exceeds_holes = "2 * abs(polygon[0].area) > aggregate(polygon.area, 0L, (total, area) -> total + abs(area))"
-    wound = "transform(filter(polygon, r -> r.area != 0), (r, i) -> if((r.area > 0) = (i = 0), r.ring, reverse(r.ring)))"
-    return F.expr(f"transform(filter({measured}, polygon -> {shell_exceeds_holes}), polygon -> {wound})")
+    wound = "if((r.area > 0) = (i = 0), r.ring, reverse(r.ring))"
+    return F.expr(f"""
+        transform(filter({measured}, polygon -> {shell_exceeds_holes}),
+                  polygon -> transform(filter(polygon, r -> r.area != 0), (r, i) -> {wound}))""")

@@ -1,6 +1,6 @@
 """Isolation trees after Liu, Ting and Zhou (2008), as NumPy arrays that live inside Spark tasks.
 
-A forest is three arrays with a row per tree. Node 1 is the root and node ``n`` has the children
+A forest is three arrays of nodes, tree after tree. In a tree, node 1 is the root and ``n`` has the children
 ``2n`` and ``2n + 1``. A leaf above the depth limit has an infinite threshold and passes its path
 length down on the left, so every row takes the same number of steps through every tree.
 """
@@ -33,7 +33,9 @@ def grow(pool: np.ndarray, seed: int) -> Forest:
     size = min(TREE_ROWS, len(pool))
     depth = (size - 1).bit_length()
     width = 2 << depth
-    feature, threshold, length = np.zeros(TREES * width, np.int8), np.full(TREES * width, np.inf), np.zeros(TREES * width)
+    feature = np.zeros(TREES * width, np.int8)
+    threshold = np.full(TREES * width, np.inf)
+    length = np.zeros(TREES * width)
 
     rows = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(TREES)])]
     slot = (np.arange(TREES) * width + 1).repeat(size)

@@ -34,7 +34,10 @@ def area_reach(classified: DataFrame) -> DataFrame:
         .groupBy("region", "mpa_id", F.expr("trunc(date(start_ts), 'month') AS event_month"))
         .agg(F.expr("count(*) AS events"), F.expr(f"{VESSEL_SKETCH} AS sketch"))
         .groupingSets(levels, *levels[0])
-        .agg(F.expr("sum(events) AS event_count"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS vessels_estimate"))
+        .agg(
+            F.expr("sum(events) AS event_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS vessels_estimate"),
+        )
         .withColumn("event_month", F.expr("left(string(event_month), 7)"))
         .fillna("all", ["mpa_id", "event_month"])
     )
@@ -43,7 +46,9 @@ def area_reach(classified: DataFrame) -> DataFrame:
 def feature_quantiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimate percentiles of every feature in every region."""
     fractions = [pct / 100 for pct in percentiles]
-    estimates = (F.percentile_approx(F.expr(f"double({name})"), fractions, QUANTILE_ACCURACY).alias(name) for name in FEATURES)
+    estimates = (
+        F.percentile_approx(F.expr(f"double({name})"), fractions, QUANTILE_ACCURACY).alias(name) for name in FEATURES
+    )
     return (
         features.groupBy("region")
         .agg(F.expr("count(*) AS vessels"), *estimates)

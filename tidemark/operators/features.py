@@ -62,7 +62,8 @@ def _hours(staged_effort: DataFrame) -> DataFrame:
 
 
 def _event_counts(activity: DataFrame) -> DataFrame:
-    return activity.selectExpr(*VESSEL_KEY, *(f"if({test}, events, 0) AS {name}" for name, test in EVENT_COUNTS.items()))
+    counts = (f"if({condition}, events, 0) AS {name}" for name, condition in EVENT_COUNTS.items())
+    return activity.selectExpr(*VESSEL_KEY, *counts)
 
 
 def effort_by_vessel(staged_effort: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidemark import schemas
 from tidemark.functions import trees
 from tidemark.operators.features import FEATURES
-from tidemark.regions import per_region
+from tidemark.operators.skew import Lookup, spread
 
 SEED = 42
 POOL_ROWS = trees.TREES * trees.TREE_ROWS
@@ -38,14 +38,14 @@ class Population:
 
     def __init__(self, features: DataFrame, seeds: Sequence[int] = (SEED,)):
         self._columns = [*features.columns, "seed"]
-        self._sizes = per_region(features.groupBy("region").agg(F.expr("count(*) AS region_size")))
-        self._vessels = features.join(self._sizes, "region").withColumn("seed", F.explode(F.lit(list(seeds))))
+        self._sizes = Lookup(features.groupBy("region").agg(F.expr("count(*) AS region_size")), ["region"])
+        self._vessels = self._sizes.join(features).withColumn("seed", F.explode(F.lit(list(seeds))))
 
     def fit(self) -> DataFrame:
         """One forest per region and seed. A region with a single vessel has nothing to compare and gets none."""
         drawn = f"shiftrightunsigned(xxhash64(vessel_id, seed), 11) / pow(2, 53) < {POOL_ROWS} / region_size"
         pool = self._vessels.where(drawn).select("region", "seed", *FEATURES)
-        return pool.groupBy("region", "seed").applyInArrow(_fit_pool, schemas.FORESTS)
+        return _grouped(pool, "region", "seed").applyInArrow(_fit_pool, schemas.FORESTS)
 
     def score(self, forests: DataFrame, explain: bool = False) -> DataFrame:
         """Add ``seed`` and ``raw_score``, which is null where there is no forest.
@@ -54,7 +54,7 @@ class Population:
         """
         shards = f"int(ceil(region_size / {SHARD_ROWS}))"
         vessels = self._vessels.selectExpr(*self._columns, f"int(pmod(xxhash64(vessel_id), {shards})) AS shard")
-        copies = forests.join(self._sizes, "region").selectExpr(
+        copies = self._sizes.join(forests).selectExpr(
             "region AS forest_region",
             "seed AS forest_seed",
             f"explode(sequence(0, {shards} - 1)) AS forest_shard",
@@ -62,8 +62,8 @@ class Population:
         )
         added = [StructField("raw_score", DoubleType()), StructField("splits_saved", ArrayType(DoubleType()))]
         scored = (
-            vessels.groupBy("region", "seed", "shard")
-            .cogroup(copies.groupBy("forest_region", "forest_seed", "forest_shard"))
+            _grouped(vessels, "region", "seed", "shard")
+            .cogroup(_grouped(copies, "forest_region", "forest_seed", "forest_shard"))
             .applyInArrow(
                 lambda shard, forest: _score_shard(shard, forest, explain), StructType([*vessels.schema, *added])
             )
@@ -77,6 +77,10 @@ def forest_scores(features: DataFrame, seed: int = SEED) -> DataFrame:
     return population.score(population.fit()).drop("seed")
 
 
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    return spread(rows, *keys).groupBy(*keys)
+
+
 def _feature_matrix(vessels: pa.Table) -> np.ndarray:
     columns = [vessels[name].fill_null(0).to_numpy().astype(float) for name in FEATURES]
     return np.column_stack(columns).round(FEATURE_DECIMALS)

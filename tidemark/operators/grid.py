@@ -89,6 +89,7 @@ class PolygonGrid:
         Only the point's own ``region`` is searched. The array is null if there are no such polygons.
         """
         turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", y)
+        # A point on a side takes no branch, so the answer becomes null and stays null: not held.
         holds = f"""
             aggregate(e.outline, aggregate(e.flips, e.odd, (odd, flip) -> odd != (flip <= {y})), (odd, s) ->
                 CASE WHEN {y} < s.y1 OR {y} > s.y2 THEN odd
@@ -100,9 +101,9 @@ class PolygonGrid:
                 hypot(lon - s.x, {y} - s.y) - s.half <= e.radius
                 AND {distance_sql("lon", y, "s")} <= e.radius)"""
         relation = f"CASE WHEN {holds} THEN {HOLDS} WHEN {reaches} THEN {REACHES} ELSE {MISSES} END"
-        return self._cells.join(with_cell(points, self._size, y), "left").selectExpr(
-            *points.columns, f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label)) AS {name}"
-        )
+        found = f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label))"
+        in_cells = self._cells.join(with_cell(points, self._size, y), "left")
+        return in_cells.selectExpr(*points.columns, f"{found} AS {name}")
 
     def _sides_by_cell(self, sides: DataFrame) -> DataFrame:
         """Repeat each side for the cells that it may reach, with its ``gap`` to their centre.

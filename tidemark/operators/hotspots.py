@@ -11,7 +11,7 @@ from tidemark.functions import hexgrid
 from tidemark.functions.geometry import IS_LOCATED
 from tidemark.operators.graph import connected_components
 from tidemark.operators.skew import Lookup
-from tidemark.regions import RegionCatalog, per_region
+from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed
 
 PYRAMID_RESOLUTIONS = (3, 4, 5, 6, 7)
@@ -74,7 +74,8 @@ def cluster_hotspots(hotspots: DataFrame, hot_factor: float = HOT_FACTOR) -> Dat
     hotspots = checkpointed(hotspots)
     totals = hotspots.groupBy("region").agg(F.expr("count(*) AS cells"), F.expr("sum(intensity) AS events"))
     hot = (
-        hotspots.join(per_region(totals), "region")
+        Lookup(totals, ["region"])
+        .join(hotspots)
         .where(f"intensity * cells >= {hot_factor} * events")
         .selectExpr("region", "cell_id", "intensity", "concat(cell_id, ' ', region) AS node")
     )

@@ -14,10 +14,10 @@ from tidemark.operators.skew import Lookup, spread
 from tidemark.operators.zones import Zones
 from tidemark.runtime import checkpointed, concurrently
 
-FINEST_DEGREES = 1 / 8
+FINEST_DEGREES = 1 / 16
 
 # Each level's cell size, as doublings of the finest. The whole globe has fewer than 300 cells of the first.
-LEVELS = (7, 4, 2, 0)
+LEVELS = (8, 6, 4, 2, 0)
 
 DISTANCE_DECIMALS = 7
 

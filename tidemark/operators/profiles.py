@@ -143,7 +143,11 @@ def flag_state_summary(classified: DataFrame) -> DataFrame:
         classified.groupBy(*VESSEL_KEY, F.coalesce(tidy_code("vessel_flag"), F.lit("UNKNOWN")).alias("flag_state"))
         .agg(F.expr("count(*) AS event_count"), *_events_per_zone("inside", "edge"))
         .groupBy("region", "flag_state")
-        .agg(*_sums("event_count", "events_inside", "events_edge"), F.expr("count(vessel_id) AS vessels"), _vessels_inside())
+        .agg(
+            *_sums("event_count", "events_inside", "events_edge"),
+            F.expr("count(vessel_id) AS vessels"),
+            _vessels_inside(),
+        )
         .withColumn("near_share", F.expr("(events_inside + events_edge) / event_count"))
     )
 

@@ -11,8 +11,7 @@ from tidemark.operators.areas import AREA_KEY
 from tidemark.operators.features import FEATURES, VESSEL_KEY, VISIT_KEY
 from tidemark.operators.forest import SEED, Population, forest_scores
 from tidemark.operators.rules import RULES, Rule, apply_rules
-from tidemark.operators.skew import top_per_group
-from tidemark.regions import per_region
+from tidemark.operators.skew import Lookup, top_per_group
 from tidemark.runtime import checkpointed
 
 POINTS_PER_FLAG = 10
@@ -42,7 +41,7 @@ def rescale(scored: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``anomaly_score``: the place of ``raw_score`` in its group's range, from 0 to 100; 0 without a range."""
     keys = [name for name in ranges.columns if name not in ("lowest", "highest")]
     share = "coalesce(try_divide(raw_score - lowest, highest - lowest), 0D)"
-    in_range = scored.join(per_region(ranges), keys, "left")
+    in_range = Lookup(ranges, keys).join(scored, "left")
     return in_range.selectExpr(*scored.columns, f"100 * least(greatest({share}, 0D), 1D) AS anomaly_score")
 
 
@@ -95,10 +94,11 @@ def seed_stability(features: DataFrame, seeds: Sequence[int] = STABILITY_SEEDS)
     scored = normalize_scores(population.score(population.fit()).select(*fit_key, "vessel_id", "raw_score"), fit_key)
     in_top = top_per_group(scored, fit_key, [F.desc("anomaly_score"), "vessel_id"], TOP_VESSELS)
     lowest, highest = "min(anomaly_score)", "max(anomaly_score)"
+    mean_in_any_order = "double(avg(CAST(anomaly_score AS decimal(20, 14))))"
     return (
         scored.groupBy(*VESSEL_KEY)
         .agg(
-            F.expr(f"least(greatest(double(avg(CAST(anomaly_score AS decimal(20, 14)))), {lowest}), {highest}) AS mean_score"),
+            F.expr(f"least(greatest({mean_in_any_order}, {lowest}), {highest}) AS mean_score"),
             F.expr(f"{lowest} AS min_score"),
             F.expr(f"{highest} AS max_score"),
         )
@@ -119,11 +119,13 @@ def explain_scores(features: DataFrame) -> DataFrame:
     scored = apply_rules(normalize_scores(population.score(population.fit(), explain=True)))
     medians = F.array(*(F.expr(f"double(approx_percentile({name}, 0.5))") for name in FEATURES)).alias("medians")
     parts = ", ".join(
-        f"struct(-coalesce(splits_saved[{i}], 0D) AS lost, '{name}' AS name, double({name}) AS own, medians[{i}] AS usual)"
+        f"struct(-coalesce(splits_saved[{i}], 0D) AS splits_added, '{name}' AS name,"
+        f" double({name}) AS own, medians[{i}] AS usual)"
         for i, name in enumerate(FEATURES)
     )
     return (
-        scored.join(per_region(features.groupBy("region").agg(medians)), "region")
+        Lookup(features.groupBy("region").agg(medians), ["region"])
+        .join(scored)
         .withColumn("all_saved", F.expr("aggregate(splits_saved, 0D, (total, saved) -> total + greatest(saved, 0D))"))
         .selectExpr("*", "size(flags) = 0 AS model_only", f"posexplode(sort_array(array({parts}))) AS (place, part)")
         .selectExpr(
@@ -135,7 +137,7 @@ def explain_scores(features: DataFrame) -> DataFrame:
             "part.name AS feature",
             "part.own AS feature_value",
             "part.usual AS region_median",
-            "-part.lost AS splits_saved",
-            "coalesce(try_divide(greatest(-part.lost, 0D), all_saved), 0D) AS share",
+            "-part.splits_added AS splits_saved",
+            "coalesce(try_divide(greatest(-part.splits_added, 0D), all_saved), 0D) AS share",
         )
     )

@@ -28,7 +28,9 @@ class ZoneScreen:
     def __init__(self, buffered_polygons: DataFrame):
         sides = checkpointed(polygon_sides(buffered_polygons.select("region", "polygon_id", "radius", "rings")))
         first, last = cell_sql("west", PIXEL_WIDTH), cell_sql("east", PIXEL_WIDTH)
-        bits = "shiftleft(-1L, greatest(first - 64 * word, 0)) & shiftrightunsigned(-1L, 63 - least(last - 64 * word, 63))"
+        from_first = "shiftleft(-1L, greatest(first - 64 * word, 0))"
+        up_to_last = "shiftrightunsigned(-1L, 63 - least(last - 64 * word, 63))"
+        bits = f"{from_first} & {up_to_last}"
         words = (
             _interior_spans(sides)
             .unionByName(_spans_near(sides, "0", inside=True))
@@ -80,7 +82,8 @@ def _spans_near(sides: DataFrame, distance: str, inside: bool) -> DataFrame:
     reach = f"({distance} + {PIXEL_HEIGHT / 2 + SLACK}D)"
 
     def furthest(sign: str) -> str:
-        ideal = f"coalesce(try_divide({_MIDDLE} - side.y {sign} {reach} * side.ux, side.uy), {sign} side.ux * side.half)"
+        if_level = f"{sign} side.ux * side.half"
+        ideal = f"coalesce(try_divide({_MIDDLE} - side.y {sign} {reach} * side.ux, side.uy), {if_level})"
         along = f"least(greatest({ideal}, -side.half), side.half)"
         half_chord = f"sqrt(greatest(pow({reach}, 2) - pow(side.y + {along} * side.uy - {_MIDDLE}, 2), 0))"
         return f"side.x + {along} * side.ux {sign} {half_chord}"
@@ -88,5 +91,7 @@ def _spans_near(sides: DataFrame, distance: str, inside: bool) -> DataFrame:
     return (
         _by_pixel_row(sides.withColumn("side", segment()), reach)
         .where(f"{_MIDDLE} >= y1 - {reach} AND {_MIDDLE} <= y2 + {reach}")
-        .selectExpr("region", "pixel_row", f"{furthest('-')} AS west", f"{furthest('+')} AS east", f"{inside} AS inside")
+        .selectExpr(
+            "region", "pixel_row", f"{furthest('-')} AS west", f"{furthest('+')} AS east", f"{inside} AS inside"
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import seconds_between
-from tidemark.operators.features import VESSEL_KEY
+from tidemark.operators.features import VESSEL_KEY, VISIT_KEY
 from tidemark.operators.skew import Timelines
 
 
@@ -18,7 +18,7 @@ def area_visits(classified: DataFrame) -> DataFrame:
     An event outside or at another area ends a visit; elapsed time doesn't.
     """
     events = classified.where("vessel_id IS NOT NULL AND start_ts IS NOT NULL").selectExpr(
-        *VESSEL_KEY, "start_ts", "event_id", "mpa_id", "proximity_zone = 'inside' AS inside", "event_type = 'gap' AS gap"
+        *VISIT_KEY, "start_ts", "event_id", "proximity_zone = 'inside' AS inside", "event_type = 'gap' AS gap"
     )
     history = Timelines(events, ["vessel_id", "region"], ["start_ts", "event_id"])
     history.add_running("previous", "max", "struct(start_ts, event_id, mpa_id)", include_own=False)
@@ -44,8 +44,7 @@ def dark_gap_evidence(classified: DataFrame) -> DataFrame:
     moments = (
         classified.where("vessel_id IS NOT NULL AND mpa_id IS NOT NULL")
         .selectExpr(
-            *VESSEL_KEY,
-            "mpa_id",
+            *VISIT_KEY,
             "event_id",
             "event_type",
             "event_type = 'gap' AS gap",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,16 +90,30 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
     """Sort all rows and number them consecutively from ``after + 1``, without a single-task window.
 
     Every partition of the sort counts its own rows, and is then shifted by the sizes of the
-    partitions before it. The shifts are one row per partition.
+    partitions before it. Only those sizes are collected.
     """
     counters = {"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
     counted = checkpointed(rows.orderBy(*order).withColumns(counters))
-    shifts = (
-        counted.groupBy("_part")
-        .agg(F.expr("count(*) AS size"), F.expr("max(_counter) AS last_counter"))
-        .selectExpr("_part", f"{after} + sum(size) OVER (ORDER BY _part) - last_counter AS _shift")
-    )
-    return counted.join(F.broadcast(shifts), "_part").selectExpr(*rows.columns, f"_counter + _shift AS {name}")
+    shifts = {}
+    for part, size, last_counter in sorted(counted.groupBy("_part").agg(F.count("*"), F.max("_counter")).collect()):
+        after += size
+        shifts[part] = after - last_counter
+    by_part = json.dumps([shifts.get(part) for part in range(max(shifts, default=0) + 1)])
+    return counted.selectExpr(*rows.columns, f"_counter + from_json('{by_part}', 'array<bigint>')[_part] AS {name}")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once and for all time.
+
+    A streaming ``dropDuplicates`` shuffles every copy to its key's task, so copies are first thinned
+    out where they are.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable()).dropDuplicates()
 
 
 class Timelines:

@@ -12,7 +12,8 @@ from tidemark.operators.skew import top_per_group
 EVENT_KEY = ["region", "event_id"]
 
 # Among copies of an event that landed together, the smallest of these wins, nulls last.
-TIE_BREAKERS = ("event_type", "start_ts", "end_ts", "lat", "lon", "vessel_id", "vessel_flag", "met_vessel_id")
+WHAT_WHEN_WHERE = ("event_type", "start_ts", "end_ts", "lat", "lon")
+TIE_BREAKERS = (*WHAT_WHEN_WHERE, "vessel_id", "vessel_flag", "met_vessel_id")
 
 
 def stage_events(raw_events: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def first_version(copies: DataFrame) -> DataFrame:
     Every task drops its own losing copies before the shuffle, so a much repeated event is no burden.
     The id leads the key because sorts compare the first column fastest.
     """
-    order = [F.desc("landed_at"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+    order = [F.desc("landed_at"), *(F.asc_nulls_last(name) for name in TIE_BREAKERS if name in copies.columns)]
     return top_per_group(copies, ["event_id", "region"], order, 1).drop("place")
 
 
@@ -75,6 +76,11 @@ def current_events(staged_events: DataFrame) -> DataFrame:
     return first_version(staged_events.select(*EVENT_KEY, *TIE_BREAKERS, "landed_at"))
 
 
+def current_places(staged_events: DataFrame) -> DataFrame:
+    """:func:`current_events` without the vessel columns. They break ties last, so they need not even be read."""
+    return first_version(staged_events.select(*EVENT_KEY, *WHAT_WHEN_WHERE, "landed_at"))
+
+
 def current_events_with_copies(staged_events: DataFrame) -> DataFrame:
     """:func:`current_events`, with each event's number of ``copies`` and whether it is ``located``."""
     return (

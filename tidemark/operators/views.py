@@ -12,8 +12,8 @@ from tidemark.functions.text import whole_json
 from tidemark.operators.anomalies import ALERT_COLUMNS, decode_reasons, newest_per_region
 from tidemark.operators.hotspots import region_grids, with_geometry
 from tidemark.operators.scoring import TOP_VESSELS, comparable_score, rank_areas
-from tidemark.operators.skew import numbered, top_per_group
-from tidemark.regions import RegionCatalog, per_region
+from tidemark.operators.skew import Lookup, numbered, top_per_group
+from tidemark.regions import RegionCatalog
 
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 200
@@ -109,7 +109,7 @@ def area_detail(area_scores: DataFrame, vessels: DataFrame) -> DataFrame:
     in_order = "sort_array(collect_list(struct(place, struct(vessel_id, score, reasons) AS vessel))).vessel"
     leaders = top_vessels(vessels).groupBy("region").agg(F.expr(f"{in_order} AS top_vessels"))
     areas = _in_first_region(area_scores, "mpa_id")
-    return areas.join(per_region(leaders), "region").select("mpa_id", "region", "score", "top_vessels")
+    return Lookup(leaders, ["region"]).join(areas).select("mpa_id", "region", "score", "top_vessels")
 
 
 def hotspots_in_view(
@@ -135,8 +135,17 @@ def combined_feed(
     log: DataFrame, catalog: RegionCatalog, per_region: int = FEED_PER_REGION, length: int = FEED_LENGTH
 ) -> DataFrame:
     """The newest alerts of all configured regions as one feed, each headed by its first reason."""
+    _check_limit(per_region)
+    _check_limit(length)
     candidates = newest_per_region(log.where(F.col("region").isin(catalog.names)), per_region)
     opens_with_text = F.col("reasons").rlike(r'\A\s*\[\s*"[^"]')
-    headline = F.coalesce(F.when(opens_with_text, F.get(whole_json("reasons", "array<string>"), 0)), F.lit(DEFAULT_HEADLINE))
-    feed = top_per_group(candidates.orderBy(F.desc("id")).limit(length), [], [F.desc("id")], length)
-    return feed.select("id", "place", "region", "vessel_id", "lon", "lat", headline.alias("headline"))
+    first_reason = F.when(opens_with_text, F.get(whole_json("reasons", "array<string>"), 0))
+    return (
+        candidates.orderBy(F.desc("id"))
+        .limit(length)
+        .selectExpr("sort_array(collect_list(struct(id, region, vessel_id, lon, lat, reasons)), false) AS feed")
+        .selectExpr("posexplode(feed) AS (nth, alert)")
+        .selectExpr("alert.*", "nth + 1 AS place")
+        .withColumn("headline", F.coalesce(first_reason, F.lit(DEFAULT_HEADLINE)))
+        .select("id", "place", "region", "vessel_id", "lon", "lat", "headline")
+    )

@@ -40,7 +40,8 @@ class Zones:
 
     def holders(self, points: DataFrame) -> DataFrame:
         """Add ``holders``, the ids of all areas that each point is inside."""
-        return self._grid.relate(points, "around").selectExpr(*points.columns, f"{labels_sql('around', HOLDS)} AS holders")
+        related = self._grid.relate(points, "around")
+        return related.selectExpr(*points.columns, f"{labels_sql('around', HOLDS)} AS holders")
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and area that holds or reaches it, with ``is_inside`` and the point's ``match_count``."""

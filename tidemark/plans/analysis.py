@@ -63,6 +63,11 @@ class Analysis:
         """The latest version of each event per region."""
         return staging.current_events(self.staged_events)
 
+    @cached_property
+    def current_places(self) -> DataFrame:
+        """The same without the vessel columns, which is cheaper."""
+        return staging.current_places(self.staged_events)
+
     @cached_property
     def polygons(self) -> DataFrame:
         """The areas' simplified polygons with their edge zone."""

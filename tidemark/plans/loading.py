@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators import staging
+from tidemark.operators import extracts, staging
 from tidemark.plans.warehouse import Warehouse
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed, concurrently
@@ -24,24 +24,29 @@ def _regions_in(rows: DataFrame, catalog: RegionCatalog) -> list[str]:
     return sorted(row.region for row in configured.select("region").distinct().collect())
 
 
+def _well_sized(rows: DataFrame) -> DataFrame:
+    """Regroup rows so that many small downloads don't turn into as many small stored files."""
+    return rows.hint("rebalance", "region")
+
+
 def load_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
     """Replace the raw events of each region that has at least one landed row. Returns the unreadable files."""
     parsed = checkpointed(landing.parse_event_files(files, catalog))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.raw_events.replace_present(landing.event_rows(parsed)),
+        lambda: warehouse.raw_events.replace_present(_well_sized(landing.event_rows(parsed))),
         lambda: warehouse.unreadable_event_files.replace(landing.unreadable(parsed), catalog.names),
     )
     return landing.unreadable(parsed)
 
 
 def load_effort(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
-    """Replace the raw effort of each region that has a readable report, even an empty one. Returns the unreadable files."""
+    """Replace the effort of each region with a readable report, even an empty one. Returns the unreadable files."""
     parsed = checkpointed(landing.parse_effort_files(files, catalog))
     reported = _regions_in(parsed.where("records IS NOT NULL"), catalog)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.raw_effort.replace(landing.effort_rows(parsed), reported),
+        lambda: warehouse.raw_effort.replace(_well_sized(landing.effort_rows(parsed)), reported),
         lambda: warehouse.unreadable_effort_files.replace(landing.unreadable(parsed), catalog.names),
     )
     return landing.unreadable(parsed)
@@ -49,12 +54,23 @@ def load_effort(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame)
 
 def load_areas(warehouse: Warehouse, catalog: RegionCatalog, folders: Sequence[str]) -> list[str]:
     """Replace the raw areas of each region that has a GeoJSON collection below ``folders``. Returns those regions."""
-    collections = checkpointed(layers.read_collections(warehouse.spark, folders).where(F.col("region").isin(catalog.names)))
+    found = layers.read_collections(warehouse.spark, folders)
+    collections = checkpointed(found.where(F.col("region").isin(catalog.names)))
     regions = _regions_in(collections.where("features IS NOT NULL"), catalog)
     warehouse.raw_areas.replace(layers.area_rows(collections), regions)
     return regions
 
 
+def load_extracts(warehouse: Warehouse, catalog: RegionCatalog) -> None:
+    """Replace the raw events and effort of each region that has a complete extract of them, even an empty one."""
+    for extract, as_raw, raw in (
+        (warehouse.event_extracts, extracts.as_raw_events, warehouse.raw_events),
+        (warehouse.effort_extracts, extracts.as_raw_effort, warehouse.raw_effort),
+    ):
+        regions = sorted(set(extract.regions()) & set(catalog.names))
+        raw.replace(as_raw(extract.read(regions)), regions)
+
+
 def upsert_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
     """Merge landed events into the stored current events by key, rewriting only the regions that have any.
 

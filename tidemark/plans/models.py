@@ -11,13 +11,13 @@ from tidemark.operators.features import VESSEL_KEY
 from tidemark.operators.forest import Population
 from tidemark.operators.scoring import rescale, score_ranges
 from tidemark.plans.warehouse import Warehouse
-from tidemark.runtime import concurrently
+from tidemark.runtime import checkpointed, concurrently
 
 
 def save_forests(warehouse: Warehouse, features: DataFrame, regions: Collection[str] | None = None) -> None:
     """Fit each region's forest and store it with its range of raw scores and the vessels it was fitted on."""
     population = Population(features)
-    forests = population.fit()
+    forests = checkpointed(population.fit())
     concurrently(
         warehouse.spark,
         lambda: warehouse.forests.replace(forests.join(score_ranges(population.score(forests)), "region"), regions),

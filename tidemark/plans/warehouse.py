@@ -22,7 +22,9 @@ class Warehouse:
         self.spark = spark
         self.root = root = SharedPath(spark, root or new_folder(spark, "warehouse"))
 
-        self.event_extracts = RegionTable(root / "extracts/events", schemas.EVENT_EXTRACT, "json", JSON_LINES, ["event_type"])
+        self.event_extracts = RegionTable(
+            root / "extracts/events", schemas.EVENT_EXTRACT, "json", JSON_LINES, ["event_type"]
+        )
         self.effort_extracts = RegionTable(root / "extracts/effort", schemas.EFFORT_EXTRACT, "json", JSON_LINES)
         self.area_extracts = RegionTable(root / "extracts/areas", schemas.AREA_COLLECTIONS, "json", GEOJSON)
         self.identity_extracts = root / "extracts/identities"

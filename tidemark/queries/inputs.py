@@ -87,5 +87,5 @@ def upsert_landed_events(spark: SparkSession, data_dir: str, store: str | None =
     warehouse = Warehouse(spark, store)
     if not warehouse.current_events.exists():
         loading.rebuild_current_events(warehouse, read_table(spark, data_dir, "raw_events"))
-    merged = loading.upsert_events(warehouse, read_catalog(spark, data_dir), read_table(spark, data_dir, "landed_files"))
-    return merged.drop("vessel_flag", "met_vessel_id")
+    catalog, files = read_catalog(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    return loading.upsert_events(warehouse, catalog, files).drop("vessel_flag", "met_vessel_id")

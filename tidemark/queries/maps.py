@@ -9,43 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import estimates, extracts, hotspots, staging, tiles, views
 from tidemark.plans import mapping
 from tidemark.plans.warehouse import Warehouse
-from tidemark.queries import HOME_REGION, inputs, shapes
+from tidemark.queries import HOME_REGION, inputs
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed
-from tidemark.sources.layers import read_hotspot_features
+from tidemark.sources.layers import read_hotspot_features, read_site_table
 from tidemark.sources.tables import read_catalog
 
 # West, south, east and north of the view that the map opens on.
 HOME_VIEW = (-35, 48, -26, 54)
 
 
-def _current_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.current_events(inputs.stage_events(spark, data_dir))
+def _catalog(spark: SparkSession, data_dir: str) -> RegionCatalog:
+    return read_catalog(spark, data_dir).standardised()
+
+
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.current_places(inputs.stage_events(spark, data_dir))
 
 
 def _events_in_cells(spark: SparkSession, data_dir: str, catalog: RegionCatalog) -> DataFrame:
-    return hotspots.assign_cells(_current_events(spark, data_dir), hotspots.region_grids(catalog))
+    return hotspots.assign_cells(_places(spark, data_dir), hotspots.region_grids(catalog))
 
 
 def _hotspots(spark: SparkSession, data_dir: str, catalog: RegionCatalog) -> DataFrame:
     return hotspots.count_hotspots(_events_in_cells(spark, data_dir, catalog))
 
 
+def _region_sites(spark: SparkSession, data_dir: str, catalog: RegionCatalog) -> DataFrame:
+    return extracts.region_areas(read_site_table(spark, data_dir), catalog)
+
+
 def assign_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located event's cell in its region's equal-area hexagonal grid."""
-    return _events_in_cells(spark, data_dir, read_catalog(spark, data_dir)).select(*staging.EVENT_KEY, "cell_id")
+    return _events_in_cells(spark, data_dir, _catalog(spark, data_dir)).select(*staging.EVENT_KEY, "cell_id")
 
 
 def build_hotspots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count and store the events per cell."""
     warehouse = Warehouse(spark, store)
-    mapping.store_hotspots(warehouse, read_catalog(spark, data_dir), _current_events(spark, data_dir))
+    mapping.store_hotspots(warehouse, _catalog(spark, data_dir), _places(spark, data_dir))
     return warehouse.hotspots.read()
 
 
 def hex_cell_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hotspot cell's centre and outline."""
-    catalog = read_catalog(spark, data_dir)
+    catalog = _catalog(spark, data_dir)
     return hotspots.with_geometry(_hotspots(spark, data_dir, catalog).drop("intensity"), hotspots.region_grids(catalog))
 
 
@@ -53,50 +61,51 @@ def hotspots_in_bbox(
     spark: SparkSession, data_dir: str, region: str = HOME_REGION, box: Sequence[float] | None = HOME_VIEW
 ) -> DataFrame:
     """A region's hotspot cells within a map view."""
-    catalog = read_catalog(spark, data_dir)
-    return views.hotspots_in_view(_hotspots(spark, data_dir, catalog), catalog, region, box)
+    catalog = _catalog(spark, data_dir).only([region])
+    return views.hotspots_in_view(checkpointed(_hotspots(spark, data_dir, catalog)), catalog, region, box)
 
 
 def hotspot_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots at five grid resolutions, for a map that zooms."""
-    grids = hotspots.region_grids(read_catalog(spark, data_dir), hotspots.PYRAMID_RESOLUTIONS)
-    return hotspots.hotspot_pyramid(_current_events(spark, data_dir), grids)
+    grids = hotspots.region_grids(_catalog(spark, data_dir), hotspots.PYRAMID_RESOLUTIONS)
+    return hotspots.hotspot_pyramid(_places(spark, data_dir), grids)
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring busy cells merged into fishing grounds that a patrol can target."""
-    return hotspots.cluster_hotspots(_hotspots(spark, data_dir, read_catalog(spark, data_dir)))
+    return hotspots.cluster_hotspots(_hotspots(spark, data_dir, _catalog(spark, data_dir)))
 
 
 def approx_cell_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated different vessels per hotspot cell, to tell a fleet from one busy boat."""
-    return estimates.vessels_per_cell(_events_in_cells(spark, data_dir, read_catalog(spark, data_dir)))
+    events = staging.current_events(inputs.stage_events(spark, data_dir))
+    return estimates.vessels_per_cell(hotspots.assign_cells(events, hotspots.region_grids(_catalog(spark, data_dir))))
 
 
 def export_hotspot_geojson(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write each region's hotspots as GeoJSON FeatureCollections, and list the features written."""
-    catalog, warehouse = read_catalog(spark, data_dir), Warehouse(spark, store)
+    catalog, warehouse = _catalog(spark, data_dir), Warehouse(spark, store)
     mapping.export_hotspot_geojson(warehouse, catalog, checkpointed(_hotspots(spark, data_dir, catalog)))
     return read_hotspot_features(spark, warehouse.hotspot_geojson.current_folders())
 
 
 def export_hotspot_tiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store hotspot cells per map tile at every zoom, thinning tiles that are too full."""
-    catalog, warehouse = read_catalog(spark, data_dir), Warehouse(spark, store)
+    catalog, warehouse = _catalog(spark, data_dir), Warehouse(spark, store)
     mapping.export_hotspot_tiles(warehouse, catalog, checkpointed(_hotspots(spark, data_dir, catalog)))
     return warehouse.hotspot_tiles.read().drop("ring")
 
 
 def export_area_tiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store each region's sites with outlines coarsened per zoom, and list them per map tile."""
-    catalog, warehouse = read_catalog(spark, data_dir), Warehouse(spark, store)
-    mapping.export_area_tiles(warehouse, catalog, extracts.region_areas(shapes.site_shapes(spark, data_dir), catalog))
+    catalog, warehouse = _catalog(spark, data_dir), Warehouse(spark, store)
+    mapping.export_area_tiles(warehouse, catalog, _region_sites(spark, data_dir, catalog))
     listed = tiles.shapes_per_tile(warehouse.area_tiles.read())
     return listed.select(*tiles.TILE_KEY, "feature_id", "site_id", "polygon_count", "vertex_count")
 
 
 def clip_display_tiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store ready-to-draw tiles of each region's sites, cut at tile borders and snapped to the tile grid."""
-    catalog, warehouse = read_catalog(spark, data_dir), Warehouse(spark, store)
-    mapping.export_clipped_tiles(warehouse, catalog, extracts.region_areas(shapes.site_shapes(spark, data_dir), catalog))
+    catalog, warehouse = _catalog(spark, data_dir), Warehouse(spark, store)
+    mapping.export_clipped_tiles(warehouse, catalog, _region_sites(spark, data_dir, catalog))
     return warehouse.clipped_tiles.read()

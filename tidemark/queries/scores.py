@@ -76,11 +76,17 @@ def baseline_vessel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_vessels(
-    spark: SparkSession, data_dir: str, region: str = HOME_REGION, min_score: float = 10, limit: int = 50, offset: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    region: str = HOME_REGION,
+    min_score: float = 10,
+    limit: int = 50,
+    offset: int = 2,
 ) -> DataFrame:
     """One page of a region's vessels above a minimum score, riskiest first."""
-    vessels = _baseline(Analysis.of_folder(spark, data_dir).within([region]))
-    return views.list_vessels(vessels, read_catalog(spark, data_dir), region, min_score, limit, offset)
+    catalog = read_catalog(spark, data_dir).only([region])
+    vessels = _baseline(Analysis.of_folder(spark, data_dir).within(catalog.names))
+    return views.list_vessels(vessels, catalog, region, min_score, limit, offset)
 
 
 def top_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +96,15 @@ def top_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current result of each vessel that the alert log names."""
-    return views.vessel_detail(_baseline(Analysis.of_folder(spark, data_dir)), read_table(spark, data_dir, "anomaly_log"))
+    vessels = _baseline(Analysis.of_folder(spark, data_dir))
+    return views.vessel_detail(vessels, read_table(spark, data_dir, "anomaly_log"))
 
 
 def rank_areas(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
     """One region's areas ranked by risk."""
-    chain = Analysis.of_folder(spark, data_dir).within([region])
-    return views.list_areas(scoring.score_areas(chain.activity, _baseline(chain)), read_catalog(spark, data_dir), region)
+    catalog = read_catalog(spark, data_dir).only([region])
+    chain = Analysis.of_folder(spark, data_dir).within(catalog.names)
+    return views.list_areas(scoring.score_areas(chain.activity, _baseline(chain)), catalog, region)
 
 
 def area_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import areas, extracts, sites
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries import inputs
-from tidemark.sources.tables import read_catalog, read_table
-
-
-def site_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worldwide polygon layer with its geometry decoded."""
-    return sites.polygon_layer(read_table(spark, data_dir, "world_sites"))
+from tidemark.sources.layers import read_site_table
+from tidemark.sources.tables import read_catalog
 
 
 def build_buffered_areas(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -24,21 +20,21 @@ def build_buffered_areas(spark: SparkSession, data_dir: str, store: str | None =
 
 def simplify_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon of the worldwide layer, simplified to about 100 m."""
-    return sites.simplify_sites(site_shapes(spark, data_dir))
+    return sites.simplify_sites(read_site_table(spark, data_dir))
 
 
 def buffer_sites_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each site reaches, in degrees, when grown by 10 km in Web Mercator."""
-    return sites.mercator_reach(site_shapes(spark, data_dir))
+    return sites.mercator_reach(read_site_table(spark, data_dir))
 
 
 def areas_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that meet each region's box, before allow-lists: the candidates for such a list."""
-    found = extracts.sites_in_boxes(site_shapes(spark, data_dir), read_catalog(spark, data_dir))
+    found = extracts.sites_in_boxes(read_site_table(spark, data_dir), read_catalog(spark, data_dir))
     return found.select("region", "feature_id", "site_id", "name", "iucn_cat")
 
 
 def map_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that frame all regions, each region's areas and each file of the site layer."""
     catalog = read_catalog(spark, data_dir)
-    return sites.map_extents(catalog, inputs.stage_areas(spark, data_dir), site_shapes(spark, data_dir))
+    return sites.map_extents(catalog, inputs.stage_areas(spark, data_dir), read_site_table(spark, data_dir))

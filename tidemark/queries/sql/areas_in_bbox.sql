@@ -4,7 +4,8 @@ WITH sides AS (SELECT feature_id, polygon_no, unnest(ring[:-2]) AS a, unnest(rin
 turns AS (
     SELECT r.*, feature_id, polygon_no, a, b,
            [sign((b.x - a.x) * (c[2] - a.y) - (b.y - a.y) * (c[1] - a.x))
-            FOR c IN [[r.min_lon, r.min_lat], [r.max_lon, r.max_lat], [r.min_lon, r.max_lat], [r.max_lon, r.min_lat]]] AS turn
+            FOR c IN [[r.min_lon, r.min_lat], [r.max_lon, r.max_lat], [r.min_lon, r.max_lat], [r.max_lon, r.min_lat]]]
+                AS turn
     FROM sides JOIN site_shapes s USING (feature_id)
     JOIN region_catalog r
       ON s.min_lon <= r.max_lon AND s.max_lon >= r.min_lon AND s.min_lat <= r.max_lat AND s.max_lat >= r.min_lat

@@ -6,6 +6,7 @@ best AS (
     QUALIFY row_number() OVER (PARTITION BY region, lon, lat ORDER BY is_inside DESC, mpa_id) = 1
 )
 SELECT region, mpa_id, coalesce(sum(hours) FILTER (is_inside), 0) AS hours_inside,
-       coalesce(sum(hours) FILTER (NOT is_inside), 0) AS hours_edge, count(*) AS reports, count(DISTINCT vessel_id) AS vessels
+       coalesce(sum(hours) FILTER (NOT is_inside), 0) AS hours_edge, count(*) AS reports,
+       count(DISTINCT vessel_id) AS vessels
 FROM given_points JOIN best USING (region, lon, lat)
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH judged AS (
     SELECT region, e.vessel_id, event_id, bool_or(upper(trim(flag, ' ')) = upper(trim(vessel_flag, ' '))) AS backed
     FROM dedupe_events e
     LEFT JOIN (FROM vessel_registry WHERE trim(flag, ' ') != '') r
-      ON r.vessel_id = e.vessel_id AND coalesce(valid_from, '-infinity') <= start_ts AND coalesce(valid_to, 'infinity') > start_ts
+      ON r.vessel_id = e.vessel_id AND coalesce(valid_from, '-infinity') <= start_ts
+          AND coalesce(valid_to, 'infinity') > start_ts
     WHERE e.vessel_id IS NOT NULL AND start_ts IS NOT NULL AND trim(vessel_flag, ' ') != ''
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- uses: region_catalog, stage_areas, site_shapes
 WITH boxes AS (
-    SELECT 'regions' AS layer, 'all' AS group_name, [min_lon, max_lon] AS lons, [min_lat, max_lat] AS lats FROM region_catalog
+    SELECT 'regions' AS layer, 'all' AS group_name, [min_lon, max_lon] AS lons,
+           [min_lat, max_lat] AS lats FROM region_catalog
     UNION ALL
     SELECT 'areas', region, [p.x FOR p IN flatten(flatten(geom))], [p.y FOR p IN flatten(flatten(geom))]
     FROM stage_areas WHERE vertex_count > 0

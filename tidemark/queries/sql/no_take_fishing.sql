@@ -1,5 +1,6 @@
 -- uses: event_area_matches
-WITH strict_areas AS (SELECT region, mpa_id FROM stage_areas WHERE regexp_full_match(iucn_category, ' *[Ii][AaBbIi] *')),
+WITH strict_areas AS (SELECT region,
+    mpa_id FROM stage_areas WHERE regexp_full_match(iucn_category, ' *[Ii][AaBbIi] *')),
 hits AS (
     SELECT region, event_id, list(mpa_id) AS ids
     FROM event_area_matches SEMI JOIN strict_areas USING (region, mpa_id) WHERE is_inside GROUP BY ALL

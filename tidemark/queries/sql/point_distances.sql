@@ -2,9 +2,11 @@
 WITH sides AS (SELECT region, mpa_id, polygon_id, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM tested_rings),
 pairs AS (
     SELECT region, lon, lat, mpa_id, polygon_id, b.x - a.x AS dx, b.y - a.y AS dy,
-           if(dx = 0 AND dy = 0, 0, least(greatest(((lon - a.x) * dx + (lat - a.y) * dy) / (dx * dx + dy * dy), 0), 1)) AS t,
+           if(dx = 0 AND dy = 0, 0, least(greatest(((lon - a.x) * dx + (lat - a.y) * dy) / (dx * dx + dy * dy), 0), 1))
+               AS t,
            lon - a.x - t * dx AS gap_x, lat - a.y - t * dy AS gap_y,
-           dx * (lat - a.y) = dy * (lon - a.x) AND (lon - a.x) * (lon - b.x) <= 0 AND (lat - a.y) * (lat - b.y) <= 0 AS touches,
+           dx * (lat - a.y) = dy * (lon - a.x) AND (lon - a.x) * (lon - b.x) <= 0 AND (lat - a.y) * (lat - b.y) <= 0
+               AS touches,
            (a.y > lat) != (b.y > lat) AND lon < a.x + (lat - a.y) * dx / dy AS crosses
     FROM (SELECT DISTINCT region, lon, lat FROM given_points) JOIN sides USING (region)
 ),

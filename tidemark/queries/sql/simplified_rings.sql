@@ -6,7 +6,8 @@ WITH RECURSIVE spans(ring_id, tolerance, i, p, first, a, b, kept) AS (
         FROM (SELECT *, ring[1] AS a, ring[-1] AS b, len(ring) AS size FROM given_rings)
     )
     UNION ALL
-    SELECT ring_id, tolerance, i, p, if(i < far.i, first, far.i), if(i < far.i, a, far.p), if(i < far.i, far.p, b), i = far.i
+    SELECT ring_id, tolerance, i, p, if(i < far.i, first, far.i), if(i < far.i, a, far.p), if(i < far.i, far.p, b),
+           i = far.i
     FROM (
         SELECT *, min({'nearness': -gap, 'i': i, 'p': p}) OVER (PARTITION BY ring_id, first) AS far
         FROM (

@@ -2,7 +2,8 @@ WITH given_shapes AS (
     SELECT * EXCLUDE (geojson), [[[{'x': p[1], 'y': p[2]} FOR p IN ring] FOR ring IN polygon] FOR polygon IN (
         CASE WHEN NOT json_valid(geojson) THEN NULL
              WHEN (geojson ->> 'type') = 'Polygon' THEN [try_cast(json_extract(geojson, 'coordinates') AS DOUBLE[][][])]
-             WHEN (geojson ->> 'type') = 'MultiPolygon' THEN try_cast(json_extract(geojson, 'coordinates') AS DOUBLE[][][][])
+             WHEN (geojson ->> 'type') = 'MultiPolygon'
+                 THEN try_cast(json_extract(geojson, 'coordinates') AS DOUBLE[][][][])
         END)] AS given
     FROM world_sites WHERE source_file LIKE '%polygons'
 )

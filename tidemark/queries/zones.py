@@ -24,7 +24,7 @@ def classify_events(spark: SparkSession, data_dir: str, store: str | None = None
 def event_area_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of an event and an area that holds it or lies within 10 km."""
     chain = Analysis.of_folder(spark, data_dir)
-    return chain.zones.matches(chain.current_events).select(*EVENT_KEY, "mpa_id", "is_inside")
+    return chain.zones.matches(chain.current_places).select(*EVENT_KEY, "mpa_id", "is_inside")
 
 
 def unmatched_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,14 @@ def classify_events_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_zone_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's zone from a bitmap that misses nothing and blurs borders by about a kilometre."""
     chain = Analysis.of_folder(spark, data_dir)
-    return ZoneScreen(chain.polygons).classify(chain.current_events).select(*EVENT_KEY, "proximity_zone")
+    return ZoneScreen(chain.polygons).classify(chain.current_places).select(*EVENT_KEY, "proximity_zone")
 
 
 def nearest_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's nearest protected area and how far away it is, at any distance."""
     chain = Analysis.of_folder(spark, data_dir)
-    return nearest.nearest_area(chain.current_events.select(*EVENT_KEY, "lon", "lat"), chain.polygons).drop("lon", "lat")
+    positions = chain.current_places.select(*EVENT_KEY, "lon", "lat")
+    return nearest.nearest_area(positions, chain.polygons).drop("lon", "lat")
 
 
 def zone_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ class RegionCatalog:
             f"coalesce(resolution, {DEFAULT_RESOLUTION}) AS resolution",
         )
         rows = self.frame.take(MAX_REGIONS + 1)
-        self._settings = {row.region: row for row in rows}
+        self._settings = {row.region: row.asDict() for row in rows}
         if len(rows) > MAX_REGIONS or len(self._settings) < len(rows):
             raise ValueError(f"A catalog lists each region once, and at most {MAX_REGIONS} of them.")
 
@@ -60,6 +60,14 @@ class RegionCatalog:
         narrowed._settings = {region: self._settings[region] for region in regions}
         return narrowed
 
+    def standardised(self) -> RegionCatalog:
+        """The catalog with the default edge zone and resolution everywhere, so that regions can be compared."""
+        uniform = copy.copy(self)
+        defaults = {"edge_buffer_km": DEFAULT_EDGE_BUFFER_KM, "resolution": DEFAULT_RESOLUTION}
+        uniform.frame = self.frame.withColumns({name: F.lit(value) for name, value in defaults.items()})
+        uniform._settings = {region: {**settings, **defaults} for region, settings in self._settings.items()}
+        return uniform
+
     def rows_of(self, rows: DataFrame, region: str) -> DataFrame:
         """The rows of one region, which must be configured."""
         self.require(region)
@@ -82,14 +90,6 @@ class RegionCatalog:
         )
 
 
-def per_region(summary: DataFrame) -> DataFrame:
-    """Mark a summary with a fixed number of small rows per region for broadcast.
-
-    Loaders admit only the catalog's regions, so it is bounded by ``MAX_REGIONS`` however much data there is.
-    """
-    return F.broadcast(summary)
-
-
 def window_bounds(day: str) -> tuple[str, str]:
     """``window_start`` and ``window_end``: the month of ``day``, clipped to the row's region's dates."""
     return (

@@ -94,13 +94,13 @@ class UpsertTable:
         self.changes.append(rows, batch)
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The table now or as it was ``before`` a batch; with ``matching``, only rows whose key starts like one there."""
+        """The table now or as it was ``before`` a batch, optionally only rows ``matching`` on part of the key."""
         changes = self._since_snapshot(before)
         return self._latest(matching.join(changes, "left_semi") if matching else changes).drop("deleted", "batch")
 
     def _since_snapshot(self, before: int | None) -> DataFrame:
-        stored = (int(name) for name in self.changes.batches())
-        snapshots = [batch for batch in stored if batch % self._snapshot_every == 0 and (before is None or batch < before)]
+        visible = [batch for batch in map(int, self.changes.batches()) if before is None or batch < before]
+        snapshots = [batch for batch in visible if batch % self._snapshot_every == 0]
         return self.changes.read(before).where(F.col("batch") >= batch_name(max(snapshots, default=0)))
 
     def _latest(self, changes: DataFrame) -> DataFrame:

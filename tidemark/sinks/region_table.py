@@ -56,6 +56,10 @@ class RegionTable:
         """Whether any write has completed."""
         return bool((self.folder / "_current").names())
 
+    def regions(self) -> list[str]:
+        """The regions that have been written, with or without rows."""
+        return sorted(self._pointers())
+
     def read(self, regions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all regions. A table that was never written has none."""
         folders = self.current_folders(regions)
@@ -108,7 +112,7 @@ class RegionTable:
         rows = conform(rows, self.schema)
         if self._compact:
             rows = spread(rows, *self._partitions, F.expr(f"spark_partition_id() DIV {TASKS_PER_FILE}"))
-        rows.write.options(**self._options).partitionBy(*self._partitions).save(str(self.folder / version), self._format)
+        rows.write.save(str(self.folder / version), self._format, partitionBy=self._partitions, **self._options)
         regions = {unquote(name.removeprefix("region=")): name for name in (self.folder / version).names()}
         return {"" if region == _EMPTY_PARTITION else region: f"{version}/{name}" for region, name in regions.items()}
 
@@ -120,5 +124,7 @@ class RegionTable:
     def _point_to(self, folders: Mapping[str, str | None], stamps: Mapping[str, str] | None = None) -> None:
         history = self.folder / "_current"
         number = max((int(name.removesuffix(".json")) for name in history.names()), default=0) + 1
-        changed = {region: {"folder": folder, "stamp": (stamps or {}).get(region)} for region, folder in folders.items()}
+        changed = {
+            region: {"folder": folder, "stamp": (stamps or {}).get(region)} for region, folder in folders.items()
+        }
         (history / f"{number:010d}.json").write_text(json.dumps({**self._pointers(), **changed}, indent=1))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.operators.features import VISIT_KEY
-from tidemark.operators.skew import Lookup
+from tidemark.operators.skew import Lookup, first_sightings
 from tidemark.operators.staging import stage_events
 from tidemark.operators.zones import Zones
 from tidemark.runtime import checkpointed, concurrently
@@ -31,7 +31,7 @@ class ZoneAlerts(AppendingJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         near = self._zones.classify(stage_events(source)).where("mpa_id IS NOT NULL")
-        return near.select("region", "event_id", "mpa_id", "proximity_zone").dropDuplicates()
+        return first_sightings(near.select("region", "event_id", "mpa_id", "proximity_zone"))
 
 
 class ReappearanceAlerts(StreamJob):
@@ -70,13 +70,18 @@ class ReappearanceAlerts(StreamJob):
             arrived.withColumn("changed", F.lit(True))
             .unionByName(known.withColumn("changed", F.lit(False)))
             .groupBy(*_GAP_KEY)
-            .agg(F.expr("min(gap_end) AS gap_end"), *(F.max(name).alias(name) for name in ("seen_at", "raised", "changed")))
+            .agg(
+                F.expr("min(gap_end) AS gap_end"),
+                *(F.max(name).alias(name) for name in ("seen_at", "raised", "changed")),
+            )
         )
         last_seen = Lookup(merged.where("gap_event_id IS NULL").selectExpr(*VISIT_KEY, "seen_at AS back_at"), VISIT_KEY)
         judged = last_seen.join(merged, "left").withColumn("due", F.expr("NOT raised AND (back_at >= gap_end) IS TRUE"))
         updated = judged.where("changed OR due").withColumn("raised", F.expr("raised OR due"))
         concurrently(
-            self.spark, lambda: self.alerts.append(judged.where("due"), batch), lambda: self._state.upsert(updated, batch)
+            self.spark,
+            lambda: self.alerts.append(judged.where("due"), batch),
+            lambda: self._state.upsert(updated, batch),
         )
 
     def read(self) -> DataFrame:

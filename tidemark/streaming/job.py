@@ -54,4 +54,6 @@ class AppendingJob(StreamJob):
 
     def read(self) -> DataFrame:
         rows = self.folder / "rows"
-        return self.spark.read.schema(self.schema).parquet(str(rows)) if rows.exists() else no_rows(self.spark, self.schema)
+        if not rows.exists():
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(str(rows))

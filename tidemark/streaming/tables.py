@@ -8,7 +8,7 @@ from tidemark import schemas
 from tidemark.operators import features, hotspots, staging
 from tidemark.operators.features import ACTIVITY_KEY, GAP_END, VESSEL_KEY
 from tidemark.operators.rules import apply_rules
-from tidemark.operators.skew import Lookup
+from tidemark.operators.skew import Lookup, first_sightings
 from tidemark.operators.staging import EVENT_KEY
 from tidemark.operators.zones import Zones
 from tidemark.regions import RegionCatalog
@@ -39,7 +39,7 @@ class DailyHotspots(StreamJob):
             hotspots.assign_cells(dated, hotspots.region_grids(self._catalog))
             .where("event_date IS NOT NULL")
             .select(*self._KEY, "event_id")
-            .dropDuplicates()
+            .transform(first_sightings)
             .groupBy(*self._KEY)
             .agg(F.expr("count(*) AS intensity"))
             .writeStream.outputMode("update")
@@ -69,7 +69,9 @@ class LiveVesselFeatures(StreamJob):
         self._zones = zones
         self._effort = staging.stage_effort(raw_effort)
         self._ledger = BatchLog(self.folder / "ledger", _LEDGER)
-        self.vessels = UpsertTable(self.folder / "vessels", f"{schemas.VESSEL_FEATURES}, flags array<string>", VESSEL_KEY)
+        self.vessels = UpsertTable(
+            self.folder / "vessels", f"{schemas.VESSEL_FEATURES}, flags array<string>", VESSEL_KEY
+        )
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self.store_batch)
@@ -86,7 +88,9 @@ class LiveVesselFeatures(StreamJob):
         # A latest time cannot be taken back, so events at an area stay apart until their weights are netted.
         activity = checkpointed(
             touched.join(ledger, "left_semi")
-            .groupBy(*ACTIVITY_KEY, F.expr(f"{GAP_END} AS gap_end"), F.expr("nvl2(mpa_id, start_ts, NULL) AS last_start"))
+            .groupBy(
+                *ACTIVITY_KEY, F.expr(f"{GAP_END} AS gap_end"), F.expr("nvl2(mpa_id, start_ts, NULL) AS last_start")
+            )
             .agg(F.expr("sum(weight) AS events"))
             .where("events > 0")
         )
@@ -101,7 +105,8 @@ class LiveVesselFeatures(StreamJob):
         standing = staging.first_version(history.select(*arrived.columns))
 
         def as_side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*EVENT_KEY, F.struct(*arrived.columns).alias(name), staging.version_rank().alias(f"{name}_rank"))
+            version, rank = F.struct(*arrived.columns), staging.version_rank()
+            return rows.select(*EVENT_KEY, version.alias(name), rank.alias(f"{name}_rank"))
 
         return (
             as_side(arrived, "new")
