@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidemark.operators import quality, staging
@@ -126,5 +127,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = parser.parse_args(arguments)
     try:
         return args.action(spark or build_session(), args) or 0
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(2, f"tidemark: {problem}\n")

@@ -64,6 +64,8 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small text file."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no file {self}.")
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
