@@ -6,7 +6,7 @@ from tests.builders import frame
 from tests.compare import tuples
 from tidemark.operators.encounters import encounter_groups
 from tidemark.operators.graph import connected_components, hops_from
-from tidemark.settings import TASK_LINKS
+from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS, TASK_LINKS
 
 LINKS = "node string, other string"
 
@@ -52,8 +52,8 @@ def test_components_equal_a_flood_fill(spark):
     assert_components_match(spark, [])
 
 
-def test_components_by_joins_alone(spark, configure):
-    configure({TASK_LINKS.key: "0"})
+def test_components_when_nodes_are_too_many_to_broadcast(spark, configure):
+    configure({BROADCAST_ITEMS.key: "20", HOT_KEY_ROWS.key: "5"})
     assert_components_match(spark, tangle(40))
 
 
@@ -64,7 +64,7 @@ def test_hops_equal_a_breadth_first_search(spark):
 
 def test_hops_by_joins_alone(spark, configure):
     configure({TASK_LINKS.key: "0"})
-    assert_hops_match(spark, tangle(9), ["c001", "c005", "s2", "s1"])
+    assert_hops_match(spark, [*tangle(9), *pairwise("abcdefghijklm")], ["a", "c001", "c005", "s2", "s1"])
 
 
 def test_groups_ignore_direction_repeats_and_meetings_with_nobody(spark):

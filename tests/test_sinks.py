@@ -48,13 +48,13 @@ def test_regions_are_replaced_cleared_and_left_alone(spark, folder):
 
 def test_any_text_can_name_a_region(spark, folder):
     rows = sorted((name, i) for i, name in enumerate(["", "007", "a/b=c", "50% é+x", "North", "north", "[x]{y}*"]))
-    table = RegionTable(folder, ROWS)
+    table = RegionTable(folder, ROWS, compact=True)
     table.replace(frame(spark, rows, ROWS))
     assert tuples(table.read([name for name, _ in rows])) == rows
 
 
 def test_a_stopped_write_changes_nothing(spark, folder):
-    table = RegionTable(folder, ROWS, compact=False)
+    table = RegionTable(folder, ROWS)
     table.replace(frame(spark, [("north", 1)], ROWS), ["north"], {"north": "old"})
     with pytest.raises(SparkRuntimeException, match="stopped"):
         table.replace(failing(spark), ["north"], {"north": "new"})

@@ -1,8 +1,7 @@
 """Connected components and hop counts over undirected links.
 
 Links have the text columns ``node`` and ``other``. Both searches shrink the graph with joins and
-checkpoint what remains after each step. Once no more than ``spark.tidemark.taskLinks`` links
-remain, one task settles them, which saves a long tail of nearly empty steps.
+checkpoint what remains after each step.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from tidemark.operators.skew import Lookup
 from tidemark.runtime import checkpointed
 from tidemark.settings import TASK_LINKS
 
+LONG_CHAIN = 10
+
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link once in either direction."""
@@ -40,18 +41,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.select("node", "other"))
     merges: list[Lookup] = []
-    while not merges or not _fits_one_task(links):
+    while remaining := links.count():
         own, offered = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS node)" for end in ("node", "other"))
-        leader = F.expr(f"min(least({own}, {offered})).node AS leader")
-        merges.append(Lookup(both_ways(links).groupBy("node").agg(leader), ["node"]))
-        for _ in range(2):
-            links = merges[-1].join(links).selectExpr("other AS node", "leader AS other")
-        links = checkpointed(distinct_links(links))
+        leaders = both_ways(links).groupBy("node").agg(F.expr(f"min(least({own}, {offered})).node AS leader"))
+        merges.append(Lookup(checkpointed(leaders), ["node"], at_most=2 * remaining))
+        one_end_merged = merges[-1].join(links).selectExpr("other AS node", "leader AS other")
+        links = checkpointed(distinct_links(merges[-1].join(one_end_merged).selectExpr("leader AS node", "other")))
 
-    labels = _in_one_task(links, _label_remainder, "node string, component string")
+    labels = links.selectExpr("node", "other AS component")
     for merge in reversed(merges):
         followers = merge.table.selectExpr("node AS follower", "leader AS node")
-        labelled = Lookup(labels, ["node"]).join(followers, "left")
+        labelled = Lookup(labels, ["node"], at_most=merge.size).join(followers, "left")
         labels = labelled.selectExpr("follower AS node", "coalesce(component, node) AS component")
     return labels
 
@@ -60,51 +60,31 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each reachable ``node`` to a source, and the smallest ``source`` that near.
 
     This is a breadth-first search from all sources at once. Links into reached nodes are dropped as
-    it goes, so it needs no list of visited nodes.
+    it goes, so it needs no list of visited nodes. A search that is still going after ``LONG_CHAIN``
+    steps is following thin chains, a step per link. If no more than ``spark.tidemark.taskLinks``
+    links remain by then, one task walks them to their ends.
     """
     frontier = Lookup(sources.select("node").distinct().selectExpr("node", "node AS source"), ["node"])
     open_links = both_ways(links)
     reached = []
     for hops in count():
         reached.append(frontier.table.selectExpr("node", f"{hops} AS hops", "source"))
+        if frontier.size == 0:
+            break
         into_unreached = frontier.join(open_links, "left_anti").selectExpr("other AS node", "node AS target")
         marked = checkpointed(frontier.join(into_unreached, "left"))
-        leaving = marked.where("source IS NOT NULL")
-        if leaving.isEmpty():
-            break
-        if hops > 0 and _fits_one_task(marked):
-            rest = _in_one_task(marked, _search_remainder, "node string, hops int, source string")
-            reached.append(rest.selectExpr("node", f"hops + {hops} AS hops", "source"))
+        if hops >= LONG_CHAIN and marked.count() <= TASK_LINKS.get(links.sparkSession):
+            tails = marked.groupBy(F.lit(True)).applyInPandas(_walk_chains, "node string, hops int, source string")
+            reached.append(tails.selectExpr("node", f"hops + {hops} AS hops", "source"))
             break
-        frontier = Lookup(leaving.groupBy(F.expr("target AS node")).agg(F.expr("min(source) AS source")), ["node"])
+        offers = marked.where("source IS NOT NULL").groupBy(F.expr("target AS node"))
+        frontier = Lookup(offers.agg(F.expr("min(source) AS source")), ["node"])
         open_links = marked.where("source IS NULL").selectExpr("target AS node", "node AS other")
     return reduce(DataFrame.unionByName, reached)
 
 
-def _fits_one_task(links: DataFrame) -> bool:
-    return links.count() <= TASK_LINKS.get(links.sparkSession)
-
-
-def _in_one_task(remainder: DataFrame, settle, schema: str) -> DataFrame:
-    return remainder.groupBy(F.lit(True)).applyInPandas(settle, schema)
-
-
-def _label_remainder(links: pd.DataFrame) -> pd.DataFrame:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for node, other in zip(links["node"], links["other"]):
-        low, high = sorted((root(node), root(other)))
-        parent[high] = low
-    return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-
-def _search_remainder(links: pd.DataFrame) -> pd.DataFrame:
+def _walk_chains(links: pd.DataFrame) -> pd.DataFrame:
+    """Finish the search from the links that have a ``source``, counting hops from there."""
     targets = defaultdict(list)
     for node, target in zip(links["node"], links["target"]):
         targets[node].append(target)

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.barrier import computed_once
 from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment, turn_sql
 from tidemark.operators.skew import Lookup, spread
 from tidemark.settings import CELLS_PER_DEGREE
@@ -103,7 +104,7 @@ class PolygonGrid:
         relation = f"CASE WHEN {holds} THEN {HOLDS} WHEN {reaches} THEN {REACHES} ELSE {MISSES} END"
         found = f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label))"
         in_cells = self._cells.join(with_cell(points, self._size, y), "left")
-        return in_cells.selectExpr(*points.columns, f"{found} AS {name}")
+        return in_cells.select(*points.columns, computed_once(F.expr(found)).alias(name))
 
     def _sides_by_cell(self, sides: DataFrame) -> DataFrame:
         """Repeat each side for the cells that it may reach, with its ``gap`` to their centre.

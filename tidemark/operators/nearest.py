@@ -52,7 +52,7 @@ def _candidates(points: DataFrame, polygons: DataFrame) -> Lookup:
     sides = spread(polygon_sides(polygons).withColumn("side", segment()), "side")
     sides = sides.selectExpr("region", "mpa_id", "side", "0 AS level", "0 AS cell_x", "0 AS cell_y")
     for _ in LEVELS:
-        sides = _contenders(children.join(checkpointed(sides)))
+        sides = _contenders(checkpointed(sides), children)
     gathered = sides.groupBy(*CELL_KEY).agg(F.expr("collect_list(struct(mpa_id, side.*)) AS sides"))
     return Lookup(gathered, CELL_KEY, items="size(sides)")
 
@@ -68,12 +68,14 @@ def _occupied_cells(points: DataFrame) -> DataFrame:
     return with_cell(points, FINEST_DEGREES).select(*CELL_KEY).distinct().selectExpr("region", ancestry).distinct()
 
 
-def _contenders(offered: DataFrame) -> DataFrame:
-    """Drop the sides that a witness, the outline point nearest to the cell's centre, beats at all four corners.
+def _contenders(sides: DataFrame, children: Lookup) -> DataFrame:
+    """Offer each cell's sides to its children, and drop those that a child's witness beats at all four corners.
 
-    The places closer to a point than to a side form a convex set, so beaten at the corners means
-    beaten in the whole cell. Both passes over the offered sides filter or aggregate them in place.
+    The witness is the outline point nearest to the child's centre. The places closer to a point than
+    to a side form a convex set, so beaten at the corners means beaten in the whole cell. The offers are
+    only aggregated and filtered where they arise; they are never shuffled or stored.
     """
+    offered = children.join(sides)
     x, y = "(x + 0.5D) * size", "(y + 0.5D) * size"
     along = f"least(greatest(({x} - side.x) * side.ux + ({y} - side.y) * side.uy, -side.half), side.half)"
     child_key = ["x", "y", "region"]
@@ -88,7 +90,7 @@ def _contenders(offered: DataFrame) -> DataFrame:
         for cx, cy in corners
     )
     return (
-        Lookup(witnesses, child_key)
+        Lookup(witnesses, child_key, at_most=children.size)
         .join(offered)
         .where(holds_a_corner)
         .selectExpr("region", "mpa_id", "side", "level + 1 AS level", "x AS cell_x", "y AS cell_y")

@@ -88,8 +88,7 @@ def fishing_inside(events: DataFrame, zones: Zones) -> DataFrame:
     seconds = F.greatest(seconds_between("start_ts", "end_ts"), F.lit(0))
     return (
         zones.holders(fishing)
-        .selectExpr("*", "posexplode_outer(holders) AS (nth_area, mpa_id)")
-        .where("mpa_id IS NOT NULL")
+        .selectExpr("*", "posexplode(holders) AS (nth_area, mpa_id)")
         .withColumn("seconds", seconds)
         .groupBy(*VESSEL_KEY)
         .agg(

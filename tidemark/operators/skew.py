@@ -23,14 +23,20 @@ class Lookup:
 
     Up to ``spark.tidemark.broadcastItems`` it is broadcast and the facts stay where they are.
     Beyond that both sides are shuffled, and each key with more than ``spark.tidemark.hotKeyRows``
-    facts is spread over as many tasks as it needs. ``items`` weighs rows that hold arrays.
+    facts is spread over as many tasks as it needs.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], items: str = "1"):
-        self.keys = list(keys)
-        self.table = checkpointed(table)
-        size = self.table.selectExpr(f"coalesce(sum({items}), 0)").collect()[0][0]
-        self.is_small = size <= BROADCAST_ITEMS.get(table.sparkSession)
+    def __init__(self, table: DataFrame, keys: Sequence[str], items: str = "1", at_most: int | None = None):
+        """``items`` weighs rows that hold arrays.
+
+        A caller that has already counted something that bounds the table passes that as ``at_most``.
+        If the bound is small enough, the table is left lazy and is not measured again.
+        """
+        limit = BROADCAST_ITEMS.get(table.sparkSession)
+        if at_most is None or at_most > limit:
+            table = checkpointed(table)
+            at_most = table.selectExpr(f"coalesce(sum({items}), 0)").collect()[0][0]
+        self.table, self.keys, self.size, self.is_small = table, list(keys), at_most, at_most <= limit
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.barrier import computed_once
 from tidemark.functions.geometry import IS_LOCATED, usable_polygons, vertex_count
 from tidemark.functions.times import utc_time
 from tidemark.operators.skew import top_per_group
@@ -42,7 +43,7 @@ def stage_areas(raw_areas: DataFrame) -> DataFrame:
     """Keep the area features that have an id, each with its usable polygons and a count of the others."""
     return (
         raw_areas.where("site_id IS NOT NULL")
-        .withColumn("usable", usable_polygons("geom"))
+        .withColumn("usable", computed_once(usable_polygons("geom")))
         .selectExpr(
             "region",
             "string(site_id) AS mpa_id",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import mercator
+from tidemark.functions.barrier import computed_once
 from tidemark.operators.areas import AREA_KEY, area_names, area_polygons
 from tidemark.operators.grid import HOLDS, REACHES, PolygonGrid, labels_sql
 from tidemark.operators.skew import Lookup
@@ -47,9 +48,8 @@ class Zones:
         """One row per point and area that holds or reaches it, with ``is_inside`` and the point's ``match_count``."""
         return (
             self._grid.relate(points, "around")
-            .withColumn("matched", F.expr(labels_sql("around", REACHES)))
-            .selectExpr("*", "explode_outer(matched) AS mpa_id")
-            .where("mpa_id IS NOT NULL")
+            .withColumn("matched", computed_once(F.expr(labels_sql("around", REACHES))))
+            .selectExpr("*", "explode(matched) AS mpa_id")
             .selectExpr(
                 *points.columns,
                 "mpa_id",

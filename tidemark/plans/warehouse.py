@@ -14,6 +14,8 @@ from tidemark.sinks.region_table import RegionTable
 JSON_LINES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 GEOJSON = {"maxRecordsPerFile": "1", "ignoreNullFields": "false"}
 
+BY_ZOOM = {"partition_by": ["z"], "compact": True}
+
 
 class Warehouse:
     """Handles to the tables below ``root``, which defaults to a new scratch folder. Tables appear on first write."""
@@ -29,15 +31,19 @@ class Warehouse:
         self.area_extracts = RegionTable(root / "extracts/areas", schemas.AREA_COLLECTIONS, "json", GEOJSON)
         self.identity_extracts = root / "extracts/identities"
 
-        self.raw_events = RegionTable(root / "raw/events", schemas.RAW_EVENTS, compact=False)
-        self.raw_effort = RegionTable(root / "raw/effort", schemas.RAW_EFFORT, compact=False)
-        self.raw_areas = RegionTable(root / "raw/areas", schemas.RAW_AREAS, compact=False)
-        self.unreadable_event_files = RegionTable(root / "raw/unreadable_event_files", schemas.UNREADABLE_FILES)
-        self.unreadable_effort_files = RegionTable(root / "raw/unreadable_effort_files", schemas.UNREADABLE_FILES)
+        self.raw_events = RegionTable(root / "raw/events", schemas.RAW_EVENTS)
+        self.raw_effort = RegionTable(root / "raw/effort", schemas.RAW_EFFORT)
+        self.raw_areas = RegionTable(root / "raw/areas", schemas.RAW_AREAS)
+        self.unreadable_event_files = RegionTable(
+            root / "raw/unreadable_events", schemas.UNREADABLE_FILES, compact=True
+        )
+        self.unreadable_effort_files = RegionTable(
+            root / "raw/unreadable_effort", schemas.UNREADABLE_FILES, compact=True
+        )
 
-        self.current_events = RegionTable(root / "marts/current_events", schemas.CURRENT_EVENTS, compact=False)
+        self.current_events = RegionTable(root / "marts/current_events", schemas.CURRENT_EVENTS)
         self.buffered_areas = RegionTable(root / "marts/buffered_areas", schemas.BUFFERED_AREAS)
-        self.classified_events = RegionTable(root / "marts/classified_events", schemas.CLASSIFIED_EVENTS, compact=False)
+        self.classified_events = RegionTable(root / "marts/classified_events", schemas.CLASSIFIED_EVENTS)
         self.vessel_mart = RegionTable(root / "marts/vessels", schemas.VESSEL_MART)
 
         self.vessel_flags = RegionTable(root / "results/vessel_flags", schemas.VESSEL_FLAGS)
@@ -50,9 +56,9 @@ class Warehouse:
         self.fitted_vessels = RegionTable(root / "models/fitted_vessels", schemas.FITTED_VESSELS)
 
         self.hotspot_geojson = RegionTable(root / "maps/hotspot_geojson", schemas.HOTSPOT_COLLECTIONS, "json", GEOJSON)
-        self.hotspot_tiles = RegionTable(root / "maps/hotspot_tiles", schemas.HOTSPOT_TILES, partition_by=["z"])
-        self.area_tiles = RegionTable(root / "maps/area_tiles", schemas.AREA_TILES, partition_by=["z"])
-        self.clipped_tiles = RegionTable(root / "maps/clipped_tiles", schemas.CLIPPED_TILES, partition_by=["z"])
+        self.hotspot_tiles = RegionTable(root / "maps/hotspot_tiles", schemas.HOTSPOT_TILES, **BY_ZOOM)
+        self.area_tiles = RegionTable(root / "maps/area_tiles", schemas.AREA_TILES, **BY_ZOOM)
+        self.clipped_tiles = RegionTable(root / "maps/clipped_tiles", schemas.CLIPPED_TILES, **BY_ZOOM)
 
         self.anomaly_log = BatchLog(root / "logs/anomalies", schemas.ANOMALY_LOG)
         self.messages = BatchLog(root / "logs/messages", schemas.MESSAGES)

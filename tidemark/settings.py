@@ -27,5 +27,5 @@ HOT_KEY_ROWS = Setting("spark.tidemark.hotKeyRows", 2_000_000)
 # less geometry per event.
 CELLS_PER_DEGREE = Setting("spark.tidemark.cellsPerDegree", 16)
 
-# A graph search hands its remainder to one task once no more than this many links are left.
+# A hop count that runs into long chains lets one task walk them if no more than this many links are left.
 TASK_LINKS = Setting("spark.tidemark.taskLinks", 250_000)

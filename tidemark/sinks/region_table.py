@@ -31,7 +31,7 @@ class RegionTable:
     folder and takes effect with the next pointer file. A stopped write changes nothing, and a frame
     keeps showing the state it was read from. Nothing is deleted; see :meth:`superseded`.
 
-    ``compact`` spends a shuffle on writing fewer, larger files. Large tables don't need it.
+    ``compact`` spends a shuffle on writing fewer files, for tables that each task would scatter thinly.
     """
 
     def __init__(
@@ -41,7 +41,7 @@ class RegionTable:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
-        compact: bool = True,
+        compact: bool = False,
     ):
         self.folder = folder
         self._ddl, self._format, self._options = schema, file_format, dict(options or {})
