@@ -29,12 +29,6 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_not_broadcast(spark,
     assert max(per_task)[0] <= 200
 
 
-def test_unmatched_facts_meet_the_condition_with_no_entry(spark, at_either_size):
-    facts = frame(spark, [("a", n) for n in range(10)] + [("b", 1)], "key string, n int")
-    ranges = Lookup(frame(spark, [("a", 0, 5), ("a", 3, 8)], "key string, low int, high int"), ["key"])
-    assert tuples(ranges.unmatched(facts, "n BETWEEN low AND high")) == [("a", 9), ("b", 1)]
-
-
 def test_numbering_is_consecutive_across_partitions(spark, as_if_large):
     values = random.Random(5).sample(range(10_000), 300)
     rows = frame(spark, [(value,) for value in values], "value int")

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import tidy_code
 from tidemark.operators.features import VESSEL_KEY
-from tidemark.operators.skew import Lookup, top_per_group
+from tidemark.operators.skew import Lookup, Timelines, top_per_group
 from tidemark.runtime import checkpointed
 
 IDENTITY_COLUMNS = ("ship_name", "flag", "transponder")
 
+# Stands for "any flag" on a timeline. No real flag is empty.
+_ANY_FLAG = "''"
+
 
 def _valid_at(moment: str) -> str:
     return f"(valid_from IS NULL OR valid_from <= {moment}) AND (valid_to IS NULL OR valid_to > {moment})"
@@ -36,22 +39,39 @@ def identity_mismatches(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Count each vessel's events under a flag that the registry doesn't back at that time.
 
     Such an event is unregistered if the registry then had no flag for the vessel, else mismatched.
-    Both are found by anti joins, so overlapping identities never multiply an event.
+    Most events are backed by the last period of their vessel and flag, which one lookup settles. Only
+    the others are checked against all periods. Events are never paired with a vessel's identities,
+    so an id with very many of both costs no more than their sum.
+    """
+    periods = registry.select("vessel_id", tidy_code("flag").alias("flag"), "valid_from", "valid_to")
+    periods = periods.where("flag IS NOT NULL").distinct()
+    checked = checkpointed(events.select(*VESSEL_KEY, "start_ts", tidy_code("vessel_flag").alias("flag")).dropna())
+
+    flag_key = ["vessel_id", "flag"]
+    last_period = Lookup(top_per_group(periods, flag_key, [F.desc_nulls_first("valid_to"), "valid_from"], 1), flag_key)
+    doubtful = last_period.join(checked, "left").where(f"place IS NULL OR NOT ({_valid_at('start_ts')})")
+    unregistered = f"sum(if(flag = {_ANY_FLAG}, events, 0))"
+    failures = (
+        _uncovered(doubtful.groupBy(*checked.columns).agg(F.expr("count(*) AS events")), periods)
+        .groupBy(*VESSEL_KEY)
+        .agg(
+            F.expr(f"{unregistered} AS unregistered_events"),
+            F.expr(f"sum(if(flag = {_ANY_FLAG}, 0, events)) - {unregistered} AS mismatched_events"),
+        )
+    )
+    return checked.groupBy(*VESSEL_KEY).agg(F.expr("count(*) AS checked_events")).join(failures, VESSEL_KEY)
+
+
+def _uncovered(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """The events that no period of their own flag covers and, under ``_ANY_FLAG``, those that none covers at all.
+
+    In time order, an event is covered if the latest end of the periods begun so far lies after it.
     """
-    periods = registry.select("vessel_id", tidy_code("flag").alias("registered"), "valid_from", "valid_to")
-    known = Lookup(periods.where("registered IS NOT NULL").distinct(), ["vessel_id"])
-    checked = checkpointed(events.select(*VESSEL_KEY, "start_ts", tidy_code("vessel_flag").alias("flown")).dropna())
-    unbacked = known.unmatched(checked, f"{_valid_at('start_ts')} AND registered = flown")
-    unregistered = known.unmatched(checked, _valid_at("start_ts"))
-
-    def count_as(name: str, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*VESSEL_KEY).agg(F.count("*").alias(name))
-
-    return (
-        count_as("checked_events", checked)
-        .join(count_as("unbacked", unbacked), VESSEL_KEY)
-        .join(count_as("unregistered_events", unregistered), VESSEL_KEY, "left")
-        .fillna(0)
-        .withColumn("mismatched_events", F.expr("unbacked - unregistered_events"))
-        .drop("unbacked")
+    moments = (
+        events.selectExpr("*", "start_ts AS moment", "true AS is_event")
+        .unionByName(periods.selectExpr("*", "valid_from AS moment", "false AS is_event"), allowMissingColumns=True)
+        .withColumn("flag", F.expr(f"explode(array(flag, {_ANY_FLAG}))"))
     )
+    timelines = Timelines(moments, ["vessel_id", "flag"], [F.asc_nulls_first("moment"), "is_event", "valid_to"])
+    timelines.add_running("cover", "max", "if(is_event, NULL, struct(valid_to IS NULL AS open_ended, valid_to))")
+    return timelines.rows.where("is_event AND (cover.open_ended OR cover.valid_to > moment) IS NOT TRUE")

@@ -40,32 +40,31 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti."""
-        facts, table, keys = self._sides(facts)
-        return facts.join(table, keys, how).drop("_salt")
+        if self.is_small:
+            return facts.join(F.broadcast(self.table), self.keys, how)
+        facts, table = self._salt_evenly(facts) if facts.isStreaming else self._salt_hot_keys(facts)
+        copies = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))")).drop("_shards")
+        return facts.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def unmatched(self, facts: DataFrame, condition: str) -> DataFrame:
-        """The facts for which no table row with the same key meets ``condition``."""
-        facts, table, keys = self._sides(facts)
-        match = " AND ".join([*(f"fact.{key} = entry.{key}" for key in keys), f"({condition})"])
-        return facts.alias("fact").join(table.alias("entry"), F.expr(match), "left_anti").drop("_salt")
+    def _salt_evenly(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A stream's hot keys cannot be counted beforehand, so every key gets the same number of shards."""
+        salted = facts.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {STREAM_SHARDS})"))
+        return salted, self.table.withColumn("_shards", F.lit(STREAM_SHARDS))
 
-    def _sides(self, facts: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        if self.is_small:
-            return facts, F.broadcast(self.table), self.keys
-        if facts.isStreaming:
-            facts = facts.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {STREAM_SHARDS})"))
-            table = self.table.withColumn("_shards", F.lit(STREAM_SHARDS))
-        else:
-            # Rows keep their order in a checkpoint, so a retried task salts them the same way.
-            facts = checkpointed(facts)
-            hot = F.broadcast(self._hot_keys(facts))
-            # A null key matches nothing, so such facts can go to any task.
-            salt = f"if({' OR '.join(f'{key} IS NULL' for key in self.keys)}, _salt, _salt % coalesce(_shards, 1))"
-            counted = facts.withColumn("_salt", F.monotonically_increasing_id())
-            facts = counted.join(hot, self.keys, "left").withColumn("_salt", F.expr(salt))
-            table = self.table.join(hot, self.keys, "left")
-        table = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))"))
-        return facts.drop("_shards"), table.drop("_shards").hint("merge"), [*self.keys, "_salt"]
+    def _salt_hot_keys(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal a hot key's facts out over its shards. A null key matches nothing, so its facts may go anywhere.
+
+        Rows keep their order in a checkpoint, so a retried task deals them out the same way.
+        """
+        facts = checkpointed(facts)
+        hot = F.broadcast(self._hot_keys(facts))
+        has_null = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        salted = (
+            facts.withColumn("_turn", F.monotonically_increasing_id())
+            .join(hot, self.keys, "left")
+            .withColumn("_salt", F.expr(f"if({has_null}, _turn, _turn % coalesce(_shards, 1))"))
+        )
+        return salted.drop("_turn", "_shards"), self.table.join(hot, self.keys, "left")
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The keys that need several tasks. Any beyond ``MAX_HOT_KEYS`` holds too small a share to matter."""
