@@ -1,6 +1,8 @@
 """Reading results back and comparing them."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 
@@ -31,6 +33,24 @@ def sql_records(statement, data_dir):
         return sorted(connection.sql(statement).to_arrow_table().to_pylist(), key=_sort_key)
 
 
+@contextmanager
+def running_ahead(request, compute):
+    """Futures of ``compute(name)`` for the module's selected tests, a few at a time as each leaves cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(3)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def query_and_sql_records(spark, data_root, query, statement):
+    """The rows of a query and of its SQL. SQL that pairs every point with every side gets the smallest tables."""
+    data_dir = f"{data_root}/{'sf0.001' if 'point_distances' in statement else 'sf0.01'}"
+    return records(query(spark, data_dir)), sql_records(statement, data_dir)
+
+
 def assert_same_records(actual, expected):
     assert len(actual) == len(expected)
     assert [(found, wanted) for found, wanted in zip(actual, expected) if not _same(found, wanted)] == []

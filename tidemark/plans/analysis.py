@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,10 @@ class Analysis:
         self.raw_events, self.raw_effort, self.raw_areas = raw_events, raw_effort, raw_areas
         self._keep_events = keep_events
 
-    @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str, keep_events: bool = False) -> Analysis:
-        """The analysis of the raw tables in a folder."""
-        tables = (read_table(spark, data_dir, name) for name in ("raw_events", "raw_fishing_effort", "raw_mpas"))
-        return cls(*tables, keep_events)
+    @staticmethod
+    def of_folder(spark: SparkSession, data_dir: str, keep_events: bool = False) -> Analysis:
+        """The analysis of the raw tables in a folder. Only the tables that a question needs have to be there."""
+        return _FolderAnalysis(spark, data_dir, keep_events)
 
     def within(self, regions: Sequence[str]) -> Analysis:
         """The analysis of some regions alone. Regions never affect each other, so their results stay the same."""
@@ -108,3 +107,23 @@ class Analysis:
     def alerts(self) -> DataFrame:
         """One alert per flagged vessel that came near an area."""
         return anomalies.build_anomalies(self.classified, self.flags)
+
+
+class _FolderAnalysis(Analysis):
+    """An analysis that opens each raw table when it is first needed."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, keep_events: bool):
+        self._open = partial(read_table, spark, data_dir)
+        self._keep_events = keep_events
+
+    @cached_property
+    def raw_events(self) -> DataFrame:
+        return self._open("raw_events")
+
+    @cached_property
+    def raw_effort(self) -> DataFrame:
+        return self._open("raw_fishing_effort")
+
+    @cached_property
+    def raw_areas(self) -> DataFrame:
+        return self._open("raw_mpas")

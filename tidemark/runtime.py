@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A landing folder has thousands of small subfolders, which don't need a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -40,11 +44,12 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name that folder, because every executor has to reach it. Only a local session
     falls back to a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
-    return context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        if in_use is None or (configured and urlparse(configured).path.rstrip("/") not in in_use):
+            context.setCheckpointDir(configured or _local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:
