@@ -24,6 +24,8 @@ def test_from_an_export_and_a_download_to_checked_results(spark, tmp_path, capsy
     assert main(["run", store, regions, f"--landing={tmp_path}/landing", "--run-id=night-1"], spark) == 0
     assert "Run night-1 is complete" in capsys.readouterr().out
     assert tuples(Warehouse(spark, f"{tmp_path}/store").area_scores.read(), "mpa_id", "score") == [("7", 10)]
+    assert main(["show", store, regions, "vessel", "--vessel-id=v1"], spark) == 0
+    assert "1 event(s) recorded inside" in capsys.readouterr().out
     assert main(["check", store], spark) == 1
 
 

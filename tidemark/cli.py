@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tidemark.operators import quality, staging
+from tidemark.operators.views import MAX_LIMIT
 from tidemark.plans import extracting, loading, risk_run
+from tidemark.plans.serving import Results
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries.index import all_queries
 from tidemark.regions import MAX_REGIONS, RegionCatalog
@@ -27,11 +30,29 @@ REQUIRED_OPTIONS = {
     "data": "folder of input tables",
 }
 
+VIEW_OPTIONS = {
+    "region": {},
+    "vessel_id": {},
+    "mpa_id": {},
+    "min_score": {"type": float},
+    "limit": {"type": int},
+    "offset": {"type": int},
+    "box": {"type": float, "nargs": 4, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")},
+}
+
 
 def _catalog(spark: SparkSession, path: str) -> RegionCatalog:
     return read_region_file(spark, path) if path.endswith((".yml", ".yaml")) else read_catalog(spark, path)
 
 
+def _used_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse at ``root``. A mistyped path would otherwise look like one without findings."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.run_progress.exists():
+        raise FileNotFoundError(f"No run has been started in {root}.")
+    return warehouse
+
+
 def _import_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from existing raw tables and logs."""
     loading.import_tables(Warehouse(spark, args.store), args.data)
@@ -73,9 +94,7 @@ def _show_run(run: risk_run.RiskRun) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data checks on a warehouse; the exit status is 1 if any fails."""
-    warehouse = Warehouse(spark, args.store)
-    if not warehouse.vessel_mart.exists():
-        raise FileNotFoundError(f"No run has stored its tables in {args.store} yet.")
+    warehouse = _used_warehouse(spark, args.store)
     report = quality.run_data_checks(
         staging.stage_events(warehouse.raw_events.read()),
         staging.stage_effort(warehouse.raw_effort.read()),
@@ -87,6 +106,19 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if quality.all_passed(report) else 1
 
 
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show stored results."""
+    results = Results(_used_warehouse(spark, args.store), _catalog(spark, args.regions))
+    given = {name: value for name, value in vars(args).items() if name in VIEW_OPTIONS and value is not None}
+    args.view(results, **given).show(MAX_LIMIT, truncate=False)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that a retention job may remove. Nothing is deleted."""
+    for folder in _used_warehouse(spark, args.store).superseded():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     result = all_queries()[args.name](spark, args.data)
@@ -96,6 +128,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _add_views(show: argparse.ArgumentParser) -> None:
+    """Offer each public method of ``Results`` as a subcommand, with its parameters as options."""
+    views = show.add_subparsers(required=True)
+    for name, view in vars(Results).items():
+        if not name.startswith("_"):
+            options = views.add_parser(name, help=view.__doc__, description=view.__doc__)
+            options.set_defaults(view=view)
+            for parameter in list(inspect.signature(view).parameters.values())[1:]:
+                flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+                options.add_argument(flag, required=required, **VIEW_OPTIONS[parameter.name])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Vessel risk analytics around protected areas.")
     commands = parser.add_subparsers(required=True)
@@ -115,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="name of the run; repeating it continues that run instead of starting another")
     command("resume", _resume, "store", "regions", "landing")
     command("check", _check, "store")
+    command("superseded", _superseded, "store")
+    _add_views(command("show", _show, "store", "regions"))
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")

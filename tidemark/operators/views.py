@@ -82,9 +82,9 @@ def top_vessels(vessels: DataFrame, count: int = TOP_VESSELS) -> DataFrame:
     return best.select("region", "vessel_id", "place", "score", "reasons")
 
 
-def vessel_detail(vessels: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The result of each ``vessel_id`` in ``wanted``, from the first region by name that scored it."""
-    found = vessels.join(wanted.select("vessel_id").distinct(), "vessel_id", "left_semi")
+def vessel_detail(vessels: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The result of each vessel, or of each in ``wanted``, from the first region by name that scored it."""
+    found = vessels if wanted is None else vessels.join(wanted.select("vessel_id").distinct(), "vessel_id", "left_semi")
     return _in_first_region(found, "vessel_id").select("vessel_id", "region", "score", "flags", "reasons", "last_seen")
 
 

@@ -64,3 +64,8 @@ class Warehouse:
         self.messages = BatchLog(root / "logs/messages", schemas.MESSAGES)
         self.run_history = BatchLog(root / "logs/run_history", schemas.RUN_HISTORY)
         self.run_progress = root / "logs/run_progress"
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables that a retention job may remove while no job uses the warehouse."""
+        tables = (table for table in vars(self).values() if isinstance(table, RegionTable))
+        return [folder for table in tables for folder in table.superseded()]
