@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tidemark.operators import anomalies, features, views
+from tidemark.operators import anomalies, extracts, features, sites, views
+from tidemark.operators.skew import spread_small_scan
 from tidemark.plans.analysis import Analysis
-from tidemark.queries import inputs, shapes
-from tidemark.sources.tables import read_catalog
+from tidemark.queries import inputs
+from tidemark.sources.tables import read_catalog, read_table
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +44,18 @@ def test_a_filter_on_the_area_does_not_repeat_the_geometry(classified, plan_of):
 
 
 def test_boxes_are_joined_by_cell_without_a_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(shapes.areas_in_bbox(spark, data_dir))
+    layer = sites.polygon_layer(read_table(spark, data_dir, "world_sites"))
+    plan = plan_of(extracts.region_areas(layer, read_catalog(spark, data_dir)))
     assert not re.search("NestedLoop|Cartesian|hashpartitioning", plan)
 
 
+def test_only_a_scan_with_fewer_splits_than_cores_is_shuffled_for_decoding(spark, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    for splits in (1, cores):
+        plan = plan_of(spread_small_scan(spark.range(100, numPartitions=splits), "id"))
+        assert ("hashpartitioning" in plan) == (splits < cores)
+
+
 def test_a_page_of_one_region_reads_only_its_files(spark, data_dir, warehouse, plan_of):
     scores = "1D AS anomaly_score, 1D AS score, array() AS flags, array() AS reasons, NULL AS last_seen".split(", ")
     warehouse.vessel_results.replace(inputs.stage_effort(spark, data_dir).selectExpr("*", *scores))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import seconds_between
 from tidemark.operators.features import VESSEL_KEY, VISIT_KEY
-from tidemark.operators.skew import Timelines
+from tidemark.operators.skew import Timelines, numbered
+from tidemark.runtime import checkpointed
 
 
 def area_visits(classified: DataFrame) -> DataFrame:
@@ -20,12 +21,13 @@ def area_visits(classified: DataFrame) -> DataFrame:
     events = classified.where("vessel_id IS NOT NULL AND start_ts IS NOT NULL").selectExpr(
         *VISIT_KEY, "start_ts", "event_id", "proximity_zone = 'inside' AS inside", "event_type = 'gap' AS gap"
     )
-    history = Timelines(events, ["vessel_id", "region"], ["start_ts", "event_id"])
-    history.add_running("previous", "max", "struct(start_ts, event_id, mpa_id)", include_own=False)
-    history.add_running("visit_no", "sum", "int(mpa_id IS NOT NULL AND mpa_id IS DISTINCT FROM previous.mpa_id)")
+    # Once all events are numbered, those outside areas matter only as holes in the numbering.
+    in_order = numbered(checkpointed(events), ["vessel_id", "region", "start_ts", "event_id"], "nth")
+    history = Timelines(in_order.where("mpa_id IS NOT NULL").drop("event_id"), ["vessel_id", "region"], ["nth"])
+    history.add_running("previous", "max", "struct(nth, mpa_id)", include_own=False)
+    history.add_running("visit_no", "sum", "int((previous.nth = nth - 1 AND previous.mpa_id = mpa_id) IS NOT TRUE)")
     return (
-        history.rows.where("mpa_id IS NOT NULL")
-        .groupBy(*VESSEL_KEY, "visit_no", "mpa_id")
+        history.rows.groupBy(*VESSEL_KEY, "visit_no", "mpa_id")
         .agg(
             F.expr("min(start_ts) AS first_ts"),
             F.expr("max(start_ts) AS last_ts"),
@@ -52,7 +54,9 @@ def dark_gap_evidence(classified: DataFrame) -> DataFrame:
         )
         .where("moment IS NOT NULL")
     )
-    backwards = Timelines(moments, ["vessel_id", "region", "mpa_id"], [F.desc("moment"), "gap", "event_id"])
+    backwards = Timelines(
+        checkpointed(moments), ["vessel_id", "region", "mpa_id"], [F.desc("moment"), "gap", "event_id"]
+    )
     backwards.add_running("back", "min", "if(gap, NULL, struct(moment, event_id, event_type))")
     return (
         backwards.rows.where("gap AND back IS NOT NULL")

@@ -74,12 +74,21 @@ class Lookup:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over the session's full number of shuffle partitions.
+    """Hash rows over enough partitions to keep every core busy.
 
     Adaptive execution merges partitions that hold few bytes, which is wrong for rows that are small
     but about to fan out or to cost much work each.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores_may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return rows.repartition(most if cores_may_grow else min(most, 2 * spark.sparkContext.defaultParallelism), *keys)
+
+
+def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
+    """:func:`spread` a scan of rows that are costly to decode, if it has fewer splits than there are cores."""
+    too_few = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, key) if too_few else scan
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -126,7 +135,8 @@ class Timelines:
 
     The rows are cut into even, consecutive slices regardless of where keys end. Each slice is scanned
     on its own and then corrected by what earlier slices carry in. Only a key that straddles a border
-    carries anything, so there are fewer carried rows than slices. Keys must not be null.
+    carries anything, so there are fewer carried rows than slices. Keys must not be null. The rows are
+    read twice, first to sample the borders, so costly ones should be checkpointed.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):

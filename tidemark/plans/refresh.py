@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.features import VESSEL_KEY
+from tidemark.operators.features import VESSEL_KEY, vessel_activity, vessel_features
+from tidemark.operators.rules import apply_rules
 from tidemark.operators.zones import with_area_names
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.regions import MAX_REGIONS
+from tidemark.runtime import checkpointed
 
 
 def arrival_stamps(raw_events: DataFrame) -> dict[str, str]:
@@ -24,19 +26,28 @@ def arrival_stamps(raw_events: DataFrame) -> dict[str, str]:
 def refresh_flags(warehouse: Warehouse, analysis: Analysis) -> DataFrame:
     """Rebuild the classified events and flags of the regions that received events since the last refresh.
 
-    Other regions are neither read nor written. Returns the :func:`flag_changes` that this caused.
+    The first refresh builds all regions; later ones leave the others' files alone. Returns the
+    :func:`flag_changes` that this caused.
     """
-    stamps = arrival_stamps(analysis.raw_events)
-    due = warehouse.vessel_flags.outdated(stamps)
-    regions = due if warehouse.vessel_flags.exists() else None
-    before = warehouse.vessel_flags.read(regions)
-    if regions != []:
-        wanted = F.lit(True) if regions is None else F.col("region").isin(regions)
-        rebuilt = analysis.with_activity(analysis.raw_events.where(wanted), analysis.raw_effort.where(wanted))
-        warehouse.classified_events.replace(with_area_names(rebuilt.classified, analysis.staged_areas), regions)
-        rebuilt.classified = warehouse.classified_events.read(regions)
-        warehouse.vessel_flags.replace(rebuilt.flags, regions, stamps)
-    return flag_changes(before, warehouse.vessel_flags.read(regions))
+    stamps, stored = arrival_stamps(analysis.raw_events), warehouse.vessel_flags
+    if not stored.exists():
+        nothing = stored.read()
+        _rebuild(warehouse, analysis, None, stamps)
+        return flag_changes(nothing, stored.read())
+    due = stored.outdated(stamps)
+    before = stored.read(due)
+    if due:
+        _rebuild(warehouse, analysis, due, stamps)
+    return flag_changes(before, stored.read(due))
+
+
+def _rebuild(warehouse: Warehouse, analysis: Analysis, regions: list[str] | None, stamps: dict[str, str]) -> None:
+    """Rebuild some or all regions. The stamps are stored last, so a stopped refresh is done again."""
+    wanted = F.lit(True) if regions is None else F.col("region").isin(regions)
+    narrowed = analysis.with_activity(analysis.raw_events.where(wanted), analysis.raw_effort.where(wanted))
+    warehouse.classified_events.replace(with_area_names(narrowed.classified, analysis.staged_areas), regions)
+    activity = checkpointed(vessel_activity(warehouse.classified_events.read(regions)))
+    warehouse.vessel_flags.replace(apply_rules(vessel_features(activity, narrowed.staged_effort)), regions, stamps)
 
 
 def flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tidemark.plans import extracting, loading
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import landing
-from tidemark.sources.tables import read_catalog, read_table
+from tidemark.sources.tables import read_catalog, read_landed_files, read_table
 
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed event and effort files that a load would set aside, so that they can be downloaded again."""
-    files, catalog = read_table(spark, data_dir, "landed_files"), read_catalog(spark, data_dir)
+    files, catalog = read_landed_files(spark, data_dir), read_catalog(spark, data_dir)
     events, effort = landing.parse_event_files(files, catalog), landing.parse_effort_files(files, catalog)
     return landing.unreadable(events).unionByName(landing.unreadable(effort))
 
@@ -87,5 +87,5 @@ def upsert_landed_events(spark: SparkSession, data_dir: str, store: str | None =
     warehouse = Warehouse(spark, store)
     if not warehouse.current_events.exists():
         loading.rebuild_current_events(warehouse, read_table(spark, data_dir, "raw_events"))
-    catalog, files = read_catalog(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    catalog, files = read_catalog(spark, data_dir), read_landed_files(spark, data_dir)
     return loading.upsert_events(warehouse, catalog, files).drop("vessel_flag", "met_vessel_id")

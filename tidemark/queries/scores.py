@@ -16,7 +16,7 @@ from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries import HOME_REGION
 from tidemark.runtime import concurrently
-from tidemark.sources.tables import read_catalog, read_table
+from tidemark.sources.tables import read_catalog, read_landed_files, read_table
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def explain_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_forest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Save forests fitted on the raw tables, load the landed files, and score the outcome without refitting."""
     chain, warehouse = Analysis.of_folder(spark, data_dir), Warehouse(spark, store)
-    catalog, files = read_catalog(spark, data_dir), read_table(spark, data_dir, "landed_files")
+    catalog, files = read_catalog(spark, data_dir), read_landed_files(spark, data_dir)
 
     def load_download() -> None:
         loading.import_tables(warehouse, data_dir, ["raw_events", "raw_fishing_effort"])

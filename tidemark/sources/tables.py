@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
+from tidemark.operators.skew import spread_small_scan
 from tidemark.regions import RegionCatalog
 
 TABLE_SCHEMAS = {
@@ -33,6 +34,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(folder)
 
 
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A landing folder that is kept as the ``landed_files`` table, with a row per file."""
+    return spread_small_scan(read_table(spark, data_dir, "landed_files"), "path")
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> RegionCatalog:
     """The regions in the ``sea_regions`` table."""
     return RegionCatalog(read_table(spark, data_dir, "sea_regions"))
