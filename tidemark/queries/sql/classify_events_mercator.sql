@@ -4,11 +4,11 @@ WITH projected AS (
     FROM dedupe_events
 ),
 held AS (
-    WITH given_points AS (FROM projected WHERE located), tested_rings AS (FROM area_rings)
+    WITH given_points AS (SELECT *, 0 AS reach FROM projected WHERE located), tested_rings AS (FROM area_rings)
     SELECT DISTINCT region, lon, lat, 'inside' AS zone FROM $point_distances WHERE is_inside
 ),
 reached AS (
-    WITH given_points AS (SELECT region, x AS lon, y AS lat FROM projected WHERE located),
+    WITH given_points AS (SELECT region, x AS lon, y AS lat, 10000 AS reach FROM projected WHERE located),
     tested_rings AS (
         SELECT * REPLACE ([
             {'x': 6378137 * radians(p.x), 'y': 6378137 * asinh(tan(radians(least(greatest(p.y, -89), 89))))}

@@ -1,5 +1,8 @@
 -- uses: simple_area_rings
-WITH given_points AS (FROM raw_fishing_effort WHERE vessel_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180),
+WITH given_points AS (
+    SELECT *, 10 / 111 AS reach FROM raw_fishing_effort
+    WHERE vessel_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
+),
 tested_rings AS (FROM simple_area_rings),
 best AS (
     FROM $point_distances WHERE is_inside OR distance <= 10 / 111
