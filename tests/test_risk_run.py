@@ -52,8 +52,13 @@ def test_an_unknown_region_is_rejected_before_anything_is_stored(spark, warehous
     assert not warehouse.root.exists()
 
 
-@pytest.mark.parametrize("failing_step", ["append_anomalies", "publish_anomalies"])
-def test_a_run_that_fails_right_after_a_step_resumes_without_repeating_it(spark, warehouse, monkeypatch, failing_step):
+@pytest.mark.parametrize(
+    ("failing_step", "failure"),
+    [("append_anomalies", ConnectionError), ("publish_anomalies", ConnectionError), ("append_anomalies", SystemExit)],
+)
+def test_a_run_that_fails_or_is_killed_right_after_a_step_resumes_without_repeating_it(
+    spark, warehouse, monkeypatch, failing_step, failure
+):
     catalog = catalog_of(spark, "empty", north={"edge_buffer_km": 30.0})
     gaps = [{"id": str(i), "vessel": {"id": f"v{i:02d}"}, "position": {"lon": 1.2, "lat": 0.5}} for i in range(12)]
     files = frame(spark, [("d/north/events_gap.json", day(1), json.dumps(gaps))], schemas.LANDED_FILES)
@@ -63,9 +68,9 @@ def test_a_run_that_fails_right_after_a_step_resumes_without_repeating_it(spark,
 
     def step_then_fail(*arguments):
         step(*arguments)
-        raise ConnectionError("made-up outage")
+        raise failure("made-up outage")
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(failure):
         patch.setattr(alerting, failing_step, step_then_fail)
         risk_run.run(warehouse, catalog, files, scorer=baseline_scores)
     stored = folders_of(warehouse, None)
