@@ -4,7 +4,7 @@ import pytest
 
 from tidemark.plans.warehouse import Warehouse
 from tidemark.runtime import build_session
-from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS, TASK_LINKS
+from tidemark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -58,9 +60,8 @@ def as_if_large(configure):
     """Make small inputs take the paths meant for large ones: no broadcast, salted keys, no merged partitions."""
     configure(
         {
-            BROADCAST_ITEMS.key: "0",
+            BROADCAST_BYTES.key: "0",
             HOT_KEY_ROWS.key: "5",
-            TASK_LINKS.key: "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )

@@ -4,9 +4,11 @@ from itertools import pairwise
 
 from tests.builders import frame
 from tests.compare import tuples
+from tidemark.operators import graph
 from tidemark.operators.encounters import encounter_groups
 from tidemark.operators.graph import connected_components, hops_from
-from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS, TASK_LINKS
+from tidemark.runtime import written
+from tidemark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 LINKS = "node string, other string"
 
@@ -53,7 +55,7 @@ def test_components_equal_a_flood_fill(spark):
 
 
 def test_components_when_nodes_are_too_many_to_broadcast(spark, configure):
-    configure({BROADCAST_ITEMS.key: "20", HOT_KEY_ROWS.key: "5"})
+    configure({BROADCAST_BYTES.key: "1300", HOT_KEY_ROWS.key: "5"})
     assert_components_match(spark, tangle(40))
 
 
@@ -62,11 +64,23 @@ def test_hops_equal_a_breadth_first_search(spark):
     assert_hops_match(spark, tangle(4), [])
 
 
-def test_hops_by_joins_alone(spark, configure):
-    configure({TASK_LINKS.key: "0"})
+def test_hops_from_several_sources_along_one_chain(spark):
     assert_hops_match(spark, [*tangle(9), *pairwise("abcdefghijklm")], ["a", "c001", "c005", "s2", "s1"])
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark, monkeypatch):
+    digits = []
+
+    def measured_and_written(rows, *folder):
+        digits.append(len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return written(rows, *folder)
+
+    monkeypatch.setattr(graph, "written", measured_and_written)
+    assert_components_match(spark, tangle(60))
+    assert_hops_match(spark, list(pairwise("abcdefgh")), ["a"])
+    assert len(digits) > 12 and max(digits) < 16
+
+
 def test_groups_ignore_direction_repeats_and_meetings_with_nobody(spark):
     meetings = [("b", "a"), ("a", "b"), ("b", "c"), ("x", "x"), ("x", None), (None, "y")]
     rows = [*(("encounter", *pair) for pair in meetings), ("fishing", "c", "d")]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import records, tuples
-from tidemark.operators.skew import Lookup, Timelines, numbered
+from tidemark.operators.skew import Lookup, Timelines, numbered, spread
+from tidemark.settings import BROADCAST_BYTES
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,6 +30,21 @@ def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_not_broadcast(spark,
     assert max(per_task)[0] <= 200
 
 
+@pytest.mark.parametrize(
+    "payload", ["repeat('x', n)", "sequence(1, n)", "array(struct(repeat('x', n)))", "map(1, repeat('x', n))"]
+)
+def test_a_lookup_is_measured_in_bytes(spark, configure, payload):
+    configure({BROADCAST_BYTES.key: "10000"})
+    short, long = (spark.range(3).withColumn("n", F.lit(n)).selectExpr("id", f"{payload} AS v") for n in (1, 5000))
+    assert Lookup(short, ["id"]).is_small and not Lookup(long, ["id"]).is_small
+
+
+def test_spreading_follows_the_shuffle_partitions_and_never_leaves_a_core_idle(spark, configure):
+    for setting, expected in [("300", 300), ("1", spark.sparkContext.defaultParallelism)]:
+        configure({"spark.sql.shuffle.partitions": setting})
+        assert spread(spark.range(5), "id").rdd.getNumPartitions() == expected
+
+
 def test_numbering_is_consecutive_across_partitions(spark, as_if_large):
     values = random.Random(5).sample(range(10_000), 300)
     rows = frame(spark, [(value,) for value in values], "value int")

@@ -1,5 +1,7 @@
 """Keeping costly expressions from being evaluated more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     every mention. It pushes nothing through a generator, even one that yields a single row.
     """
     return F.explode(F.array(value))
+
+
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if a lambda in ``body`` uses it for every element."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]

@@ -1,24 +1,18 @@
 """Connected components and hop counts over undirected links.
 
-Links have the text columns ``node`` and ``other``. Both searches shrink the graph with joins and
-checkpoint what remains after each step.
+Links have the columns ``node`` and ``other``, of any one type. Both searches are loops of joins. Each step is
+written as a table, so that neither the plan nor its size estimate grows from step to step.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Lookup
-from tidemark.runtime import checkpointed
-from tidemark.settings import TASK_LINKS
-
-LONG_CHAIN = 10
+from tidemark.runtime import new_folder, written
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -39,62 +33,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     That removes a constant share of the nodes, so the steps grow with the logarithm of the graph's
     size however long its chains are (Boegeholz, Brand and Todor, 2020).
     """
-    links = checkpointed(links.select("node", "other"))
+    links = written(links.select("node", "other"))
     merges: list[Lookup] = []
-    while remaining := links.count():
+    while not links.isEmpty():
         own, offered = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS node)" for end in ("node", "other"))
         leaders = both_ways(links).groupBy("node").agg(F.expr(f"min(least({own}, {offered})).node AS leader"))
-        merges.append(Lookup(checkpointed(leaders), ["node"], at_most=2 * remaining))
+        merges.append(Lookup(leaders, ["node"]))
         one_end_merged = merges[-1].join(links).selectExpr("other AS node", "leader AS other")
-        links = checkpointed(distinct_links(merges[-1].join(one_end_merged).selectExpr("leader AS node", "other")))
+        links = written(distinct_links(merges[-1].join(one_end_merged).selectExpr("leader AS node", "other")))
 
-    labels = links.selectExpr("node", "other AS component")
+    labels = (merges.pop().table if merges else links).toDF("node", "component")
     for merge in reversed(merges):
         followers = merge.table.selectExpr("node AS follower", "leader AS node")
-        labelled = Lookup(labels, ["node"], at_most=merge.size).join(followers, "left")
-        labels = labelled.selectExpr("follower AS node", "coalesce(component, node) AS component")
+        labelled = Lookup(labels, ["node"], stored=True).join(followers, "left")
+        labels = written(labelled.selectExpr("follower AS node", "coalesce(component, node) AS component"))
     return labels
 
 
 def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """The fewest ``hops`` from each reachable ``node`` to a source, and the smallest ``source`` that near.
 
-    This is a breadth-first search from all sources at once. Links into reached nodes are dropped as
-    it goes, so it needs no list of visited nodes. A search that is still going after ``LONG_CHAIN``
-    steps is following thin chains, a step per link. If no more than ``spark.tidemark.taskLinks``
-    links remain by then, one task walks them to their ends.
+    This is a breadth-first search from all sources at once. Links have no direction, so a frontier's neighbours
+    are new unless they lie in that frontier or the one before, and no list of visited nodes is needed. Each
+    frontier becomes one partition of the resulting table.
     """
-    frontier = Lookup(sources.select("node").distinct().selectExpr("node", "node AS source"), ["node"])
-    open_links = both_ways(links)
-    reached = []
-    for hops in count():
-        reached.append(frontier.table.selectExpr("node", f"{hops} AS hops", "source"))
-        if frontier.size == 0:
-            break
-        into_unreached = frontier.join(open_links, "left_anti").selectExpr("other AS node", "node AS target")
-        marked = checkpointed(frontier.join(into_unreached, "left"))
-        if hops >= LONG_CHAIN and marked.count() <= TASK_LINKS.get(links.sparkSession):
-            tails = marked.groupBy(F.lit(True)).applyInPandas(_walk_chains, "node string, hops int, source string")
-            reached.append(tails.selectExpr("node", f"hops + {hops} AS hops", "source"))
+    spark = links.sparkSession
+    folder = new_folder(spark, "hops")
+    links = both_ways(written(links.select("node", "other")))
+    frontier = written(sources.select("node").distinct().selectExpr("node", "node AS source"), f"{folder}/hops=0")
+    previous = frontier
+    for hops in count(1):
+        lookup = Lookup(frontier, ["node"], stored=True)
+        if lookup.rows == 0:
             break
-        offers = marked.where("source IS NOT NULL").groupBy(F.expr("target AS node"))
-        frontier = Lookup(offers.agg(F.expr("min(source) AS source")), ["node"])
-        open_links = marked.where("source IS NULL").selectExpr("target AS node", "node AS other")
-    return reduce(DataFrame.unionByName, reached)
-
-
-def _walk_chains(links: pd.DataFrame) -> pd.DataFrame:
-    """Finish the search from the links that have a ``source``, counting hops from there."""
-    targets = defaultdict(list)
-    for node, target in zip(links["node"], links["target"]):
-        targets[node].append(target)
-    leaving = links.dropna(subset="source")
-    offers = list(zip(leaving["source"], leaving["target"]))
-    found: dict[str, tuple[str, int, str]] = {}
-    hops = 0
-    while offers:
-        hops += 1
-        smallest = {node: source for source, node in sorted(offers, reverse=True) if node not in found}
-        found.update((node, (node, hops, source)) for node, source in smallest.items())
-        offers = [(source, target) for node, source in smallest.items() for target in targets[node]]
-    return pd.DataFrame(found.values(), columns=["node", "hops", "source"])
+        offers = lookup.join(links).selectExpr("other AS node", "source", "false AS known")
+        known = frontier.union(previous).withColumn("known", F.lit(True))
+        best = offers.union(known).groupBy("node").agg(F.min("source").alias("source"), F.max("known").alias("known"))
+        previous, frontier = frontier, written(best.where("NOT known").drop("known"), f"{folder}/hops={hops}")
+    schema = frontier.withColumn("hops", F.lit(0)).schema
+    return spark.read.schema(schema).parquet(folder).select("node", "hops", "source")

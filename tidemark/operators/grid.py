@@ -81,8 +81,7 @@ class PolygonGrid:
         sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
         entries = self._with_interior(self._entries(self._sides_by_cell(sides)))
         gathered = F.expr("collect_list(struct(label, odd, flips, outline, in_reach, radius, fringe)) AS entries")
-        items = "size(entries) + size(flatten(entries.outline)) + size(flatten(entries.fringe))"
-        self._cells = Lookup(entries.groupBy(*CELL_KEY).agg(gathered), CELL_KEY, items)
+        self._cells = Lookup(entries.groupBy(*CELL_KEY).agg(gathered), CELL_KEY)
 
     def relate(self, points: DataFrame, name: str, y: str = "lat") -> DataFrame:
         """Add the array ``name`` of ``struct<relation, label>`` for the polygons around ``lon`` and ``y``.

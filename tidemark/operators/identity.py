@@ -26,7 +26,7 @@ def identities_of(registry: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def dossiers(alerts: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the identity that each alert's vessel had at the time; of several, the one that began last."""
-    timed = Lookup(alerts.select(*VESSEL_KEY, "ts", "reasons"), ["vessel_id"], items="1 + size(reasons)")
+    timed = Lookup(alerts.select(*VESSEL_KEY, "ts", "reasons"), ["vessel_id"])
     valid = timed.join(registry).where(f"ts IS NOT NULL AND {_valid_at('ts')}")
     order = [F.desc_nulls_last("valid_from"), *map(F.asc_nulls_last, IDENTITY_COLUMNS)]
     chosen = top_per_group(valid, VESSEL_KEY, order, 1).select(*VESSEL_KEY, "place", *IDENTITY_COLUMNS)

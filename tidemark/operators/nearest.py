@@ -54,7 +54,7 @@ def _candidates(points: DataFrame, polygons: DataFrame) -> Lookup:
     for _ in LEVELS:
         sides = _contenders(checkpointed(sides), children)
     gathered = sides.groupBy(*CELL_KEY).agg(F.expr("collect_list(struct(mpa_id, side.*)) AS sides"))
-    return Lookup(gathered, CELL_KEY, items="size(sides)")
+    return Lookup(gathered, CELL_KEY)
 
 
 def _occupied_cells(points: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _contenders(sides: DataFrame, children: Lookup) -> DataFrame:
         for cx, cy in corners
     )
     return (
-        Lookup(witnesses, child_key, at_most=children.size)
+        Lookup(witnesses, child_key)
         .join(offered)
         .where(holds_a_corner)
         .selectExpr("region", "mpa_id", "side", "level + 1 AS level", "x AS cell_x", "y AS cell_y")

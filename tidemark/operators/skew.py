@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.sizes import row_bytes
 from tidemark.runtime import checkpointed
-from tidemark.settings import BROADCAST_ITEMS, HOT_KEY_ROWS
+from tidemark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
-MAX_HOT_KEYS = 100_000
-STREAM_SHARDS = 16
+# Hot keys are counted by hash bucket, which bounds their list however many keys there are.
+KEY_BUCKETS = 2**20
 
 Order = Sequence[Column | str]
 
@@ -21,68 +22,50 @@ Order = Sequence[Column | str]
 class Lookup:
     """The smaller side of an equi-join, computed once and measured before it is used.
 
-    Up to ``spark.tidemark.broadcastItems`` it is broadcast and the facts stay where they are.
+    Up to ``spark.tidemark.broadcastBytes`` it is broadcast and the facts stay where they are.
     Beyond that both sides are shuffled, and each key with more than ``spark.tidemark.hotKeyRows``
-    facts is spread over as many tasks as it needs.
+    facts is spread over as many tasks as it needs. The facts' keys are then read twice.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], items: str = "1", at_most: int | None = None):
-        """``items`` weighs rows that hold arrays.
-
-        A caller that has already counted something that bounds the table passes that as ``at_most``.
-        If the bound is small enough, the table is left lazy and is not measured again.
-        """
-        limit = BROADCAST_ITEMS.get(table.sparkSession)
-        if at_most is None or at_most > limit:
-            table = checkpointed(table)
-            at_most = table.selectExpr(f"coalesce(sum({items}), 0)").collect()[0][0]
-        self.table, self.keys, self.size, self.is_small = table, list(keys), at_most, at_most <= limit
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
+        """A table that is ``stored`` already is cheap to read again, and gets no checkpoint."""
+        self.table, self.keys = table if stored else checkpointed(table), list(keys)
+        self.rows, size = self.table.agg(F.count("*"), F.sum(row_bytes(table.schema))).collect()[0]
+        self.is_small = (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
-        facts, table = self._salt_evenly(facts) if facts.isStreaming else self._salt_hot_keys(facts)
-        copies = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))")).drop("_shards")
-        return facts.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
-    def _salt_evenly(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """A stream's hot keys cannot be counted beforehand, so every key gets the same number of shards."""
-        salted = facts.withColumn("_salt", F.expr(f"pmod(xxhash64(*), {STREAM_SHARDS})"))
-        return salted, self.table.withColumn("_shards", F.lit(STREAM_SHARDS))
-
-    def _salt_hot_keys(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deal a hot key's facts out over its shards. A null key matches nothing, so its facts may go anywhere.
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
+        shards = F.ceil(F.count("*") / HOT_KEY_ROWS.get(facts.sparkSession)).alias("_shards")
+        hot = F.broadcast(checkpointed(facts.groupBy(bucket.alias("_bucket")).agg(shards).where("_shards > 1")))
 
-        Rows keep their order in a checkpoint, so a retried task deals them out the same way.
-        """
-        facts = checkpointed(facts)
-        hot = F.broadcast(self._hot_keys(facts))
-        has_null = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        salted = (
-            facts.withColumn("_turn", F.monotonically_increasing_id())
-            .join(hot, self.keys, "left")
-            .withColumn("_salt", F.expr(f"if({has_null}, _turn, _turn % coalesce(_shards, 1))"))
-        )
-        return salted.drop("_turn", "_shards"), self.table.join(hot, self.keys, "left")
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            counted = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            return counted.withColumn("_salt", salt).drop("_bucket", "_shards")
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys that need several tasks. Any beyond ``MAX_HOT_KEYS`` holds too small a share to matter."""
-        limit = HOT_KEY_ROWS.get(facts.sparkSession)
-        shards = facts.groupBy(*self.keys).agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
-        return checkpointed(shards.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS))
+        # The salt depends on nothing that a retried task could see differently.
+        hashable = [F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+        turn = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_shards")
+        dealt = salted(facts, F.when(F.col("_shards").isNotNull(), turn).otherwise(0))
+        copies = salted(self.table, F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))"))
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over enough partitions to keep every core busy.
+    """Hash rows over the session's shuffle partitions, and over at least as many as there are cores.
 
     Adaptive execution merges partitions that hold few bytes, which is wrong for rows that are small
     but about to fan out or to cost much work each.
     """
+    return rows.repartition(task_count(rows), *keys)
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of partitions that :func:`spread` makes."""
     spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores_may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return rows.repartition(most if cores_may_grow else min(most, 2 * spark.sparkContext.defaultParallelism), *keys)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:

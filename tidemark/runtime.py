@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+import warnings
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -16,6 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,6 +52,8 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         if in_use is None or (configured and urlparse(configured).path.rstrip("/") not in in_use):
             context.setCheckpointDir(configured or _local_folder(context.master))
+            if urlparse(context.getCheckpointDir()).scheme == "file" and not context.master.startswith("local"):
+                warnings.warn(f"{CHECKPOINT_SETTING} is a local path; it must be mounted on every executor.")
         return context.getCheckpointDir()
 
 
@@ -71,6 +76,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once as Parquet, by default in the shared folder, and read them back.
+
+    Unlike a checkpoint, the result can be pruned by later steps, and its size is known from its files instead of
+    being inherited from an estimate, which joins in a loop would multiply without end. The shuffle files behind
+    it are released at once.
+    """
+    spark = rows.sparkSession
+    folder = folder or new_folder(spark, "step")
+    with _switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a while, unless the session has a value of its own."""
+    is_free = spark.conf.get(setting, None) is None
+    if is_free:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if is_free:
+            spark.conf.unset(setting)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

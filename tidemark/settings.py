@@ -17,8 +17,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest lookup that is broadcast. An item is a row or a nested element, of about 100 bytes.
-BROADCAST_ITEMS = Setting("spark.tidemark.broadcastItems", 2_000_000)
+# The largest lookup that is broadcast, in bytes of memory.
+BROADCAST_BYTES = Setting("spark.tidemark.broadcastBytes", 48 * 2**20)
 
 # How many rows of one key a task takes in a lookup that is too large to broadcast.
 HOT_KEY_ROWS = Setting("spark.tidemark.hotKeyRows", 2_000_000)
@@ -26,6 +26,3 @@ HOT_KEY_ROWS = Setting("spark.tidemark.hotKeyRows", 2_000_000)
 # The fineness of the spatial join's grid, a power of two. Finer cells make the lookup larger and leave
 # less geometry per event.
 CELLS_PER_DEGREE = Setting("spark.tidemark.cellsPerDegree", 16)
-
-# A hop count that runs into long chains lets one task walk them if no more than this many links are left.
-TASK_LINKS = Setting("spark.tidemark.taskLinks", 250_000)
