@@ -7,6 +7,7 @@ from tests.builders import box, frame, raw_area, ring
 from tests.compare import mapping, records, tuples
 from tidemark import schemas
 from tidemark.operators import areas, staging
+from tidemark.operators.grid import PolygonGrid
 from tidemark.operators.nearest import nearest_area
 from tidemark.operators.screen import ZoneScreen
 from tidemark.operators.zones import MercatorZones, Zones, with_area_names
@@ -104,6 +105,18 @@ def test_features_that_simplify_to_the_same_polygon_do_not_cancel_out(spark):
     assert tuples(classified, "proximity_zone") == [("inside",)]
 
 
+def test_a_polygon_costs_as_much_as_its_outline_and_not_its_area(spark):
+    def grid_of(side):
+        return PolygonGrid(areas.buffered_polygons(staged(spark, raw_area(1, [box(-side, 0, 0, side)]))))
+
+    small, large = grid_of(5), grid_of(20)
+    rows = [grid.cells.table.count() + grid.strips.table.count() for grid in (small, large)]
+    assert rows[1] < 5 * rows[0]
+    places = {str(lon): (lon, 10.0) for lon in (-21.0, -19.5, -16.01, -16.0, -8.0, -0.5, 1.0)}
+    held = large.relate(points_at(spark, places), "around").where("size(around) = 1")
+    assert tuples(held, "lon") == [(-19.5,), (-16.01,), (-16.0,), (-8.0,), (-0.5,)]
+
+
 def test_without_areas_everything_is_outside(spark):
     zones = Zones(areas.buffered_polygons(staged(spark, raw_area(1))))
     assert tuples(zones.classify(points_at(spark, {"a": (0.0, 0.0)})), "proximity_zone") == [("outside",)]

@@ -64,7 +64,7 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     previous = frontier
     for hops in count(1):
         lookup = Lookup(frontier, ["node"], stored=True)
-        if lookup.rows == 0:
+        if lookup.is_empty:
             break
         offers = lookup.join(links).selectExpr("other AS node", "source", "false AS known")
         known = frontier.union(previous).withColumn("known", F.lit(True))

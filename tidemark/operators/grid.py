@@ -2,8 +2,9 @@
 
 Polygons are broken into sides and each cell keeps only the sides that can decide a point in it.
 A point is looked up by its own cell, so it is never paired with far-away areas, and a cell that is
-wholly inside a polygon or wholly within reach of it needs no geometry at all. The work per point
-does not depend on the size of a polygon. The join leaves one row per point and also works on streams.
+wholly inside a polygon or wholly within reach of it needs no geometry at all. Cells deep inside are
+kept as runs, so a polygon costs about as much as its outline is long, and the work per point does not
+depend on its size. The join leaves one row per point and also works on streams.
 """
 
 from __future__ import annotations
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.barrier import computed_once
 from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment, turn_sql
 from tidemark.operators.skew import Lookup, spread
+from tidemark.runtime import checkpointed
 from tidemark.settings import CELLS_PER_DEGREE
 
 CELL_KEY = ["cell_x", "cell_y", "region"]
 
+# Runs of interior cells are looked up by strip, a stretch of 2 ** STRIP_BITS cells of one row.
+STRIP_KEY = ["strip", "cell_y", "region"]
+STRIP_BITS = 8
+
 # How a polygon relates to a point, closest first.
 HOLDS, REACHES, MISSES = 1, 2, 3
 
@@ -79,14 +85,15 @@ class PolygonGrid:
         self._filled = filled
         self._size = 1 / CELLS_PER_DEGREE.get(polygons.sparkSession)
         sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
-        entries = self._with_interior(self._entries(self._sides_by_cell(sides)))
-        gathered = F.expr("collect_list(struct(label, odd, flips, outline, in_reach, radius, fringe)) AS entries")
-        self._cells = Lookup(entries.groupBy(*CELL_KEY).agg(gathered), CELL_KEY)
+        parts = checkpointed(self._cells_and_strips(self._entries(self._sides_by_cell(sides))))
+        self.cells = Lookup(parts.where("strip IS NULL").select(*CELL_KEY, "entries"), CELL_KEY, stored=True)
+        self.strips = Lookup(parts.where("strip IS NOT NULL").select(*STRIP_KEY, "runs"), STRIP_KEY, stored=True)
 
-    def relate(self, points: DataFrame, name: str, y: str = "lat") -> DataFrame:
+    def relate(self, points: DataFrame, name: str, y: str = "lat", like: DataFrame | None = None) -> DataFrame:
         """Add the array ``name`` of ``struct<relation, label>`` for the polygons around ``lon`` and ``y``.
 
-        Only the point's own ``region`` is searched. The array is null if there are no such polygons.
+        Only the point's own ``region`` is searched. Points ``like`` these tell which cells are hot; see
+        :meth:`Lookup.join`.
         """
         turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", y)
         # A point on a side takes no branch, so the answer becomes null and stays null: not held.
@@ -101,9 +108,18 @@ class PolygonGrid:
                 hypot(lon - s.x, {y} - s.y) - s.half <= e.radius
                 AND {distance_sql("lon", y, "s")} <= e.radius)"""
         relation = f"CASE WHEN {holds} THEN {HOLDS} WHEN {reaches} THEN {REACHES} ELSE {MISSES} END"
-        found = f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label))"
-        in_cells = self._cells.join(with_cell(points, self._size, y), "left")
-        return in_cells.select(*points.columns, computed_once(F.expr(found)).alias(name))
+        near = f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label))"
+        around = f"""
+            transform(filter(runs, r -> r.after_x < cell_x AND cell_x < r.next_x),
+                      r -> named_struct('relation', {HOLDS}, 'label', r.label))"""
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return with_cell(rows, self._size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
+
+        like = None if like is None else placed(like)
+        in_cells = self.cells.join(placed(points), "left", like).withColumn("entries", F.expr(near))
+        found = F.expr(f"concat(coalesce(entries, array()), coalesce({around}, array()))")
+        return self.strips.join(in_cells, "left", like).select(*points.columns, computed_once(found).alias(name))
 
     def _sides_by_cell(self, sides: DataFrame) -> DataFrame:
         """Repeat each side for the cells that it may reach, with its ``gap`` to their centre.
@@ -159,19 +175,23 @@ class PolygonGrid:
         )
 
     @staticmethod
-    def _with_interior(entries: DataFrame) -> DataFrame:
-        """Add the cells deep inside each polygon, and drop the fringe wherever no point can need it."""
-        return entries.selectExpr("*", "explode(sequence(0, if(odd, next_x - cell_x - 1, 0))) AS step").selectExpr(
-            "cell_x + step AS cell_x",
-            "cell_y",
-            "region",
-            "label",
-            "odd",
-            "if(step = 0, flips, array()) AS flips",
-            "if(step = 0, outline, array()) AS outline",
-            "in_reach",
-            "radius",
-            "if(step > 0 OR in_reach OR odd AND size(outline) = 0, array(), fringe) AS fringe",
+    def _cells_and_strips(entries: DataFrame) -> DataFrame:
+        """Rows of a cell with its ``entries``, and rows of a ``strip`` with the ``runs`` of interior cells in it.
+
+        The fringe is dropped wherever no point can need it.
+        """
+        strips = f"sequence(shiftright(cell_x + 1, {STRIP_BITS}), shiftright(next_x - 1, {STRIP_BITS}))"
+        parts = f"concat(array(int(NULL)), if(odd AND next_x > cell_x + 1, {strips}, array()))"
+        fringe = "if(in_reach OR odd AND size(outline) = 0, array(), fringe) AS fringe"
+        entry = f"struct(label, odd, flips, outline, in_reach, radius, {fringe})"
+        return (
+            entries.selectExpr("*", f"explode({parts}) AS strip")
+            .groupBy("cell_y", "region", "strip", F.expr("if(strip IS NULL, cell_x, NULL) AS own_x"))
+            .agg(
+                F.expr(f"collect_list(if(strip IS NULL, {entry}, NULL)) AS entries"),
+                F.expr("collect_list(if(strip IS NULL, NULL, struct(label, cell_x AS after_x, next_x))) AS runs"),
+            )
+            .withColumnRenamed("own_x", "cell_x")
         )
 
 

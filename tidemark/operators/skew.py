@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizes import row_bytes
+from tidemark.functions.sizes import ROW_OVERHEAD_BYTES, row_bytes
 from tidemark.runtime import checkpointed
 from tidemark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
@@ -24,26 +24,36 @@ class Lookup:
 
     Up to ``spark.tidemark.broadcastBytes`` it is broadcast and the facts stay where they are.
     Beyond that both sides are shuffled, and each key with more than ``spark.tidemark.hotKeyRows``
-    facts is spread over as many tasks as it needs. The facts' keys are then read twice.
+    facts is spread over as many tasks as it needs. Only the table's rows for such keys are copied.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
         """A table that is ``stored`` already is cheap to read again, and gets no checkpoint."""
         self.table, self.keys = table if stored else checkpointed(table), list(keys)
-        self.rows, size = self.table.agg(F.count("*"), F.sum(row_bytes(table.schema))).collect()[0]
-        self.is_small = (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
+        limit = BROADCAST_BYTES.get(table.sparkSession)
+        # Measuring stops at a number of rows that is certain to be too large.
+        sizes = self.table.select(row_bytes(table.schema).alias("size")).coalesce(1)
+        size = sizes.limit(limit // ROW_OVERHEAD_BYTES + 1).agg(F.sum("size")).collect()[0][0] or 0
+        self.is_empty, self.is_small = size == 0, size <= limit
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti."""
+    def join(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti.
+
+        Hot keys are counted in the facts, or in rows ``like`` them that are cheaper to read. A stream cannot be
+        counted beforehand, so only the keys that are hot in ``like`` are spread.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
+        counted = facts if like is None else like
+        if counted.isStreaming:
+            return facts.join(self.table.hint("merge"), self.keys, how)
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
         shards = F.ceil(F.count("*") / HOT_KEY_ROWS.get(facts.sparkSession)).alias("_shards")
-        hot = F.broadcast(checkpointed(facts.groupBy(bucket.alias("_bucket")).agg(shards).where("_shards > 1")))
+        hot = F.broadcast(checkpointed(counted.groupBy(bucket.alias("_bucket")).agg(shards).where("_shards > 1")))
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            counted = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-            return counted.withColumn("_salt", salt).drop("_bucket", "_shards")
+            marked = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            return marked.withColumn("_salt", salt).drop("_bucket", "_shards")
 
         # The salt depends on nothing that a retried task could see differently.
         hashable = [F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
@@ -99,18 +109,22 @@ def numbered(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFr
     return counted.selectExpr(*rows.columns, f"_counter + from_json('{by_part}', 'array<bigint>')[_part] AS {name}")
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once and for all time.
-
-    A streaming ``dropDuplicates`` shuffles every copy to its key's task, so copies are first thinned
-    out where they are.
-    """
+def thinned_out(stream: DataFrame) -> DataFrame:
+    """The stream without most repeats of its rows, which are dropped where they are instead of being shuffled."""
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable()).dropDuplicates()
+    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable())
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once and for all time.
+
+    A streaming ``dropDuplicates`` alone would shuffle every copy to its key's task.
+    """
+    return thinned_out(stream).dropDuplicates()
 
 
 class Timelines:

@@ -25,16 +25,19 @@ class Zones:
     def __init__(self, buffered_polygons: DataFrame):
         self._grid = PolygonGrid(buffered_polygons)
 
-    def classify(self, points: DataFrame) -> DataFrame:
+    def classify(self, points: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add each point's ``proximity_zone`` and ``mpa_id``.
 
         Inside beats edge, and among areas of the winning kind the smallest id as text is named.
         A point on an outline is on the edge. A point that is not located is outside.
+
+        If the areas are too many to broadcast, the crowded places are found among the points, or among others
+        ``like`` them.
         """
         zone = f"CASE best.relation WHEN {HOLDS} THEN 'inside' WHEN {REACHES} THEN 'edge' ELSE 'outside' END"
         area = f"if(best.relation <= {REACHES}, best.label, NULL)"
         return (
-            self._grid.relate(points, "around")
+            self._grid.relate(points, "around", like=like)
             .withColumn("best", F.array_min("around"))
             .selectExpr(*points.columns, f"{area} AS mpa_id", f"{zone} AS proximity_zone")
         )
