@@ -148,3 +148,8 @@ def test_clipped_tiles_fit_their_tile_and_together_cover_the_display_shape(spark
         ]
         outer, *inner = (abs(brute_force.signed_area(ring)) for ring in projected)
         assert drawn["north", z] == pytest.approx(outer - sum(inner), rel=0.02)
+
+
+def test_fine_outlines_get_deep_zooms_unless_the_caller_sets_a_limit(spark):
+    features = frame(spark, [("north", 1, 1, "rock", [[box(0, 0, 0.0005, 0.0005)]])], FEATURES)
+    assert [tuples(tiles.choose_max_zoom(features, limit), "max_zoom") for limit in (None, 9)] == [[(13,)], [(9,)]]

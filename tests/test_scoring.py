@@ -9,6 +9,7 @@ import pytest
 from tests.builders import classified_event, frame, vessel
 from tests.compare import mapping, records, tuples
 from tidemark import schemas
+from tidemark.functions import trees
 from tidemark.operators import forest, scoring
 from tidemark.operators.features import FEATURES, vessel_activity
 from tidemark.plans import models
@@ -56,7 +57,7 @@ def textbook_scores(rows):
     return 2 ** (-total / 100 / typical_depth(size))
 
 
-@pytest.mark.parametrize("size", [120, 3 * forest.POOL_ROWS // 2])
+@pytest.mark.parametrize("size", [120, 38_400, 60_000])
 def test_the_forest_agrees_with_an_independent_one(spark, size):
     vessels = fleet(size)
     scores = mapping(forest.forest_scores(features_of(spark, vessels)), "vessel_id", "raw_score")
@@ -66,6 +67,13 @@ def test_the_forest_agrees_with_an_independent_one(spark, size):
     assert found.rank().corr(expected.rank()) > 0.9
 
 
+@pytest.mark.parametrize("population", [300, 30_000, 10**9])
+def test_trees_share_as_many_rows_as_independent_draws_from_the_whole_region_do(population):
+    drawn = trees.draw_rows(population, np.random.default_rng(0))
+    assert [len(set(rows)) for rows in drawn] == [256] * 100
+    assert drawn.max() + 1 == pytest.approx(population * (1 - (1 - 256 / population) ** 100), rel=0.01)
+
+
 def test_a_planted_outlier_ranks_first_and_degenerate_regions_score_zero(spark):
     vessels = [vessel(f"usual {i}", 2.0, 0, 0, 1) for i in range(10)] + [vessel("odd", 50.0, 20, 5, 0, 8, 3, 2, 4)]
     vessels += [vessel("alone", 7.0, 1, region="one"), *(vessel(f"twin {i}", 3.0, region="same") for i in range(3))]

@@ -23,21 +23,30 @@ def expected_depth(rows: np.ndarray | int) -> np.ndarray:
     return np.where(rows > 2, 2 * harmonic - 2 * (rows - 1) / rows, rows - 1)
 
 
-def grow(pool: np.ndarray, seed: int) -> Forest:
-    """Grow all trees level by level, each on its own sample of the rows of ``pool``.
+def draw_rows(population: int, random: np.random.Generator) -> np.ndarray:
+    """For each tree, its own sample of a whole population, as places in a random order of that population.
+
+    Members are drawn by number, and the numbers that came up are then given to the first places. The order is
+    random, so this has the same distribution as looking the numbers up, without anyone having to number all rows.
+    """
+    numbers = np.stack([random.choice(population, min(TREE_ROWS, population), replace=False) for _ in range(TREES)])
+    return np.unique(numbers, return_inverse=True)[1].reshape(numbers.shape)
+
+
+def grow(front: np.ndarray, population: int, seed: int) -> Forest:
+    """Grow all trees level by level. ``front`` holds the first rows of the ``population`` in a random order.
 
     Returns each node's split feature, its threshold and the path length expected on reaching it.
     """
     random = np.random.default_rng(seed)
-    pool = pool[np.lexsort(pool.T)]
-    size = min(TREE_ROWS, len(pool))
+    size = min(TREE_ROWS, population)
     depth = (size - 1).bit_length()
     width = 2 << depth
     feature = np.zeros(TREES * width, np.int8)
     threshold = np.full(TREES * width, np.inf)
     length = np.zeros(TREES * width)
 
-    rows = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(TREES)])]
+    rows = front[draw_rows(population, random).ravel()]
     slot = (np.arange(TREES) * width + 1).repeat(size)
     length[slot] = expected_depth(size)
     for level in range(1, depth + 1):

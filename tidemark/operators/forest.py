@@ -1,8 +1,9 @@
-"""An isolation forest per region: fitted on a bounded sample, applied to every vessel.
+"""An isolation forest per region, applied to every vessel.
 
-A forest only ever sees ``TREES * TREE_ROWS`` rows, so a pool of about that many vessels is drawn by
-hash before anything is shuffled. For scoring, each region is split into shards of bounded size and
-its forest is sent to each of them. No step depends on row order or on other regions.
+A region's vessels stand in a random order, given by a hash. Each tree draws its rows from all of them,
+independently of the other trees, and only vessels near the front of that order need to be shuffled for it.
+For scoring, each region is split into shards of bounded size and its forest is sent to each of them. No step
+depends on row order or on other regions.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tidemark import schemas
 from tidemark.functions import trees
 from tidemark.operators.features import FEATURES
-from tidemark.operators.skew import Lookup, spread
+from tidemark.operators.skew import spread
+from tidemark.regions import broadcast_per_region
 
 SEED = 42
-POOL_ROWS = trees.TREES * trees.TREE_ROWS
 SHARD_ROWS = 10_000
 
 # Sums of hours differ in their last bits with the order of adding, which must not change a split.
@@ -38,14 +39,16 @@ class Population:
 
     def __init__(self, features: DataFrame, seeds: Sequence[int] = (SEED,)):
         self._columns = [*features.columns, "seed"]
-        self._sizes = Lookup(features.groupBy("region").agg(F.expr("count(*) AS region_size")), ["region"])
-        self._vessels = self._sizes.join(features).withColumn("seed", F.explode(F.lit(list(seeds))))
+        self._sizes = broadcast_per_region(features.groupBy("region").agg(F.expr("count(*) AS region_size")))
+        self._vessels = features.join(self._sizes, "region").withColumn("seed", F.explode(F.lit(list(seeds))))
 
     def fit(self) -> DataFrame:
         """One forest per region and seed. A region with a single vessel has nothing to compare and gets none."""
-        drawn = f"shiftrightunsigned(xxhash64(vessel_id, seed), 11) / pow(2, 53) < {POOL_ROWS} / region_size"
-        pool = self._vessels.where(drawn).select("region", "seed", *FEATURES)
-        return _grouped(pool, "region", "seed").applyInArrow(_fit_pool, schemas.FORESTS)
+        placed = self._vessels.withColumn("place", F.expr("xxhash64(vessel_id, seed) / pow(2, 64) + 0.5D"))
+        # Twice as many vessels as the trees can ask for are expected here, which is over 100 deviations too many.
+        front = placed.where(f"place * region_size <= {2 * trees.TREES * trees.TREE_ROWS}")
+        front = front.select("region", "seed", "region_size", "place", *FEATURES)
+        return _grouped(front, "region", "seed").applyInArrow(_fit_region, schemas.FORESTS)
 
     def score(self, forests: DataFrame, explain: bool = False) -> DataFrame:
         """Add ``seed`` and ``raw_score``, which is null where there is no forest.
@@ -54,7 +57,7 @@ class Population:
         """
         shards = f"int(ceil(region_size / {SHARD_ROWS}))"
         vessels = self._vessels.selectExpr(*self._columns, f"int(pmod(xxhash64(vessel_id), {shards})) AS shard")
-        copies = self._sizes.join(forests).selectExpr(
+        copies = forests.join(self._sizes, "region").selectExpr(
             "region AS forest_region",
             "seed AS forest_seed",
             f"explode(sequence(0, {shards} - 1)) AS forest_shard",
@@ -86,11 +89,12 @@ def _feature_matrix(vessels: pa.Table) -> np.ndarray:
     return np.column_stack(columns).round(FEATURE_DECIMALS)
 
 
-def _fit_pool(pool: pa.Table) -> pa.Table:
-    forest = pool.select(["region", "seed"]).slice(0, 1)
-    for name, nodes in zip(_NODE_COLUMNS, trees.grow(_feature_matrix(pool), pool["seed"][0].as_py())):
+def _fit_region(front: pa.Table) -> pa.Table:
+    forest, size, seed = front.select(["region", "seed"]).slice(0, 1), front["region_size"][0], front["seed"][0]
+    grown = trees.grow(_feature_matrix(front.sort_by("place")), size.as_py(), seed.as_py())
+    for name, nodes in zip(_NODE_COLUMNS, grown):
         forest = forest.append_column(name, pa.array([nodes]))
-    return forest if len(pool) > 1 else forest.slice(0, 0)
+    return forest if len(front) > 1 else forest.slice(0, 0)
 
 
 def _score_shard(vessels: pa.Table, forests: pa.Table, explain: bool) -> pa.Table:

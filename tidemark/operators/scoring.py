@@ -12,6 +12,7 @@ from tidemark.operators.features import FEATURES, VESSEL_KEY, VISIT_KEY
 from tidemark.operators.forest import SEED, Population, forest_scores
 from tidemark.operators.rules import RULES, Rule, apply_rules
 from tidemark.operators.skew import Lookup, top_per_group
+from tidemark.regions import broadcast_per_region
 from tidemark.runtime import checkpointed
 
 POINTS_PER_FLAG = 10
@@ -41,7 +42,7 @@ def rescale(scored: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``anomaly_score``: the place of ``raw_score`` in its group's range, from 0 to 100; 0 without a range."""
     keys = [name for name in ranges.columns if name not in ("lowest", "highest")]
     share = "coalesce(try_divide(raw_score - lowest, highest - lowest), 0D)"
-    in_range = Lookup(ranges, keys).join(scored, "left")
+    in_range = scored.join(broadcast_per_region(ranges, len(STABILITY_SEEDS)), keys, "left")
     return in_range.selectExpr(*scored.columns, f"100 * least(greatest({share}, 0D), 1D) AS anomaly_score")
 
 

@@ -104,8 +104,10 @@ def export_area_tiles(spark: SparkSession, data_dir: str, store: str | None = No
     return listed.select(*tiles.TILE_KEY, "feature_id", "site_id", "polygon_count", "vertex_count")
 
 
-def clip_display_tiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def clip_display_tiles(
+    spark: SparkSession, data_dir: str, store: str | None = None, max_zoom: int | None = None
+) -> DataFrame:
     """Store ready-to-draw tiles of each region's sites, cut at tile borders and snapped to the tile grid."""
     catalog, warehouse = _catalog(spark, data_dir), Warehouse(spark, store)
-    mapping.export_clipped_tiles(warehouse, catalog, _region_sites(spark, data_dir, catalog))
+    mapping.export_clipped_tiles(warehouse, catalog, _region_sites(spark, data_dir, catalog), max_zoom)
     return warehouse.clipped_tiles.read()

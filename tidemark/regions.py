@@ -90,6 +90,15 @@ class RegionCatalog:
         )
 
 
+def broadcast_per_region(table: DataFrame, rows_per_region: int = 1) -> DataFrame:
+    """Compute a table of a few figures per region once, for broadcasting. More regions than a catalog holds raise."""
+    most = MAX_REGIONS * rows_per_region
+    rows = table.limit(most + 1).toArrow()
+    if len(rows) > most:
+        raise ValueError(f"The data names more than {MAX_REGIONS} regions.")
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def window_bounds(day: str) -> tuple[str, str]:
     """``window_start`` and ``window_end``: the month of ``day``, clipped to the row's region's dates."""
     return (
