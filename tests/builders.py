@@ -1,5 +1,6 @@
 """Small inputs for tests. All vessels, places and ids are made up."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -10,6 +11,22 @@ from tidemark import schemas
 from tidemark.operators.features import FEATURES
 from tidemark.regions import RegionCatalog
 
+# Deliberately damaged downloads: a whole JSON array, and then text that could pass for the rest of an object.
+BODIES_THAT_GO_ON = [
+    '[{"id":"a"}],"next":2',
+    '[{"id":"b"}],"complete":true} junk [',
+    '[{"id":"c"}],"value":[]',
+    '[{"id":"d"}]}}',
+    '[{"id":"e"}]},"entries":{"value":[]',
+]
+
+
+def write_files(folder, bodies):
+    for path, body in bodies.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text(body if isinstance(body, str) else json.dumps(body))
+    return str(folder)
+
 
 def frame(spark, rows, schema):
     """A DataFrame from tuples, or from dicts that may leave columns out."""

@@ -28,6 +28,24 @@ def test_from_an_export_and_a_download_to_checked_results(spark, tmp_path, capsy
     assert "1 event(s) recorded inside" in capsys.readouterr().out
     assert main(["check", store], spark) == 1
 
+    (tmp_path / "landing/first/bay/events_gap.jsonl").write_text(json.dumps({**events[0], "id": "e2"}) + "\ncut off")
+    assert main(["load-lines", store, regions, f"--landing={tmp_path}/landing"], spark) == 0
+    assert main(["rebuild", store, regions, "transform", "--region=bay"], spark) == 0
+    assert tuples(Warehouse(spark, f"{tmp_path}/store").classified_events.read(), "event_id") == [("e2",)]
+    sites = {"features": [{"properties": {"SITE_ID": "7b"}, "geometry": square}]}
+    (tmp_path / "sites/all-polygons.geojson").write_text(json.dumps(sites))
+    assert main(["adopt-areas", store, regions, f"--sites={tmp_path}/sites"], spark) == 0
+    shown = capsys.readouterr().out
+    assert "1 line(s) were set aside" in shown and "removed" in shown and "7b" in shown
+
+
+def test_a_query_takes_options(spark, data_root, tmp_path):
+    arguments = ["query", "latest_anomalies", f"--data={data_root}/sf0.001", f"--output={tmp_path}/out"]
+    assert main([*arguments, "--set=limit=2", "--set=region=drift_isles"], spark) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "region") == [("drift_isles",)] * 2
+    with pytest.raises(SystemExit, match="2"):
+        main([*arguments, "--set=colour=red"], spark)
+
 
 def test_a_query_is_written_as_parquet(spark, data_root, tmp_path):
     assert main(["query", "region_catalog", f"--data={data_root}/sf0.001", f"--output={tmp_path}/out"], spark) == 0

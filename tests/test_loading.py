@@ -4,14 +4,15 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.builders import box, catalog_of, day, frame, raw_area, raw_event
+from tests.builders import BODIES_THAT_GO_ON, box, catalog_of, day, frame, raw_area, raw_event, write_files
 from tests.compare import mapping, records, tuples
 from tidemark import schemas
 from tidemark.operators import staging
 from tidemark.plans import extracting, loading
 from tidemark.sources import layers
-from tidemark.sources.landing import read_landing
+from tidemark.sources.landing import read_landed_lines, read_landing
 from tidemark.sources.region_file import read_region_file
 
 SQUARE = [[0.1, 0], [1, 0], [1, 1 / 3], [0.1, 1e-9], [0.1, 0]]
@@ -22,13 +23,6 @@ def catalog(spark):
     return catalog_of(spark, "north", "south", "west")
 
 
-def write_files(folder, bodies):
-    for path, body in bodies.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_text(body if isinstance(body, str) else json.dumps(body))
-    return str(folder)
-
-
 def collection(*features):
     return {"type": "FeatureCollection", "features": list(features)}
 
@@ -59,6 +53,9 @@ def test_event_files_replace_regions_that_have_rows(spark, warehouse, catalog, t
         '[{"id": "a"}, 2]',
         "[null]",
         "[{}] and more",
+        *BODIES_THAT_GO_ON,
+        "",
+        " \n",
     ]
     folder = write_files(
         tmp_path / "landing zone+1",
@@ -86,10 +83,37 @@ def test_event_files_replace_regions_that_have_rows(spark, warehouse, catalog, t
             ("west", "old", "fishing", 0.5, None),
         ]
     assert tuples(warehouse.raw_events.read().where("id = 'second'"), "landed_at") == [(datetime(2024, 3, 10, 2, 30),)]
-    expected = [(f"bad{i}/west/events_gap.json",) for i in range(len(damaged))]
+    expected = sorted((f"bad{i}/west/events_gap.json",) for i in range(len(damaged)))
     assert tuples(set_aside, "path") == tuples(warehouse.unreadable_event_files.read(), "path") == expected
 
 
+def test_a_line_file_is_read_by_several_tasks_and_loses_only_its_broken_lines(
+    spark, warehouse, catalog, tmp_path, configure
+):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    good = [json.dumps({"id": f"é{n}", "region": "west"}, ensure_ascii=False) for n in range(3000)]
+    # Made-up damage.
+    broken = ['{"id": "cut', '{"id": "a"}{"id": "b"}', '{"id": "a"},"next":{}', " [{}] ", "null", "{'id': 'a'}", "\f"]
+    files = {
+        "d/north/events_gap.jsonl": "\r\n".join([*good[:9], "", " \t", *broken]) + "\n " + "\n".join(good[9:]),
+        "d/south/events_gap.jsonl": "Service busy",
+        "d/west/events_gap.jsonl": "",
+        "d/west/events_gap.json": [{}],
+    }
+    lines = read_landed_lines(spark, write_files(tmp_path / "landing", files))
+    assert lines.where("path LIKE '%north%'").select(F.spark_partition_id()).distinct().count() > 3
+
+    warehouse.raw_events.replace(frame(spark, [raw_event("old", region=r) for r in catalog.names], schemas.RAW_EVENTS))
+    for _ in range(2):
+        set_aside = loading.load_event_lines(warehouse, catalog, lines)
+        assert tuples(set_aside, "bad_line") == sorted((line,) for line in [*broken, "Service busy"])
+        assert tuples(warehouse.raw_events.read(), "region", "event_type", "id") == [
+            *sorted(("north", "gap", f"é{n}") for n in range(3000)),
+            ("south", "fishing", "old"),
+            ("west", "fishing", "old"),
+        ]
+
+
 def test_receipts_override_modification_times(spark, tmp_path):
     folder = write_files(tmp_path, {"d 1%/north/events_gap.json": []})
     receipts = frame(spark, [("d 1%/north/events_gap.json", day(3))], "path string, landed_at timestamp_ntz")
@@ -126,6 +150,7 @@ def test_a_missing_folder_loads_nothing(spark, warehouse, catalog, tmp_path):
     files = read_landing(spark, str(tmp_path / "missing"))
     assert loading.load_events(warehouse, catalog, files).isEmpty()
     assert loading.load_effort(warehouse, catalog, files).isEmpty()
+    assert loading.load_event_lines(warehouse, catalog, read_landed_lines(spark, str(tmp_path / "missing"))).isEmpty()
     assert loading.load_areas(warehouse, catalog, [str(tmp_path / "missing")]) == []
 
 
@@ -177,6 +202,13 @@ def test_the_site_layer_is_found_in_nested_folders_and_survives_extract_and_load
     assert tuples(warehouse.raw_areas.read(["50% a/b"]), *content) == tuples(layer, *content)
 
 
+def test_a_site_id_that_is_no_whole_number_is_reported_and_never_rounded(spark, warehouse, catalog, tmp_path):
+    folder = write_files(tmp_path / "areas", {"north.geojson": collection(*map(site, ["555_A", 12.5, "7", 5e8, None]))})
+    loading.load_areas(warehouse, catalog, [folder])
+    assert tuples(warehouse.raw_areas.read().dropna(subset="site_id"), "site_id") == [(7,), (500_000_000,)]
+    assert tuples(warehouse.misnumbered_areas.read(), "region", "bad_site_id") == [("north", "12.5"), ("north", "555_A")]
+
+
 def test_an_export_without_a_polygon_layer_is_an_error(spark, tmp_path):
     write_files(tmp_path, {"sites-points.geojson": collection()})
     for folder in (tmp_path, tmp_path / "missing"):

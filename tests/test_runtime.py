@@ -19,6 +19,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_a_cluster_with_a_local_shared_folder_is_warned():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.side_effect = [None, "file:/scratch/app", "file:/scratch/app"]
+    with pytest.warns(UserWarning, match="every executor"):
+        shared_folder(cluster)
+
+
 def test_a_failure_is_raised_after_the_other_jobs_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

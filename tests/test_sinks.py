@@ -11,7 +11,7 @@ from tidemark.operators.anomalies import ALERT_COLUMNS, decode_messages, decode_
 from tidemark.operators.skew import Lookup
 from tidemark.paths import SharedPath
 from tidemark.plans import alerting
-from tidemark.sinks.logs import BatchLog, UpsertTable
+from tidemark.sinks.logs import PAGE_ROWS, BatchLog, UpsertTable
 from tidemark.sinks.region_table import RegionTable
 
 ROWS = "region string, n int"
@@ -40,7 +40,8 @@ def test_regions_are_replaced_cleared_and_left_alone(spark, folder):
     assert tuples(first_state) == [("north", 1), ("south", 2), ("west", 3)]
     assert len(table.superseded()) == 3 and not set(table.superseded()) & set(table.current_folders())
 
-    assert table.replace_present(frame(spark, [("east", 6)], ROWS)) == ["east"]
+    regions, rest = table.sift(frame(spark, [("east", 6, True), ("north", 7, False)], f"{ROWS}, good boolean"), "good")
+    assert (regions, tuples(rest, "region", "n")) == (["east"], [("north", 7)])
     assert tuples(table.read(["east", "south"])) == [("east", 6), ("south", 2)]
     table.replace(frame(spark, [], ROWS))
     assert table.read().isEmpty()
@@ -75,8 +76,8 @@ def test_a_batch_is_stored_whole_and_once(spark, folder):
         log.append(frame(spark, [], ROWS), "../elsewhere")
 
 
-def test_upserts_and_deletes_survive_snapshots_and_replays(spark, folder):
-    table, state, states = UpsertTable(folder, ROWS, ["region"], snapshot_every=2), {}, []
+def test_upserts_and_deletes_survive_merges_and_replays(spark, folder):
+    table, state, states = UpsertTable(folder, ROWS, ["region"], merge_every=2), {}, []
     for batch, changes in enumerate([{"a": 1, "b": 1}, {"a": 2, "c": 2}, {"b": None, "d": 3}, {"c": None, "b": 4}]):
         rows = frame(spark, list(changes.items()), ROWS).withColumn("deleted", F.isnull("n"))
         table.upsert(rows, batch)
@@ -88,6 +89,18 @@ def test_upserts_and_deletes_survive_snapshots_and_replays(spark, folder):
     assert tuples(table.read(matching=wanted)) == [("a", 2)]
 
 
+def test_finding_a_key_reads_no_more_rows_in_a_table_ten_times_as_large(spark, folder, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    wanted = Lookup(frame(spark, [("7",)], "region string"), ["region"])
+    for size in (20_000, 200_000):
+        table = UpsertTable(folder / str(size), ROWS, ["region"])
+        table.upsert(spark.range(size, numPartitions=2).selectExpr("id AS region", "id AS n"), 0)
+        found = table.read(matching=wanted)
+        assert found.collect() == [("7", 7)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 2 * PAGE_ROWS
+
+
 def test_alert_ids_are_consecutive_across_runs_and_a_retry_adds_none(spark, warehouse):
     rows = [logged_alert(0, "south", vessel_id="a"), logged_alert(0, vessel_id="é"), logged_alert(0, vessel_id="z")]
     alerts = decode_reasons(frame(spark, rows, schemas.ANOMALY_LOG)).drop("id")

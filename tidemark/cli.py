@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import quality, staging
 from tidemark.operators.views import MAX_LIMIT
-from tidemark.plans import extracting, loading, risk_run
+from tidemark.plans import extracting, loading, releases, risk_run
 from tidemark.plans.serving import Results
+from tidemark.plans.stages import Stages
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries.index import all_queries
 from tidemark.regions import MAX_REGIONS, RegionCatalog
 from tidemark.runtime import build_session, checkpointed
-from tidemark.sources.landing import read_landing
-from tidemark.sources.layers import read_site_layer
+from tidemark.sources.landing import read_landed_lines, read_landing
 from tidemark.sources.region_file import read_region_file
-from tidemark.sources.tables import read_catalog, read_table
+from tidemark.sources.tables import read_catalog, read_table, release_of
+
+FEEDS = ("raw_events", "daily_effort")
 
 REQUIRED_OPTIONS = {
     "store": "root folder of the warehouse",
@@ -60,21 +64,50 @@ def _import_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_areas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut a worldwide site export into regions and load it as their areas."""
-    warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
-    extracting.extract_areas(warehouse, catalog, read_site_layer(spark, args.sites), release=args.sites)
-    regions = loading.load_areas(warehouse, catalog, warehouse.area_extracts.current_folders())
+    warehouse = Warehouse(spark, args.store)
+    regions = releases.load_release(warehouse, _catalog(spark, args.regions), args.sites, args.plain_export)
     print(f"Loaded the areas of {len(regions)} region(s).")
+    _show_misnumbered(warehouse)
+
+
+def _adopt_areas(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a new site export into use, rebuild zones and flags, and show the areas that changed most."""
+    warehouse = Warehouse(spark, args.store)
+    effects = releases.adopt_release(warehouse, _catalog(spark, args.regions), args.sites, args.plain_export)
+    effects.orderBy(F.abs(F.expr("events_after - events_before")).desc()).show(MAX_LIMIT, truncate=False)
+    _show_misnumbered(warehouse)
+
+
+def _show_misnumbered(warehouse: Warehouse) -> None:
+    features = warehouse.worldwide().misnumbered_areas.read()
+    if count := features.count():
+        print(f"{count} feature(s) are no areas, because their site id is not a whole number:")
+        features.drop("region").show(truncate=False)
 
 
 def _load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut the worldwide raw_events and daily_effort tables into regions and load them."""
     warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
-    events, effort = (read_table(spark, args.data, name) for name in ("raw_events", "daily_effort"))
-    extracting.extract_events(warehouse, catalog, staging.stage_events(events), release=args.data)
-    extracting.extract_effort(warehouse, catalog, effort, release=args.data)
+    events, effort = (read_table(spark, args.data, name) for name in FEEDS)
+    events_release, effort_release = (release_of(spark, f"{args.data}/{name}.parquet") for name in FEEDS)
+    extracting.extract_events(warehouse, catalog, staging.stage_events(events), events_release)
+    extracting.extract_effort(warehouse, catalog, effort, effort_release)
     loading.load_extracts(warehouse, catalog)
 
 
+def _load_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load event downloads of any size that have one JSON object per line."""
+    warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
+    set_aside = loading.load_event_lines(warehouse, catalog, read_landed_lines(spark, args.landing))
+    print(f"{set_aside.count()} line(s) were set aside.")
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rerun one stage for some regions from what is stored."""
+    stages = Stages(Warehouse(spark, args.store), _catalog(spark, args.regions).only(args.region))
+    getattr(stages, args.stage)()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, score, map and alert, for all regions or one."""
     warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
@@ -121,13 +154,26 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
+    query, options = all_queries()[args.name], dict(map(_option, args.set))
+    known = list(inspect.signature(query).parameters)[2:]
+    if not options.keys() <= set(known):
+        raise ValueError(f"The options of {args.name} are: {', '.join(known) or 'none'}.")
+    result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _add_views(show: argparse.ArgumentParser) -> None:
     """Offer each public method of ``Results`` as a subcommand, with its parameters as options."""
     views = show.add_subparsers(required=True)
@@ -152,8 +198,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("import", _import_tables, "store", "data")
-    command("load-areas", _load_areas, "store", "regions", "sites")
+    for name, action in (("load-areas", _load_areas), ("adopt-areas", _adopt_areas)):
+        areas = command(name, action, "store", "regions", "sites")
+        areas.add_argument("--plain-export", action="store_true", help="also read files not named *polygons")
     command("load-feeds", _load_feeds, "store", "regions", "data")
+    command("load-lines", _load_lines, "store", "regions", "landing")
+    rebuild = command("rebuild", _rebuild, "store", "regions")
+    rebuild.add_argument("stage", choices=["transform", "score", "export"])
+    rebuild.add_argument("--region", action="append", required=True, help="a region to rebuild; may be repeated")
     run = command("run", _run, "store", "regions", "landing")
     run.add_argument("--region", help="run for this region alone")
     run.add_argument("--run-id", help="name of the run; repeating it continues that run instead of starting another")
@@ -164,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder to write the result to, as Parquet")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option, as in offset=0")
     return parser
 
 

@@ -1,6 +1,7 @@
 """Strict JSON decoding and tidying of short codes."""
 
 import string
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +21,17 @@ def whole_json(text: str, schema: str) -> Column:
     """Decode ``text`` if all of it is one JSON value of ``schema``, else give null.
 
     On its own ``from_json`` keeps the readable part of a cut-off text, ignores whatever follows the
-    value and takes an object for a one-item array. Parsing the text as one field of a larger object
-    turns each of these into an error.
+    value and takes an object for a one-item array. So the text is parsed as the first entry of a map whose
+    name and last key it cannot know. Text that goes on after its value either adds an entry or ends the map early.
     """
-    wrapped = F.expr(f"""concat('{{"value":', {text}, ',"complete":true}}')""")
-    parsed = F.from_json(wrapped, f"value {schema}, complete boolean, damage string", STRICT_JSON)
-    sound = F.filter(F.array(parsed), lambda result: result["complete"] & result["damage"].isNull())
-    return F.get(sound, 0)["value"]
+    secret = f"key_{uuid.uuid4().hex}"
+    wrapped = F.expr(f"""concat('{{"{secret}":{{"value":', {text}, ',"{secret}":null}}}}')""")
+    parsed = F.from_json(wrapped, f"{secret} map<string, {schema}>, damage string", STRICT_JSON)
+
+    def is_sound(result: Column) -> Column:
+        return result["damage"].isNull() & (F.map_keys(result[secret]) == F.lit(["value", secret]))
+
+    return F.get(F.filter(F.array(parsed), is_sound), 0)[secret]["value"]
 
 
 def string_list(text: str) -> Column:

@@ -25,14 +25,15 @@ def latest_near_event(classified: DataFrame) -> DataFrame:
     return top_per_group(near, ["vessel_id", "region"], [F.desc_nulls_last("start_ts"), "event_id"], 1).drop("place")
 
 
+def placed_alerts(classified: DataFrame, vessels: DataFrame) -> DataFrame:
+    """Each flagged vessel's :func:`latest_near_event`, with the vessel's ``reasons`` and the start as ``ts``."""
+    with_reasons = latest_near_event(classified).join(flagged(vessels).select(*VESSEL_KEY, "reasons"), VESSEL_KEY)
+    return with_reasons.withColumnRenamed("start_ts", "ts")
+
+
 def build_anomalies(classified: DataFrame, vessels: DataFrame) -> DataFrame:
     """One alert per flagged vessel, placed at its :func:`latest_near_event`. Without one it gets no alert."""
-    return (
-        latest_near_event(classified)
-        .join(flagged(vessels).select(*VESSEL_KEY, "reasons"), VESSEL_KEY)
-        .withColumnRenamed("start_ts", "ts")
-        .select(*ALERT_COLUMNS)
-    )
+    return placed_alerts(classified, vessels).select(*ALERT_COLUMNS)
 
 
 def decode_reasons(log: DataFrame) -> DataFrame:

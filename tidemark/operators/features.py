@@ -28,15 +28,18 @@ EVENT_COUNTS = {
 FEATURES = ("total_fishing_hours", *EVENT_COUNTS, "dark_then_reappear_count")
 
 
-def vessel_activity(classified: DataFrame) -> DataFrame:
+def vessel_activity(classified: DataFrame, detailed: bool = False) -> DataFrame:
     """Condense classified events, in one pass, to all that features and area scores need of them.
 
     There is a row per vessel, area, zone and event type, with its number of ``events`` and their
-    ``last_start``. Only gaps at an area stay apart, by their ``gap_end``.
+    ``last_start``. Only gaps at an area stay apart, by their ``gap_end``. If ``detailed``, events at an
+    area also keep their id and position, and encounters the vessel that was met.
     """
+    at_area = [f"nvl2(mpa_id, {name}, NULL) AS {name}" for name in ("event_id", "lon", "lat")]
+    details = [*at_area, "if(event_type = 'encounter', met_vessel_id, NULL) AS met_vessel_id"] if detailed else []
     return (
         classified.where("vessel_id IS NOT NULL")
-        .groupBy(*ACTIVITY_KEY, F.expr(f"{GAP_END} AS gap_end"))
+        .groupBy(*ACTIVITY_KEY, F.expr(f"{GAP_END} AS gap_end"), *map(F.expr, details))
         .agg(F.expr("count(*) AS events"), F.expr("max(start_ts) AS last_start"))
     )
 
@@ -50,7 +53,7 @@ def events_by_zone(classified: DataFrame) -> DataFrame:
     )
 
 
-def _totals(*contributions: DataFrame) -> DataFrame:
+def add_up(*contributions: DataFrame) -> DataFrame:
     """Add up, in a single shuffle, tables that each hold some of the features. What a vessel lacks is 0."""
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), contributions)
     sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FEATURES if name in stacked.columns)
@@ -61,19 +64,20 @@ def _hours(staged_effort: DataFrame) -> DataFrame:
     return staged_effort.selectExpr(*VESSEL_KEY, "fishing_hours AS total_fishing_hours")
 
 
-def _event_counts(activity: DataFrame) -> DataFrame:
+def event_counts(activity: DataFrame) -> DataFrame:
+    """What each row of ``activity`` adds to the ``EVENT_COUNTS``."""
     counts = (f"if({condition}, events, 0) AS {name}" for name, condition in EVENT_COUNTS.items())
     return activity.selectExpr(*VESSEL_KEY, *counts)
 
 
 def effort_by_vessel(staged_effort: DataFrame) -> DataFrame:
     """Each vessel's reported fishing hours in each region."""
-    return _totals(_hours(staged_effort))
+    return add_up(_hours(staged_effort))
 
 
 def vessel_mart(activity: DataFrame, staged_effort: DataFrame) -> DataFrame:
     """Hours and ``EVENT_COUNTS`` of every vessel that has either."""
-    return _totals(_hours(staged_effort), _event_counts(activity))
+    return add_up(_hours(staged_effort), event_counts(activity))
 
 
 def dark_then_reappear(activity: DataFrame) -> DataFrame:
@@ -95,4 +99,4 @@ def dark_then_reappear(activity: DataFrame) -> DataFrame:
 
 def vessel_features(activity: DataFrame, staged_effort: DataFrame) -> DataFrame:
     """The mart's seven measures and the dark-then-reappear count: the eight ``FEATURES``, never null."""
-    return _totals(_hours(staged_effort), _event_counts(activity), dark_then_reappear(activity))
+    return add_up(_hours(staged_effort), event_counts(activity), dark_then_reappear(activity))

@@ -22,7 +22,7 @@ def area_visits(classified: DataFrame) -> DataFrame:
         *VISIT_KEY, "start_ts", "event_id", "proximity_zone = 'inside' AS inside", "event_type = 'gap' AS gap"
     )
     # Once all events are numbered, those outside areas matter only as holes in the numbering.
-    in_order = numbered(checkpointed(events), ["vessel_id", "region", "start_ts", "event_id"], "nth")
+    in_order = numbered(events, ["vessel_id", "region", "start_ts", "event_id"], "nth")
     history = Timelines(in_order.where("mpa_id IS NOT NULL").drop("event_id"), ["vessel_id", "region"], ["nth"])
     history.add_running("previous", "max", "struct(nth, mpa_id)", include_own=False)
     history.add_running("visit_no", "sum", "int((previous.nth = nth - 1 AND previous.mpa_id = mpa_id) IS NOT TRUE)")

@@ -17,28 +17,32 @@ from tidemark.sources.tables import read_table
 class Analysis:
     """Each stage is built when it is first asked for, and those with several readers are checkpointed.
 
-    Classified events are as large as the input, so they are only kept if ``keep_events`` says that
-    they will be read more than once.
+    Classified events are as large as the input and are never kept. A ``detailed`` analysis keeps the single
+    events at areas in its ``activity``, for questions that need these as well as the features.
     """
 
-    def __init__(self, raw_events: DataFrame, raw_effort: DataFrame, raw_areas: DataFrame, keep_events: bool = False):
+    def __init__(self, raw_events: DataFrame, raw_effort: DataFrame, raw_areas: DataFrame, detailed: bool = False):
         self.raw_events, self.raw_effort, self.raw_areas = raw_events, raw_effort, raw_areas
-        self._keep_events = keep_events
+        self._detailed = detailed
 
     @staticmethod
-    def of_folder(spark: SparkSession, data_dir: str, keep_events: bool = False) -> Analysis:
+    def of_folder(spark: SparkSession, data_dir: str, detailed: bool = False) -> Analysis:
         """The analysis of the raw tables in a folder. Only the tables that a question needs have to be there."""
-        return _FolderAnalysis(spark, data_dir, keep_events)
+        return _FolderAnalysis(spark, data_dir, detailed)
+
+    @property
+    def inputs(self) -> tuple[DataFrame, ...]:
+        """The raw events, effort and areas."""
+        return self.raw_events, self.raw_effort, self.raw_areas
 
     def within(self, regions: Sequence[str]) -> Analysis:
         """The analysis of some regions alone. Regions never affect each other, so their results stay the same."""
         wanted = F.col("region").isin(list(regions))
-        tables = (table.where(wanted) for table in (self.raw_events, self.raw_effort, self.raw_areas))
-        return Analysis(*tables, self._keep_events)
+        return Analysis(*(table.where(wanted) for table in self.inputs), self._detailed)
 
     def with_activity(self, raw_events: DataFrame, raw_effort: DataFrame) -> Analysis:
         """The analysis of other events and effort against the same, already prepared areas."""
-        other = Analysis(raw_events, raw_effort, self.raw_areas, self._keep_events)
+        other = Analysis(raw_events, raw_effort, self.raw_areas, self._detailed)
         other.zones = self.zones
         return other
 
@@ -80,13 +84,12 @@ class Analysis:
     @cached_property
     def classified(self) -> DataFrame:
         """The current events with their zone and area."""
-        classified = self.zones.classify(self.current_events)
-        return checkpointed(classified) if self._keep_events else classified
+        return self.zones.classify(self.current_events, like=self.staged_events)
 
     @cached_property
     def activity(self) -> DataFrame:
         """The classified events, condensed per vessel and area."""
-        return checkpointed(features.vessel_activity(self.classified))
+        return checkpointed(features.vessel_activity(self.classified, self._detailed))
 
     @cached_property
     def mart(self) -> DataFrame:
@@ -106,15 +109,16 @@ class Analysis:
     @cached_property
     def alerts(self) -> DataFrame:
         """One alert per flagged vessel that came near an area."""
-        return anomalies.build_anomalies(self.classified, self.flags)
+        events = self.activity.withColumnRenamed("last_start", "start_ts") if self._detailed else self.classified
+        return anomalies.build_anomalies(events, self.flags)
 
 
 class _FolderAnalysis(Analysis):
     """An analysis that opens each raw table when it is first needed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, keep_events: bool):
+    def __init__(self, spark: SparkSession, data_dir: str, detailed: bool):
         self._open = partial(read_table, spark, data_dir)
-        self._keep_events = keep_events
+        self._detailed = detailed
 
     @cached_property
     def raw_events(self) -> DataFrame:

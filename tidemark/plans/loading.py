@@ -12,6 +12,7 @@ from tidemark.operators import extracts, staging
 from tidemark.plans.warehouse import Warehouse
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed, concurrently
+from tidemark.sinks.region_table import RegionTable
 from tidemark.sources import landing, layers
 from tidemark.sources.tables import read_table
 
@@ -31,32 +32,40 @@ def _well_sized(rows: DataFrame) -> DataFrame:
 
 def load_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
     """Replace the raw events of each region that has at least one landed row. Returns the unreadable files."""
-    parsed = checkpointed(landing.parse_event_files(files, catalog))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.raw_events.replace_present(_well_sized(landing.event_rows(parsed))),
-        lambda: warehouse.unreadable_event_files.replace(landing.unreadable(parsed), catalog.names),
-    )
-    return landing.unreadable(parsed)
+    rows = landing.event_rows(landing.parse_event_files(files, catalog))
+    _, rest = warehouse.raw_events.sift(_well_sized(rows), "is_record")
+    return _set_aside(warehouse.unreadable_event_files, rest, catalog)
+
+
+def load_event_lines(warehouse: Warehouse, catalog: RegionCatalog, lines: DataFrame) -> DataFrame:
+    """Replace the raw events of each region that has at least one readable line. Returns the other lines."""
+    rows = landing.event_rows(landing.parse_event_lines(lines, catalog))
+    _, rest = warehouse.raw_events.sift(rows, "is_record")
+    return _set_aside(warehouse.unreadable_event_lines, rest, catalog)
 
 
 def load_effort(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
     """Replace the effort of each region with a readable report, even an empty one. Returns the unreadable files."""
-    parsed = checkpointed(landing.parse_effort_files(files, catalog))
-    reported = _regions_in(parsed.where("records IS NOT NULL"), catalog)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.raw_effort.replace(_well_sized(landing.effort_rows(parsed)), reported),
-        lambda: warehouse.unreadable_effort_files.replace(landing.unreadable(parsed), catalog.names),
-    )
-    return landing.unreadable(parsed)
+    rows = landing.effort_rows(landing.parse_effort_files(files, catalog))
+    filled, rest = warehouse.raw_effort.sift(_well_sized(rows), "is_record")
+    warehouse.raw_effort.clear(set(_regions_in(rest.where("is_readable"), catalog)) - set(filled))
+    return _set_aside(warehouse.unreadable_effort_files, rest, catalog)
+
+
+def _set_aside(table: RegionTable, rest: DataFrame, catalog: RegionCatalog) -> DataFrame:
+    table.replace(rest.where("NOT is_readable"), catalog.names)
+    return table.read(catalog.names)
 
 
 def load_areas(warehouse: Warehouse, catalog: RegionCatalog, folders: Sequence[str]) -> list[str]:
-    """Replace the raw areas of each region that has a GeoJSON collection below ``folders``. Returns those regions."""
+    """Replace the raw areas of each region that has a GeoJSON collection below ``folders``. Returns those regions.
+
+    Features whose site id is no whole number are loaded without one, and listed in ``misnumbered_areas``.
+    """
     found = layers.read_collections(warehouse.spark, folders)
     collections = checkpointed(found.where(F.col("region").isin(catalog.names)))
     regions = _regions_in(collections.where("features IS NOT NULL"), catalog)
+    warehouse.misnumbered_areas.replace(layers.misnumbered(layers.area_rows(collections)), regions)
     warehouse.raw_areas.replace(layers.area_rows(collections), regions)
     return regions
 
@@ -76,7 +85,7 @@ def upsert_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame
 
     Returns the whole table afterwards, with each row's ``outcome`` in this merge.
     """
-    landed = landing.event_rows(landing.parse_event_files(files, catalog))
+    landed = landing.event_rows(landing.parse_event_files(files, catalog)).where("is_record")
     source = checkpointed(staging.current_events(staging.stage_events(landed)))
     touched = _regions_in(source, catalog)
     merged = staging.merge_events(warehouse.current_events.read(touched), source)

@@ -15,13 +15,17 @@ from tidemark.runtime import checkpointed, concurrently
 
 
 def save_forests(warehouse: Warehouse, features: DataFrame, regions: Collection[str] | None = None) -> None:
-    """Fit each region's forest and store it with its range of raw scores and the vessels it was fitted on."""
+    """Fit each region's forest and store it with its range of raw scores and the vessels it was fitted on.
+
+    Only the named ``regions``, or else those of ``features``, are replaced.
+    """
     population = Population(features)
     forests = checkpointed(population.fit())
+    with_ranges = forests.join(score_ranges(population.score(forests)), "region")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.forests.replace(forests.join(score_ranges(population.score(forests)), "region"), regions),
-        lambda: warehouse.fitted_vessels.replace(features, regions),
+        lambda: warehouse.forests.rebuild(with_ranges, [features], regions),
+        lambda: warehouse.fitted_vessels.rebuild(features, [features], regions),
     )
 
 

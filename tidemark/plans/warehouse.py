@@ -16,6 +16,8 @@ GEOJSON = {"maxRecordsPerFile": "1", "ignoreNullFields": "false"}
 
 BY_ZOOM = {"partition_by": ["z"], "compact": True}
 
+WORLD = "world"
+
 
 class Warehouse:
     """Handles to the tables below ``root``, which defaults to a new scratch folder. Tables appear on first write."""
@@ -34,21 +36,21 @@ class Warehouse:
         self.raw_events = RegionTable(root / "raw/events", schemas.RAW_EVENTS)
         self.raw_effort = RegionTable(root / "raw/effort", schemas.RAW_EFFORT)
         self.raw_areas = RegionTable(root / "raw/areas", schemas.RAW_AREAS)
-        self.unreadable_event_files = RegionTable(
-            root / "raw/unreadable_events", schemas.UNREADABLE_FILES, compact=True
-        )
-        self.unreadable_effort_files = RegionTable(
-            root / "raw/unreadable_effort", schemas.UNREADABLE_FILES, compact=True
-        )
+        self.unreadable_event_files = RegionTable(root / "raw/unreadable_events", schemas.UNREADABLE_FILES)
+        self.unreadable_event_lines = RegionTable(root / "raw/unreadable_lines", schemas.UNREADABLE_LINES)
+        self.unreadable_effort_files = RegionTable(root / "raw/unreadable_effort", schemas.UNREADABLE_FILES)
+        self.misnumbered_areas = RegionTable(root / "raw/misnumbered_areas", schemas.MISNUMBERED_AREAS)
 
         self.current_events = RegionTable(root / "marts/current_events", schemas.CURRENT_EVENTS)
         self.buffered_areas = RegionTable(root / "marts/buffered_areas", schemas.BUFFERED_AREAS)
         self.classified_events = RegionTable(root / "marts/classified_events", schemas.CLASSIFIED_EVENTS)
         self.vessel_mart = RegionTable(root / "marts/vessels", schemas.VESSEL_MART)
+        self.vessel_features = RegionTable(root / "marts/vessel_features", schemas.VESSEL_FEATURES)
 
         self.vessel_flags = RegionTable(root / "results/vessel_flags", schemas.VESSEL_FLAGS)
         self.vessel_results = RegionTable(root / "results/vessels", schemas.VESSEL_RESULTS)
         self.area_scores = RegionTable(root / "results/areas", schemas.AREA_SCORES)
+        self.alerts = RegionTable(root / "results/alerts", schemas.ALERTS)
         self.hotspots = RegionTable(root / "results/hotspots", schemas.HOTSPOTS)
         self.vessel_exports = RegionTable(root / "exports/vessels", schemas.VESSEL_RESULTS, "json", JSON_LINES)
 
@@ -65,7 +67,12 @@ class Warehouse:
         self.run_history = BatchLog(root / "logs/run_history", schemas.RUN_HISTORY)
         self.run_progress = root / "logs/run_progress"
 
+    def worldwide(self) -> Warehouse:
+        """The tables that treat the whole world as the one region ``WORLD``, kept apart from the regional ones."""
+        return Warehouse(self.spark, str(self.root / "worldwide"))
+
     def superseded(self) -> list[str]:
         """The folders of all tables that a retention job may remove while no job uses the warehouse."""
         tables = (table for table in vars(self).values() if isinstance(table, RegionTable))
-        return [folder for table in tables for folder in table.superseded()]
+        own, worldwide = [folder for table in tables for folder in table.superseded()], self.worldwide()
+        return own + worldwide.superseded() if worldwide.root.exists() else own

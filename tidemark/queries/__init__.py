@@ -1,8 +1,9 @@
 """Ready-made queries of the form ``query(spark, data_dir)`` over a folder of input tables.
 
 Queries that store something take ``store``, the root of a warehouse. Without it they use a new
-scratch folder. They return what they read back from there. All of them use the standard 10 km edge
-zone and hotspot resolution 6; the jobs in ``tidemark.plans`` follow each region's own settings.
+scratch folder. They replace the regions that their input has, or the ``regions`` that are named, and
+return the whole table as they read it back. All of them use the standard 10 km edge zone and hotspot
+resolution 6; the jobs in ``tidemark.plans`` follow each region's own settings.
 """
 
 # The region that lists, feeds and maps open on.

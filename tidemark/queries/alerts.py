@@ -15,26 +15,24 @@ from tidemark.sources.tables import read_catalog, read_table
 
 def build_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per flagged vessel, placed at its latest event in or near a protected area."""
-    return Analysis.of_folder(spark, data_dir, keep_events=True).alerts
+    return Analysis.of_folder(spark, data_dir, detailed=True).alerts
 
 
 def append_anomalies(
-    spark: SparkSession, data_dir: str, run_id: str = "current", attempts: int = 2, store: str | None = None
+    spark: SparkSession, data_dir: str, run_id: str = "current", store: str | None = None
 ) -> DataFrame:
-    """The alert log after a run has appended its alerts. Every attempt after the first adds nothing."""
+    """The alert log after a run has appended its alerts. Repeating a ``run_id`` on the same store adds nothing."""
     warehouse, alerts = Warehouse(spark, store), build_anomalies(spark, data_dir)
     loading.import_tables(warehouse, data_dir, ["anomaly_log"])
-    for _ in range(attempts):
-        alerting.append_anomalies(warehouse.anomaly_log, alerts, run_id)
+    alerting.append_anomalies(warehouse.anomaly_log, alerts, run_id)
     log = anomalies.decode_reasons(warehouse.anomaly_log.read())
     return log.withColumn("is_new", F.col("batch") == run_id).drop("batch")
 
 
-def publish_anomalies(spark: SparkSession, data_dir: str, attempts: int = 2, store: str | None = None) -> DataFrame:
-    """The channel after publishing each region's ten newest alerts. Every attempt after the first sends nothing."""
+def publish_anomalies(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The channel after publishing each region's ten newest alerts. What the store has sent is not sent again."""
     channel = Warehouse(spark, store).messages
-    for _ in range(attempts):
-        alerting.publish_anomalies(read_table(spark, data_dir, "anomaly_log"), channel)
+    alerting.publish_anomalies(read_table(spark, data_dir, "anomaly_log"), channel)
     return anomalies.decode_messages(channel.read()).select("id", "channel", *anomalies.ALERT_COLUMNS, "payload")
 
 

@@ -10,7 +10,7 @@ from tidemark.plans import extracting, loading
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import landing
-from tidemark.sources.tables import read_catalog, read_landed_files, read_table
+from tidemark.sources.tables import read_catalog, read_landed_files, read_table, release_of
 
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +63,17 @@ def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_region_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Cut the events into JSON files per region and type, and list each distinct event written."""
-    warehouse = Warehouse(spark, store)
-    extracting.extract_events(warehouse, read_catalog(spark, data_dir), stage_events(spark, data_dir))
+    warehouse, release = Warehouse(spark, store), release_of(spark, f"{data_dir}/raw_events.parquet")
+    extracting.extract_events(warehouse, read_catalog(spark, data_dir), stage_events(spark, data_dir), release)
     written = warehouse.event_extracts.read()
     return written.groupBy(*staging.EVENT_KEY, *quality.EVENT_CONTENT).agg(F.expr("count(*) AS copies"))
 
 
 def extract_monthly_effort(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Turn the worldwide daily effort feed into each region's monthly report."""
-    warehouse = Warehouse(spark, store)
-    extracting.extract_effort(warehouse, read_catalog(spark, data_dir), read_table(spark, data_dir, "daily_effort"))
+    warehouse, release = Warehouse(spark, store), release_of(spark, f"{data_dir}/daily_effort.parquet")
+    feed = read_table(spark, data_dir, "daily_effort")
+    extracting.extract_effort(warehouse, read_catalog(spark, data_dir), feed, release)
     return warehouse.effort_extracts.read()
 
 

@@ -6,6 +6,8 @@ in ``tidemark.operators.views`` work just as well on a warehouse's forest-based
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import scoring, views
@@ -25,18 +27,29 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.normalize_scores(scored.select(*VESSEL_KEY, "raw_score"))
 
 
-def score_vessels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store each vessel's risk score, flags and reasons, as Parquet and as JSON text."""
-    warehouse = Warehouse(spark, store)
-    warehouse.vessel_results.replace(scoring.score_vessels(Analysis.of_folder(spark, data_dir).features))
-    warehouse.vessel_exports.replace(warehouse.vessel_results.read())
-    return warehouse.vessel_exports.read()
+def score_vessels(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    regions: Sequence[str] | None = None,
+    as_json: bool = False,
+) -> DataFrame:
+    """Store each vessel's risk score, flags and reasons. ``as_json`` also exports the table as JSON text."""
+    chain, warehouse = Analysis.of_folder(spark, data_dir), Warehouse(spark, store)
+    table = warehouse.vessel_results
+    table.rebuild(scoring.score_vessels(chain.features), [chain.raw_events, chain.raw_effort], regions)
+    if as_json:
+        warehouse.vessel_exports.replace(table.read())
+    return warehouse.vessel_exports.read() if as_json else table.read()
 
 
-def score_areas(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def score_areas(
+    spark: SparkSession, data_dir: str, store: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
     """Store and rank each area's score, the mean risk of the vessels active in or near it."""
     chain, table = Analysis.of_folder(spark, data_dir), Warehouse(spark, store).area_scores
-    table.replace(scoring.score_areas(chain.activity, scoring.score_vessels(chain.features)))
+    scored = scoring.score_areas(chain.activity, scoring.score_vessels(chain.features))
+    table.rebuild(scored, [chain.raw_events], regions)
     return scoring.rank_areas(table.read())
 
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import areas, extracts, sites
+from tidemark.plans.analysis import Analysis
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries import inputs
 from tidemark.sources.layers import read_site_table
 from tidemark.sources.tables import read_catalog
 
 
-def build_buffered_areas(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def build_buffered_areas(
+    spark: SparkSession, data_dir: str, store: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
     """Simplify and store each area with its edge zone, and describe the result."""
-    table = Warehouse(spark, store).buffered_areas
-    table.replace(areas.buffered_areas(inputs.stage_areas(spark, data_dir)))
+    chain, table = Analysis.of_folder(spark, data_dir), Warehouse(spark, store).buffered_areas
+    table.rebuild(areas.buffered_areas(chain.staged_areas), [chain.raw_areas], regions)
     return areas.describe_buffers(table.read())
 
 

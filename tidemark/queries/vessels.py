@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,12 @@ def events_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.events_by_zone(Analysis.of_folder(spark, data_dir).classified)
 
 
-def build_vessel_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def build_vessel_mart(
+    spark: SparkSession, data_dir: str, store: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
     """Store one row of hours and zone counts per region and vessel."""
-    table = Warehouse(spark, store).vessel_mart
-    table.replace(Analysis.of_folder(spark, data_dir).mart)
+    chain, table = Analysis.of_folder(spark, data_dir), Warehouse(spark, store).vessel_mart
+    table.rebuild(chain.mart, [chain.raw_events, chain.raw_effort], regions)
     return table.read()
 
 
@@ -82,8 +86,8 @@ def late_event_refresh(
 
 def cross_region_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessels flagged in several regions, which per-region lists hide."""
-    chain = Analysis.of_folder(spark, data_dir, keep_events=True)
-    return profiles.cross_region_vessels(chain.flags, chain.classified)
+    chain = Analysis.of_folder(spark, data_dir, detailed=True)
+    return profiles.cross_region_vessels(chain.flags, chain.activity)
 
 
 def identity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +103,5 @@ def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many meetings separate each vessel from one that went dark at an area and came back."""
-    chain = Analysis.of_folder(spark, data_dir, keep_events=True)
-    return encounters.encounter_hops(chain.classified, features.dark_then_reappear(chain.activity))
+    chain = Analysis.of_folder(spark, data_dir, detailed=True)
+    return encounters.encounter_hops(chain.activity, features.dark_then_reappear(chain.activity))

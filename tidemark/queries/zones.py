@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import areas, estimates, nearest, profiles
@@ -14,10 +16,12 @@ from tidemark.runtime import concurrently
 from tidemark.sources.tables import read_catalog
 
 
-def classify_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def classify_events(
+    spark: SparkSession, data_dir: str, store: str | None = None, regions: Sequence[str] | None = None
+) -> DataFrame:
     """Label and store every current event as inside, on the edge of, or outside a protected area."""
     chain, table = Analysis.of_folder(spark, data_dir), Warehouse(spark, store).classified_events
-    table.replace(with_area_names(chain.classified, chain.staged_areas))
+    table.rebuild(with_area_names(chain.classified, chain.staged_areas), [chain.raw_events], regions)
     return table.read()
 
 

@@ -85,6 +85,10 @@ VESSEL_RESULTS = """
 AREA_SCORES = """
     region string, mpa_id string, event_count bigint, vessel_count bigint, rule_floor double, score double"""
 
+ALERTS = """
+    region string, vessel_id string, event_id string, mpa_id string, lon double, lat double, ts timestamp_ntz,
+    reasons array<string>"""
+
 HOTSPOTS = "region string, cell_id string, intensity bigint"
 
 # Map layers
@@ -134,3 +138,7 @@ RUN_LOG = """
 RUN_HISTORY = f"{RUN_LOG}, run_id string"
 
 UNREADABLE_FILES = "region string, path string, landed_at timestamp_ntz"
+
+UNREADABLE_LINES = f"{UNREADABLE_FILES}, event_type string, bad_line string"
+
+MISNUMBERED_AREAS = "region string, feature_id bigint, name string, bad_site_id string"

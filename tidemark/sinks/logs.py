@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,11 @@ from tidemark.operators.skew import Lookup, top_per_group
 from tidemark.paths import SharedPath
 from tidemark.sinks.frames import conform, no_rows
 
-SNAPSHOT_EVERY = 25
+MERGE_EVERY = 25
+
+# Up to this many keys are sought through Parquet's page index, in pages of this many rows. More are found by a scan.
+SOUGHT_KEYS = 1000
+PAGE_ROWS = 1000
 
 
 def batch_name(batch: int | str) -> str:
@@ -49,22 +53,28 @@ class BatchLog:
         """Whether a batch is stored."""
         return self._batch_folder(batch).exists()
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | str | None = None, **options: object) -> None:
         """Store ``rows`` as ``batch`` unless that is stored already. Without a name it takes the next number."""
         target = self._batch_folder(len(self.batches()) if batch is None else batch)
         if not target.exists():
             draft = target.draft()
-            conform(rows, self.schema).write.parquet(str(draft))
+            conform(rows, self.schema).write.options(**options).parquet(str(draft))
             draft.publish_as(target)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows with their ``batch``, or those of the numbered batches ``before`` one. A missing log is empty."""
-        schema = f"{self._ddl}, batch string"
-        if before == 0 or not self.folder.exists():
-            return no_rows(self.folder.spark, schema)
-        rows = self.folder.spark.read.schema(schema).parquet(str(self.folder))
+        rows = self._load([self.folder] if before != 0 and self.folder.exists() else [])
         return rows if before is None else rows.where(F.col("batch") < batch_name(before))
 
+    def read_batches(self, batches: Iterable[int | str]) -> DataFrame:
+        """The rows of some batches. The others are not even listed."""
+        return self._load([self._batch_folder(batch) for batch in batches if self.has(batch)])
+
+    def _load(self, folders: Sequence[SharedPath]) -> DataFrame:
+        spark, schema = self.folder.spark, f"{self._ddl}, batch string"
+        reader = spark.read.schema(schema).option("basePath", str(self.folder))
+        return reader.parquet(*map(str, folders)) if folders else no_rows(spark, schema)
+
     def stream(self) -> DataFrame:
         """The log as a stream of whole batches, from its first row on."""
         reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
@@ -77,31 +87,56 @@ class BatchLog:
 class UpsertTable:
     """A keyed table for streams: each micro-batch stores only its changes, and the latest row per key counts.
 
-    Every ``snapshot_every``-th batch stores the whole table instead, which bounds what a reader merges.
+    A batch whose number is a multiple of a power of ``merge_every`` also takes in that many batches before it.
+    So a reader opens few batches, and a row is rewritten only as often as the logarithm of their number.
+    Files are sorted by a hash of ``sought_by``, the part of the key that :meth:`read` is asked for.
     """
 
-    def __init__(self, folder: SharedPath, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
-        self.changes = BatchLog(folder, f"{schema}, deleted boolean")
-        self._keys, self._snapshot_every = keys, snapshot_every
+    def __init__(
+        self,
+        folder: SharedPath,
+        schema: str,
+        keys: Sequence[str],
+        sought_by: Sequence[str] | None = None,
+        merge_every: int = MERGE_EVERY,
+    ):
+        self.changes = BatchLog(folder, f"{schema}, deleted boolean, key_hash bigint")
+        self._keys, self._key_hash, self._merge_every = keys, F.xxhash64(*sought_by or keys), merge_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows`` by key, and remove the keys of those with a true ``deleted`` column."""
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        if batch > 0 and batch % self._snapshot_every == 0:
-            newest = conform(rows, self.changes.schema).withColumn("batch", F.lit(batch_name(batch)))
-            rows = self._latest(self._since_snapshot(batch).unionByName(newest))
-        self.changes.append(rows, batch)
+        rows = conform(rows, self.changes.schema[:-1]).withColumn("key_hash", self._key_hash)
+        if self._span(batch) > 1:
+            earlier = self._merged_batches(batch - 1, after=batch - self._span(batch))
+            rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_name(batch)))))
+        self.changes.append(rows.sortWithinPartitions("key_hash"), batch, **{"parquet.page.row.count.limit": PAGE_ROWS})
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
-        """The table now or as it was ``before`` a batch, optionally only rows ``matching`` on part of the key."""
-        changes = self._since_snapshot(before)
-        return self._latest(matching.join(changes, "left_semi") if matching else changes).drop("deleted", "batch")
-
-    def _since_snapshot(self, before: int | None) -> DataFrame:
-        visible = [batch for batch in map(int, self.changes.batches()) if before is None or batch < before]
-        snapshots = [batch for batch in visible if batch % self._snapshot_every == 0]
-        return self.changes.read(before).where(F.col("batch") >= batch_name(max(snapshots, default=0)))
+        """The table now or as it was ``before`` a batch, optionally only the rows ``matching`` in ``sought_by``."""
+        last = max(map(int, self.changes.batches()), default=-1) if before is None else before - 1
+        changes = self._merged_batches(last)
+        if matching:
+            hashes = [row[0] for row in matching.table.select(self._key_hash).coalesce(1).take(SOUGHT_KEYS + 1)]
+            if len(hashes) <= SOUGHT_KEYS:
+                changes = changes.where(f"key_hash IN ({', '.join(map(str, hashes)) or 'NULL'})")
+            changes = matching.join(changes, "left_semi")
+        return self._latest(changes).where("NOT deleted").drop("deleted", "key_hash", "batch")
+
+    def _span(self, batch: int) -> int:
+        """How many batches this one stands for."""
+        span = 1
+        while batch and batch % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return span
+
+    def _merged_batches(self, last: int, after: int = -1) -> DataFrame:
+        batches = []
+        while last > after:
+            batches.append(last)
+            last -= self._span(last) if self.changes.has(last) else 1
+        return self.changes.read_batches(batches)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return top_per_group(changes, self._keys, [F.desc("batch")], 1).where("NOT deleted").drop("place")
+        return top_per_group(changes, self._keys, [F.desc("batch")], 1).drop("place")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -60,13 +60,17 @@ class RegionTable:
         """The regions that have been written, with or without rows."""
         return sorted(self._pointers())
 
-    def read(self, regions: Collection[str] | None = None) -> DataFrame:
-        """The current rows of some or all regions. A table that was never written has none."""
+    def read(self, regions: Collection[str] | None = None, more_columns: str = "") -> DataFrame:
+        """The current rows of some or all regions. A table that was never written has none.
+
+        ``more_columns`` declares columns that only some files have, such as those that :meth:`sift` wrote.
+        """
+        schema = StructType.fromDDL(f"{self._ddl}, {more_columns}") if more_columns else self.schema
         folders = self.current_folders(regions)
         if not folders:
-            return no_rows(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema).options(basePath=str(self.folder), **self._options)
-        return reader.load(folders, self._format).fillna("", self._partitions).select(*self.schema.names)
+            return no_rows(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).options(basePath=str(self.folder), **self._options)
+        return reader.load(folders, self._format).fillna("", self._partitions).select(*schema.names)
 
     def replace(
         self, rows: DataFrame, regions: Collection[str] | None = None, stamps: Mapping[str, str] | None = None
@@ -82,11 +86,36 @@ class RegionTable:
             written = self._write(rows.where(F.col("region").isin(list(regions))))
             self._point_to({**dict.fromkeys(regions), **written}, stamps)
 
-    def replace_present(self, rows: DataFrame) -> list[str]:
-        """Replace just the regions that occur in ``rows``, and return them."""
+    def rebuild(self, rows: DataFrame, inputs: Sequence[DataFrame], regions: Collection[str] | None = None) -> None:
+        """Replace the named regions, or else those of the ``inputs`` that ``rows`` were made from.
+
+        Such a region is cleared if it came out empty. All other regions keep their rows.
+        """
+        if regions is not None:
+            return self.replace(rows, regions)
         written = self._write(rows)
+        others = [region for region in self.regions() if region not in written]
+        named = reduce(DataFrame.union, (table.select("region") for table in inputs))
+        emptied = named.where(F.col("region").isin(others)).distinct().collect() if others else []
+        self._point_to({**{row.region: None for row in emptied}, **written})
+
+    def sift(self, rows: DataFrame, belongs: str) -> tuple[list[str], DataFrame]:
+        """Write ``rows`` once, and replace the regions that have rows for which the column ``belongs`` is true.
+
+        Returns those regions and all the other rows. The table's columns must have their declared types already.
+        """
+        version, sifted = self._new_version(), self.folder / self._new_version()
+        rows.write.parquet(str(sifted), partitionBy=[belongs, "region"])
+        if (sifted / f"{belongs}=true").exists():
+            (sifted / f"{belongs}=true").publish_as(self.folder / version)
+        written = self._folders_in(version)
         self._point_to(written)
-        return list(written)
+        return list(written), rows.sparkSession.read.schema(rows.schema).parquet(str(sifted)).drop(belongs)
+
+    def clear(self, regions: Collection[str]) -> None:
+        """Leave the named regions without rows."""
+        if regions:
+            self._point_to(dict.fromkeys(regions))
 
     def outdated(self, stamps: Mapping[str, str]) -> list[str]:
         """The regions that were not completely written with the given stamp."""
@@ -108,11 +137,17 @@ class RegionTable:
         return sorted(stored - set(self.current_folders()))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        version = f"version=v{uuid.uuid4().hex[:12]}"
-        rows = conform(rows, self.schema)
+        version, rows = self._new_version(), conform(rows, self.schema)
         if self._compact:
             rows = spread(rows, *self._partitions, F.expr(f"spark_partition_id() DIV {TASKS_PER_FILE}"))
         rows.write.save(str(self.folder / version), self._format, partitionBy=self._partitions, **self._options)
+        return self._folders_in(version)
+
+    @staticmethod
+    def _new_version() -> str:
+        return f"version=v{uuid.uuid4().hex[:12]}"
+
+    def _folders_in(self, version: str) -> dict[str, str]:
         regions = {unquote(name.removeprefix("region=")): name for name in (self.folder / version).names()}
         return {"" if region == _EMPTY_PARTITION else region: f"{version}/{name}" for region, name in regions.items()}
 

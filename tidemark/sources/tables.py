@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "raw_fishing_effort": schemas.RAW_EFFORT,
     "raw_mpas": schemas.RAW_AREAS,
     "landed_files": schemas.LANDED_FILES,
+    "relayed_files": schemas.LANDED_FILES,
     "world_sites": schemas.WORLD_SITES,
     "daily_effort": schemas.DAILY_EFFORT,
     "vessel_registry": schemas.VESSEL_REGISTRY,
@@ -42,3 +43,9 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalog(spark: SparkSession, data_dir: str) -> RegionCatalog:
     """The regions in the ``sea_regions`` table."""
     return RegionCatalog(read_table(spark, data_dir, "sea_regions"))
+
+
+def release_of(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at or below ``path`` is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").collect()[0][0]

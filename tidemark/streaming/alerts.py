@@ -4,85 +4,102 @@ Events can land months late, so neither job uses a watermark: no event is droppe
 raised twice, at the price of state that grows with the events in and near areas.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.features import VISIT_KEY
-from tidemark.operators.skew import Lookup, first_sightings
-from tidemark.operators.staging import stage_events
-from tidemark.operators.zones import Zones
-from tidemark.runtime import checkpointed, concurrently
-from tidemark.sinks.logs import BatchLog, UpsertTable
-from tidemark.streaming.job import AppendingJob, StreamJob
+from tidemark.operators.skew import first_sightings
+from tidemark.sinks.logs import BatchLog
+from tidemark.streaming.job import AppendingJob, ClassifyingJob, compute_again
 
 _GAP = "region string, vessel_id string, mpa_id string, gap_event_id string"
-_GAP_KEY = [*VISIT_KEY, "gap_event_id"]
+
+# A moment is a gap's end or, without a gap_event_id, the start of any other event, in microseconds.
+_MOMENTS = f"{_GAP}, moment bigint, lane int"
+# Spark cannot shuffle the output of a stateful function before it has been projected, so it has a column to drop.
+_CONFIRMED = f"{_GAP}, lane int"
+_VISIT_STATE = "seen_at bigint, waiting_ids array<string>, waiting_ends array<bigint>"
+_NEVER = -(2**63)
+_WAITING_LANE = -1
 
 
-class ZoneAlerts(AppendingJob):
+class ZoneAlerts(ClassifyingJob, AppendingJob):
     """Raises one alert per event, area and zone, in the batch that first shows the event in or near the area."""
 
     schema = "region string, event_id string, mpa_id string, proximity_zone string"
 
-    def __init__(self, spark: SparkSession, folder: str, zones: Zones):
-        super().__init__(spark, folder)
-        self._zones = zones
-
     def transform(self, source: DataFrame) -> DataFrame:
-        near = self._zones.classify(stage_events(source)).where("mpa_id IS NOT NULL")
+        near = self.classified(source).where("mpa_id IS NOT NULL")
         return first_sightings(near.select("region", "event_id", "mpa_id", "proximity_zone"))
 
 
-class ReappearanceAlerts(StreamJob):
+class ReappearanceAlerts(ClassifyingJob):
     """Raises an alert for a gap at an area as soon as the vessel is known to have been there after its end.
 
-    The state has a row per gap and, without a ``gap_event_id``, one per vessel and area with the time
-    it was last seen there. It is a table rather than one object per vessel, so a vessel id with very
-    many gaps is still spread over tasks.
+    Spark's keyed state holds, per vessel and area, when the vessel was last seen there and the gaps that ended
+    later. A batch touches only the state of its own keys. A busy vessel id stays split: each task passes on only
+    its latest sighting, and the gaps that this sighting confirms take a lane of their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, zones: Zones):
-        super().__init__(spark, folder)
-        self._zones = zones
-        self.alerts = BatchLog(self.folder / "alerts", _GAP)
-        state = f"{_GAP}, gap_end timestamp_ntz, seen_at timestamp_ntz, raised boolean"
-        self._state = UpsertTable(self.folder / "state", state, _GAP_KEY)
+    @property
+    def alerts(self) -> BatchLog:
+        """The alerts by batch."""
+        return BatchLog(self.folder / "alerts", _GAP)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, raw_events: DataFrame, batch: int) -> None:
-        """Process one micro-batch. It sees only the state of earlier batches, so a replay has the same outcome."""
-        arrived = checkpointed(
-            self._zones.classify(stage_events(raw_events))
-            .where("vessel_id IS NOT NULL AND mpa_id IS NOT NULL")
-            .groupBy(*VISIT_KEY, F.expr("if(event_type = 'gap', event_id, NULL) AS gap_event_id"))
-            .agg(
-                F.expr("min(if(event_type = 'gap', end_ts, NULL)) AS gap_end"),
-                F.expr("max(if(event_type = 'gap', NULL, start_ts)) AS seen_at"),
-                F.lit(False).alias("raised"),
-            )
-        )
-        touched = Lookup(arrived.select(*VISIT_KEY).distinct(), VISIT_KEY)
-        known = self._state.read(before=batch, matching=touched)
-        merged = checkpointed(
-            arrived.withColumn("changed", F.lit(True))
-            .unionByName(known.withColumn("changed", F.lit(False)))
-            .groupBy(*_GAP_KEY)
-            .agg(
-                F.expr("min(gap_end) AS gap_end"),
-                *(F.max(name).alias(name) for name in ("seen_at", "raised", "changed")),
-            )
-        )
-        last_seen = Lookup(merged.where("gap_event_id IS NULL").selectExpr(*VISIT_KEY, "seen_at AS back_at"), VISIT_KEY)
-        judged = last_seen.join(merged, "left").withColumn("due", F.expr("NOT raised AND (back_at >= gap_end) IS TRUE"))
-        updated = judged.where("changed OR due").withColumn("raised", F.expr("raised OR due"))
-        concurrently(
-            self.spark,
-            lambda: self.alerts.append(judged.where("due"), batch),
-            lambda: self._state.upsert(updated, batch),
+        moment = "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', if(event_type = 'gap', end_ts, start_ts))"
+        return (
+            self.classified(source)
+            .selectExpr(*VISIT_KEY, "if(event_type = 'gap', event_id, NULL) AS gap_event_id", f"{moment} AS moment")
+            .dropna(subset=[*VISIT_KEY, "moment"])
+            .mapInPandas(_thin_out, _MOMENTS)
+            .groupBy(*VISIT_KEY, "lane")
+            .applyInPandasWithState(_confirm_gaps, _CONFIRMED, _VISIT_STATE, "append", GroupStateTimeout.NoTimeout)
+            .drop("lane")
+            .dropDuplicates()
+            .writeStream.foreachBatch(self.store_batch)
         )
 
+    def store_batch(self, confirmed: DataFrame, batch: int) -> None:
+        """Store the alerts of one micro-batch. Storing them again does nothing."""
+        if self.alerts.has(batch):
+            compute_again(confirmed)
+        self.alerts.append(confirmed, batch)
+
     def read(self) -> DataFrame:
         return self.alerts.read().drop("batch")
+
+
+def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the gaps and the latest sighting of each vessel and area, and give each row its ``lane``."""
+    for moments in batches:
+        latest_first = moments.sort_values(["moment", "gap_event_id"], ascending=False, na_position="first")
+        is_sighting = latest_first["gap_event_id"].isna()
+        sightings_since = is_sighting.groupby([latest_first[key] for key in VISIT_KEY]).cumsum()
+        latest_first["lane"] = _WAITING_LANE
+        latest_first.loc[~is_sighting & (sightings_since > 0), "lane"] = TaskContext.get().partitionId()
+        yield latest_first[~is_sighting | (sightings_since == 1)].drop_duplicates()
+
+
+def _confirm_gaps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The gaps of one vessel and area that are now confirmed. The others wait in the state."""
+    *visit, lane = key
+    seen_at, ids, ends = state.get if state.exists else (_NEVER, [], [])
+    gaps = dict(zip(ids, ends))
+    for moments in batches:
+        for gap_id, moment in zip(moments["gap_event_id"].tolist(), moments["moment"].tolist()):
+            if isinstance(gap_id, str):
+                gaps[gap_id] = min(moment, gaps.get(gap_id, moment))
+            else:
+                seen_at = max(seen_at, moment)
+    waiting = {}
+    if lane == _WAITING_LANE:
+        waiting = {gap_id: end for gap_id, end in gaps.items() if end > seen_at}
+        state.update((seen_at, list(waiting), list(waiting.values())))
+    if confirmed := gaps.keys() - waiting.keys():
+        yield pd.DataFrame([(*visit, gap, lane) for gap in confirmed], columns=[*VISIT_KEY, "gap_event_id", "lane"])

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.operators.anomalies import ALERT_COLUMNS, decode_messages, decode_reasons
 from tidemark.operators.skew import numbered
 from tidemark.regions import RegionCatalog
-from tidemark.sinks.logs import BatchLog
+from tidemark.sinks.logs import BatchLog, batch_name
 from tidemark.streaming.job import AppendingJob, StreamJob
 
 _ALERT = "region string, vessel_id string, lon double, lat double, ts timestamp_ntz, reasons array<string>"
@@ -16,7 +16,8 @@ _ALERT = "region string, vessel_id string, lon double, lat double, ts timestamp_
 class AnomalyFeed(StreamJob):
     """Delivers one region's rows of a streamed alert log in id order, starting with its whole history.
 
-    ``delivery_no`` counts the deliveries from 1, across batches and restarts.
+    ``delivery_no`` counts the deliveries from 1, across batches and restarts. Each batch notes where it
+    ended, so the next one reads no earlier delivery.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog, region: str):
@@ -30,8 +31,11 @@ class AnomalyFeed(StreamJob):
 
     def store_batch(self, alerts: DataFrame, batch: int) -> None:
         """Deliver one micro-batch of log rows. Delivering it again does nothing."""
-        in_order = numbered(alerts, ["id"], "delivery_no", after=self.deliveries.read(before=batch).count())
-        self.deliveries.append(decode_reasons(in_order), batch)
+        cursors = self.folder / "cursors"
+        delivered = int((cursors / batch_name(batch - 1)).read_text()) if batch else 0
+        self.deliveries.append(decode_reasons(numbered(alerts, ["id"], "delivery_no", after=delivered)), batch)
+        if not (cursors / batch_name(batch)).exists():
+            (cursors / batch_name(batch)).write_text(str(delivered + self.deliveries.read_batches([batch]).count()))
 
     def read(self) -> DataFrame:
         return self.deliveries.read().drop("batch")

@@ -16,12 +16,13 @@ from tidemark.streaming.job import StreamJob
 class EventIngest(StreamJob):
     """Appends the rows of each event file from ``landing.stream_landing`` exactly once, with their ``path``.
 
-    Files that cannot be read are listed in ``unreadable_files`` instead.
+    Files that cannot be read are listed in ``unreadable_files`` instead. No stream shows files of zero bytes, so
+    every batch looks for these in ``landing_folder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog):
+    def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog, landing_folder: str):
         super().__init__(spark, folder)
-        self._catalog = catalog
+        self._catalog, self._landing_folder = catalog, landing_folder
         self.events = BatchLog(self.folder / "events", f"{schemas.RAW_EVENTS}, path string")
         self.unreadable_files = BatchLog(self.folder / "unreadable_files", schemas.UNREADABLE_FILES)
 
@@ -31,8 +32,10 @@ class EventIngest(StreamJob):
     def store_batch(self, parsed_files: DataFrame, batch: int) -> None:
         """Store one micro-batch of parsed files. Storing it again does nothing."""
         parsed_files = checkpointed(parsed_files)
-        self.events.append(landing.event_rows(parsed_files), batch)
-        self.unreadable_files.append(landing.unreadable(parsed_files), batch)
+        self.events.append(landing.event_rows(parsed_files).where("is_record"), batch)
+        empty = landing.parse_event_files(landing.empty_files(self.spark, self._landing_folder), self._catalog)
+        newly_empty = empty.join(self.unreadable_files.read(before=batch), "path", "left_anti")
+        self.unreadable_files.append(landing.unreadable(parsed_files.unionByName(newly_empty)), batch)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("batch")

@@ -7,12 +7,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.operators.staging import stage_events
+from tidemark.operators.zones import Zones
 from tidemark.paths import SharedPath
 from tidemark.sinks.frames import no_rows
 
 POLL_INTERVAL = "5 seconds"
 
 
+def compute_again(rows: DataFrame) -> None:
+    """Run a replayed micro-batch that is stored already, because Spark's state only advances if it is computed."""
+    rows.write.format("noop").mode("append").save()
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and output below ``folder``. A new job on that folder carries on."""
 
@@ -40,6 +47,21 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
 
+class ClassifyingJob(StreamJob):
+    """A job that places streamed raw events in ``zones``.
+
+    If the areas are too many to broadcast, the places that are crowded in ``earlier_events`` are split over tasks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, zones: Zones, earlier_events: DataFrame | None = None):
+        super().__init__(spark, folder)
+        self._zones, self._like = zones, None if earlier_events is None else stage_events(earlier_events)
+
+    def classified(self, raw_events: DataFrame) -> DataFrame:
+        """Every copy of every event with its zone and area."""
+        return self._zones.classify(stage_events(raw_events), self._like)
+
+
 class AppendingJob(StreamJob):
     """A job whose rows go straight to Spark's exactly-once Parquet sink."""
 
