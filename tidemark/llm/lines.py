@@ -7,7 +7,8 @@ document id and then by their place in the document.
 Words are ordered from rare to common, and similar lines must meet within a short prefix of that order (Xiao et
 al., 2008). A single shared word would make far too many candidates in a large corpus, so the prefix is lengthened
 until similar lines must share *two* words of one hash class, and these pairs are joined on (Wang et al., 2016).
-Candidates then pass the length and positional filters and are verified on the words themselves.
+Candidates pass the length and positional filters, and a bitmap filter (Sandes et al., 2020) that tells apart lines
+which merely share a passage. All these are exact. What remains is verified on the words themselves.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tidemark.operators.skew import Lookup, task_count
 from tidemark.runtime import written
 
 PLACE = [*KEY, "line_no"]
-EARLIER_PLACE = [f"earlier_{name}" for name in PLACE]
+OTHER_PLACE = [f"other_{name}" for name in PLACE]
+DETAILS = [*PLACE, "size", "most_shared", "bitmap"]
 
 # Words are counted by hash bucket, so the order by rarity has a fixed size. Any fixed order keeps the join exact.
 RARITY_BUCKETS = 2**16
@@ -36,6 +38,7 @@ LAST_POSITION = 2**POSITION_BITS - 1
 MAX_CLASS_BITS = 18
 WORD_MASK = 2**POSITION_SHIFT - 1
 
+BITMAP_LONGS = 4
 LOAD_BUCKETS_PER_TASK = 32
 
 
@@ -85,7 +88,10 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     docs, bounds = keyed(docs), _Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     prefixes = written(_prefixes(_first_of_each_set(docs, bounds), bounds))
     firsts = prefixes.where("is_own_size").select(PLACE)
-    kept = Lookup(_later_matches(docs, written(_postings(prefixes)), bounds), PLACE).join(firsts, "left_anti")
+    postings = written(_postings(prefixes))
+    is_candidate = _may_be_similar(bounds) & (F.struct(PLACE) != F.struct(OTHER_PLACE))
+    postings = written(postings.join(_as_other(postings), is_candidate, "left_semi"))
+    kept = Lookup(_later_matches(docs, postings, bounds), PLACE).join(firsts, "left_anti")
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
     lines, removed = F.col("lines"), F.col("removed_lines")
@@ -129,7 +135,7 @@ def _rarity_ranks(lines: DataFrame) -> Column:
 
 
 def _first_of_each_set(docs: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The place, ``size`` and ``rarest`` words of the first line with each set of words.
+    """The place, ``size``, ``bitmap`` and ``rarest`` words of the first line with each set of words.
 
     Equal sets are thinned out before the shuffle, so a line that is everywhere sends one row per task.
     """
@@ -145,15 +151,21 @@ def _first_of_each_set(docs: DataFrame, bounds: _Bounds) -> DataFrame:
     codes = F.transform(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)), ranked)
     ordered = F.sort_array(F.array_distinct(F.array_remove(codes, ranked(F.xxhash64(F.lit(""))))))
     longest_prefix = f"{bounds.spare('size(words)')} + {bounds.classes(bounds.longest('size(words)'))} + 1"
+    own_bit = "shiftleft(1L, int(shiftright(word, 8) & 63))"
+    bits = (
+        f"aggregate(words, 0L, (bits, word) -> if(word % {BITMAP_LONGS} = {part}L, bits | {own_bit}, bits))"
+        for part in range(BITMAP_LONGS)
+    )
     sets = lines.select(*PLACE, ordered.alias("words")).selectExpr(
         *PLACE,
         "size(words) AS size",
         "xxhash64(words) AS digest",
         "xxhash64(1, words) AS second_digest",
+        f"array({', '.join(bits)}) AS bitmap",
         f"slice(words, 1, int({longest_prefix})) AS rarest",
     )
     turn = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*PLACE))
-    return sets.withColumn("turn", turn).where("turn = 1").select(*PLACE, "size", "rarest")
+    return sets.withColumn("turn", turn).where("turn = 1").select(*PLACE, "size", "bitmap", "rarest")
 
 
 def _prefixes(firsts: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -170,17 +182,18 @@ def _prefixes(firsts: DataFrame, bounds: _Bounds) -> DataFrame:
     marks = f"transform(slice(rarest, 1, int({lacking} + classes + 1)), (word, position) -> coalesce({mark}, 0L))"
     return (
         firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
-        .selectExpr(*PLACE, "size", "classes", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
+        .selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
         .withColumn("mark_classes", F.expr(f"transform(marks, mark -> shiftright(mark, {CLASS_SHIFT}))"))
         .withColumn("prefix_id", F.monotonically_increasing_id())
     )
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
-    """The pairs of words (``signature``) that may be in several prefixes, with the second word's ``position``.
+    """The pairs of words (``signature``) that may be in several prefixes.
 
-    Nearly all signatures occur once, and a single narrow shuffle drops these. Hash buckets that are crowded
-    enough to hold a hot signature go round that shuffle and are kept whole.
+    A line shares at most ``most_shared`` words with another if this is their first pair: one of each class before
+    the pair's second word, and all from there on. Nearly all signatures occur once, and a single narrow shuffle drops
+    these. Hash buckets that are crowded enough to hold a hot signature go round that shuffle and are kept whole.
     """
     own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
     pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
@@ -205,9 +218,9 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     )
     return (
         shared.union(entries.where(is_crowded))
-        .join(prefixes.select("prefix_id", *PLACE, "size", "classes"), "prefix_id")
-        .withColumns({"signature": signature, "position": F.col("entry").bitwiseAND(LAST_POSITION)})
-        .select("signature", "classes", *PLACE, "size", "position")
+        .join(prefixes.select("prefix_id", *PLACE, "size", "classes", "bitmap"), "prefix_id")
+        .withColumns({"signature": signature, "most_shared": F.expr(f"classes + size - int(entry & {LAST_POSITION})")})
+        .select("signature", *DETAILS)
     )
 
 
@@ -217,36 +230,44 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: _Bounds) -> Dat
     One match settles a line. Each is first tried against the line that opens most of its signatures, which
     settles a large family of variants without pairing its members. Only the rest meet all their candidates.
     """
-    details = [*PLACE, "size", "position"]
-    as_earlier = ["signature", *(f"earlier_{name}" for name in details)]
-    openers = postings.groupBy("signature").agg(F.min(F.struct(details)).alias("opener"))
-    openers = openers.select("signature", "opener.*").toDF(*as_earlier)
-    votes = _candidates(postings, openers, bounds).groupBy(*PLACE, *EARLIER_PLACE).count()
-    likeliest = votes.groupBy(PLACE).agg(F.min(F.struct(-F.col("count"), *EARLIER_PLACE)).alias("best"))
-    settled = _verified(docs, likeliest.select(*PLACE, *(f"best.{name}" for name in EARLIER_PLACE)), bounds)
+    openers = postings.groupBy("signature").agg(F.min(F.struct(DETAILS)).alias("opener"))
+    votes = _candidates(postings, openers.select("signature", "opener.*"), bounds).groupBy(*PLACE, *OTHER_PLACE).count()
+    likeliest = votes.groupBy(PLACE).agg(F.min(F.struct(-F.col("count"), *OTHER_PLACE)).alias("best"))
+    settled = _verified(docs, likeliest.select(*PLACE, *(f"best.{name}" for name in OTHER_PLACE)), bounds)
     settled = Lookup(written(settled), PLACE, stored=True)
-
-    earlier = postings.select("signature", *details).toDF(*as_earlier)
-    remaining = _candidates(settled.join(postings, "left_anti"), earlier, bounds).distinct()
+    remaining = _candidates(settled.join(postings, "left_anti"), postings, bounds).distinct()
     return settled.table.union(_verified(docs, remaining, bounds))
 
 
-def _candidates(postings: DataFrame, earlier: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Two places for each shared signature that passes the length filter and the positional filter."""
-    most_shared = "classes + least(size - position, earlier_size - earlier_position)"
-    return (
-        postings.join(earlier, "signature")
-        .where(F.struct(EARLIER_PLACE) < F.struct(PLACE))
-        .where(f"greatest(size, earlier_size) <= {bounds.longest('least(size, earlier_size)')}")
-        .where(f"{most_shared} >= {bounds.overlap('size', 'earlier_size')}")
-        .select(*PLACE, *EARLIER_PLACE)
+def _as_other(postings: DataFrame) -> DataFrame:
+    return postings.select(*(F.col(name).alias(f"other_{name}") for name in ["signature", *DETAILS]))
+
+
+def _may_be_similar(bounds: _Bounds) -> Column:
+    """Whether two postings have one signature and pass the length, positional and bitmap filters.
+
+    Every bit in which the bitmaps differ stands for at least one word that only one of the lines has.
+    """
+    overlap = bounds.overlap("size", "other_size")
+    differing_bits = " + ".join(f"bit_count(bitmap[{part}] ^ other_bitmap[{part}])" for part in range(BITMAP_LONGS))
+    return F.expr(
+        f"""signature = other_signature
+        AND greatest(size, other_size) <= {bounds.longest("least(size, other_size)")}
+        AND least(most_shared, other_most_shared) >= {overlap}
+        AND {differing_bits} <= size + other_size - 2 * {overlap}"""
     )
 
 
+def _candidates(postings: DataFrame, others: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The place of each posting with that of each earlier one among ``others`` that may be similar."""
+    is_candidate = _may_be_similar(bounds) & (F.struct(OTHER_PLACE) < F.struct(PLACE))
+    return postings.join(_as_other(others), is_candidate).select(*PLACE, *OTHER_PLACE)
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, bounds: _Bounds) -> DataFrame:
     """The later places of the pairs whose words reach the threshold. Only their lines are fetched."""
     pairs = written(pairs)
-    wanted = pairs.select(PLACE).union(pairs.select(EARLIER_PLACE))
+    wanted = pairs.select(PLACE).union(pairs.select(OTHER_PLACE))
     by_document = Lookup(wanted.groupBy(KEY).agg(F.collect_set("line_no").alias("numbers")), KEY)
     lines = written(
         by_document.join(docs.drop("row"))
@@ -254,9 +275,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, bounds: _Bounds) -> DataFrame:
         .selectExpr(*KEY, "inline(transform(numbers, number -> struct(number AS line_no, lines[number] AS line)))")
         .distinct()
     )
-    own, other = (F.array_remove(F.array_distinct(_words(F.col(name))), "") for name in ("line", "earlier_line"))
+    own, other = (F.array_remove(F.array_distinct(_words(F.col(name))), "") for name in ("line", "other_line"))
     return (
-        pairs.join(lines.toDF(*EARLIER_PLACE, "earlier_line"), EARLIER_PLACE)
+        pairs.join(lines.toDF(*OTHER_PLACE, "other_line"), OTHER_PLACE)
         .join(lines, PLACE)
         .select(*PLACE, computed_once(F.struct(own.alias("own"), other.alias("other"))).alias("sets"))
         .where(f"size(array_intersect(sets.own, sets.other)) >= {bounds.overlap('size(sets.own)', 'size(sets.other)')}")
