@@ -1,4 +1,4 @@
-"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join in Spark SQL.
+"""Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its lower-cased words, parted by spaces, tabs or carriage returns. It is removed if any
 earlier line of the corpus, removed or not, has at least the given Jaccard similarity with it. Lines are ordered by
@@ -9,88 +9,49 @@ al., 2008). A single shared word would make far too many candidates in a large c
 until similar lines must share *two* words of one hash class, and these pairs are joined on (Wang et al., 2016).
 Candidates pass the length and positional filters, and a bitmap filter (Sandes et al., 2020) that tells apart lines
 which merely share a passage. All these are exact. What remains is verified on the words themselves.
+
+The index of lines is built in Spark SQL by default. ``arrow_index`` builds it with NumPy for half the CPU time, and
+gives the same result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
 from tidemark.llm.documents import KEY, keyed
-from tidemark.operators.skew import Lookup, task_count
+from tidemark.llm.line_index import sql_index
+from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, PLACE, Bounds, LineIndex, has_words, words_of
+from tidemark.operators.skew import Lookup
 from tidemark.runtime import written
 
-PLACE = [*KEY, "line_no"]
 OTHER_PLACE = [f"other_{name}" for name in PLACE]
-DETAILS = [*PLACE, "size", "most_shared", "bitmap"]
-
-# Words are counted by hash bucket, so the order by rarity has a fixed size. Any fixed order keeps the join exact.
-RARITY_BUCKETS = 2**16
-
-# A mark packs a prefix word's class, its position and 32 bits of its hash. Later positions count as the last one,
-# which only weakens the positional filter.
-CLASS_SHIFT, POSITION_SHIFT, POSITION_BITS = 44, 32, 12
-LAST_POSITION = 2**POSITION_BITS - 1
-MAX_CLASS_BITS = 18
-WORD_MASK = 2**POSITION_SHIFT - 1
-
-BITMAP_LONGS = 4
-LOAD_BUCKETS_PER_TASK = 32
-
-
-@dataclass(frozen=True)
-class _Bounds:
-    """What a similarity of ``shared / whole`` implies for set sizes, as SQL in whole numbers."""
-
-    shared: int
-    whole: int
-
-    def overlap(self, size: str, other: str) -> str:
-        """The fewest words that similar lines of these sizes have in common."""
-        both = self.shared + self.whole
-        return f"(({self.shared}L * ({size} + {other}) + {both - 1}) div {both})"
-
-    def spare(self, size: str) -> str:
-        """The most words of a line that a similar line can lack."""
-        return f"({self.whole - self.shared}L * {size} div {self.whole})"
-
-    def longest(self, size: str) -> str:
-        """The size of the longest similar line."""
-        return f"({self.whole}L * {size} div {self.shared})"
 
-    def classes(self, size: str) -> str:
-        """How many hash classes two lines use if the longer has this size: a power of four near its spare words."""
-        return f"shiftleft(1, least((length(bin({self.spare(size)})) - 1) & -2, {MAX_CLASS_BITS}))"
 
-
-def dedupe_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def dedupe_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and the ``removed_lines`` from 0.
 
     Lines of any length take part whole. Lines without words always stay, and a null text stays null. Null ids
     come last, different texts under one id are ordered by a hash, and repeated rows all get the result of one.
     """
-    return _cleaned(docs, threshold).select("doc_id", "text", "n_lines", "removed_lines")
+    return _cleaned(docs, threshold, index).select("doc_id", "text", "n_lines", "removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, and without the documents that lost all their words."""
-    remaining = _cleaned(docs, threshold).where("size(removed_lines) = 0 OR keeps_words")
+    remaining = _cleaned(docs, threshold, index).where("size(removed_lines) = 0 OR keeps_words")
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, index: LineIndex) -> DataFrame:
     if not 0.5 < threshold <= 1:
         raise ValueError("The threshold must be above 0.5 and at most 1.")
-    docs, bounds = keyed(docs), _Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    prefixes = written(_prefixes(_first_of_each_set(docs, bounds), bounds))
-    firsts = prefixes.where("is_own_size").select(PLACE)
-    postings = written(_postings(prefixes))
-    is_candidate = _may_be_similar(bounds) & (F.struct(PLACE) != F.struct(OTHER_PLACE))
-    postings = written(postings.join(_as_other(postings), is_candidate, "left_semi"))
+    docs, bounds = keyed(docs), Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    firsts, postings = index(docs, bounds)
+    postings = written(_joined(postings, postings, _may_be_similar(bounds, "!="), "left_semi"))
     kept = Lookup(_later_matches(docs, postings, bounds), PLACE).join(firsts, "left_anti")
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
@@ -102,7 +63,7 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
         by_document.join(docs.select(*KEY, "row"), "left")
         .select("row", "row.doc_id", "row.text", "kept")
         .withColumn("lines", computed_once(F.split(F.coalesce("text", F.lit("")), "\n")))
-        .withColumn("removed_lines", computed_once(F.filter(not_kept, lambda number: _has_words(lines[number]))))
+        .withColumn("removed_lines", computed_once(F.filter(not_kept, lambda number: has_words(lines[number]))))
         .select(
             "row",
             "doc_id",
@@ -114,117 +75,7 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _has_words(line: Column) -> Column:
-    """Most lines begin with a word, which spares them the pattern."""
-    return (line >= "!") | line.rlike("[^ \t\r]")
-
-
-def _words(line: Column) -> Column:
-    """The words, and an empty string wherever two gaps meet. This is much faster than splitting at a pattern."""
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
-
-
-def _rarity_ranks(lines: DataFrame) -> Column:
-    """A constant array that ranks the hash buckets by how often their words occur in the whole corpus."""
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1)).count().collect())
-    rarest_first = sorted(range(RARITY_BUCKETS), key=lambda bucket: counts.get(bucket, 0))
-    ranks = sorted(range(RARITY_BUCKETS), key=rarest_first.__getitem__)
-    return F.split(F.lit(" ".join(map(str, ranks))), " ").cast("array<bigint>")
-
-
-def _first_of_each_set(docs: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The place, ``size``, ``bitmap`` and ``rarest`` words of the first line with each set of words.
-
-    Equal sets are thinned out before the shuffle, so a line that is everywhere sends one row per task.
-    """
-    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(_has_words(F.col("line")))
-    ranks = _rarity_ranks(lines)
-
-    def ranked(word_hash: Column) -> Column:
-        """The hash with its bucket's rank in front. It is declared never null, which lets Spark sort unboxed."""
-        rank = F.coalesce(ranks[word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1).cast("long"))], F.lit(0).cast("long"))
-        return F.coalesce(F.shiftleft(rank, 47).bitwiseOR(F.shiftrightunsigned(word_hash, 17)), F.lit(0).cast("long"))
-
-    codes = F.transform(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)), ranked)
-    ordered = F.sort_array(F.array_distinct(F.array_remove(codes, ranked(F.xxhash64(F.lit(""))))))
-    longest_prefix = f"{bounds.spare('size(words)')} + {bounds.classes(bounds.longest('size(words)'))} + 1"
-    own_bit = "shiftleft(1L, int(shiftright(word, 8) & 63))"
-    bits = (
-        f"aggregate(words, 0L, (bits, word) -> if(word % {BITMAP_LONGS} = {part}L, bits | {own_bit}, bits))"
-        for part in range(BITMAP_LONGS)
-    )
-    sets = lines.select(*PLACE, ordered.alias("words")).selectExpr(
-        *PLACE,
-        "size(words) AS size",
-        "xxhash64(words) AS digest",
-        "xxhash64(1, words) AS second_digest",
-        f"array({', '.join(bits)}) AS bitmap",
-        f"slice(words, 1, int({longest_prefix})) AS rarest",
-    )
-    turn = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*PLACE))
-    return sets.withColumn("turn", turn).where("turn = 1").select(*PLACE, "size", "bitmap", "rarest")
-
-
-def _prefixes(firsts: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Each line's prefix as ``marks`` in the order of their classes, once for each number of classes it may need.
-
-    Of the first ``classes + 1`` words that two similar lines share, two are of one class. Before the last of them,
-    either line has no more words than these and those that the other lacks.
-    """
-    own, of_longest = bounds.classes("size"), bounds.classes(bounds.longest("size"))
-    lacking = f"if(classes = {own}, {bounds.spare('size')}, size - {bounds.overlap('size', 'size')})"
-    mark = f"""
-        shiftleft(shiftright(word, 28) & (classes - 1), {CLASS_SHIFT})
-        | shiftleft(bigint(least(position, {LAST_POSITION})), {POSITION_SHIFT}) | (word & {WORD_MASK})"""
-    marks = f"transform(slice(rarest, 1, int({lacking} + classes + 1)), (word, position) -> coalesce({mark}, 0L))"
-    return (
-        firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
-        .selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
-        .withColumn("mark_classes", F.expr(f"transform(marks, mark -> shiftright(mark, {CLASS_SHIFT}))"))
-        .withColumn("prefix_id", F.monotonically_increasing_id())
-    )
-
-
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """The pairs of words (``signature``) that may be in several prefixes.
-
-    A line shares at most ``most_shared`` words with another if this is their first pair: one of each class before
-    the pair's second word, and all from there on. Nearly all signatures occur once, and a single narrow shuffle drops
-    these. Hash buckets that are crowded enough to hold a hot signature go round that shuffle and are kept whole.
-    """
-    own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
-    pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
-    entry = f"shiftleft({pair}, {POSITION_BITS}) | (shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION})"
-    entries = (
-        prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
-        .withColumn("class_start", F.expr(f"int(array_position(mark_classes, shiftright(mark, {CLASS_SHIFT})))"))
-        .withColumn("partner", F.expr("explode(slice(marks, class_start, number + 1 - class_start))"))
-        .selectExpr("prefix_id", f"{entry} AS entry")
-    )
-    signature, buckets = F.shiftright("entry", POSITION_BITS), LOAD_BUCKETS_PER_TASK * task_count(prefixes)
-    bucket = F.pmod(signature, F.lit(buckets))
-    loads = dict(entries.groupBy(bucket).count().collect())
-    usual_load = sum(loads.values()) / buckets
-    is_crowded = bucket.isin([number for number, load in loads.items() if load > 8 * usual_load])
-    shared = (
-        entries.where(~is_crowded)
-        .repartition(signature)
-        .withColumn("uses", F.count("*").over(Window.partitionBy(signature)))
-        .where("uses > 1")
-        .drop("uses")
-    )
-    return (
-        shared.union(entries.where(is_crowded))
-        .join(prefixes.select("prefix_id", *PLACE, "size", "classes", "bitmap"), "prefix_id")
-        .withColumns({"signature": signature, "most_shared": F.expr(f"classes + size - int(entry & {LAST_POSITION})")})
-        .select("signature", *DETAILS)
-    )
-
-
-def _later_matches(docs: DataFrame, postings: DataFrame, bounds: _Bounds) -> DataFrame:
+def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> DataFrame:
     """The places of the lines that are similar to an earlier one.
 
     One match settles a line. Each is first tried against the line that opens most of its signatures, which
@@ -239,32 +90,35 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: _Bounds) -> Dat
     return settled.table.union(_verified(docs, remaining, bounds))
 
 
-def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.select(*(F.col(name).alias(f"other_{name}") for name in ["signature", *DETAILS]))
+def _joined(postings: DataFrame, others: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    """Both sides keep their column names, so that a table that is joined with itself is shuffled only once."""
+    return postings.alias("own").join(others.alias("other"), condition, how)
 
 
-def _may_be_similar(bounds: _Bounds) -> Column:
-    """Whether two postings have one signature and pass the length, positional and bitmap filters.
+def _may_be_similar(bounds: Bounds, order: str) -> Column:
+    """Whether two postings have one signature, places in this ``order``, and pass the three filters.
 
     Every bit in which the bitmaps differ stands for at least one word that only one of the lines has.
     """
-    overlap = bounds.overlap("size", "other_size")
-    differing_bits = " + ".join(f"bit_count(bitmap[{part}] ^ other_bitmap[{part}])" for part in range(BITMAP_LONGS))
+    overlap = bounds.overlap("own.size", "other.size")
+    own_place, other_place = (", ".join(f"{side}.{name}" for name in PLACE) for side in ("own", "other"))
+    differing = " + ".join(f"bit_count(own.bitmap[{part}] ^ other.bitmap[{part}])" for part in range(BITMAP_LONGS))
     return F.expr(
-        f"""signature = other_signature
-        AND greatest(size, other_size) <= {bounds.longest("least(size, other_size)")}
-        AND least(most_shared, other_most_shared) >= {overlap}
-        AND {differing_bits} <= size + other_size - 2 * {overlap}"""
+        f"""own.signature = other.signature
+        AND greatest(own.size, other.size) <= {bounds.longest("least(own.size, other.size)")}
+        AND least(own.most_shared, other.most_shared) >= {overlap}
+        AND {differing} <= own.size + other.size - 2 * {overlap}
+        AND ({own_place}) {order} ({other_place})"""
     )
 
 
-def _candidates(postings: DataFrame, others: DataFrame, bounds: _Bounds) -> DataFrame:
+def _candidates(postings: DataFrame, others: DataFrame, bounds: Bounds) -> DataFrame:
     """The place of each posting with that of each earlier one among ``others`` that may be similar."""
-    is_candidate = _may_be_similar(bounds) & (F.struct(OTHER_PLACE) < F.struct(PLACE))
-    return postings.join(_as_other(others), is_candidate).select(*PLACE, *OTHER_PLACE)
+    pairs = _joined(postings, others, _may_be_similar(bounds, ">"))
+    return pairs.select(*(f"{side}.{name}" for side in ("own", "other") for name in PLACE)).toDF(*PLACE, *OTHER_PLACE)
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, bounds: _Bounds) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
     """The later places of the pairs whose words reach the threshold. Only their lines are fetched."""
     pairs = written(pairs)
     wanted = pairs.select(PLACE).union(pairs.select(OTHER_PLACE))
@@ -275,7 +129,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, bounds: _Bounds) -> DataFrame:
         .selectExpr(*KEY, "inline(transform(numbers, number -> struct(number AS line_no, lines[number] AS line)))")
         .distinct()
     )
-    own, other = (F.array_remove(F.array_distinct(_words(F.col(name))), "") for name in ("line", "other_line"))
+    own, other = (F.array_remove(F.array_distinct(words_of(F.col(name))), "") for name in ("line", "other_line"))
     return (
         pairs.join(lines.toDF(*OTHER_PLACE, "other_line"), OTHER_PLACE)
         .join(lines, PLACE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, extraction, fingerprints, lines, packing, search, token_counts, toxicity, urls
 from tidemark.llm.jaccard import JaccardJoin
+from tidemark.llm.line_index_arrow import arrow_index
 from tidemark.llm.vocabulary import vocabulary_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -73,7 +74,7 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
-    return lines.dedupe_lines(read_table(spark, data_dir, "documents"))
+    return lines.dedupe_lines(read_table(spark, data_dir, "documents"), index=arrow_index)
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
