@@ -43,9 +43,10 @@ def related_lines(seed):
 
 
 @pytest.mark.parametrize("threshold, is_large", [(0.8, False), (0.8, True), (0.6, False), (1, False)])
-def test_removed_lines_equal_brute_force(spark, request, index, threshold, is_large):
+def test_removed_lines_equal_brute_force(spark, request, monkeypatch, index, threshold, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("tidemark.llm.line_index_arrow.WORDS_PER_BUCKET", 1000)
     texts = related_lines(threshold + is_large)
     found = dedupe_lines(documents(spark, texts), threshold, index).collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import line_sets
-from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, LAST_POSITION, PLACE, POSITION_BITS, RARITY_BUCKETS, Bounds
+from tidemark.llm.line_sets import BITMAP_LONGS, LAST_POSITION, PLACE, POSITION_BITS, RARITY_BUCKETS, Bounds
 from tidemark.operators.skew import task_count
 from tidemark.runtime import written
 
@@ -20,7 +20,7 @@ LOAD_BUCKETS_PER_TASK = 32
 def sql_index(docs: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
     """The first lines and their postings. No Python runs on the executors."""
     prefixes = written(_prefixes(line_sets.first_of_each_set(_sets(line_sets.worded_lines(docs), bounds)), bounds))
-    return prefixes.where("is_own_size").select(PLACE), _postings(prefixes)
+    return line_sets.index_of(prefixes.where("is_own_size"), _shared_signatures(prefixes, bounds))
 
 
 def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
@@ -68,40 +68,34 @@ def _prefixes(firsts: DataFrame, bounds: Bounds) -> DataFrame:
         firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
         .selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
         .withColumn("mark_classes", F.expr(f"transform(marks, mark -> shiftright(mark, {CLASS_SHIFT}))"))
-        .withColumn("prefix_id", F.monotonically_increasing_id())
     )
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """The postings of the signatures that may be in several prefixes.
+def _shared_signatures(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
+    """Each line's signatures that a line of a fitting size may have too.
 
     Nearly all signatures occur once, and a single narrow shuffle drops these. Hash buckets that are crowded
     enough to hold a hot signature go round that shuffle and are kept whole.
     """
     own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
     pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
-    entry = f"shiftleft({pair}, {POSITION_BITS}) | (shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION})"
+    lacked = f"greatest((shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION}) - classes, 0)"
     entries = (
         prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
         .withColumn("class_start", F.expr(f"int(array_position(mark_classes, shiftright(mark, {CLASS_SHIFT})))"))
         .withColumn("partner", F.expr("explode(slice(marks, class_start, number + 1 - class_start))"))
-        .selectExpr("prefix_id", f"{entry} AS entry")
+        .selectExpr("line_id", "size", f"shiftleft({pair}, {POSITION_BITS}) | {lacked} AS entry")
     )
-    signature, buckets = F.shiftright("entry", POSITION_BITS), LOAD_BUCKETS_PER_TASK * task_count(prefixes)
+    signature, reach = F.shiftright("entry", POSITION_BITS), F.expr(bounds.reach("size", f"(entry & {LAST_POSITION})"))
+    buckets = LOAD_BUCKETS_PER_TASK * task_count(prefixes)
     bucket = F.pmod(signature, F.lit(buckets))
     loads = dict(entries.groupBy(bucket).count().collect())
     usual_load = sum(loads.values()) / buckets
     is_crowded = bucket.isin([number for number, load in loads.items() if load > 8 * usual_load])
-    shared = (
-        entries.where(~is_crowded)
-        .repartition(signature)
-        .withColumn("uses", F.count("*").over(Window.partitionBy(signature)))
-        .where("uses > 1")
-        .drop("uses")
-    )
-    return (
-        written(shared.union(entries.where(is_crowded)))
-        .join(prefixes.select("prefix_id", *PLACE, "size", "classes", "bitmap"), "prefix_id")
-        .withColumns({"signature": signature, "most_shared": F.expr(f"classes + size - int(entry & {LAST_POSITION})")})
-        .select("signature", *DETAILS)
-    )
+
+    by_size = Window.partitionBy(signature).orderBy("size")
+    is_reached = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("size")
+    is_shared = is_reached | (F.lead("size").over(by_size) <= reach)
+    shared = entries.where(~is_crowded).repartition(signature).withColumn("is_shared", is_shared).where("is_shared")
+    kept = shared.drop("is_shared").union(entries.where(is_crowded))
+    return kept.select("line_id", signature.alias("signature"), reach.alias("reach"))

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import line_sets
 from tidemark.llm.batches import offsets_of, owners_of, ranges, text_blocks, utf8
-from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, LAST_POSITION, PLACE, POSITION_BITS, RARITY_BUCKETS, Bounds
+from tidemark.llm.line_sets import (
+    BITMAP_LONGS,
+    LAST_POSITION,
+    MAX_CLASS_BITS,
+    PLACE,
+    POSITION_BITS,
+    RARITY_BUCKETS,
+    Bounds,
+)
 from tidemark.llm.words import hashes_between, mixed
 from tidemark.operators.skew import spread
 from tidemark.runtime import written
@@ -27,10 +35,13 @@ BLOCK_BYTES = 2**19
 
 # Signatures are sorted in buckets, each for lines of about this many words together.
 WORDS_PER_BUCKET = 2**19
+HOT_USES = 3
 
 # A word's code is its rank and some of its hash. It leaves room for the number of a line within a block.
 CODE_BITS, HASH_BITS = 44, 28
 
+_ENTRY = np.dtype([("entry", "i8"), ("line_id", "i8"), ("size", "i4")])
+_NO_LINE = -1
 _SETS = """
     ordinal long, variant long, line_no int, size int, digest long, second_digest long, bitmap array<long>,
     rarest binary"""
@@ -46,16 +57,12 @@ def arrow_index(docs: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
 
     buckets = math.ceil((firsts.agg(F.sum("size")).first()[0] or 1) / WORDS_PER_BUCKET)
     packed = firsts.select("line_id", "size", F.col("rarest").alias("text")).mapInArrow(
-        lambda rows: (_packed(*_entries(own, bounds), buckets) for own in text_blocks(rows, 4 * BLOCK_BYTES)),
-        "bucket long, entries binary, line_ids binary",
+        lambda rows: (_packed(_entries(own, bounds), buckets) for own in text_blocks(rows, 4 * BLOCK_BYTES)),
+        "bucket long, entries binary",
     )
-    shared = spread(packed, "bucket").groupBy("bucket").applyInArrow(_shared_entries, "entry long, line_id long")
-    unpacked = {
-        "signature": F.shiftright("entry", POSITION_BITS),
-        "most_shared": F.expr(f"size - int(entry & {LAST_POSITION})"),
-    }
-    postings = written(shared).join(firsts, "line_id").withColumns(unpacked)
-    return firsts.select(PLACE), postings.select("signature", *DETAILS)
+    by_bucket = spread(packed, "bucket").groupBy("bucket")
+    shared = by_bucket.applyInArrow(lambda rows: _shared(rows, bounds), "line_id long, signature long, reach long")
+    return line_sets.index_of(firsts, shared)
 
 
 def _bucket_of(hashes: np.ndarray) -> np.ndarray:
@@ -100,11 +107,11 @@ def _spare(sizes: np.ndarray, bounds: Bounds) -> np.ndarray:
 
 def _classes(sizes: np.ndarray, bounds: Bounds) -> np.ndarray:
     highest_bit = np.frexp(np.maximum(_spare(sizes, bounds), 1))[1] - 1
-    return 1 << np.minimum(highest_bit & -2, line_sets.MAX_CLASS_BITS).astype(np.int64)
+    return 1 << np.minimum(highest_bit & -2, MAX_CLASS_BITS).astype(np.int64)
 
 
-def _entries(firsts: pa.RecordBatch, bounds: Bounds) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of one class in each prefix, with how many earlier words a first match must lack; and its line."""
+def _entries(firsts: pa.RecordBatch, bounds: Bounds) -> np.ndarray:
+    """An entry for each pair of one class in each prefix. A line has a prefix for each number of classes it needs."""
     sizes, (data, offsets) = firsts["size"].to_numpy().astype(np.int64), utf8(firsts["text"])
     own, of_longest = _classes(sizes, bounds), _classes(sizes * bounds.whole // bounds.shared, bounds)
     twice = np.flatnonzero(own != of_longest)
@@ -114,7 +121,7 @@ def _entries(firsts: pa.RecordBatch, bounds: Bounds) -> tuple[np.ndarray, np.nda
 
     prefixes, positions = np.repeat(np.arange(len(lines)), lengths), ranges(0, lengths)
     words = data.view(np.int64)[offsets[lines][prefixes] // 8 + positions]
-    groups = prefixes << line_sets.MAX_CLASS_BITS | words >> 16 & classes[prefixes] - 1
+    groups = prefixes << MAX_CLASS_BITS | words >> 16 & classes[prefixes] - 1
     by_class = np.argsort(groups, kind="stable")
     numbers = np.arange(len(words))
     class_starts = np.maximum.accumulate(np.where(_starts_run(groups[by_class]), numbers, 0))
@@ -123,39 +130,48 @@ def _entries(firsts: pa.RecordBatch, bounds: Bounds) -> tuple[np.ndarray, np.nda
     pair_classes = classes[prefixes[second]]
     signatures = mixed(mixed(words[first].view(np.uint64)) + (words[second] + pair_classes).view(np.uint64))
     lacked = np.clip(positions[second] - pair_classes, 0, LAST_POSITION)
-    return signatures.view(np.int64) << POSITION_BITS | lacked, firsts["line_id"].to_numpy()[lines[prefixes[second]]]
+    entries, owners = signatures.view(np.int64) << POSITION_BITS | lacked, lines[prefixes[second]]
+    return np.rec.fromarrays([entries, firsts["line_id"].to_numpy()[owners], sizes[owners]], _ENTRY)
 
 
-def _packed(entries: np.ndarray, line_ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The entries by the bucket of their signature.
 
-    A signature that is repeated right here is known to be shared. It goes to a bucket of this block's choice and sends
-    only a stand-in without a line to its own, so that a hot signature fills no bucket.
+    A signature that is frequent right here may be hot. Its entries go to a bucket of this block's choice, and a
+    stand-in without a line tells that bucket and the signature's own to keep all entries of it.
     """
-    order = np.argsort(entries)
-    entries, line_ids = entries[order], line_ids[order]
-    is_repeated = _is_shared(entries)
-    stand_ins = entries[is_repeated & _starts_run(entries >> POSITION_BITS)]
-    detour = int(mixed(line_ids[:1].view(np.uint64)).sum()) % buckets
-    targets = np.append((entries >> POSITION_BITS) + is_repeated * detour, stand_ins >> POSITION_BITS) % buckets
-    entries, line_ids = np.append(entries, stand_ins), np.append(line_ids, np.full(len(stand_ins), -1))
-    order, (used, counts) = np.argsort(targets), np.unique(targets, return_counts=True)
-    return pa.record_batch(
-        {"bucket": used, "entries": _as_binary(entries[order], counts), "line_ids": _as_binary(line_ids[order], counts)}
-    )
-
-
-def _shared_entries(bucket: pa.Table) -> pa.Table:
-    entries, line_ids = (utf8(bucket[name].combine_chunks())[0].view(np.int64) for name in ("entries", "line_ids"))
-    order = np.argsort(entries)
-    kept = order[_is_shared(entries[order])]
-    kept = kept[line_ids[kept] >= 0]
-    return pa.table({"entry": entries[kept], "line_id": line_ids[kept]})
-
-
-def _is_shared(sorted_entries: np.ndarray) -> np.ndarray:
-    is_first = _starts_run(sorted_entries >> POSITION_BITS)
-    return ~(is_first & np.roll(is_first, -1))
+    signatures = entries["entry"] >> POSITION_BITS
+    in_order = np.sort(signatures)
+    hot = np.unique(in_order[HOT_USES:][in_order[HOT_USES:] == in_order[:-HOT_USES]])
+    detour = int(mixed(entries["line_id"][:1].astype(np.uint64)).sum()) % buckets
+    stand_ins = np.array([(signature << POSITION_BITS, _NO_LINE, 0) for signature in hot.tolist()] * 2, _ENTRY)
+    targets = np.concatenate([signatures + np.isin(signatures, hot) * detour, hot, hot + detour]) % buckets
+    counts = np.bincount(targets)
+    packed = _as_binary(np.append(entries, stand_ins).take(_stable_order(targets)), counts[counts > 0])
+    return pa.record_batch({"bucket": np.flatnonzero(counts), "entries": packed})
+
+
+def _shared(bucket: pa.Table, bounds: Bounds) -> pa.Table:
+    """The entries whose signature a line of a fitting size may have too."""
+    entries = utf8(bucket["entries"].combine_chunks())[0].view(_ENTRY)
+    order = np.argsort(entries["entry"])
+    is_first = _starts_run(entries["entry"][order] >> POSITION_BITS)
+    entries = entries[order[~(is_first & np.roll(is_first, -1))]]
+    entries = entries[np.lexsort((entries["size"], entries["entry"] >> POSITION_BITS))]
+
+    signatures, sizes = entries["entry"] >> POSITION_BITS, entries["size"].astype(np.int64)
+    reach = (bounds.shared + bounds.whole) * (sizes - (entries["entry"] & LAST_POSITION)) // bounds.shared - sizes
+    reach[entries["line_id"] == _NO_LINE] = 2**32
+    floor = np.cumsum(_starts_run(signatures)) << 34
+    is_shared = np.zeros(len(entries), bool)
+    is_shared[1:] = np.maximum.accumulate(floor + reach)[:-1] >= (floor + sizes)[1:]
+    is_shared[:-1] |= (floor + sizes)[1:] <= (floor + reach)[:-1]
+    kept = is_shared & (entries["line_id"] != _NO_LINE)
+    return pa.table({"line_id": entries["line_id"][kept], "signature": signatures[kept], "reach": reach[kept]})
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    return np.sort(keys << 32 | np.arange(len(keys))) & (2**32 - 1)
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:
@@ -163,6 +179,7 @@ def _starts_run(values: np.ndarray) -> np.ndarray:
 
 
 def _as_binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """Consecutive runs of 64-bit values as byte strings, which Spark moves without looking at the elements."""
-    offsets = (8 * offsets_of(counts)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    """Consecutive runs of values as byte strings, which Spark moves without looking at the elements."""
+    offsets = (values.itemsize * offsets_of(counts)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)

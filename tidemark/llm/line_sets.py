@@ -5,8 +5,8 @@ An index of lines is two tables. One has the ``PLACE`` of the first line with ea
 similar lines have a signature in common, and the postings of that signature pass all filters.
 
 - ``size`` counts the line's different words.
-- ``most_shared`` bounds the words in common with a line for which this is the first shared pair: one of each class
-  before the pair's second word, and all from there on.
+- ``reach`` is the size of the longest line that can be similar if this is their first shared pair. It holds the
+  length filter and the positional filter: of the words before the pair's second, they share one per class at most.
 - ``bitmap`` has a bit set for the hash of every word.
 """
 
@@ -19,17 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.documents import KEY
+from tidemark.runtime import written
 
 PLACE = [*KEY, "line_no"]
-DETAILS = [*PLACE, "size", "most_shared", "bitmap"]
+DETAILS = [*PLACE, "size", "reach", "bitmap"]
 
 # Words are counted by hash bucket, so the order by rarity has a fixed size. Any fixed order keeps the join exact.
 RARITY_BUCKETS = 2**16
 BITMAP_LONGS = 4
 MAX_CLASS_BITS = 18
 
-# An entry packs a signature with its second word's position. Later positions count as the last one, which only
-# weakens the positional filter.
+# An entry packs a signature with the number of earlier words that a match would lack. Larger numbers count as the
+# largest that fits, which only weakens the positional filter.
 POSITION_BITS = 12
 LAST_POSITION = 2**POSITION_BITS - 1
 
@@ -54,6 +55,10 @@ class Bounds:
         """The size of the longest similar line."""
         return f"({self.whole}L * {size} div {self.shared})"
 
+    def reach(self, size: str, lacked: str) -> str:
+        """The size of the longest similar line that lacks this many of the line's words."""
+        return f"({self.shared + self.whole}L * ({size} - {lacked}) div {self.shared} - {size})"
+
     def classes(self, size: str) -> str:
         """How many hash classes two lines use if the longer has this size: a power of four near its spare words."""
         return f"shiftleft(1, least((length(bin({self.spare(size)})) - 1) & -2, {MAX_CLASS_BITS}))"
@@ -87,9 +92,15 @@ def rarity_ranks(counts: DataFrame) -> list[int]:
 
 
 def first_of_each_set(sets: DataFrame) -> DataFrame:
-    """The first line with each ``digest`` and ``second_digest``.
+    """The first line with each ``digest`` and ``second_digest``, with a ``line_id`` that holds once it is stored.
 
     Equal sets are thinned out before the shuffle, so a line that is everywhere sends one row per task.
     """
     turn = F.row_number().over(Window.partitionBy("digest", "second_digest").orderBy(*PLACE))
-    return sets.withColumn("turn", turn).where("turn = 1").drop("turn", "digest", "second_digest")
+    firsts = sets.withColumn("turn", turn).where("turn = 1").drop("turn", "digest", "second_digest")
+    return firsts.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def index_of(firsts: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The index, from the first lines and those of their (``line_id``, ``signature``, ``reach``) that may matter."""
+    return firsts.select(PLACE), written(shared).join(firsts, "line_id").select("signature", *DETAILS)

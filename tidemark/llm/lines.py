@@ -91,7 +91,6 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> Data
 
 
 def _joined(postings: DataFrame, others: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
-    """Both sides keep their column names, so that a table that is joined with itself is shuffled only once."""
     return postings.alias("own").join(others.alias("other"), condition, how)
 
 
@@ -105,8 +104,7 @@ def _may_be_similar(bounds: Bounds, order: str) -> Column:
     differing = " + ".join(f"bit_count(own.bitmap[{part}] ^ other.bitmap[{part}])" for part in range(BITMAP_LONGS))
     return F.expr(
         f"""own.signature = other.signature
-        AND greatest(own.size, other.size) <= {bounds.longest("least(own.size, other.size)")}
-        AND least(own.most_shared, other.most_shared) >= {overlap}
+        AND own.size <= other.reach AND other.size <= own.reach
         AND {differing} <= own.size + other.size - 2 * {overlap}
         AND ({own_place}) {order} ({other_place})"""
     )
