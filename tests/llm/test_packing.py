@@ -39,7 +39,7 @@ def test_pieces_give_back_every_document_and_leave_little_padding(spark):
         assert piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += ids_of(piece)
     library = Tokenizer.from_file(vocabulary_path(BYTE_VOCABULARY))
-    assert rebuilt == {n: [*library.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    assert rebuilt == dict(enumerate([*library.encode(text or "", add_special_tokens=False).ids, 1] for text in texts))
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
     assert all(254 <= fill <= 256 for fill in sorted(fills_of(pieces).values())[1:])
 

@@ -47,7 +47,8 @@ def test_every_page_gets_a_verdict(spark, data_dir):
 
 
 def test_counts_and_digests_equal_the_library(spark, data_dir):
-    library, texts = Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY)), column(data_dir, "documents", "doc_id", "text")
+    library = Tokenizer.from_file(vocabulary_path(queries.WORD_VOCABULARY))
+    texts = column(data_dir, "documents", "doc_id", "text")
     ids = {doc_id: library.encode(text, add_special_tokens=False).ids for doc_id, text in sorted(texts.items())}
     assert sorted(map(tuple, queries.count_document_tokens(spark, data_dir).collect())) == [
         (doc_id, len(texts[doc_id].encode()), len(own), len(own) > 2048) for doc_id, own in ids.items()

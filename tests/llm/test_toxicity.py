@@ -32,7 +32,8 @@ def labelled_texts(count, seed):
 def fitted(spark, training, partitions=3):
     texts, toxic = zip(*labelled_texts(2400, 1))
     labels = [*enumerate(toxic), (0, 0), (None, 1), (2, None), (99_999, 1), (2400, 0)]
-    return fit_toxicity(documents(spark, [*texts, None]).repartition(partitions), frame(spark, labels, LABELS), training)
+    docs = documents(spark, [*texts, None]).repartition(partitions)
+    return fit_toxicity(docs, frame(spark, labels, LABELS), training)
 
 
 @pytest.fixture(scope="module")

@@ -115,8 +115,8 @@ class JaccardJoin:
     def _tiles(self) -> GroupedData:
         """For each two blocks with a common band hash, the n-gram sets of their documents that have such a hash."""
         n, sketches = self._similarity.n, written(self._sketches)
-        meetings = _meetings(sketches, self._similarity.block_ngrams).join(sketches, "digest").join(self._sets, "digest")
-        wanted = Lookup(meetings.drop("size"), KEY)
+        meetings = _meetings(sketches, self._similarity.block_ngrams)
+        wanted = Lookup(meetings.join(sketches, "digest").join(self._sets, "digest").drop("size"), KEY)
 
         def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, BLOCK_BYTES):

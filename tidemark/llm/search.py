@@ -63,7 +63,8 @@ def top_k(
         found = {"query_id": block["vec_id"], "best": _best_lists(block, shard, k)}
         return pa.table(found | {"shard": np.full(len(block), tile[1].as_py())})
 
-    tiles = tiled(queries, "block", blocks, "shard", shards).cogroup(tiled(candidates, "shard", shards, "block", blocks))
+    query_tiles = tiled(queries, "block", blocks, "shard", shards)
+    tiles = query_tiles.cogroup(tiled(candidates, "shard", shards, "block", blocks))
     lists = tiles.applyInArrow(search_tile, f"query_id long, best {BEST}, shard long")
     while shards > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
