@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
@@ -51,8 +51,7 @@ def _cleaned(docs: DataFrame, threshold: float, index: LineIndex) -> DataFrame:
         raise ValueError("The threshold must be above 0.5 and at most 1.")
     docs, bounds = keyed(docs), Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     firsts, postings = index(docs, bounds)
-    postings = written(_joined(postings, postings, _may_be_similar(bounds, "!="), "left_semi"))
-    kept = Lookup(_later_matches(docs, postings, bounds), PLACE).join(firsts, "left_anti")
+    kept = Lookup(_later_matches(docs, written(postings), bounds), PLACE).join(firsts, "left_anti")
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
     lines, removed = F.col("lines"), F.col("removed_lines")
@@ -90,32 +89,22 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> Data
     return settled.table.union(_verified(docs, remaining, bounds))
 
 
-def _joined(postings: DataFrame, others: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
-    return postings.alias("own").join(others.alias("other"), condition, how)
-
-
-def _may_be_similar(bounds: Bounds, order: str) -> Column:
-    """Whether two postings have one signature, places in this ``order``, and pass the three filters.
+def _candidates(postings: DataFrame, others: DataFrame, bounds: Bounds) -> DataFrame:
+    """The place of each posting with that of each earlier one among ``others`` that passes the filters.
 
     Every bit in which the bitmaps differ stands for at least one word that only one of the lines has.
     """
-    overlap = bounds.overlap("own.size", "other.size")
-    own_place, other_place = (", ".join(f"{side}.{name}" for name in PLACE) for side in ("own", "other"))
-    differing = " + ".join(f"bit_count(own.bitmap[{part}] ^ other.bitmap[{part}])" for part in range(BITMAP_LONGS))
-    return F.expr(
-        f"""own.signature = other.signature
-        AND own.size <= other.reach AND other.size <= own.reach
-        AND {differing} <= own.size + other.size - 2 * {overlap}
-        AND ({own_place}) {order} ({other_place})"""
+    differing = " + ".join(f"bit_count(bitmap[{part}] ^ other_bitmap[{part}])" for part in range(BITMAP_LONGS))
+    others = others.select("signature", *(F.col(name).alias(f"other_{name}") for name in DETAILS))
+    return (
+        postings.join(others, "signature")
+        .where("size <= other_reach AND other_size <= reach")
+        .where(f"{differing} <= size + other_size - 2 * {bounds.overlap('size', 'other_size')}")
+        .where(F.struct(OTHER_PLACE) < F.struct(PLACE))
+        .select(*PLACE, *OTHER_PLACE)
     )
 
 
-def _candidates(postings: DataFrame, others: DataFrame, bounds: Bounds) -> DataFrame:
-    """The place of each posting with that of each earlier one among ``others`` that may be similar."""
-    pairs = _joined(postings, others, _may_be_similar(bounds, ">"))
-    return pairs.select(*(f"{side}.{name}" for side in ("own", "other") for name in PLACE)).toDF(*PLACE, *OTHER_PLACE)
-
-
 def _verified(docs: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
     """The later places of the pairs whose words reach the threshold. Only their lines are fetched."""
     pairs = written(pairs)
