@@ -22,6 +22,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             cuts = np.flatnonzero(np.diff(offsets[:-1] // block_bytes)) + 1
             for first, end in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(first, end - first)
+            pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

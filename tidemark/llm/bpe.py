@@ -23,7 +23,7 @@ from tidemark.llm.batches import offsets_of, once_per_worker, text_blocks, utf8
 from tidemark.llm.documents import texts_of
 from tidemark.llm.vocabulary import Vocabulary, read_definition
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 8 * 2**20
 SPANS_AT_ONCE = 2**15
 ASCII_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
 LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"

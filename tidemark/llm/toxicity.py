@@ -160,10 +160,15 @@ class _FeatureSet:
 
 
 def _common_features(blocks: list[pa.Array], min_documents: int) -> np.ndarray:
-    hashes = np.concatenate([_distinct_pairs(*_features(texts)[:2])[1] for texts in blocks])
+    listed = bytearray()
+    for texts in blocks:
+        listed += _distinct_pairs(*_features(texts)[:2])[1].tobytes()
+    hashes = np.frombuffer(listed, np.uint32)
     hashes.sort()
     later = hashes[min_documents - 1 :]
-    return np.unique(later[later == hashes[: len(later)]])
+    is_last_of_enough = later == hashes[: len(later)]
+    is_last_of_enough[:-1] &= later[:-1] != later[1:]
+    return later[is_last_of_enough]
 
 
 def _fit(shard: pa.Table, training: Training) -> pa.Table:
