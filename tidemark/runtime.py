@@ -85,17 +85,17 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "step")
-    with _switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+    with unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting on for a while, unless the session has a value of its own."""
+def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while, unless the session has one of its own."""
     is_free = spark.conf.get(setting, None) is None
     if is_free:
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
