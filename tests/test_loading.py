@@ -206,7 +206,7 @@ def test_a_site_id_that_is_no_whole_number_is_reported_and_never_rounded(spark,
     folder = write_files(tmp_path / "areas", {"north.geojson": collection(*map(site, ["555_A", 12.5, "7", 5e8, None]))})
     loading.load_areas(warehouse, catalog, [folder])
     assert tuples(warehouse.raw_areas.read().dropna(subset="site_id"), "site_id") == [(7,), (500_000_000,)]
-    assert tuples(warehouse.misnumbered_areas.read(), "region", "bad_site_id") == [("north", "12.5"), ("north", "555_A")]
+    assert tuples(warehouse.misnumbered_areas.read(["north"]), "bad_site_id") == [("12.5",), ("555_A",)]
 
 
 def test_an_export_without_a_polygon_layer_is_an_error(spark, tmp_path):

@@ -58,7 +58,8 @@ def test_flags_and_reasons_survive_as_json(spark, warehouse, deliveries):
 
 
 def test_publishing_again_to_the_same_store_sends_nothing(spark, warehouse, data_root):
-    first, second = (records(alerts.publish_anomalies(spark, f"{data_root}/sf0.001", str(warehouse.root))) for _ in "12")
+    data_dir = f"{data_root}/sf0.001"
+    first, second = (records(alerts.publish_anomalies(spark, data_dir, str(warehouse.root))) for _ in range(2))
     assert first == second != []
 
 
@@ -93,7 +94,8 @@ def test_a_stage_reads_what_is_stored_and_changes_only_its_own_region_and_tables
 
 def test_a_release_is_adopted_once_and_a_new_one_at_the_same_path_again(spark, warehouse, catalog, tmp_path):
     warehouse.vessel_flags.replace(apply_rules(Stages(warehouse, catalog).vessel_features()))
-    folder = write_files(tmp_path / "sites", {"sites.geojson": {"features": [square_site(2, 3), square_site("1.5", 0)]}})
+    sites = [square_site(2, 3), square_site("1.5", 0)]
+    folder = write_files(tmp_path / "sites", {"sites.geojson": {"features": sites}})
     with pytest.raises(FileNotFoundError):
         releases.adopt_release(warehouse, catalog, folder)
     assert tuples(releases.adopt_release(warehouse, catalog, folder, plain_export=True)) == [

@@ -49,7 +49,8 @@ def test_the_two_zone_methods_disagree_in_the_arctic(spark):
     staged = staging.stage_areas(frame(spark, [raw_area(1, [box(0, 70, 1, 71)])], schemas.RAW_AREAS))
     rows = [("north", 0.5, lat, name) for lat, name in [(70.5, None), (69.95, "a"), (69.95, "a"), (None, "b")]]
     events = frame(spark, rows, "region string, lon double, lat double, vessel_id string")
-    assert tuples(profiles.zone_method_comparison(events, Zones(areas.buffered_polygons(staged)), MercatorZones(staged))) == [
+    methods = Zones(areas.buffered_polygons(staged)), MercatorZones(staged)
+    assert tuples(profiles.zone_method_comparison(events, *methods)) == [
         ("north", "edge", "outside", 2, 1, 0.5),
         ("north", "inside", "inside", 1, 0, 0.25),
         ("north", "outside", "outside", 1, 1, 0.25),
@@ -62,7 +63,8 @@ def test_extents_count_repeats_and_skip_members_without_a_polygon(spark):
     triangle = '{"type": "Polygon", "coordinates": [[[1, 2], [5, 2], [1, 7], [1, 2]]]}'
     layer = [{"geojson": text, "source_file": file} for text, file in [(triangle, "a-polygons"), (None, "b-polygons")]]
     staged = staging.stage_areas(frame(spark, features, schemas.RAW_AREAS))
-    assert tuples(sites.map_extents(catalog, staged, sites.polygon_layer(frame(spark, layer, schemas.WORLD_SITES)))) == [
+    decoded = sites.polygon_layer(frame(spark, layer, schemas.WORLD_SITES))
+    assert tuples(sites.map_extents(catalog, staged, decoded)) == [
         ("areas", "north", 3, -3, 0, 1, 4),
         ("regions", "all", 2, -10, -10, 180, 79),
         ("sites", "a-polygons", 1, 1, 2, 5, 7),
