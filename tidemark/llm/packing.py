@@ -21,7 +21,10 @@ from tidemark.llm.batches import once_per_worker, text_blocks
 from tidemark.llm.bpe import BLOCK_BYTES, Codec
 from tidemark.llm.documents import texts_of
 from tidemark.llm.vocabulary import read_definition
-from tidemark.runtime import written
+from tidemark.runtime import unless_set, written
+
+# An executor holds several copies of each Arrow batch outside its heap, so a batch should be no more than a block.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ID_BYTES = 4
 COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -69,7 +72,8 @@ def pack(
         yield windows.take_emitted(is_leftover=True)
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in COLUMNS) + ", is_leftover boolean"
-    pieces = written(texts_of(docs).mapInArrow(pack_partition, schema))
+    with unless_set(docs.sparkSession, BATCH_BYTES_SETTING, str(BLOCK_BYTES)):
+        pieces = written(texts_of(docs).mapInArrow(pack_partition, schema))
     return pieces.where("NOT is_leftover").select(COLUMNS).union(_merged(pieces.where("is_leftover"), capacity))
 
 
