@@ -35,9 +35,9 @@ class Training:
     from about ``shard_bytes`` of their text, and from the features that ``min_documents`` of its documents have.
     It passes over them until it has made ``updates`` steps, at most ``max_epochs`` times.
 
-    Each step hides a share ``dropout`` of the features, so that a rare insult is learnt even if a common one always
-    stands beside it. ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's. A model with more than ``max_weights``
-    weights is refused rather than broadcast.
+    Two fits are averaged. One sees whole texts, and learns that a single insult is enough. The other hides a share
+    ``dropout`` of the features in each step, and learns a rare insult even if a common one always stands beside it.
+    ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's. A model with more than ``max_weights`` weights is refused.
     """
 
     max_rows: int = 100_000
@@ -182,12 +182,13 @@ def _fit(shard: pa.Table, training: Training) -> pa.Table:
         rows, columns = known.distinct_in(rows, hashes)
         by_row = np.split(columns.astype(np.int32) + 1, np.searchsorted(rows, np.arange(1, len(texts))))
         examples.update((own.tobytes(), value, next(toxic)) for own, value in zip(by_row, values))
-    weights = _ftrl(sorted(examples), len(features) + 1, training)
+    fits = [_ftrl(sorted(examples), len(features) + 1, training, dropout) for dropout in (0, training.dropout)]
+    weights = np.mean(fits, axis=0)
     kept = np.union1d([0], np.flatnonzero(weights))
     return pa.table({"feature": np.append(INTERCEPT, features.astype(np.int64))[kept], "weight": weights[kept]})
 
 
-def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Training) -> np.ndarray:
+def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Training, dropout: float) -> np.ndarray:
     """Learn from (columns as 32-bit integers, their value, label), one at a time. Column 0 is the intercept."""
     z, root_n = np.zeros(width), np.zeros(width)
 
@@ -201,7 +202,7 @@ def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Traini
         for number in random.permutation(len(examples)):
             packed, value, toxic = examples[number]
             own = np.frombuffer(packed, np.int32)
-            columns = np.concatenate([[0], own[random.random(len(own)) >= training.dropout]])
+            columns = np.concatenate([[0], own[random.random(len(own)) >= dropout]])
             values = np.full(len(columns), value)
             values[0] = 1
             own_z, before = z[columns], root_n[columns]
@@ -209,6 +210,4 @@ def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Traini
             gradient = (_sigmoid(weights @ values) - toxic) * values
             root_n[columns] = after = np.sqrt(before * before + gradient * gradient)
             z[columns] = own_z + gradient - (after - before) / training.alpha * weights
-    weights = weights_of(z, root_n)
-    weights[1:] *= 1 - training.dropout
-    return weights
+    return weights_of(z, root_n)
