@@ -11,6 +11,9 @@ from tidemark.llm import lines, queries, toxicity
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.runtime import written
 
+# The joins before it leave the executors' heaps fully grown, so packing has less memory here than on its own.
+PACKING_BLOCK_BYTES = 2 * 2**20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labels in ``sf_dir`` and drop the documents that the model rejects."""
@@ -29,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and lay their pieces out in sequences."""
-    return queries.packed_pieces(docs)
+    return queries.packed_pieces(docs, block_bytes=PACKING_BLOCK_BYTES)
 
 
 STAGES = [

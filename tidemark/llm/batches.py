@@ -23,6 +23,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
             for first, end in pairwise([0, *cuts, len(batch)]):
                 yield batch.slice(first, end - first)
             pa.default_memory_pool().release_unused()
+    # A worker outlives its task, and would keep what it has freed from the executor's other work.
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,7 @@ def pack(
     capacity: int = 2048,
     open_windows: int = 64,
     max_padding: int = 8,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -54,6 +55,8 @@ def pack(
 
     A document is cut only if it is longer than a sequence, if a window would otherwise be emitted with more than
     ``max_padding`` unused tokens, or when leftovers are merged. Of windows that fit equally, the older is taken.
+
+    ``block_bytes`` of text are encoded at once. Less takes less memory and more time, and changes no result.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding must not be negative.")
@@ -62,7 +65,7 @@ def pack(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(TaskContext.get().partitionId() << PARTITION_SHIFT, capacity, open_windows, max_padding)
-        for block in text_blocks(batches, BLOCK_BYTES):
+        for block in text_blocks(batches, block_bytes):
             encoded = codec().encode(block["text"])
             by_document = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
             for doc_id, ids in zip(block["doc_id"].to_pylist(), by_document):
@@ -72,7 +75,7 @@ def pack(
         yield windows.take_emitted(is_leftover=True)
 
     schema = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in COLUMNS) + ", is_leftover boolean"
-    with unless_set(docs.sparkSession, BATCH_BYTES_SETTING, str(BLOCK_BYTES)):
+    with unless_set(docs.sparkSession, BATCH_BYTES_SETTING, str(block_bytes)):
         pieces = written(texts_of(docs).mapInArrow(pack_partition, schema))
     return pieces.where("NOT is_leftover").select(COLUMNS).union(_merged(pieces.where("is_leftover"), capacity))
 

@@ -60,9 +60,9 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxic
     return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, **options: int) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum of these."""
-    pieces = packing.pack(docs, vocabulary_path(BYTE_VOCABULARY), SEPARATOR_ID, SEQUENCE_TOKENS)
+    pieces = packing.pack(docs, vocabulary_path(BYTE_VOCABULARY), SEPARATOR_ID, SEQUENCE_TOKENS, **options)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
