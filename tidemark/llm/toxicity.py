@@ -26,6 +26,12 @@ PAIR_DISTANCES = (1, 2, 3)
 BLOCK_BYTES = 2**19
 INTERCEPT = -1
 
+# The fit with dropout may add only features that are this many times more often in toxic examples, so it stays sparse.
+SUSPECT_ODDS = 3
+
+# A document's columns as 32-bit integers, the value that they take, and its label.
+Example = tuple[bytes, float, int]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -182,15 +188,24 @@ def _fit(shard: pa.Table, training: Training) -> pa.Table:
         rows, columns = known.distinct_in(rows, hashes)
         by_row = np.split(columns.astype(np.int32) + 1, np.searchsorted(rows, np.arange(1, len(texts))))
         examples.update((own.tobytes(), value, next(toxic)) for own, value in zip(by_row, values))
-    fits = [_ftrl(sorted(examples), len(features) + 1, training, dropout) for dropout in (0, training.dropout)]
-    weights = np.mean(fits, axis=0)
+    examples, width = sorted(examples), len(features) + 1
+    plain = _ftrl(examples, np.ones(width, bool), training, dropout=0)
+    weights = (plain + _ftrl(examples, (plain != 0) | _suspects(examples, width), training, training.dropout)) / 2
     kept = np.union1d([0], np.flatnonzero(weights))
     return pa.table({"feature": np.append(INTERCEPT, features.astype(np.int64))[kept], "weight": weights[kept]})
 
 
-def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Training, dropout: float) -> np.ndarray:
-    """Learn from (columns as 32-bit integers, their value, label), one at a time. Column 0 is the intercept."""
-    z, root_n = np.zeros(width), np.zeros(width)
+def _suspects(examples: list[Example], width: int) -> np.ndarray:
+    """The columns that several toxic examples have, and hardly any clean one."""
+    counts = np.zeros((2, width), np.int32)
+    for packed, _, toxic in examples:
+        counts[toxic, np.frombuffer(packed, np.int32)] += 1
+    return counts[1] >= SUSPECT_ODDS * (counts[0] + 1)
+
+
+def _ftrl(examples: list[Example], usable: np.ndarray, training: Training, dropout: float) -> np.ndarray:
+    """Learn weights for the ``usable`` columns, one example at a time. Column 0 is the intercept."""
+    z, root_n = np.zeros(len(usable)), np.zeros(len(usable))
 
     def weights_of(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         shrunk = np.copysign(np.maximum(np.abs(z) - training.l1, 0), -z)
@@ -202,7 +217,7 @@ def _ftrl(examples: list[tuple[bytes, float, int]], width: int, training: Traini
         for number in random.permutation(len(examples)):
             packed, value, toxic = examples[number]
             own = np.frombuffer(packed, np.int32)
-            columns = np.concatenate([[0], own[random.random(len(own)) >= dropout]])
+            columns = np.concatenate([[0], own[usable[own] & (random.random(len(own)) >= dropout)]])
             values = np.full(len(columns), value)
             values[0] = 1
             own_z, before = z[columns], root_n[columns]
