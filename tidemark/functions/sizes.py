@@ -15,6 +15,10 @@ def row_bytes(schema: T.StructType) -> Column:
     return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *fields]))
 
 
+def _are_numbers(fields: list[T.StructField]) -> bool:
+    return all(isinstance(field.dataType, T.NumericType) for field in fields)
+
+
 def _value_bytes(value: str, kind: T.DataType) -> str:
     match kind:
         case T.StringType() | T.BinaryType():
@@ -23,6 +27,8 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
             content = " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
         case T.ArrayType(elementType=T.NumericType()):
             content = f"{SLOT_BYTES}L * array_size({value})"
+        case T.ArrayType(elementType=T.StructType(fields=fields)) if _are_numbers(fields):
+            content = f"{SLOT_BYTES * (len(fields) + 1)}L * array_size({value})"
         case T.ArrayType():
             content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', kind.elementType)})"
         case T.MapType():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.barrier import computed_once
 from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment, turn_sql
 from tidemark.operators.skew import Lookup, spread
-from tidemark.runtime import checkpointed
+from tidemark.runtime import checkpointed, concurrently
 from tidemark.settings import CELLS_PER_DEGREE
 
 CELL_KEY = ["cell_x", "cell_y", "region"]
@@ -86,8 +86,11 @@ class PolygonGrid:
         self._size = 1 / CELLS_PER_DEGREE.get(polygons.sparkSession)
         sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
         parts = checkpointed(self._cells_and_strips(self._entries(self._sides_by_cell(sides))))
-        self.cells = Lookup(parts.where("strip IS NULL").select(*CELL_KEY, "entries"), CELL_KEY, stored=True)
-        self.strips = Lookup(parts.where("strip IS NOT NULL").select(*STRIP_KEY, "runs"), STRIP_KEY, stored=True)
+        self.cells, self.strips = concurrently(
+            polygons.sparkSession,
+            lambda: Lookup(parts.where("strip IS NULL").select(*CELL_KEY, "entries"), CELL_KEY, stored=True),
+            lambda: Lookup(parts.where("strip IS NOT NULL").select(*STRIP_KEY, "runs"), STRIP_KEY, stored=True),
+        )
 
     def relate(self, points: DataFrame, name: str, y: str = "lat", like: DataFrame | None = None) -> DataFrame:
         """Add the array ``name`` of ``struct<relation, label>`` for the polygons around ``lon`` and ``y``.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizes import ROW_OVERHEAD_BYTES, row_bytes
+from tidemark.functions.sizes import row_bytes
 from tidemark.runtime import checkpointed
 from tidemark.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
@@ -31,9 +31,7 @@ class Lookup:
         """A table that is ``stored`` already is cheap to read again, and gets no checkpoint."""
         self.table, self.keys = table if stored else checkpointed(table), list(keys)
         limit = BROADCAST_BYTES.get(table.sparkSession)
-        # Measuring stops at a number of rows that is certain to be too large.
-        sizes = self.table.select(row_bytes(table.schema).alias("size")).coalesce(1)
-        size = sizes.limit(limit // ROW_OVERHEAD_BYTES + 1).agg(F.sum("size")).collect()[0][0] or 0
+        size = self.table.agg(F.sum(row_bytes(table.schema))).collect()[0][0] or 0
         self.is_empty, self.is_small = size == 0, size <= limit
 
     def join(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
