@@ -62,7 +62,7 @@ class Warehouse:
         self.area_tiles = RegionTable(root / "maps/area_tiles", schemas.AREA_TILES, **BY_ZOOM)
         self.clipped_tiles = RegionTable(root / "maps/clipped_tiles", schemas.CLIPPED_TILES, **BY_ZOOM)
 
-        self.anomaly_log = BatchLog(root / "logs/anomalies", schemas.ANOMALY_LOG)
+        self.anomaly_log = BatchLog(root / "logs/anomalies", schemas.ANOMALY_LOG, routed_by="region")
         self.messages = BatchLog(root / "logs/messages", schemas.MESSAGES)
         self.run_history = BatchLog(root / "logs/run_history", schemas.RUN_HISTORY)
         self.run_progress = root / "logs/run_progress"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -15,6 +16,7 @@ from tidemark.paths import SharedPath
 from tidemark.sinks.frames import conform, no_rows
 
 MERGE_EVERY = 25
+ROUTE = "route_checksum"
 
 # Up to this many keys are sought through Parquet's page index, in pages of this many rows. More are found by a scan.
 SOUGHT_KEYS = 1000
@@ -34,11 +36,14 @@ class BatchLog:
 
     Appending under a name that is already there does nothing, so a retried run or a replayed
     micro-batch repeats no row. Old files are never rewritten, so the log can be read as a stream.
+
+    A log that is ``routed_by`` a text column splits each batch into folders by a checksum of that column, so that
+    a stream can follow one value. The column stays in the files, where null and empty values keep apart.
     """
 
-    def __init__(self, folder: SharedPath, schema: str):
+    def __init__(self, folder: SharedPath, schema: str, routed_by: str | None = None):
         self.folder = folder
-        self._ddl = schema
+        self._ddl, self._routed_by = schema, routed_by
 
     @cached_property
     def schema(self) -> StructType:
@@ -57,8 +62,9 @@ class BatchLog:
         """Store ``rows`` as ``batch`` unless that is stored already. Without a name it takes the next number."""
         target = self._batch_folder(len(self.batches()) if batch is None else batch)
         if not target.exists():
-            draft = target.draft()
-            conform(rows, self.schema).write.options(**options).parquet(str(draft))
+            draft, routes = target.draft(), {ROUTE: F.crc32(self._routed_by)} if self._routed_by else {}
+            writer = conform(rows, self.schema).withColumns(routes).write.partitionBy(*routes)
+            writer.options(**options).parquet(str(draft))
             draft.publish_as(target)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -73,12 +79,17 @@ class BatchLog:
     def _load(self, folders: Sequence[SharedPath]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self._ddl}, batch string"
         reader = spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*map(str, folders)) if folders else no_rows(spark, schema)
+        return reader.parquet(*map(str, folders)).drop(ROUTE) if folders else no_rows(spark, schema)
 
-    def stream(self) -> DataFrame:
-        """The log as a stream of whole batches, from its first row on."""
+    def stream(self, only: str | None = None) -> DataFrame:
+        """The log as a stream of whole batches, from its first row on, optionally ``only`` one value's route."""
         reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(str(self.folder.make_folder()))
+        if only is None:
+            return reader.parquet(str(self.folder.make_folder()))
+        if not self._routed_by:
+            raise ValueError("Only a log that is routed by a column can be streamed for one of its values.")
+        route = f"{self.folder.make_folder()}/batch=*/{ROUTE}={zlib.crc32(only.encode())}"
+        return reader.parquet(route).where(F.col(self._routed_by) == only)
 
     def _batch_folder(self, batch: int | str) -> SharedPath:
         return self.folder / f"batch={batch_name(batch)}"
