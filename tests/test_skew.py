@@ -23,7 +23,7 @@ def test_a_lookup_joins_like_a_plain_join(spark, at_either_size, how):
 
 @pytest.mark.parametrize("key", ["hot", None])
 def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_not_broadcast(spark, as_if_large, key):
-    facts = frame(spark, [(key,)] * 400, "key string")
+    facts = frame(spark, [(key,)] * 400, "key string").repartition(8)
     lookup = Lookup(frame(spark, [("hot", 1)], "key string, v int"), ["key"])
     per_task = tuples(lookup.join(facts, "left").groupBy(F.spark_partition_id()).count(), "count")
     assert not lookup.is_small
