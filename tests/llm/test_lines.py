@@ -47,6 +47,7 @@ def test_removed_lines_equal_brute_force(spark, request, monkeypatch, index, thr
     if is_large:
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr("tidemark.llm.line_index_arrow.WORDS_PER_BUCKET", 1000)
+        monkeypatch.setattr("tidemark.llm.line_index.USUAL_CLASS_WORDS", 1)
     texts = related_lines(threshold + is_large)
     found = dedupe_lines(documents(spark, texts), threshold, index).collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, threshold)

@@ -14,6 +14,9 @@ from tidemark.runtime import written
 CLASS_SHIFT, POSITION_SHIFT = 44, 32
 WORD_MASK = 2**POSITION_SHIFT - 1
 
+# Hardly any class of a prefix has more words. Only for one that has are all earlier marks searched.
+USUAL_CLASS_WORDS = 16
+
 LOAD_BUCKETS_PER_TASK = 32
 
 
@@ -64,10 +67,22 @@ def _prefixes(firsts: DataFrame, bounds: Bounds) -> DataFrame:
         shiftleft(shiftright(word, 28) & (classes - 1), {CLASS_SHIFT})
         | shiftleft(bigint(least(position, {LAST_POSITION})), {POSITION_SHIFT}) | (word & {WORD_MASK})"""
     marks = f"transform(slice(rarest, 1, int({lacking} + classes + 1)), (word, position) -> coalesce({mark}, 0L))"
+    copies = firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
+    return copies.selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
+
+
+def _entries(prefixes: DataFrame) -> DataFrame:
+    """``line_id``, ``size`` and an ``entry`` for each two words of one class in a prefix."""
+    in_large_class = f"shiftright(mark ^ get(marks, number - {USUAL_CLASS_WORDS}), {CLASS_SHIFT}) = 0"
+    own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
+    pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
+    lacked = f"greatest((shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION}) - classes, 0)"
     return (
-        firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
-        .selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
-        .withColumn("mark_classes", F.expr(f"transform(marks, mark -> shiftright(mark, {CLASS_SHIFT}))"))
+        prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
+        .withColumn("skipped", F.expr(f"if({in_large_class}, 0, greatest(number - {USUAL_CLASS_WORDS}, 0))"))
+        .withColumn("partner", F.expr("explode(slice(marks, skipped + 1, number - skipped))"))
+        .where(f"shiftright(mark ^ partner, {CLASS_SHIFT}) = 0")
+        .selectExpr("line_id", "size", f"shiftleft({pair}, {POSITION_BITS}) | {lacked} AS entry")
     )
 
 
@@ -77,15 +92,7 @@ def _shared_signatures(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
     Nearly all signatures occur once, and a single narrow shuffle drops these. Hash buckets that are crowded
     enough to hold a hot signature go round that shuffle and are kept whole.
     """
-    own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
-    pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
-    lacked = f"greatest((shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION}) - classes, 0)"
-    entries = (
-        prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
-        .withColumn("class_start", F.expr(f"int(array_position(mark_classes, shiftright(mark, {CLASS_SHIFT})))"))
-        .withColumn("partner", F.expr("explode(slice(marks, class_start, number + 1 - class_start))"))
-        .selectExpr("line_id", "size", f"shiftleft({pair}, {POSITION_BITS}) | {lacked} AS entry")
-    )
+    entries = _entries(prefixes)
     signature, reach = F.shiftright("entry", POSITION_BITS), F.expr(bounds.reach("size", f"(entry & {LAST_POSITION})"))
     buckets = LOAD_BUCKETS_PER_TASK * task_count(prefixes)
     bucket = F.pmod(signature, F.lit(buckets))
