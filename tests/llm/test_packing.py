@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import awkward_texts, documents, prose
@@ -51,6 +52,15 @@ def test_documents_go_to_the_best_fit_and_the_fullest_window_makes_room(spark):
     assert places == {0: (0, 0), 1: (1, 0), 2: (1, 7), 3: (FIRST_MERGED, 0), 4: (0, 6)}
 
 
+def test_leftovers_merged_by_several_tasks_fill_every_sequence_but_one(spark, as_if_large):
+    tokens = {doc_id: doc_id % 9 + 1 for doc_id in range(100)}
+    docs = documents(spark, [" a" * (length - 1) for length in tokens.values()]).repartition(6)
+    pieces = packed(docs, capacity=50).withColumn("task", F.spark_partition_id()).collect()
+    assert len({piece.task for piece in pieces if piece.sequence_id & FIRST_MERGED}) > 1
+    assert set(sorted(fills_of(pieces).values())[1:]) == {50}
+    assert Counter(piece.doc_id for piece in pieces for _ in ids_of(piece)) == tokens
+
+
 def test_repeated_rows_and_null_ids_are_all_packed_and_padded(spark):
     (sequence,) = sequences(packed(documents(spark, [(7, "a"), (7, "a"), (None, "a")]), capacity=8), 0, 8).collect()
     assert (sequence.n_tokens, ids_of(sequence)) == (6, [64, 1, 64, 1, 64, 1, 0, 0])

@@ -14,13 +14,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import once_per_worker, text_blocks
 from tidemark.llm.bpe import BLOCK_BYTES, Codec
 from tidemark.llm.documents import texts_of
 from tidemark.llm.vocabulary import read_definition
+from tidemark.operators.skew import Timelines
 from tidemark.runtime import unless_set, written
 
 # An executor holds several copies of each Arrow batch outside its heap, so a batch should be no more than a block.
@@ -32,7 +33,6 @@ COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "off
 # A sequence's id is its partition in the upper half and a counter in the lower. Merged ones count from FIRST_MERGED.
 PARTITION_SHIFT = 32
 FIRST_MERGED = 2**31
-PARTITIONS_PER_MERGE = 256
 
 # A piece's doc_id, start, length, ids and doc_tokens.
 Piece = tuple[int | None, int, int, bytes, int]
@@ -89,11 +89,14 @@ def sequences(pieces: DataFrame, padding_id: int, capacity: int = 2048) -> DataF
 
 
 def _merged(leftovers: DataFrame, capacity: int) -> DataFrame:
-    """Lay the open windows of a bounded number of partitions end to end, and cut full sequences from them."""
-    first_id = F.col("sequence_id") - F.col("sequence_id") % (PARTITIONS_PER_MERGE << PARTITION_SHIFT)
-    end = F.sum("length").over(Window.partitionBy(first_id).orderBy("sequence_id", "offset"))
+    """Lay the open windows of all partitions end to end, and cut sequences from them. Only the last is not full.
+
+    A piece's place on that tape is a running sum, which is computed in slices, so no task sees all leftovers.
+    """
+    tape = Timelines(leftovers.withColumn("first_id", F.lit(FIRST_MERGED)), ["first_id"], ["sequence_id", "offset"])
+    tape.add_running("end", "sum", "length")
     return (
-        leftovers.withColumns({"first_id": first_id + FIRST_MERGED, "begin": end - F.col("length")})
+        tape.rows.withColumn("begin", F.col("end") - F.col("length"))
         .withColumn("number", F.expr(f"explode(sequence(begin div {capacity}, (begin + length - 1) div {capacity}))"))
         .withColumn("skipped", F.expr(f"greatest(number * {capacity} - begin, 0)"))
         .withColumn("taken", F.expr(f"least((number + 1) * {capacity} - begin, length) - skipped"))
