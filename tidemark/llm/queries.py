@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, extraction, fingerprints, lines, packing, search, token_counts, toxicity, urls
+from tidemark.llm import (
+    bpe,
+    extraction,
+    fingerprints,
+    lines,
+    packing,
+    search,
+    token_counts,
+    toxicity,
+    urls,
+    vector_codes,
+)
+from tidemark.llm.divergence import DivergenceAudit
 from tidemark.llm.jaccard import JaccardJoin
 from tidemark.llm.line_index_arrow import arrow_index
+from tidemark.llm.mixing import Mix, Recipe
 from tidemark.llm.vocabulary import vocabulary_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 1
+CODED_SCALE = 4096
+MIX_RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -39,6 +56,41 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+# What audit_source_divergence computes, term by term in DuckDB.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), counts AS (
+    SELECT lang, source, term, count(*) AS uses, count(DISTINCT doc) AS docs
+    FROM (SELECT *, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs)
+    GROUP BY ALL
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(uses) + 1) // sum(sum(uses) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts GROUP BY lang, term HAVING sum(docs) >= 3
+), occurring AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, uses, q,
+           1 + 1000000000::HUGEINT * (coalesce(uses, 0) + 1)
+               // sum(coalesce(uses, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM occurring JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+), items AS (
+    SELECT g.lang, g.source, 'pair' AS part, h.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // b.p), 0) AS value
+    FROM occurring g JOIN occurring h ON g.lang = h.lang AND g.source != h.source
+    LEFT JOIN (shares a JOIN shares b USING (lang, term)) ON (a.lang, a.source, b.source) = (g.lang, g.source, h.source)
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder ``<data_dir>/<name>.parquet``."""
@@ -138,3 +190,23 @@ def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: how far every other source is from it, and its 200 most overused terms."""
+    audit = DivergenceAudit(read_table(spark, data_dir, "documents"))
+    pairs = audit.source_pairs().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(audit.distinctive_terms(200).selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code of eight indexes, what is lost by it, and a digest of the codebooks."""
+    vector = search.quantized(F.col("embedding"), CODED_SCALE).alias("vector")
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings").select("vec_id", "label", vector))
+    digest = F.lit(hashlib.sha256(books.as_text().encode()).hexdigest()).alias("codebooks_sha256")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix of ``MIX_RECIPE`` takes from every document, beside its source's size and target."""
+    return Mix(read_table(spark, data_dir, "documents"), MIX_RECIPE).documents()
