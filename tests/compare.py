@@ -70,3 +70,11 @@ def _same(found, wanted):
     if isinstance(found, list):
         return len(found) == len(wanted) and all(map(_same, found, wanted))
     return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-9) if isinstance(found, float) else found == wanted
+
+
+def scanned(rows, metric="numOutputRows", column=None):
+    """Run a frame without adaptive execution, and add up a metric of its file scans, or of those with a ``column``."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.metrics().contains("numFiles")]
+    return sum(scan.metrics().apply(metric).value() for scan in scans if (column or "") in scan.schema().toDDL())

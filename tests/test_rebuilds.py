@@ -88,7 +88,8 @@ def test_a_stage_reads_what_is_stored_and_changes_only_its_own_region_and_tables
     south, before = folders_of(warehouse, ["south"]), folders_of(warehouse, ["north"])
     north.transform()
     changed = {name: now for name, now in folders_of(warehouse, ["north"]).items() if now != before[name]}
-    assert changed.pop("buffered_areas") and changed == {"classified_events": [], "vessel_mart": []}
+    assert all(map(changed.pop, ["buffered_areas", "area_cells", "area_strips"]))
+    assert changed == {"classified_events": [], "vessel_mart": []}
     assert folders_of(warehouse, ["south"]) == south
 
 

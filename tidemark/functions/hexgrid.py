@@ -10,6 +10,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions import curve
+
 EARTH_RADIUS_KM = 6371
 
 # A cell covers this much at the default resolution, and a seventh as much at each finer one.
@@ -22,6 +24,11 @@ CORNERS = ((0, 1), (-0.5, 0.5), (-0.5, -0.5), (0, -1), (0.5, -0.5), (0.5, 0.5))
 # One of each opposite pair of steps to a neighbouring cell.
 NEIGHBOUR_STEPS = ((1, 0), (0, 1), (1, -1))
 
+_Q, _R = (f"bigint(substring_index(cell_id, ':', {end}))" for end in (1, -1))
+
+# Where the cell ``cell_id`` lies on a Z-order curve through the grid's rows and upright columns.
+CURVE_PLACE = curve.place_sql(f"{_Q} + shiftright({_R}, 1)", _R)
+
 _WIDTH_KM = f"(side_km * {math.sqrt(3)}D)"
 
 
@@ -59,7 +66,7 @@ def cell_id(q: str = "q", r: str = "r") -> Column:
 
 def cell_of_id() -> dict[str, Column]:
     """``q`` and ``r`` from the ``cell_id`` column."""
-    return {axis: F.expr(f"bigint(substring_index(cell_id, ':', {end}))") for axis, end in (("q", 1), ("r", -1))}
+    return {"q": F.expr(_Q), "r": F.expr(_R)}
 
 
 def centre(rounded: bool = True) -> dict[str, Column]:

@@ -1,7 +1,8 @@
 """Connected components and hop counts over undirected links.
 
 Links have the columns ``node`` and ``other``, of any one type. Both searches are loops of joins. Each step is
-written as a table, so that neither the plan nor its size estimate grows from step to step.
+written as a table, so that neither the plan nor its size estimate grows from step to step. A search leaves no files
+but those of its result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import Lookup
-from tidemark.runtime import new_folder, written
+from tidemark.own_files import Job
+from tidemark.runtime import kept, new_folder, release, written
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -33,16 +35,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     That removes a constant share of the nodes, so the steps grow with the logarithm of the graph's
     size however long its chains are (Boegeholz, Brand and Todor, 2020).
     """
-    links = written(links.select("node", "other"))
+    with Job():
+        return kept(_merged_until_apart(written(links.select("node", "other"))))
+
+
+def _merged_until_apart(links: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     while not links.isEmpty():
         own, offered = (f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS node)" for end in ("node", "other"))
         leaders = both_ways(links).groupBy("node").agg(F.expr(f"min(least({own}, {offered})).node AS leader"))
         merges.append(Lookup(leaders, ["node"]))
         one_end_merged = merges[-1].join(links).selectExpr("other AS node", "leader AS other")
-        links = written(distinct_links(merges[-1].join(one_end_merged).selectExpr("leader AS node", "other")))
+        merged = written(distinct_links(merges[-1].join(one_end_merged).selectExpr("leader AS node", "other")))
+        release(links)
+        links = merged
 
-    labels = (merges.pop().table if merges else links).toDF("node", "component")
+    labels = written((merges.pop().table if merges else links).toDF("node", "component"))
     for merge in reversed(merges):
         followers = merge.table.selectExpr("node AS follower", "leader AS node")
         labelled = Lookup(labels, ["node"], stored=True).join(followers, "left")
@@ -59,8 +67,14 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     folder = new_folder(spark, "hops")
-    links = both_ways(written(links.select("node", "other")))
     frontier = written(sources.select("node").distinct().selectExpr("node", "node AS source"), f"{folder}/hops=0")
+    with Job():
+        _write_frontiers(both_ways(written(links.select("node", "other"))), frontier, folder)
+    schema = frontier.withColumn("hops", F.lit(0)).schema
+    return spark.read.schema(schema).parquet(folder).select("node", "hops", "source")
+
+
+def _write_frontiers(links: DataFrame, frontier: DataFrame, folder: str) -> None:
     previous = frontier
     for hops in count(1):
         lookup = Lookup(frontier, ["node"], stored=True)
@@ -70,5 +84,3 @@ def hops_from(links: DataFrame, sources: DataFrame) -> DataFrame:
         known = frontier.union(previous).withColumn("known", F.lit(True))
         best = offers.union(known).groupBy("node").agg(F.min("source").alias("source"), F.max("known").alias("known"))
         previous, frontier = frontier, written(best.where("NOT known").drop("known"), f"{folder}/hops={hops}")
-    schema = frontier.withColumn("hops", F.lit(0)).schema
-    return spark.read.schema(schema).parquet(folder).select("node", "hops", "source")

@@ -3,24 +3,24 @@
 Polygons are broken into sides and each cell keeps only the sides that can decide a point in it.
 A point is looked up by its own cell, so it is never paired with far-away areas, and a cell that is
 wholly inside a polygon or wholly within reach of it needs no geometry at all. Cells deep inside are
-kept as runs, so a polygon costs about as much as its outline is long, and the work per point does not
-depend on its size. The join leaves one row per point and also works on streams.
+kept as runs, so a polygon costs about as much as its outline is long. Cells with much detail are
+subdivided, so the work per point is bounded. The join leaves one row per point and also works on streams.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once
-from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment, turn_sql
+from tidemark.functions.geometry import distance_sql, segment, turn_sql
+from tidemark.functions.sizes import row_bytes
+from tidemark.operators import quadtree
+from tidemark.operators.cells import CELL_KEY, ENTRY_KEY, SLACK, Square, cell_sql, polygon_sides, with_cell
 from tidemark.operators.skew import Lookup, spread
-from tidemark.runtime import checkpointed, concurrently
-from tidemark.settings import CELLS_PER_DEGREE
-
-CELL_KEY = ["cell_x", "cell_y", "region"]
+from tidemark.own_files import Job
+from tidemark.runtime import checkpointed, kept, written
+from tidemark.settings import CELLS_PER_DEGREE, SIDES_PER_CELL
 
 # Runs of interior cells are looked up by strip, a stretch of 2 ** STRIP_BITS cells of one row.
 STRIP_KEY = ["strip", "cell_y", "region"]
@@ -29,68 +29,16 @@ STRIP_BITS = 8
 # How a polygon relates to a point, closest first.
 HOLDS, REACHES, MISSES = 1, 2, 3
 
-# Sides reach this much further when they are assigned to cells, which covers rounding errors.
-SLACK = 1e-9
-
-# No point lies further out than this, also after projection, so wild coordinates cost no cells.
-WORLD_LIMIT = 360
-
-
-def cell_sql(coordinate: str, size: float | str) -> str:
-    """The number of the row or column of cells that holds a coordinate."""
-    return f"int(floor(least(greatest({coordinate}, -{WORLD_LIMIT}D), {WORLD_LIMIT}D) / double({size})))"
-
-
-def with_cell(points: DataFrame, size: float, y: str = "lat") -> DataFrame:
-    """Add each point's ``cell_x`` and ``cell_y``. A point that is not located is in no cell."""
-    return points.selectExpr(
-        "*", f"if({IS_LOCATED}, {cell_sql('lon', size)}, NULL) AS cell_x", f"{cell_sql(y, size)} AS cell_y"
-    )
-
 
-def polygon_sides(polygons: DataFrame) -> DataFrame:
-    """Replace ``rings`` by one row per side, from ``(x1, y1)`` up to ``(x2, y2)``."""
-    kept = [name for name in polygons.columns if name != "rings"]
-    pairs = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
-    return (
-        polygons.selectExpr(*kept, "explode_outer(rings) AS ring")
-        .selectExpr(*kept, f"inline({pairs}) AS (a, b)")
-        .selectExpr(
-            *kept,
-            "if(a.y <= b.y, a.x, b.x) AS x1",
-            "least(a.y, b.y) AS y1",
-            "if(a.y <= b.y, b.x, a.x) AS x2",
-            "greatest(a.y, b.y) AS y2",
-        )
-    )
-
-
-class PolygonGrid:
-    """Polygons prepared for finding those that hold a point or pass within their own ``radius`` of it.
-
-    Holding follows the even-odd rule, and a point on an outline is not held. The rule counts the
-    sides that a ray going east from the point crosses. The sides that touch the point's cell, its
-    ``outline``, are tested one by one. For all sides further east, the cell stores whether their
-    number is ``odd`` along its southern border, and the latitudes (``flips``) at which that changes,
-    which is where the outline leaves the cell eastwards.
+class Grid:
+    """Two lookups that find the polygons which hold a point or pass within their own ``radius`` of it.
 
-    A cell is either ``in_reach`` as a whole, or lists the sides that reach part of it as its ``fringe``.
+    ``cells`` has the ``entries`` of each cell of this ``size``, as :mod:`tidemark.operators.cells` describes them, or
+    of each ``leaf`` of a subdivided one. ``strips`` has the ``runs`` of interior cells. An outline holds no point.
     """
 
-    def __init__(self, polygons: DataFrame, label: str = "mpa_id", filled: bool = True):
-        """``polygons`` has ``rings``, ``radius`` and a ``polygon_id`` that is unique per ``region`` and ``label``.
-
-        Polygons that are not ``filled`` are mere outlines, which hold nothing.
-        """
-        self._filled = filled
-        self._size = 1 / CELLS_PER_DEGREE.get(polygons.sparkSession)
-        sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
-        parts = checkpointed(self._cells_and_strips(self._entries(self._sides_by_cell(sides))))
-        self.cells, self.strips = concurrently(
-            polygons.sparkSession,
-            lambda: Lookup(parts.where("strip IS NULL").select(*CELL_KEY, "entries"), CELL_KEY, stored=True),
-            lambda: Lookup(parts.where("strip IS NOT NULL").select(*STRIP_KEY, "runs"), STRIP_KEY, stored=True),
-        )
+    def __init__(self, cells: Lookup, strips: Lookup, size: float):
+        self.cells, self.strips, self.size = cells, strips, size
 
     def relate(self, points: DataFrame, name: str, y: str = "lat", like: DataFrame | None = None) -> DataFrame:
         """Add the array ``name`` of ``struct<relation, label>`` for the polygons around ``lon`` and ``y``.
@@ -115,89 +63,111 @@ class PolygonGrid:
         around = f"""
             transform(filter(runs, r -> r.after_x < cell_x AND cell_x < r.next_x),
                       r -> named_struct('relation', {HOLDS}, 'label', r.label))"""
+        in_leaf = f"""
+            leaf IS NULL OR lon >= leaf.west AND lon < leaf.west + leaf.size
+                            AND {y} >= leaf.south AND {y} < leaf.south + leaf.size"""
 
         def placed(rows: DataFrame) -> DataFrame:
-            return with_cell(rows, self._size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
+            return with_cell(rows, self.size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
 
-        like = None if like is None else placed(like)
-        in_cells = self.cells.join(placed(points), "left", like).withColumn("entries", F.expr(near))
+        points_in_cells, like = placed(points), placed(points if like is None else like)
+        in_cells = self.cells.join(points_in_cells, "left", like, F.expr(in_leaf)).withColumn("entries", F.expr(near))
         found = F.expr(f"concat(coalesce(entries, array()), coalesce({around}, array()))")
         return self.strips.join(in_cells, "left", like).select(*points.columns, computed_once(found).alias(name))
 
+
+class PolygonGrid(Grid):
+    """A grid that is built from polygons."""
+
+    def __init__(self, polygons: DataFrame, label: str = "mpa_id", filled: bool = True, size: float | None = None):
+        """``polygons`` has ``rings``, ``radius`` and a ``polygon_id`` that is unique per ``region`` and ``label``.
+
+        Polygons that are not ``filled`` are mere outlines, which hold nothing.
+        """
+        self._square = Square(size or 1 / CELLS_PER_DEGREE.get(polygons.sparkSession))
+        self._filled, self._most_sides = filled, SIDES_PER_CELL.get(polygons.sparkSession)
+        sides = polygon_sides(polygons.selectExpr("region", f"{label} AS label", "polygon_id", "radius", "rings"))
+        sides_by_cell = self._weighed(self._sides_by_cell(sides))
+        parts = checkpointed(self._cells_and_strips(self._entries(sides_by_cell)))
+
+        no_leaf = "CAST(NULL AS struct<west: double, south: double, size: double>) AS leaf"
+        cells = parts.where("size(entries) > 0").selectExpr(*CELL_KEY, no_leaf, "entries")
+        strips = parts.where("strip IS NOT NULL").select(*STRIP_KEY, "runs")
+        cell_bytes, strip_bytes, dense_cells = parts.agg(
+            F.sum(F.when(F.isnull("strip"), row_bytes(cells.drop("leaf").schema))),
+            F.sum(F.when(F.isnotnull("strip"), row_bytes(strips.schema))),
+            F.count_if(F.size("dense") > 0),
+        ).collect()[0]
+        if dense_cells:
+            by_cell = Lookup(cells.union(self._leaves(parts, sides_by_cell)), CELL_KEY, stored=True)
+        else:
+            by_cell = Lookup(cells, CELL_KEY, stored=True, size=cell_bytes or 0)
+        super().__init__(by_cell, Lookup(strips, STRIP_KEY, stored=True, size=strip_bytes or 0), self._square.size)
+
     def _sides_by_cell(self, sides: DataFrame) -> DataFrame:
-        """Repeat each side for the cells that it may reach, with its ``gap`` to their centre.
+        """Repeat each side for the cells that it touches or may reach, with its ``gap`` to their centre.
 
         The side is cut to each row of cells first, so a long diagonal costs its length and not its
         envelope. Rows of cells are the unit of work from here on, so this is the only shuffle.
         """
-        size = self._size
-
-        def columns_within(margin: str) -> tuple[str, str]:
-            borders = {0: f"cell_y * {size}D - {margin}", 1: f"(cell_y + 1) * {size}D + {margin}"}
-            shares = (f"if(y1 = y2, {end}, ({y} - y1) / (y2 - y1))" for end, y in borders.items())
-            ends = ", ".join(f"x1 + (x2 - x1) * least(greatest({share}, 0D), 1D)" for share in shares)
-            return cell_sql(f"least({ends}) - {margin}", size), cell_sql(f"greatest({ends}) + {margin}", size)
-
-        reach = f"(radius + {SLACK}D)"
-        rows = f"sequence({cell_sql(f'y1 - {reach}', size)}, {cell_sql(f'y2 + {reach}', size)})"
-        in_row = f"{self._filled} AND y2 >= cell_y * {size}D AND y1 <= (cell_y + 1) * {size}D"
-        first_touched, last_touched = columns_within(f"{SLACK}D")
+        square, reach = self._square, f"(radius + {SLACK}D)"
+        rows = f"sequence({cell_sql(f'y1 - {reach}', square.size)}, {cell_sql(f'y2 + {reach}', square.size)})"
+        in_row, (first_touched, last_touched) = f"{self._filled} AND {square.meets_row}", square.columns_within()
         return (
             spread(sides.selectExpr("*", f"explode({rows}) AS cell_y"), "cell_y", "region")
             .withColumn("side", segment())
             .selectExpr("*", f"if({in_row}, {first_touched}, NULL) AS first_x", f"{last_touched} AS last_x")
-            .selectExpr("*", f"explode(sequence({', '.join(columns_within(reach))})) AS cell_x")
-            .selectExpr(
-                "*",
-                "cell_x >= first_x AND cell_x <= last_x AS touches",
-                f"{distance_sql(f'(cell_x + 0.5D) * {size}D', f'(cell_y + 0.5D) * {size}D', 'side')} AS gap",
-            )
+            .selectExpr("*", f"explode(sequence({', '.join(square.columns_within(reach))})) AS cell_x")
+            .selectExpr("*", "(cell_x >= first_x AND cell_x <= last_x) IS TRUE AS touches", f"{square.gap} AS gap")
+            .where(f"touches OR gap - {square.to_corner} <= radius")
         )
 
+    def _weighed(self, sides_by_cell: DataFrame) -> DataFrame:
+        """Add whether the cell is ``in_reach`` of the side's polygon, and whether it ``is_dense``."""
+        least_gap = f"min(gap) OVER (PARTITION BY {', '.join(ENTRY_KEY)})"
+        sides = f"sum(int(touches) + int(NOT in_reach)) OVER (PARTITION BY {', '.join(CELL_KEY)})"
+        with_reach = sides_by_cell.selectExpr("*", f"{least_gap} + {self._square.to_corner} < radius AS in_reach")
+        return with_reach.selectExpr("*", f"{sides} > {self._most_sides} AS is_dense")
+
     def _entries(self, sides_by_cell: DataFrame) -> DataFrame:
-        """One row per polygon and cell that its outline touches or reaches."""
-        south, east = f"cell_y * {self._size}D", f"(cell_x + 1) * {self._size}D"
-        to_corner = f"{self._size / math.sqrt(2) + SLACK}D"
-        flips = (f"filter(outline, s -> s.x{end} >= {east} AND s.y{end} > {south}).y{end}" for end in (1, 2))
+        """One row per polygon and cell that its outline touches or reaches. Those of a dense cell list no sides."""
         from_east = "OVER (PARTITION BY polygon_id, cell_y, region, label ORDER BY cell_x DESC)"
         return (
-            sides_by_cell.where(f"touches OR gap - {to_corner} <= radius")
-            .groupBy("polygon_id", *CELL_KEY, "label", "radius")
+            sides_by_cell.groupBy(*ENTRY_KEY, "radius", "in_reach", "is_dense")
             .agg(
-                F.expr("collect_list(if(touches, struct(x1, y1, x2, y2), NULL)) AS outline"),
-                F.expr(f"count_if(cell_x = first_x AND y1 <= {south} AND y2 > {south}) AS crossings"),
-                F.expr(f"min(gap) + {to_corner} < radius AS in_reach"),
-                F.expr("collect_list(side) AS fringe"),
+                F.expr("collect_list(if(touches AND NOT is_dense, struct(x1, y1, x2, y2), NULL)) AS outline"),
+                F.expr(f"count_if(cell_x = first_x AND {self._square.crosses_south}) AS crossings"),
+                F.expr("collect_list(if(in_reach OR is_dense, NULL, side)) AS fringe"),
             )
             .selectExpr(
-                "*",
-                f"concat({', '.join(flips)}) AS flips",
-                f"(sum(crossings) {from_east} - crossings) % 2 = 1 AS odd",
-                f"lag(cell_x) {from_east} AS next_x",
+                "*", f"(sum(crossings) {from_east} - crossings) % 2 = 1 AS odd", f"lag(cell_x) {from_east} AS next_x"
             )
         )
 
-    @staticmethod
-    def _cells_and_strips(entries: DataFrame) -> DataFrame:
-        """Rows of a cell with its ``entries``, and rows of a ``strip`` with the ``runs`` of interior cells in it.
-
-        The fringe is dropped wherever no point can need it.
-        """
+    def _cells_and_strips(self, entries: DataFrame) -> DataFrame:
+        """Rows of a cell with its ``entries`` or ``dense`` polygons, and of a ``strip`` with its interior ``runs``."""
         strips = f"sequence(shiftright(cell_x + 1, {STRIP_BITS}), shiftright(next_x - 1, {STRIP_BITS}))"
         parts = f"concat(array(int(NULL)), if(odd AND next_x > cell_x + 1, {strips}, array()))"
-        fringe = "if(in_reach OR odd AND size(outline) = 0, array(), fringe) AS fringe"
-        entry = f"struct(label, odd, flips, outline, in_reach, radius, {fringe})"
+        state = "struct(polygon_id, label, radius, odd, in_reach)"
         return (
             entries.selectExpr("*", f"explode({parts}) AS strip")
             .groupBy("cell_y", "region", "strip", F.expr("if(strip IS NULL, cell_x, NULL) AS own_x"))
             .agg(
-                F.expr(f"collect_list(if(strip IS NULL, {entry}, NULL)) AS entries"),
+                F.expr(f"collect_list(if(strip IS NULL AND NOT is_dense, {self._square.entry()}, NULL)) AS entries"),
+                F.expr(f"collect_list(if(strip IS NULL AND is_dense, {state}, NULL)) AS dense"),
                 F.expr("collect_list(if(strip IS NULL, NULL, struct(label, cell_x AS after_x, next_x))) AS runs"),
             )
             .withColumnRenamed("own_x", "cell_x")
         )
 
+    def _leaves(self, parts: DataFrame, sides_by_cell: DataFrame) -> DataFrame:
+        sides = sides_by_cell.withColumn("reaches", ~F.col("in_reach")).where("is_dense AND (touches OR reaches)")
+        nodes = parts.selectExpr(*CELL_KEY, "inline(dense)").unionByName(sides.drop("in_reach"), True)
+        with Job():
+            dense = nodes.select(quadtree.NODE_COLUMNS).fillna(False)
+            return kept(written(quadtree.leaves(dense, self._square.size, self._most_sides)))
+
 
 def labels_sql(relations: str, at_most: int) -> str:
-    """The distinct labels in a result of :meth:`PolygonGrid.relate` with a relation as close as ``at_most``."""
+    """The distinct labels in a result of :meth:`Grid.relate` with a relation as close as ``at_most``."""
     return f"coalesce(array_distinct(filter({relations}, found -> found.relation <= {at_most}).label), array())"

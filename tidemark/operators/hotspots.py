@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import hexgrid
+from tidemark.functions import curve, hexgrid
 from tidemark.functions.geometry import IS_LOCATED
 from tidemark.operators.graph import connected_components
 from tidemark.operators.skew import Lookup
@@ -66,6 +67,14 @@ def with_geometry(cells: DataFrame, grids: DataFrame, rounded_centre: bool = Tru
     )
 
 
+def curve_runs(grid: DataFrame, box: Sequence[float]) -> list[tuple[int, int]]:
+    """Runs of ``hexgrid.CURVE_PLACE`` that hold every cell of one region's grid whose centre lies in a box."""
+    corners = grid.select("*", F.stack(F.lit(2), *(F.lit(float(bound)) for bound in box)).alias("lon", "lat"))
+    south_west, north_east = sorted(corners.select(*hexgrid.grid_position().values()).collect())
+    columns, rows = (range(math.floor(low) - 1, math.ceil(high) + 2) for low, high in zip(south_west, north_east))
+    return curve.covering_runs(columns, rows)
+
+
 def cluster_hotspots(hotspots: DataFrame, hot_factor: float = HOT_FACTOR) -> DataFrame:
     """Merge neighbouring cells that are ``hot_factor`` times as busy as their region's mean.
 

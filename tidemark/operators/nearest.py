@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import IS_LOCATED, distance_sql, segment
-from tidemark.operators.grid import CELL_KEY, polygon_sides, with_cell
+from tidemark.operators.cells import CELL_KEY, polygon_sides, with_cell
 from tidemark.operators.skew import Lookup, spread
 from tidemark.operators.zones import Zones
 from tidemark.runtime import checkpointed, concurrently

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.areas import AREA_KEY
 from tidemark.operators.features import FEATURES, VESSEL_KEY, VISIT_KEY
 from tidemark.operators.forest import SEED, Population, forest_scores
 from tidemark.operators.rules import RULES, Rule, apply_rules
-from tidemark.operators.skew import Lookup, top_per_group
+from tidemark.operators.skew import Lookup, Timelines, top_per_group
 from tidemark.regions import broadcast_per_region
 from tidemark.runtime import checkpointed
 
@@ -83,9 +83,10 @@ def score_areas(activity: DataFrame, vessel_scores: DataFrame) -> DataFrame:
 
 
 def rank_areas(area_scores: DataFrame) -> DataFrame:
-    """Add ``area_rank`` within the region. Ties share a rank and leave a gap."""
-    by_score = Window.partitionBy("region").orderBy(comparable_score().desc())
-    return area_scores.withColumn("area_rank", F.rank().over(by_score))
+    """Add ``area_rank`` within the region, which is sorted in slices. Ties share a rank and leave a gap."""
+    by_score = Timelines(area_scores, ["region"], [comparable_score().desc()])
+    by_score.add_rank("area_rank")
+    return by_score.rows.select(*area_scores.columns, F.col("area_rank").cast("int"))
 
 
 def seed_stability(features: DataFrame, seeds: Sequence[int] = STABILITY_SEEDS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import IS_LOCATED, segment
-from tidemark.operators.grid import SLACK, cell_sql, polygon_sides
+from tidemark.operators.cells import SLACK, cell_sql, polygon_sides
 from tidemark.operators.skew import Lookup
 from tidemark.runtime import checkpointed
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,38 +27,74 @@ class Lookup:
     facts is spread over as many tasks as it needs. Only the table's rows for such keys are copied.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
-        """A table that is ``stored`` already is cheap to read again, and gets no checkpoint."""
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False, size: int | None = None):
+        """A table that is ``stored`` already gets no checkpoint, and one of a known ``size`` is not measured again."""
         self.table, self.keys = table if stored else checkpointed(table), list(keys)
-        limit = BROADCAST_BYTES.get(table.sparkSession)
-        size = self.table.agg(F.sum(row_bytes(table.schema))).collect()[0][0] or 0
-        self.is_empty, self.is_small = size == 0, size <= limit
+        if size is None:
+            size = self.table.agg(F.sum(row_bytes(table.schema))).collect()[0][0] or 0
+        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES.get(table.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
-        """Join ``facts`` to the table. ``how`` is inner, left, left_semi or left_anti.
+    def join(
+        self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None, condition: Column | None = None
+    ) -> DataFrame:
+        """Join ``facts`` on the keys and any further ``condition``. ``how`` is inner, left, left_semi or left_anti.
 
         Hot keys are counted in the facts, or in rows ``like`` them that are cheaper to read. A stream cannot be
         counted beforehand, so only the keys that are hot in ``like`` are spread.
         """
         if self.is_small:
-            return facts.join(F.broadcast(self.table), self.keys, how)
+            return _joined(facts, F.broadcast(self.table), self.keys, how, condition)
         counted = facts if like is None else like
         if counted.isStreaming:
-            return facts.join(self.table.hint("merge"), self.keys, how)
+            return _joined(facts, self.table.hint("merge"), self.keys, how, condition)
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
         shards = F.ceil(F.count("*") / HOT_KEY_ROWS.get(facts.sparkSession)).alias("_shards")
         hot = F.broadcast(checkpointed(counted.groupBy(bucket.alias("_bucket")).agg(shards).where("_shards > 1")))
 
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
-            return marked.withColumn("_salt", salt).drop("_bucket", "_shards")
+        def with_shards(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left").drop("_bucket")
 
         # The salt depends on nothing that a retried task could see differently.
         hashable = [F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
         turn = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_shards")
-        dealt = salted(facts, F.when(F.col("_shards").isNotNull(), turn).otherwise(0))
-        copies = salted(self.table, F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))"))
-        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        salted = with_shards(facts).withColumn("_salt", F.when(F.col("_shards").isNotNull(), turn)).drop("_shards")
+        return self._join_salted(salted, with_shards(self.table), how, condition).drop("_salt")
+
+    def _join_salted(self, facts: DataFrame, table: DataFrame, how: str, condition: Column | None) -> DataFrame:
+        """For a hot key, the facts have a ``_salt`` below the table's ``_shards``. For other keys both are null."""
+        copies = table.withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_shards, 1) - 1))")).drop("_shards")
+        return _joined(facts.fillna({"_salt": 0}), copies.hint("merge"), [*self.keys, "_salt"], how, condition)
+
+
+class BucketedLookup(Lookup):
+    """A lookup whose table is stored in buckets of its keys. In a left join the table is never shuffled.
+
+    The facts go to their key's bucket. Those of a hot key would crowd it, so the table's rows for the hot keys are
+    broadcast instead, if they are small enough, and these facts are scattered over all buckets.
+    """
+
+    def _join_salted(self, facts: DataFrame, table: DataFrame, how: str, condition: Column | None) -> DataFrame:
+        of_hot_keys = Lookup(table.dropna(subset="_shards").drop("_shards"), self.keys)
+        if how != "left" or not of_hot_keys.is_small:
+            return super()._join_salted(facts, table, how, condition)
+        first, values = self.table.schema[self.keys[0]], self.table.drop(*self.keys).columns
+        is_cold, own_key = F.isnull("_salt"), F.col(f"_own_{first.name}")
+        scattered = F.hash(own_key, "_salt").cast(first.dataType)
+        answered = of_hot_keys.join(facts, "left", condition=condition)
+        answered = answered.withColumnsRenamed({name: f"_own_{name}" for name in (first.name, *values)})
+        routed = answered.withColumn(first.name, F.when(is_cold, own_key).otherwise(scattered))
+        matches = is_cold if condition is None else is_cold & condition
+        found = {name: F.coalesce(f"_own_{name}", name) for name in values} | {first.name: own_key}
+        joined = _joined(routed, self.table.hint("merge"), self.keys, "left", matches)
+        return joined.withColumns(found).select(*facts.columns, *values)
+
+
+def _joined(facts: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return facts.join(table, keys, how)
+    theirs = {key: f"_table_{key}" for key in keys}
+    equal_keys = [F.col(own) == F.col(other) for own, other in theirs.items()]
+    return facts.join(table.withColumnsRenamed(theirs), [*equal_keys, condition], how).drop(*theirs.values())
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -135,7 +171,7 @@ class Timelines:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
-        self._keys, self._order = list(keys), order
+        self._keys, self._in_slice = list(keys), Window.partitionBy(*keys, "_slice").orderBy(*order)
         ranges = rows.repartitionByRange(*keys, *order)
         self._sliced = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
 
@@ -154,11 +190,16 @@ class Timelines:
             "min": (F.min, "least(_within, _carried)"),
             "max": (F.max, "greatest(_within, _carried)"),
         }[aggregate]
+        so_far = self._in_slice if include_own else self._in_slice.rowsBetween(Window.unboundedPreceding, -1)
+        self._add(name, function(F.expr(value)).over(so_far), function, value, combine)
+
+    def add_rank(self, name: str) -> None:
+        """Add the row's rank within its key, from 1. Ties share a rank and leave a gap."""
+        self._add(name, F.rank().over(self._in_slice), F.sum, "1", "_within + coalesce(_carried, 0)")
+
+    def _add(self, name: str, within: Column, function: Callable[..., Column], value: str, combine: str) -> None:
         slice_key = [*self._keys, "_slice"]
         earlier_slices = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        so_far = Window.partitionBy(*slice_key).orderBy(*self._order)
-        if not include_own:
-            so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             self._sliced.groupBy(*slice_key)
             .agg(function(F.expr(value)).alias("_total"))
@@ -166,7 +207,7 @@ class Timelines:
             .where("_carried IS NOT NULL")
         )
         self._sliced = (
-            self._sliced.withColumn("_within", function(F.expr(value)).over(so_far))
+            self._sliced.withColumn("_within", within)
             .join(F.broadcast(carried), slice_key, "left")
             .withColumn(name, F.expr(combine))
             .drop("_within", "_carried")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import whole_json
 from tidemark.operators.anomalies import ALERT_COLUMNS, decode_reasons, newest_per_region
-from tidemark.operators.hotspots import region_grids, with_geometry
+from tidemark.operators.hotspots import curve_runs, region_grids, with_geometry
 from tidemark.operators.scoring import TOP_VESSELS, comparable_score, rank_areas
 from tidemark.operators.skew import Lookup, numbered, top_per_group
 from tidemark.regions import RegionCatalog
@@ -22,12 +22,16 @@ MAX_VIEW_SQUARE_DEGREES = 400
 # Up to this depth Spark trims each task's rows before ranking them. Deeper pages take a full sort.
 SHALLOW_PAGE_END = 1000
 
+# Up to this many wanted vessels are named to the scan, which skips what cannot hold them. More are joined.
+SOUGHT_VESSELS = 500
+
 FEED_PER_REGION = 25
 FEED_LENGTH = 60
 DEFAULT_HEADLINE = "Flagged as anomalous."
 
 
-def _check_limit(limit: int) -> None:
+def check_limit(limit: int) -> None:
+    """Raise ``ValueError`` unless a page can have this many rows."""
     if limit not in range(1, MAX_LIMIT + 1):
         raise ValueError(f"A page holds 1 to {MAX_LIMIT} rows, but limit is {limit!r}.")
 
@@ -51,6 +55,13 @@ def _in_first_region(rows: DataFrame, key: str) -> DataFrame:
     return top_per_group(rows, [key], ["region"], 1).drop("place")
 
 
+def _among(vessels: DataFrame, wanted: DataFrame) -> DataFrame:
+    ids = [row.vessel_id for row in wanted.take(SOUGHT_VESSELS + 1)]
+    if len(ids) > SOUGHT_VESSELS:
+        return vessels.join(wanted, "vessel_id", "left_semi")
+    return vessels.where(F.col("vessel_id").isin(ids))
+
+
 def list_vessels(
     vessels: DataFrame,
     catalog: RegionCatalog,
@@ -60,7 +71,7 @@ def list_vessels(
     offset: int = 0,
 ) -> DataFrame:
     """One page of a region's vessels from ``min_score`` up, flagged or not, riskiest first."""
-    _check_limit(limit)
+    check_limit(limit)
     if offset < 0:
         raise ValueError(f"A page cannot start before the first row, but offset is {offset!r}.")
     listed = catalog.rows_of(vessels, region).where(comparable_score() >= min_score)
@@ -84,7 +95,7 @@ def top_vessels(vessels: DataFrame, count: int = TOP_VESSELS) -> DataFrame:
 
 def vessel_detail(vessels: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The result of each vessel, or of each in ``wanted``, from the first region by name that scored it."""
-    found = vessels if wanted is None else vessels.join(wanted.select("vessel_id").distinct(), "vessel_id", "left_semi")
+    found = vessels if wanted is None else _among(vessels, wanted.select("vessel_id").dropna().distinct())
     return _in_first_region(found, "vessel_id").select("vessel_id", "region", "score", "flags", "reasons", "last_seen")
 
 
@@ -115,19 +126,26 @@ def area_detail(area_scores: DataFrame, vessels: DataFrame) -> DataFrame:
 def hotspots_in_view(
     hotspots: DataFrame, catalog: RegionCatalog, region: str, box: Sequence[float] | None = None
 ) -> DataFrame:
-    """A region's cells whose centre lies in ``box`` (west, south, east, north), or all of them without a box."""
+    """A region's cells whose centre lies in ``box`` (west, south, east, north), or all of them without a box.
+
+    Stored cells have a ``curve_place``. The box then becomes runs of places, by which the scan skips the others.
+    """
     cells = catalog.rows_of(hotspots, region)
     if box is None:
         return cells
     _check_view(box)
     west, south, east, north = box
+    if "curve_place" in cells.columns:
+        runs = curve_runs(region_grids(catalog.only([region])), box)
+        in_runs = (f"curve_place >= {first} AND curve_place <= {last}" for first, last in runs)
+        cells = cells.where(" OR ".join([*in_runs, "curve_place IS NULL"]))
     in_view = F.col("centre_lon").between(west, east) & F.col("centre_lat").between(south, north)
     return with_geometry(cells, region_grids(catalog)).where(in_view).select(*cells.columns)
 
 
 def latest_anomalies(log: DataFrame, catalog: RegionCatalog, region: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """A region's newest alerts, by id rather than by event time."""
-    _check_limit(limit)
+    check_limit(limit)
     return decode_reasons(newest_per_region(catalog.rows_of(log, region), limit)).select("id", "place", *ALERT_COLUMNS)
 
 
@@ -135,8 +153,8 @@ def combined_feed(
     log: DataFrame, catalog: RegionCatalog, per_region: int = FEED_PER_REGION, length: int = FEED_LENGTH
 ) -> DataFrame:
     """The newest alerts of all configured regions as one feed, each headed by its first reason."""
-    _check_limit(per_region)
-    _check_limit(length)
+    check_limit(per_region)
+    check_limit(length)
     candidates = newest_per_region(log.where(F.col("region").isin(catalog.names)), per_region)
     opens_with_text = F.col("reasons").rlike(r'\A\s*\[\s*"[^"]')
     first_reason = F.when(opens_with_text, F.get(whole_json("reasons", "array<string>"), 0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import mercator
 from tidemark.functions.barrier import computed_once
 from tidemark.operators.areas import AREA_KEY, area_names, area_polygons
-from tidemark.operators.grid import HOLDS, REACHES, PolygonGrid, labels_sql
+from tidemark.operators.grid import HOLDS, REACHES, Grid, PolygonGrid, labels_sql
 from tidemark.operators.skew import Lookup
 from tidemark.regions import DEFAULT_EDGE_BUFFER_KM
 from tidemark.runtime import checkpointed, concurrently
@@ -22,8 +22,9 @@ class Zones:
     Points have ``region``, ``lon`` and ``lat``, and are compared with their own region's areas only.
     """
 
-    def __init__(self, buffered_polygons: DataFrame):
-        self._grid = PolygonGrid(buffered_polygons)
+    def __init__(self, areas: DataFrame | Grid):
+        """``areas`` are buffered polygons, or a grid that was made of them earlier."""
+        self._grid = areas if isinstance(areas, Grid) else PolygonGrid(areas)
 
     def classify(self, points: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add each point's ``proximity_zone`` and ``mpa_id``.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 from functools import cached_property
@@ -23,34 +24,46 @@ class SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")
 
     @cached_property
-    def _path(self):
+    def hadoop_path(self):
+        """The path as the JVM knows it."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
-    def _system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def system(self):
+        """The Hadoop file system that it lies on."""
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._text.rpartition("/")[2]
 
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
-        return SharedPath(self.spark, self._system.makeQualified(self._path).getParent().toString())
+        return SharedPath(self.spark, self.system.makeQualified(self.hadoop_path).getParent().toString())
+
+    def literal(self) -> str:
+        """The path as a pattern that matches only itself. Spark's readers take every path as a pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
 
     def depth(self) -> int:
         """The number of names from the file system's root down to this path."""
-        return self._system.makeQualified(self._path).depth()
+        return self.system.makeQualified(self.hadoop_path).depth()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._system.exists(self._path)
+        return self.system.exists(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The folder's entries in order, without hidden ones; none if the folder is missing."""
-        listed = [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+        entries = self.system.listStatus(self.hadoop_path) if self.exists() else []
+        listed = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in listed if not name.startswith(("_", ".")))
 
     def make_folder(self) -> SharedPath:
         """Create the folder and its parents, unless they exist."""
-        self._system.mkdirs(self._path)
+        self.system.mkdirs(self.hadoop_path)
         return self
 
     def draft(self) -> SharedPath:
@@ -59,19 +72,19 @@ class SharedPath:
 
     def publish_as(self, target: SharedPath) -> None:
         """Rename this path in one step. The target must not exist."""
-        if target.exists() or not self._system.rename(self._path, target._path):
+        if target.exists() or not self.system.rename(self.hadoop_path, target.hadoop_path):
             raise FileExistsError(f"Could not publish {target}; is another writer at work?")
 
     def read_text(self) -> str:
         """The content of a small text file."""
         if not self.exists():
             raise FileNotFoundError(f"There is no file {self}.")
-        with closing(self._system.open(self._path)) as stream:
+        with closing(self.system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small text file, which readers see either whole or not at all."""
         draft = self.draft()
-        with closing(self._system.create(draft._path, False)) as stream:
+        with closing(self.system.create(draft.hadoop_path, False)) as stream:
             stream.write(bytearray(text.encode()))
         draft.publish_as(self)

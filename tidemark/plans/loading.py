@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators import extracts, staging
-from tidemark.plans.warehouse import Warehouse
+from tidemark.operators import extracts, sites, staging
+from tidemark.operators.skew import spread_small_scan
+from tidemark.own_files import Job
+from tidemark.plans.warehouse import WORLD, Warehouse
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed, concurrently
 from tidemark.sinks.region_table import RegionTable
 from tidemark.sources import landing, layers
-from tidemark.sources.tables import read_table
+from tidemark.sources.site_collections import SiteCollections, UnsoundCollection
+from tidemark.sources.tables import read_table, release_of
 
 # The batch and run id of log rows that were taken over from elsewhere.
 IMPORTED = "imported"
@@ -30,11 +33,18 @@ def _well_sized(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "region")
 
 
-def load_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
-    """Replace the raw events of each region that has at least one landed row. Returns the unreadable files."""
-    rows = landing.event_rows(landing.parse_event_files(files, catalog))
-    _, rest = warehouse.raw_events.sift(_well_sized(rows), "is_record")
-    return _set_aside(warehouse.unreadable_event_files, rest, catalog)
+def load_events(
+    warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """Replace the raw events of each region that has at least one landed row. Returns the unreadable files.
+
+    The rows of any ``lines`` count together with those of the files, and broken lines are set aside on their own.
+    """
+    rows = _well_sized(landing.event_rows(landing.parse_event_files(files, catalog)))
+    if lines is not None:
+        rows = rows.unionByName(landing.event_rows(landing.parse_event_lines(lines, catalog)), True)
+    _, rest = warehouse.raw_events.sift(rows, "is_record")
+    return _set_both_aside(warehouse.unreadable_event_files, warehouse.unreadable_event_lines, rest, catalog)
 
 
 def load_event_lines(warehouse: Warehouse, catalog: RegionCatalog, lines: DataFrame) -> DataFrame:
@@ -44,12 +54,24 @@ def load_event_lines(warehouse: Warehouse, catalog: RegionCatalog, lines: DataFr
     return _set_aside(warehouse.unreadable_event_lines, rest, catalog)
 
 
-def load_effort(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:
-    """Replace the effort of each region with a readable report, even an empty one. Returns the unreadable files."""
-    rows = landing.effort_rows(landing.parse_effort_files(files, catalog))
-    filled, rest = warehouse.raw_effort.sift(_well_sized(rows), "is_record")
+def load_effort(
+    warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """Replace the effort of each region with a readable line or report, even an empty one; see :func:`load_events`."""
+    rows = _well_sized(landing.effort_rows(landing.parse_effort_files(files, catalog)))
+    if lines is not None:
+        rows = rows.unionByName(landing.effort_rows(landing.parse_effort_lines(lines, catalog)), True)
+    filled, rest = warehouse.raw_effort.sift(rows, "is_record")
     warehouse.raw_effort.clear(set(_regions_in(rest.where("is_readable"), catalog)) - set(filled))
-    return _set_aside(warehouse.unreadable_effort_files, rest, catalog)
+    rest = rest.withColumn("event_type", F.lit(None))
+    return _set_both_aside(warehouse.unreadable_effort_files, warehouse.unreadable_effort_lines, rest, catalog)
+
+
+def _set_both_aside(files: RegionTable, lines: RegionTable, rest: DataFrame, catalog: RegionCatalog) -> DataFrame:
+    if "bad_line" in rest.columns:
+        _set_aside(lines, rest.where("bad_line IS NOT NULL"), catalog)
+        rest = rest.where("bad_line IS NULL")
+    return _set_aside(files, rest, catalog)
 
 
 def _set_aside(table: RegionTable, rest: DataFrame, catalog: RegionCatalog) -> DataFrame:
@@ -57,27 +79,75 @@ def _set_aside(table: RegionTable, rest: DataFrame, catalog: RegionCatalog) -> D
     return table.read(catalog.names)
 
 
-def load_areas(warehouse: Warehouse, catalog: RegionCatalog, folders: Sequence[str]) -> list[str]:
-    """Replace the raw areas of each region that has a GeoJSON collection below ``folders``. Returns those regions.
+def load_areas(
+    warehouse: Warehouse, catalog: RegionCatalog, folders: Sequence[str], stamps: Mapping[str, str] | None = None
+) -> list[str]:
+    """Replace the raw areas of each region that has GeoJSON collections below ``folders``. Returns those regions.
 
-    Features whose site id is no whole number are loaded without one, and listed in ``misnumbered_areas``.
+    Files may be of any size. If one is cut off or otherwise unsound, its region keeps all its rows, and the file is
+    listed in ``unsound_area_files``. Features whose site id is no whole number are loaded without one, and listed in
+    ``misnumbered_areas``.
     """
-    found = layers.read_collections(warehouse.spark, folders)
-    collections = checkpointed(found.where(F.col("region").isin(catalog.names)))
-    regions = _regions_in(collections.where("features IS NOT NULL"), catalog)
-    warehouse.misnumbered_areas.replace(layers.misnumbered(layers.area_rows(collections)), regions)
-    warehouse.raw_areas.replace(layers.area_rows(collections), regions)
+    with Job():
+        files, features = layers.read_region_collections(warehouse.spark, folders, catalog.names)
+        problems = dict(files.groupBy("region").agg(F.count("problem")).collect())
+        regions = sorted(region for region, count in problems.items() if not count)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.unsound_area_files.replace(files.dropna(subset="problem"), list(problems)),
+            lambda: warehouse.misnumbered_areas.replace(layers.misnumbered(features), regions),
+        )
+        warehouse.raw_areas.replace(features, regions, stamps)
     return regions
 
 
+def load_site_collection(warehouse: Warehouse, path: str) -> DataFrame:
+    """Replace the worldwide site layer by one FeatureCollection file of any size, and return the layer.
+
+    Unless the whole file is sound, this raises ``UnsoundCollection`` with its path and changes nothing. Neither does
+    a file that is loaded already. Every feature is kept, with its usable polygons.
+    """
+    table, stamps = warehouse.worldwide().site_layer, {WORLD: release_of(warehouse.spark, path)}
+    if table.outdated(stamps):
+        with Job():
+            found = SiteCollections(warehouse.spark, [path], strict=True).require_sound()
+            if found.files.count() != 1:
+                raise UnsoundCollection(path, "is not one visible file")
+            features = layers.site_features(found.features.withColumn("region", F.lit(WORLD)), "region")
+            table.replace(sites.decode_shapes(spread_small_scan(features, "feature_id")), [WORLD], stamps)
+    return table.read().drop("region")
+
+
 def load_extracts(warehouse: Warehouse, catalog: RegionCatalog) -> None:
-    """Replace the raw events and effort of each region that has a complete extract of them, even an empty one."""
-    for extract, as_raw, raw in (
-        (warehouse.event_extracts, extracts.as_raw_events, warehouse.raw_events),
-        (warehouse.effort_extracts, extracts.as_raw_effort, warehouse.raw_effort),
-    ):
-        regions = sorted(set(extract.regions()) & set(catalog.names))
-        raw.replace(as_raw(extract.read(regions)), regions)
+    """Load the extracts of both events and effort."""
+    load_event_extracts(warehouse, catalog)
+    load_effort_extracts(warehouse, catalog)
+
+
+def load_event_extracts(warehouse: Warehouse, catalog: RegionCatalog) -> None:
+    """Replace the raw events of each region that has a complete extract which they are not from, even an empty one."""
+    stamps = _unloaded(warehouse.event_extracts, warehouse.raw_events, catalog)
+    warehouse.raw_events.replace(extracts.as_raw_events(warehouse.event_extracts.read(stamps)), list(stamps), stamps)
+
+
+def load_effort_extracts(warehouse: Warehouse, catalog: RegionCatalog) -> None:
+    """Like :func:`load_event_extracts`, for the raw effort."""
+    stamps = _unloaded(warehouse.effort_extracts, warehouse.raw_effort, catalog)
+    warehouse.raw_effort.replace(extracts.as_raw_effort(warehouse.effort_extracts.read(stamps)), list(stamps), stamps)
+
+
+def load_area_extracts(warehouse: Warehouse, catalog: RegionCatalog) -> None:
+    """Like :func:`load_event_extracts`, for the raw areas. An extract that has been damaged raises."""
+    if stamps := _unloaded(warehouse.area_extracts, warehouse.raw_areas, catalog):
+        loaded = load_areas(warehouse, catalog, warehouse.area_extracts.current_folders(stamps), stamps)
+        if damaged := sorted(stamps.keys() - loaded):
+            raise ValueError(f"The area extracts of {', '.join(damaged)} are damaged.")
+
+
+def _unloaded(extract: RegionTable, raw: RegionTable, catalog: RegionCatalog) -> dict[str, str]:
+    """The configured regions whose raw rows are not those of their complete extract, with that extract's version."""
+    versions = {region: str(version) for region, version in extract.versions().items() if region in catalog.names}
+    return {region: versions[region] for region in raw.outdated(versions)}
 
 
 def upsert_events(warehouse: Warehouse, catalog: RegionCatalog, files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tidemark.operators import rules
 from tidemark.operators.areas import AREA_KEY
 from tidemark.operators.features import VESSEL_KEY, VISIT_KEY
 from tidemark.operators.staging import EVENT_KEY
+from tidemark.own_files import Job
 from tidemark.plans import extracting, loading
 from tidemark.plans.stages import Stages
 from tidemark.plans.warehouse import WORLD, Warehouse
@@ -42,10 +43,12 @@ def load_release(warehouse: Warehouse, catalog: RegionCatalog, folder: str, plai
 
     Features whose site id is no whole number are listed in ``warehouse.worldwide().misnumbered_areas``.
     """
-    layer = layers.read_site_layer(warehouse.spark, folder, plain_export)
-    warehouse.worldwide().misnumbered_areas.replace(layers.misnumbered(layer).withColumn("region", F.lit(WORLD)))
-    extracting.extract_areas(warehouse, catalog, layer, _name_of(warehouse, folder, plain_export))
-    return loading.load_areas(warehouse, catalog, warehouse.area_extracts.current_folders(catalog.names))
+    with Job():
+        layer = layers.read_site_layer(warehouse.spark, folder, plain_export)
+        warehouse.worldwide().misnumbered_areas.replace(layers.misnumbered(layer).withColumn("region", F.lit(WORLD)))
+        extracting.extract_areas(warehouse, catalog, layer, _name_of(warehouse, folder, plain_export))
+    loading.load_area_extracts(warehouse, catalog)
+    return catalog.names
 
 
 def adopt_release(warehouse: Warehouse, catalog: RegionCatalog, folder: str, plain_export: bool = False) -> DataFrame:

@@ -47,16 +47,20 @@ class Results:
 
     def hotspots(self, region: str, box: Sequence[float] | None = None) -> DataFrame:
         """A region's hotspot cells, busiest first, optionally within a map view."""
-        cells = views.hotspots_in_view(self._store.hotspots.read([region]), self._catalog, region, box)
+        stored = self._store.hotspots.read([region], more_columns="curve_place bigint")
+        cells = views.hotspots_in_view(stored, self._catalog, region, box).drop("curve_place")
         return cells.orderBy(F.desc("intensity"), "cell_id")
 
     def alerts(self, region: str, limit: int = views.DEFAULT_LIMIT) -> DataFrame:
         """A region's newest alerts."""
-        return views.latest_anomalies(self._store.anomaly_log.read(), self._catalog, region, limit).orderBy("place")
+        views.check_limit(limit)
+        newest = self._store.anomaly_log.newest([region], limit)
+        return views.latest_anomalies(newest, self._catalog, region, limit).orderBy("place")
 
     def feed(self) -> DataFrame:
         """The newest alerts of all regions, with a headline each."""
-        return views.combined_feed(self._store.anomaly_log.read(), self._catalog)
+        newest = self._store.anomaly_log.newest(self._catalog.names, views.FEED_PER_REGION, views.FEED_LENGTH)
+        return views.combined_feed(newest, self._catalog)
 
     def gauges(self) -> DataFrame:
         """Each region's latest run."""

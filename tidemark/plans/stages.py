@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators import anomalies, areas, features, scoring, staging, tiles
+from tidemark.operators import anomalies, features, scoring, staging, tiles
 from tidemark.operators.forest import forest_scores
-from tidemark.operators.zones import Zones, with_area_names
+from tidemark.operators.zones import with_area_names
+from tidemark.own_files import Job
 from tidemark.plans import alerting, mapping
+from tidemark.plans.area_index import AreaIndex
 from tidemark.plans.warehouse import Warehouse
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed, concurrently
@@ -33,32 +35,35 @@ class Stages:
 
     def transform(self) -> None:
         """From the raw tables, store buffered areas, classified events and the vessel mart."""
-        self.buffer_areas()
-        self.classify_events()
+        AreaIndex(self._store).follow_raw_areas(self._catalog, rebuild=True)
+        with Job():
+            self.classify_events()
         mart = features.vessel_mart(features.vessel_activity(self._classified()), self._effort())
         self._store.vessel_mart.replace(mart, self._regions)
 
     def score(self, run_id: str | None = None) -> None:
         """Store vessel scores, area scores and hotspots, and log the alerts unless ``run_id`` has done so."""
-        activity, mart = self._activity(), self._store.vessel_mart.read(self._regions)
-        vessels = checkpointed(features.add_up(mart, features.dark_then_reappear(activity)))
-        concurrently(self._store.spark, lambda: self._store_scores(activity, vessels), self.count_hotspots)
+        with Job():
+            activity, mart = self._activity(), self._store.vessel_mart.read(self._regions)
+            vessels = checkpointed(features.add_up(mart, features.dark_then_reappear(activity)))
+            concurrently(self._store.spark, lambda: self._store_scores(activity, vessels), self.count_hotspots)
         self.log_alerts(run_id or new_run_id())
 
     def export(self) -> None:
         """Store the map layers of hotspots and areas."""
-        concurrently(self._store.spark, self.map_hotspots, self.map_areas)
+        with Job():
+            concurrently(self._store.spark, self.map_hotspots, self.map_areas)
 
     def buffer_areas(self) -> None:
-        """Store the simplified areas with each region's edge zone."""
-        buffered = areas.with_configured_radius(areas.buffered_areas(self._staged_areas()), self._catalog)
-        self._store.buffered_areas.replace(buffered, self._regions)
+        """Store the simplified areas with each region's edge zone and their index, where these are out of date."""
+        AreaIndex(self._store).follow_raw_areas(self._catalog)
 
     def classify_events(self) -> None:
         """Store the current events with their zones among the buffered areas."""
-        store, regions = self._store, self._regions
+        store, regions, index = self._store, self._regions, AreaIndex(self._store)
+        index.refresh(regions)
         buffered, copies = store.buffered_areas.read(regions), staging.stage_events(store.raw_events.read(regions))
-        classified = Zones(buffered).classify(staging.current_events(copies), like=copies)
+        classified = index.zones(regions).classify(staging.current_events(copies), like=copies)
         store.classified_events.replace(with_area_names(classified, buffered), regions)
 
     def build_mart_and_scores(self) -> None:
@@ -96,7 +101,11 @@ class Stages:
 
     def _store_scores(self, activity: DataFrame, vessels: DataFrame) -> None:
         store, regions = self._store, self._regions
-        store.vessel_results.replace(scoring.score_vessels(vessels, self._scorer), regions)
+        concurrently(
+            store.spark,
+            lambda: store.vessel_features.replace(vessels, regions),
+            lambda: store.vessel_results.replace(scoring.score_vessels(vessels, self._scorer), regions),
+        )
         store.area_scores.replace(scoring.score_areas(activity, store.vessel_results.read(regions)), regions)
 
     def _staged_areas(self) -> DataFrame:

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tidemark import schemas
+from tidemark.functions.hexgrid import CURVE_PLACE
+from tidemark.operators.cells import CELL_KEY
+from tidemark.operators.grid import STRIP_KEY
 from tidemark.paths import SharedPath
 from tidemark.runtime import new_folder
 from tidemark.sinks.logs import BatchLog
-from tidemark.sinks.region_table import RegionTable
+from tidemark.sinks.ranged_log import RangedLog
+from tidemark.sinks.region_table import RegionTable, Sorting
+from tidemark.sinks.stored_lookup import StoredLookup
 
 # JSON Lines that keep microseconds, and files that each hold one FeatureCollection.
 JSON_LINES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 GEOJSON = {"maxRecordsPerFile": "1", "ignoreNullFields": "false"}
 
 BY_ZOOM = {"partition_by": ["z"], "compact": True}
+BY_VESSEL = Sorting("vessel_id")
+ALONG_CURVE = Sorting("curve_place", CURVE_PLACE, across_files=True)
+
+MESSAGE_REGION = "get_json_object(payload, '$.region')"
 
 WORLD = "world"
 
@@ -36,22 +45,28 @@ class Warehouse:
         self.raw_events = RegionTable(root / "raw/events", schemas.RAW_EVENTS)
         self.raw_effort = RegionTable(root / "raw/effort", schemas.RAW_EFFORT)
         self.raw_areas = RegionTable(root / "raw/areas", schemas.RAW_AREAS)
+        self.site_layer = RegionTable(root / "raw/site_layer", schemas.SITE_LAYER)
         self.unreadable_event_files = RegionTable(root / "raw/unreadable_events", schemas.UNREADABLE_FILES)
         self.unreadable_event_lines = RegionTable(root / "raw/unreadable_lines", schemas.UNREADABLE_LINES)
         self.unreadable_effort_files = RegionTable(root / "raw/unreadable_effort", schemas.UNREADABLE_FILES)
+        self.unreadable_effort_lines = RegionTable(root / "raw/unreadable_effort_lines", schemas.UNREADABLE_LINES)
+        self.unsound_area_files = RegionTable(root / "raw/unsound_areas", schemas.UNSOUND_COLLECTIONS)
         self.misnumbered_areas = RegionTable(root / "raw/misnumbered_areas", schemas.MISNUMBERED_AREAS)
 
         self.current_events = RegionTable(root / "marts/current_events", schemas.CURRENT_EVENTS)
         self.buffered_areas = RegionTable(root / "marts/buffered_areas", schemas.BUFFERED_AREAS)
+        self.area_cells = StoredLookup(root / "marts/area_index/cells", schemas.AREA_CELLS, CELL_KEY)
+        self.area_strips = StoredLookup(root / "marts/area_index/strips", schemas.AREA_STRIPS, STRIP_KEY)
         self.classified_events = RegionTable(root / "marts/classified_events", schemas.CLASSIFIED_EVENTS)
         self.vessel_mart = RegionTable(root / "marts/vessels", schemas.VESSEL_MART)
         self.vessel_features = RegionTable(root / "marts/vessel_features", schemas.VESSEL_FEATURES)
 
         self.vessel_flags = RegionTable(root / "results/vessel_flags", schemas.VESSEL_FLAGS)
-        self.vessel_results = RegionTable(root / "results/vessels", schemas.VESSEL_RESULTS)
+        self.vessel_results = RegionTable(root / "results/vessels", schemas.VESSEL_RESULTS, sorting=BY_VESSEL)
         self.area_scores = RegionTable(root / "results/areas", schemas.AREA_SCORES)
         self.alerts = RegionTable(root / "results/alerts", schemas.ALERTS)
-        self.hotspots = RegionTable(root / "results/hotspots", schemas.HOTSPOTS)
+        self.hotspots = RegionTable(root / "results/hotspots", schemas.HOTSPOTS, sorting=ALONG_CURVE)
+        self.hotspot_clusters = RegionTable(root / "results/hotspot_clusters", schemas.HOTSPOT_CLUSTERS)
         self.vessel_exports = RegionTable(root / "exports/vessels", schemas.VESSEL_RESULTS, "json", JSON_LINES)
 
         self.forests = RegionTable(root / "models/forests", schemas.SAVED_FORESTS)
@@ -62,8 +77,8 @@ class Warehouse:
         self.area_tiles = RegionTable(root / "maps/area_tiles", schemas.AREA_TILES, **BY_ZOOM)
         self.clipped_tiles = RegionTable(root / "maps/clipped_tiles", schemas.CLIPPED_TILES, **BY_ZOOM)
 
-        self.anomaly_log = BatchLog(root / "logs/anomalies", schemas.ANOMALY_LOG, routed_by="region")
-        self.messages = BatchLog(root / "logs/messages", schemas.MESSAGES)
+        self.anomaly_log = RangedLog(root / "logs/anomalies", schemas.ANOMALY_LOG, "id", "region", routed=True)
+        self.messages = RangedLog(root / "logs/messages", schemas.MESSAGES, "seq", MESSAGE_REGION)
         self.run_history = BatchLog(root / "logs/run_history", schemas.RUN_HISTORY)
         self.run_progress = root / "logs/run_progress"
 
@@ -71,6 +86,17 @@ class Warehouse:
         """The tables that treat the whole world as the one region ``WORLD``, kept apart from the regional ones."""
         return Warehouse(self.spark, str(self.root / "worldwide"))
 
+    def clean(self) -> list[str]:
+        """Remove the replaced rows and stopped writes that this process has left, and return their folders.
+
+        No reader that starts afterwards gets other rows. Current rows, logs, writes in progress and whatever a running
+        ``Job`` has read all stay, so a clean-up can be stopped and repeated at any time. Frames that were read outside
+        a job from rows that have since been replaced stop working. Scratch data goes with its ``Job``.
+        """
+        tables = (table for table in vars(self).values() if isinstance(table, (RegionTable, BatchLog)))
+        own, worldwide = [folder for table in tables for folder in table.clean()], self.worldwide()
+        return own + worldwide.clean() if worldwide.root.exists() else own
+
     def superseded(self) -> list[str]:
         """The folders of all tables that a retention job may remove while no job uses the warehouse."""
         tables = (table for table in vars(self).values() if isinstance(table, RegionTable))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import anomalies, areas, features, scoring, staging
-from tidemark.operators.zones import Zones, with_area_names
+from tidemark.operators.zones import with_area_names
+from tidemark.own_files import Job
+from tidemark.plans.area_index import AreaIndex
 from tidemark.plans.warehouse import WORLD, Warehouse
 from tidemark.runtime import checkpointed, concurrently
 
@@ -19,11 +21,16 @@ def run(warehouse: Warehouse, raw_events: DataFrame, daily_effort: DataFrame, si
 
     An event id that was loaded for two regions is one event, and one forest scores all vessels.
     """
-    store = warehouse.worldwide()
-    events, effort, sites = (rows.withColumn("region", F.lit(WORLD)) for rows in (raw_events, daily_effort, site_layer))
-    store.buffered_areas.replace(areas.buffered_areas(staging.stage_areas(sites)))
+    feeds = (rows.withColumn("region", F.lit(WORLD)) for rows in (raw_events, daily_effort, site_layer))
+    with Job():
+        _store_all(warehouse.worldwide(), *feeds)
+
+
+def _store_all(store: Warehouse, events: DataFrame, effort: DataFrame, sites: DataFrame) -> None:
+    index = AreaIndex(store)
+    index.replace_areas(areas.buffered_areas(staging.stage_areas(sites)))
     buffered, copies = store.buffered_areas.read(), staging.stage_events(events)
-    zoned = Zones(buffered).classify(staging.current_events(copies), like=copies)
+    zoned = index.zones().classify(staging.current_events(copies), like=copies)
     store.classified_events.replace(with_area_names(zoned, buffered))
 
     classified = store.classified_events.read()

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import estimates, extracts, hotspots, staging, tiles, views
+from tidemark.operators import estimates, extracts, hotspots, staging, tiles
 from tidemark.plans import mapping
+from tidemark.plans.serving import Results
 from tidemark.plans.warehouse import Warehouse
 from tidemark.queries import HOME_REGION, inputs
 from tidemark.regions import RegionCatalog
@@ -60,9 +61,10 @@ def hex_cell_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspots_in_bbox(
     spark: SparkSession, data_dir: str, region: str = HOME_REGION, box: Sequence[float] | None = HOME_VIEW
 ) -> DataFrame:
-    """A region's hotspot cells within a map view."""
-    catalog = _catalog(spark, data_dir).only([region])
-    return views.hotspots_in_view(checkpointed(_hotspots(spark, data_dir, catalog)), catalog, region, box)
+    """A region's hotspot cells within a map view, served from a scratch table that is sorted along a curve."""
+    catalog, warehouse = _catalog(spark, data_dir).only([region]), Warehouse(spark)
+    mapping.store_hotspots(warehouse, catalog, _places(spark, data_dir))
+    return Results(warehouse, catalog).hotspots(region, box)
 
 
 def hotspot_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,9 +108,10 @@ def top_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current result of each vessel that the alert log names."""
-    vessels = _baseline(Analysis.of_folder(spark, data_dir))
-    return views.vessel_detail(vessels, read_table(spark, data_dir, "anomaly_log"))
+    """The current result of each vessel that the alert log names, sought in a scratch table sorted by vessel."""
+    results = Warehouse(spark).vessel_results
+    results.replace(_baseline(Analysis.of_folder(spark, data_dir)))
+    return views.vessel_detail(results.read(), read_table(spark, data_dir, "anomaly_log"))
 
 
 def rank_areas(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import anomalies, encounters, estimates, features, identity, profiles, rules, sequences
+from tidemark.operators import anomalies, custody, encounters, estimates, features, identity, profiles, rules, sequences
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.refresh import refresh_flags
 from tidemark.plans.warehouse import Warehouse
@@ -105,3 +105,8 @@ def encounter_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many meetings separate each vessel from one that went dark at an area and came back."""
     chain = Analysis.of_folder(spark, data_dir, detailed=True)
     return encounters.encounter_hops(chain.activity, features.dark_then_reappear(chain.activity))
+
+
+def trace_catch_to_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port visits at which catch from a protected area may be landed, directly or after meetings at sea."""
+    return custody.trace_catch_to_port(Analysis.of_folder(spark, data_dir).classified)

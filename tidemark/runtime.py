@@ -6,17 +6,22 @@ import atexit
 import shutil
 import tempfile
 import threading
-import uuid
 import warnings
+import weakref
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.own_files import Job, OwnFolder
+from tidemark.paths import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,7 +37,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_folder_lock = threading.Lock()
+_folder_lock, _setting_lock = threading.Lock(), threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_folders_of_frames: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,14 +73,26 @@ def _local_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in the shared folder. Like all scratch data, it goes with the caller's ``Job``."""
+    return str(_scratch_folder(spark, label).path)
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder.below(SharedPath(spark, shared_folder(spark)), f"{label}-")
+    if job := Job.current():
+        job.own(folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if job := Job.current():
+        just_written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        _folders_of_frames[stored] = OwnFolder(SharedPath(rows.sparkSession, just_written))
+        job.own(_folders_of_frames[stored])
+    return stored
 
 
 def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -84,23 +103,46 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     it are released at once.
     """
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "step")
+    if folder is None:
+        scratch = _scratch_folder(spark, "step")
+        stored = written(rows, str(scratch.path))
+        _folders_of_frames[stored] = scratch
+        return stored
     with unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def kept(stored: DataFrame) -> DataFrame:
+    """Let a frame that the caller's job has :func:`written` or :func:`checkpointed` outlive that job."""
+    Job.current().hand_on(_folders_of_frames[stored])
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of frames that were :func:`written` to the shared folder and will not be read again."""
+    for frame in stored:
+        _folders_of_frames.pop(frame).remove()
+
+
 @contextmanager
 def unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Give a setting a value for a while, unless the session has one of its own."""
-    is_free = spark.conf.get(setting, None) is None
-    if is_free:
-        spark.conf.set(setting, value)
+    """Give a setting a value until the last thread that wants it is done, unless the session has one of its own."""
+    use = spark, setting
+    with _setting_lock:
+        is_free = use in _setting_users or spark.conf.get(setting, None) is None
+        if is_free:
+            spark.conf.set(setting, value)
+            _setting_users[use] += 1
     try:
         yield
     finally:
-        if is_free:
-            spark.conf.unset(setting)
+        with _setting_lock:
+            if is_free:
+                _setting_users[use] -= 1
+                if not _setting_users[use]:
+                    del _setting_users[use]
+                    spark.conf.unset(setting)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -109,5 +151,5 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     All of them have ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

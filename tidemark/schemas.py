@@ -35,6 +35,8 @@ SITE_FEATURES = "feature_id bigint, site_id bigint, name string, iucn_cat string
 
 WORLD_SITES = f"{SITE_FEATURES}, source_file string"
 
+SITE_LAYER = f"region string, feature_id bigint, site_id bigint, name string, iucn_cat string, geom {SHAPE}"
+
 DAILY_EFFORT = "vessel_id string, fished_on date, lat double, lon double, hours double"
 
 VESSEL_REGISTRY = """
@@ -62,6 +64,15 @@ CURRENT_EVENTS = """
 BUFFERED_AREAS = f"""
     region string, mpa_id string, mpa_name string, polygon_id bigint, copies bigint, radius double, rings {POLYGON}"""
 
+# The spatial index of the buffered areas, as tidemark.operators.grid describes it.
+
+AREA_CELLS = """
+    region string, cell_x int, cell_y int, leaf struct<west:double,south:double,size:double>, entries array<struct<
+        label:string, odd:boolean, flips:array<double>, outline:array<struct<x1:double,y1:double,x2:double,y2:double>>,
+        in_reach:boolean, radius:double, fringe:array<struct<x:double,y:double,ux:double,uy:double,half:double>>>>"""
+
+AREA_STRIPS = "region string, strip int, cell_y int, runs array<struct<label:string,after_x:int,next_x:int>>"
+
 CLASSIFIED_EVENTS = """
     region string, event_id string, event_type string, start_ts timestamp_ntz, end_ts timestamp_ntz,
     lat double, lon double, vessel_id string, vessel_flag string, mpa_id string, mpa_name string,
@@ -91,6 +102,8 @@ ALERTS = """
 
 HOTSPOTS = "region string, cell_id string, intensity bigint"
 
+HOTSPOT_CLUSTERS = f"{HOTSPOTS}, cluster_id string, cluster_cells bigint, cluster_intensity bigint"
+
 # Map layers
 
 HOTSPOT_TILES = """
@@ -141,4 +154,6 @@ UNREADABLE_FILES = "region string, path string, landed_at timestamp_ntz"
 
 UNREADABLE_LINES = f"{UNREADABLE_FILES}, event_type string, bad_line string"
 
+UNSOUND_COLLECTIONS = "region string, path string, problem string"
+
 MISNUMBERED_AREAS = "region string, feature_id bigint, name string, bad_site_id string"

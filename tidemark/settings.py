@@ -26,3 +26,6 @@ HOT_KEY_ROWS = Setting("spark.tidemark.hotKeyRows", 2_000_000)
 # The fineness of the spatial join's grid, a power of two. Finer cells make the lookup larger and leave
 # less geometry per event.
 CELLS_PER_DEGREE = Setting("spark.tidemark.cellsPerDegree", 16)
+
+# A cell of that grid that needs more polygon sides than this is subdivided.
+SIDES_PER_CELL = Setting("spark.tidemark.sidesPerCell", 1024)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.skew import Lookup, top_per_group
+from tidemark.own_files import Sweep, writing_below
 from tidemark.paths import SharedPath
 from tidemark.sinks.frames import conform, no_rows
+from tidemark.sinks.region_table import PAGE_ROWS
 
 MERGE_EVERY = 25
 ROUTE = "route_checksum"
 
-# Up to this many keys are sought through Parquet's page index, in pages of this many rows. More are found by a scan.
+# Up to this many keys are sought through Parquet's page index. More are found by a scan.
 SOUGHT_KEYS = 1000
-PAGE_ROWS = 1000
 
 
 def batch_name(batch: int | str) -> str:
@@ -39,11 +40,12 @@ class BatchLog:
 
     A log that is ``routed_by`` a text column splits each batch into folders by a checksum of that column, so that
     a stream can follow one value. The column stays in the files, where null and empty values keep apart.
+    The files of a log that is ``sorted_by`` a column have small pages, most of which a filter on it can skip.
     """
 
-    def __init__(self, folder: SharedPath, schema: str, routed_by: str | None = None):
+    def __init__(self, folder: SharedPath, schema: str, routed_by: str | None = None, sorted_by: str | None = None):
         self.folder = folder
-        self._ddl, self._routed_by = schema, routed_by
+        self._ddl, self._routed_by, self._sorted_by = schema, routed_by, sorted_by
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,15 +60,24 @@ class BatchLog:
         """Whether a batch is stored."""
         return self._batch_folder(batch).exists()
 
-    def append(self, rows: DataFrame, batch: int | str | None = None, **options: object) -> None:
+    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
         """Store ``rows`` as ``batch`` unless that is stored already. Without a name it takes the next number."""
         target = self._batch_folder(len(self.batches()) if batch is None else batch)
-        if not target.exists():
-            draft, routes = target.draft(), {ROUTE: F.crc32(self._routed_by)} if self._routed_by else {}
-            writer = conform(rows, self.schema).withColumns(routes).write.partitionBy(*routes)
-            writer.options(**options).parquet(str(draft))
+        if target.exists():
+            return
+        routes = {ROUTE: F.crc32(self._routed_by)} if self._routed_by else {}
+        rows, options = conform(rows, self.schema).withColumns(routes), {}
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*routes, self._sorted_by)
+            options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        with writing_below(self.folder, "_draft-") as draft:
+            rows.write.partitionBy(*routes).options(**options).parquet(str(draft))
             draft.publish_as(target)
 
+    def clean(self) -> list[str]:
+        """Remove what this process has left of appends that stopped, and return those folders. No batch ever goes."""
+        return Sweep(self.folder).remove_all_but()
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows with their ``batch``, or those of the numbered batches ``before`` one. A missing log is empty."""
         rows = self._load([self.folder] if before != 0 and self.folder.exists() else [])
@@ -76,7 +87,15 @@ class BatchLog:
         """The rows of some batches. The others are not even listed."""
         return self._load([self._batch_folder(batch) for batch in batches if self.has(batch)])
 
-    def _load(self, folders: Sequence[SharedPath]) -> DataFrame:
+    def read_routes(self, wanted: Iterable[tuple[str, str]]) -> DataFrame:
+        """The rows of some stored batches, each named with a value. Of a routed log only that value's route is read."""
+        routes = (f"{self._batch_folder(batch)}/{self._route(value)}" for batch, value in wanted)
+        return self._load(sorted(set(routes)))
+
+    def _route(self, value: str) -> str:
+        return f"{ROUTE}={zlib.crc32(value.encode())}" if self._routed_by else ""
+
+    def _load(self, folders: Sequence[SharedPath | str]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self._ddl}, batch string"
         reader = spark.read.schema(schema).option("basePath", str(self.folder))
         return reader.parquet(*map(str, folders)).drop(ROUTE) if folders else no_rows(spark, schema)
@@ -88,7 +107,7 @@ class BatchLog:
             return reader.parquet(str(self.folder.make_folder()))
         if not self._routed_by:
             raise ValueError("Only a log that is routed by a column can be streamed for one of its values.")
-        route = f"{self.folder.make_folder()}/batch=*/{ROUTE}={zlib.crc32(only.encode())}"
+        route = f"{self.folder.make_folder()}/batch=*/{self._route(only)}"
         return reader.parquet(route).where(F.col(self._routed_by) == only)
 
     def _batch_folder(self, batch: int | str) -> SharedPath:
@@ -111,7 +130,7 @@ class UpsertTable:
         sought_by: Sequence[str] | None = None,
         merge_every: int = MERGE_EVERY,
     ):
-        self.changes = BatchLog(folder, f"{schema}, deleted boolean, key_hash bigint")
+        self.changes = BatchLog(folder, f"{schema}, deleted boolean, key_hash bigint", sorted_by="key_hash")
         self._keys, self._key_hash, self._merge_every = keys, F.xxhash64(*sought_by or keys), merge_every
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -122,7 +141,7 @@ class UpsertTable:
         if self._span(batch) > 1:
             earlier = self._merged_batches(batch - 1, after=batch - self._span(batch))
             rows = self._latest(earlier.unionByName(rows.withColumn("batch", F.lit(batch_name(batch)))))
-        self.changes.append(rows.sortWithinPartitions("key_hash"), batch, **{"parquet.page.row.count.limit": PAGE_ROWS})
+        self.changes.append(rows, batch)
 
     def read(self, before: int | None = None, matching: Lookup | None = None) -> DataFrame:
         """The table now or as it was ``before`` a batch, optionally only the rows ``matching`` in ``sought_by``."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from functools import cached_property, reduce
 from urllib.parse import unquote
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.skew import spread
+from tidemark.own_files import Sweep, note_read, writing_below
 from tidemark.paths import SharedPath
 from tidemark.sinks.frames import conform, no_rows
 
@@ -22,6 +24,36 @@ TASKS_PER_FILE = 8
 # How Spark spells empty text in the name of a partition folder.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A sorted table is written in pages of this many rows, the unit that a pushed filter can skip.
+PAGE_ROWS = 1000
+
+
+@dataclass(frozen=True)
+class Sorting:
+    """The order of a table's files, by which filters on ``column`` skip most row groups and pages.
+
+    A column that is ``computed`` from the others, by an SQL expression, is stored beside them. Sorting ``across_files``
+    takes a shuffle and suits ranges. Otherwise every file is sorted alone, and has Bloom filters for single values.
+    """
+
+    column: str
+    computed: str | None = None
+    across_files: bool = False
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order in which they are written."""
+        rows = rows.withColumn(self.column, F.expr(self.computed or self.column))
+        rows = rows.repartitionByRange("region", self.column) if self.across_files else rows
+        return rows.sortWithinPartitions("region", self.column)
+
+    def options(self) -> dict[str, object]:
+        """The settings of the Parquet writer."""
+        return {
+            "parquet.page.row.count.limit": PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{self.column}": not self.across_files,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+
 
 class RegionTable:
     """Files under ``version=.../region=...``, with a pointer file that names each region's current folder.
@@ -29,7 +61,7 @@ class RegionTable:
     Overwriting partitions in place deletes old files before the new ones are there, cannot clear a
     region that came out empty, and breaks whoever is reading. So every write goes to a new version
     folder and takes effect with the next pointer file. A stopped write changes nothing, and a frame
-    keeps showing the state it was read from. Nothing is deleted; see :meth:`superseded`.
+    keeps showing the state it was read from. No write deletes anything; see :meth:`clean`.
 
     ``compact`` spends a shuffle on writing fewer files, for tables that each task would scatter thinly.
     """
@@ -42,10 +74,11 @@ class RegionTable:
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
         compact: bool = False,
+        sorting: Sorting | None = None,
     ):
         self.folder = folder
         self._ddl, self._format, self._options = schema, file_format, dict(options or {})
-        self._partitions, self._compact = ["region", *partition_by], compact
+        self._partitions, self._compact, self._sorting = ["region", *partition_by], compact, sorting
 
     @cached_property
     def schema(self) -> StructType:
@@ -60,13 +93,17 @@ class RegionTable:
         """The regions that have been written, with or without rows."""
         return sorted(self._pointers())
 
+    def versions(self) -> dict[str, str | None]:
+        """For each region that has been written, a name that no other state of its rows has; none if it has no rows."""
+        return {region: pointer["folder"] for region, pointer in self._pointers().items()}
+
     def read(self, regions: Collection[str] | None = None, more_columns: str = "") -> DataFrame:
         """The current rows of some or all regions. A table that was never written has none.
 
         ``more_columns`` declares columns that only some files have, such as those that :meth:`sift` wrote.
         """
         schema = StructType.fromDDL(f"{self._ddl}, {more_columns}") if more_columns else self.schema
-        folders = self.current_folders(regions)
+        folders = self._folders_to_read(regions)
         if not folders:
             return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.schema(schema).options(basePath=str(self.folder), **self._options)
@@ -79,12 +116,13 @@ class RegionTable:
 
         ``stamps`` records per region what the rows were made from, for :meth:`outdated`.
         """
-        if regions is None:
-            written = self._write(rows)
-            self._point_to({**dict.fromkeys([*self._pointers(), *(stamps or ())]), **written}, stamps)
-        elif regions:
-            written = self._write(rows.where(F.col("region").isin(list(regions))))
-            self._point_to({**dict.fromkeys(regions), **written}, stamps)
+        with self._new_version() as version:
+            if regions is None:
+                written = self._write(rows, version)
+                self._point_to({**dict.fromkeys([*self._pointers(), *(stamps or ())]), **written}, stamps)
+            elif regions:
+                written = self._write(rows.where(F.col("region").isin(list(regions))), version)
+                self._point_to({**dict.fromkeys(regions), **written}, stamps)
 
     def rebuild(self, rows: DataFrame, inputs: Sequence[DataFrame], regions: Collection[str] | None = None) -> None:
         """Replace the named regions, or else those of the ``inputs`` that ``rows`` were made from.
@@ -93,23 +131,25 @@ class RegionTable:
         """
         if regions is not None:
             return self.replace(rows, regions)
-        written = self._write(rows)
-        others = [region for region in self.regions() if region not in written]
-        named = reduce(DataFrame.union, (table.select("region") for table in inputs))
-        emptied = named.where(F.col("region").isin(others)).distinct().collect() if others else []
-        self._point_to({**{row.region: None for row in emptied}, **written})
+        with self._new_version() as version:
+            written = self._write(rows, version)
+            others = [region for region in self.regions() if region not in written]
+            named = reduce(DataFrame.union, (table.select("region") for table in inputs))
+            emptied = named.where(F.col("region").isin(others)).distinct().collect() if others else []
+            self._point_to({**{row.region: None for row in emptied}, **written})
 
     def sift(self, rows: DataFrame, belongs: str) -> tuple[list[str], DataFrame]:
         """Write ``rows`` once, and replace the regions that have rows for which the column ``belongs`` is true.
 
         Returns those regions and all the other rows. The table's columns must have their declared types already.
         """
-        version, sifted = self._new_version(), self.folder / self._new_version()
-        rows.write.parquet(str(sifted), partitionBy=[belongs, "region"])
-        if (sifted / f"{belongs}=true").exists():
-            (sifted / f"{belongs}=true").publish_as(self.folder / version)
-        written = self._folders_in(version)
-        self._point_to(written)
+        with self._new_version() as version, self._new_version() as sifted:
+            rows.write.parquet(str(sifted), partitionBy=[belongs, "region"])
+            if (sifted / f"{belongs}=true").exists():
+                (sifted / f"{belongs}=true").publish_as(version)
+            written = self._folders_in(version)
+            self._point_to(written)
+            note_read([str(sifted)])
         return list(written), rows.sparkSession.read.schema(rows.schema).parquet(str(sifted)).drop(belongs)
 
     def clear(self, regions: Collection[str]) -> None:
@@ -136,20 +176,34 @@ class RegionTable:
         stored = {str(version / name) for version in versions for name in version.names()}
         return sorted(stored - set(self.current_folders()))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        version, rows = self._new_version(), conform(rows, self.schema)
+    def clean(self) -> list[str]:
+        """Remove the replaced rows and stopped writes that this process has written, and return their folders.
+
+        What a running ``Job`` has read stays. What other processes wrote stays too, and is :meth:`superseded`.
+        """
+        return Sweep(self.folder).remove_all_but(self.current_folders())
+
+    def _folders_to_read(self, regions: Collection[str] | None) -> list[str]:
+        folders = self.current_folders(regions)
+        note_read(folders)
+        return folders
+
+    def _write(self, rows: DataFrame, version: SharedPath) -> dict[str, str]:
+        rows, options = conform(rows, self.schema), self._options
         if self._compact:
             rows = spread(rows, *self._partitions, F.expr(f"spark_partition_id() DIV {TASKS_PER_FILE}"))
-        rows.write.save(str(self.folder / version), self._format, partitionBy=self._partitions, **self._options)
+        if self._sorting:
+            rows, options = self._sorting.arranged(rows), self._sorting.options() | options
+        rows.write.save(str(version), self._format, partitionBy=self._partitions, **options)
         return self._folders_in(version)
 
-    @staticmethod
-    def _new_version() -> str:
-        return f"version=v{uuid.uuid4().hex[:12]}"
+    def _new_version(self) -> AbstractContextManager[SharedPath]:
+        return writing_below(self.folder, "version=v")
 
-    def _folders_in(self, version: str) -> dict[str, str]:
-        regions = {unquote(name.removeprefix("region=")): name for name in (self.folder / version).names()}
-        return {"" if region == _EMPTY_PARTITION else region: f"{version}/{name}" for region, name in regions.items()}
+    @staticmethod
+    def _folders_in(version: SharedPath) -> dict[str, str]:
+        folders = {unquote(name.removeprefix("region=")): f"{version.name}/{name}" for name in version.names()}
+        return {"" if region == _EMPTY_PARTITION else region: folder for region, folder in folders.items()}
 
     def _pointers(self) -> dict[str, dict]:
         history = self.folder / "_current"

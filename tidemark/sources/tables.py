@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.operators.skew import spread_small_scan
+from tidemark.paths import SharedPath
 from tidemark.regions import RegionCatalog
 
 TABLE_SCHEMAS = {
@@ -47,5 +48,5 @@ def read_catalog(spark: SparkSession, data_dir: str) -> RegionCatalog:
 
 def release_of(spark: SparkSession, path: str) -> str:
     """A text that changes whenever a file at or below ``path`` is added, removed or rewritten. No file is opened."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(SharedPath(spark, path).literal(), recursiveFileLookup=True)
     return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").collect()[0][0]

@@ -6,36 +6,40 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark import schemas
 from tidemark.functions.times import utc_time
+from tidemark.own_files import Job
 from tidemark.regions import RegionCatalog
 from tidemark.runtime import checkpointed
 from tidemark.sinks.logs import BatchLog
 from tidemark.sources import landing
+from tidemark.sources.manifest import Manifest
 from tidemark.streaming.job import StreamJob
 
 
 class EventIngest(StreamJob):
-    """Appends the rows of each event file from ``landing.stream_landing`` exactly once, with their ``path``.
+    """Appends the rows of each event file that ``manifest.stream()`` names exactly once, with their ``path``.
 
-    Files that cannot be read are listed in ``unreadable_files`` instead. No stream shows files of zero bytes, so
-    every batch looks for these in ``landing_folder``.
+    A batch opens its own files and lists no others, so its work does not grow with the landing folder. Files that
+    cannot be read, also those of zero bytes and those that are missing, are listed in ``unreadable_files`` instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog, landing_folder: str):
         super().__init__(spark, folder)
-        self._catalog, self._landing_folder = catalog, landing_folder
+        self._catalog, self.manifest = catalog, Manifest(spark, landing_folder)
         self.events = BatchLog(self.folder / "events", f"{schemas.RAW_EVENTS}, path string")
         self.unreadable_files = BatchLog(self.folder / "unreadable_files", schemas.UNREADABLE_FILES)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return landing.parse_event_files(source, self._catalog).writeStream.foreachBatch(self.store_batch)
-
-    def store_batch(self, parsed_files: DataFrame, batch: int) -> None:
-        """Store one micro-batch of parsed files. Storing it again does nothing."""
-        parsed_files = checkpointed(parsed_files)
-        self.events.append(landing.event_rows(parsed_files).where("is_record"), batch)
-        empty = landing.parse_event_files(landing.empty_files(self.spark, self._landing_folder), self._catalog)
-        newly_empty = empty.join(self.unreadable_files.read(before=batch), "path", "left_anti")
-        self.unreadable_files.append(landing.unreadable(parsed_files.unionByName(newly_empty)), batch)
+        event_files = landing.recognised(source, self._catalog, landing.EVENT_FILE).drop("region")
+        return event_files.dropDuplicates(["path"]).writeStream.foreachBatch(self.store_batch)
+
+    def store_batch(self, entries: DataFrame, batch: int) -> None:
+        """Store the files of one micro-batch of manifest entries. Storing it again does nothing."""
+        with Job():
+            entries = checkpointed(entries)
+            if not (self.unreadable_files.has(batch) or entries.isEmpty()):
+                parsed_files = checkpointed(landing.parse_event_files(self.manifest.open(entries), self._catalog))
+                self.events.append(landing.event_rows(parsed_files).where("is_record"), batch)
+                self.unreadable_files.append(landing.unreadable(parsed_files), batch)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("batch")
