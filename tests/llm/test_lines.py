@@ -4,14 +4,13 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose
-from tidemark.llm.line_index import sql_index
-from tidemark.llm.line_index_arrow import arrow_index
+from tidemark.llm import lines as line_dedup
+from tidemark.llm import queries
 from tidemark.llm.lines import dedupe_lines, without_repeated_lines
 
-pytestmark = pytest.mark.parametrize("index", [sql_index, arrow_index])
-
 
 def by_brute_force(texts, threshold):
     """Each document's remaining text and removed lines, from comparing every line with every earlier one."""
@@ -43,28 +42,54 @@ def related_lines(seed):
 
 
 @pytest.mark.parametrize("threshold, is_large", [(0.8, False), (0.8, True), (0.6, False), (1, False)])
-def test_removed_lines_equal_brute_force(spark, request, monkeypatch, index, threshold, is_large):
+def test_removed_lines_equal_brute_force(spark, request, monkeypatch, threshold, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr("tidemark.llm.line_index_arrow.WORDS_PER_BUCKET", 1000)
-        monkeypatch.setattr("tidemark.llm.line_index.USUAL_CLASS_WORDS", 1)
+        monkeypatch.setattr("tidemark.llm.lines.TILE_POSTINGS", 8)
+        monkeypatch.setattr("tidemark.llm.line_index.LOOK_BACKS", (1,))
+        monkeypatch.setattr("tidemark.llm.line_index.LOAD_BUCKETS_PER_TASK", 2000)
     texts = related_lines(threshold + is_large)
-    found = dedupe_lines(documents(spark, texts), threshold, index).collect()
+    found = dedupe_lines(documents(spark, texts), threshold).collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, threshold)
 
 
-def test_odd_rows_have_defined_results(spark, index):
+def test_odd_rows_have_defined_results(spark):
     wide = [f"v{number}" for number in range(30_000)]
     tall = "\n".join(f"line{number % 15_000}" for number in range(30_000))
     rows = [(None, "a b c d\nlast"), (1, None), (2, ""), (3, "a b c d e"), (3, "a b c d e"), (4, "E D C B A\n \n")]
     rows += [(5, " ".join(wide)), (6, " ".join(wide[6000:]) + "\n" + " ".join(wide[:23_999])), (7, tall)]
-    kept = without_repeated_lines(documents(spark, rows), index=index)
+    kept = without_repeated_lines(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING_NAMES]
     expected = [(None, "last"), *rows[1:5], rows[6], (6, " ".join(wide[:23_999])), (7, tall[: len(tall) // 2])]
     assert Counter(map(tuple, kept.collect())) == Counter((*row, *CLASHING_NAMES) for row in expected)
 
 
-def test_an_empty_table_and_a_bad_threshold(spark, index):
-    assert dedupe_lines(documents(spark, []), index=index).isEmpty()
+def test_an_empty_table_and_a_bad_threshold(spark):
+    assert dedupe_lines(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         dedupe_lines(documents(spark, []), 0.5)
+
+
+def test_a_hot_signature_is_spread_over_tasks_and_loses_no_match(spark, monkeypatch):
+    draw, tiled, tasks = random.Random(4), line_dedup._tiled, []
+    texts = [" ".join(f"w{word}" for word in draw.sample(range(26), 20)) for _ in range(1200)]
+
+    def watched(*sides):
+        seekers, postings = tiled(*sides)
+        placed = postings.select("signature", F.spark_partition_id().alias("task")).groupBy("signature")
+        tasks.extend(placed.agg(F.count("*"), F.count_distinct("task")).drop("signature").collect())
+        return seekers, postings
+
+    monkeypatch.setattr(line_dedup, "TILE_POSTINGS", 32)
+    monkeypatch.setattr(line_dedup, "_tiled", watched)
+    found = dedupe_lines(documents(spark, texts)).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, 0.8)
+    assert max(tasks)[0] > 500 and max(tasks)[1] > 4
+
+
+def test_the_query_keeps_one_of_two_texts_under_one_id_whatever_their_order(spark, tmp_path):
+    rows, results = [(1, "same line\nfirst"), (1, "same line\nsecond")], []
+    for name, own in (("forwards", rows), ("backwards", rows[::-1])):
+        documents(spark, own).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(row.text for row in queries.dedupe_document_lines(spark, f"{tmp_path}/{name}").collect()))
+    assert results[0] == results[1] in (["first", "same line\nsecond"], ["same line\nfirst", "second"])

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import line_sets
-from tidemark.llm.line_sets import BITMAP_LONGS, LAST_POSITION, PLACE, POSITION_BITS, RARITY_BUCKETS, Bounds
+from tidemark.llm.line_sets import BITMAP_LONGS, LAST_POSITION, PLACE, RARITY_BUCKETS, Bounds
 from tidemark.operators.skew import task_count
 from tidemark.runtime import written
 
+# A word's code packs its rank and this many bits of its hash.
+RANK_SHIFT = 56
+
 # A mark packs a prefix word's class, its position and 32 bits of its hash.
 CLASS_SHIFT, POSITION_SHIFT = 44, 32
 WORD_MASK = 2**POSITION_SHIFT - 1
 
-# Hardly any class of a prefix has more words. Only for one that has are all earlier marks searched.
-USUAL_CLASS_WORDS = 16
+# A word's partners stand right before it. It looks back by the shortest of these that reaches beyond them, or else
+# all the way.
+LOOK_BACKS = (1, 2, 4, 16)
 
+# Hot signatures are spotted in one line out of this many. That decides only which task an entry goes to.
 LOAD_BUCKETS_PER_TASK = 32
+LOAD_PROBE_SPACING = 61
+
+# A task keeps its entries in a hash table, so there are as many tasks as it takes to give each about this many.
+ENTRIES_PER_TASK = 2**19
 
 
 def sql_index(docs: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
@@ -30,28 +39,40 @@ def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
     """Each line's place, ``size``, digests, ``bitmap`` and ``rarest`` words."""
     words = line_sets.words_of(F.col("line"))
     buckets = lines.select(F.explode(words).alias("word")).groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1))
-    ranks = F.split(F.lit(" ".join(map(str, line_sets.rarity_ranks(buckets.count())))), " ").cast("array<bigint>")
+    ranks, bands = line_sets.rarity_ranks(buckets.count())
+    rank_of = F.split(F.lit(" ".join(map(str, ranks))), " ").cast("array<bigint>")
 
     def ranked(word_hash: Column) -> Column:
         """The hash with its bucket's rank in front. It is declared never null, which lets Spark sort unboxed."""
-        rank = F.coalesce(ranks[word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1).cast("long"))], F.lit(0).cast("long"))
-        return F.coalesce(F.shiftleft(rank, 47).bitwiseOR(F.shiftrightunsigned(word_hash, 17)), F.lit(0).cast("long"))
+        rank = F.shiftleft(rank_of[word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1).cast("long"))], RANK_SHIFT)
+        return F.coalesce(rank.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - RANK_SHIFT)), F.lit(0).cast("long"))
 
-    codes = F.transform(F.transform(words, lambda word: F.xxhash64(word)), ranked)
-    ordered = F.sort_array(F.array_distinct(F.array_remove(codes, ranked(F.xxhash64(F.lit(""))))))
-    longest_prefix = f"{bounds.spare('size(words)')} + {bounds.classes(bounds.longest('size(words)'))} + 1"
-    own_bit = "shiftleft(1L, int(shiftright(word, 8) & 63))"
+    # The hashes are a column of their own, since whatever feeds a lambda directly is interpreted instead of compiled.
+    hashes = F.array_except(F.transform(words, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+
+    # Each part of the bitmap stands for a band of ranks, so it is made from one slice of the words. Sorting fences
+    # in among them tells where the slices end.
+    fences = [f"{(rank << RANK_SHIFT) - BITMAP_LONGS + number}L" for number, rank in enumerate(bands)]
+    ends = [f"int(array_position(fenced, {fence})) - {number + 1}" for number, fence in enumerate(fences)]
+    own_bit = "shiftleft(1L, int(word & 63))"
     bits = (
-        f"aggregate(words, 0L, (bits, word) -> if(word % {BITMAP_LONGS} = {part}L, bits | {own_bit}, bits))"
-        for part in range(BITMAP_LONGS)
+        f"aggregate(slice(words, ends[{n}] + 1, ends[{n + 1}] - ends[{n}]), 0L, (bits, word) -> bits | {own_bit})"
+        for n in range(BITMAP_LONGS)
     )
-    return lines.select(*PLACE, ordered.alias("words")).selectExpr(
-        *PLACE,
-        "size(words) AS size",
-        "xxhash64(words) AS digest",
-        "xxhash64(1, words) AS second_digest",
-        f"array({', '.join(bits)}) AS bitmap",
-        f"slice(words, 1, int({longest_prefix})) AS rarest",
+    longest_prefix = f"{bounds.spare('size')} + {bounds.classes(bounds.longest('size'))} + 1"
+    return (
+        lines.select(*PLACE, hashes.alias("hashes"))
+        .select(*PLACE, F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", ranked)).alias("words"))
+        .withColumn("fenced", F.expr(f"sort_array(words || array({', '.join(fences)}))"))
+        .withColumn("ends", F.expr(f"array(0, {', '.join(ends)}, size)"))
+        .selectExpr(
+            *PLACE,
+            "size",
+            "xxhash64(words) AS digest",
+            "xxhash64(1, words) AS second_digest",
+            f"array({', '.join(bits)}) AS bitmap",
+            f"slice(words, 1, int({longest_prefix})) AS rarest",
+        )
     )
 
 
@@ -71,18 +92,28 @@ def _prefixes(firsts: DataFrame, bounds: Bounds) -> DataFrame:
     return copies.selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
 
 
-def _entries(prefixes: DataFrame) -> DataFrame:
-    """``line_id``, ``size`` and an ``entry`` for each two words of one class in a prefix."""
-    in_large_class = f"shiftright(mark ^ get(marks, number - {USUAL_CLASS_WORDS}), {CLASS_SHIFT}) = 0"
+def _entries(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
+    """``line_id``, ``signature`` and ``limits`` for each two words of one class in a prefix.
+
+    The limits pack the line's size and the signature's reach. No column may seem nullable, or Spark would filter the
+    two sides of their self-join differently and shuffle each.
+    """
+
+    def is_partner(steps_back: int) -> str:
+        return f"shiftright(mark ^ get(marks, number - {steps_back}), {CLASS_SHIFT}) <=> 0"
+
+    look_backs = " ".join(f"WHEN NOT {is_partner(steps + 1)} THEN least({steps}, number)" for steps in LOOK_BACKS)
     own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
     pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
     lacked = f"greatest((shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION}) - classes, 0)"
     return (
         prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
-        .withColumn("skipped", F.expr(f"if({in_large_class}, 0, greatest(number - {USUAL_CLASS_WORDS}, 0))"))
-        .withColumn("partner", F.expr("explode(slice(marks, skipped + 1, number - skipped))"))
+        .where(is_partner(1))
+        .withColumn("back", F.expr(f"CASE {look_backs} ELSE number END"))
+        .withColumn("limits", F.expr(f"shiftleft(bigint(size), 32) | greatest({bounds.reach('size', lacked)}, 0)"))
+        .withColumn("partner", F.expr("explode(slice(marks, number - back + 1, back))"))
         .where(f"shiftright(mark ^ partner, {CLASS_SHIFT}) = 0")
-        .selectExpr("line_id", "size", f"shiftleft({pair}, {POSITION_BITS}) | {lacked} AS entry")
+        .selectExpr("nvl(line_id, 0) AS line_id", f"{pair} AS signature", "nvl(limits, 0) AS limits")
     )
 
 
@@ -90,19 +121,20 @@ def _shared_signatures(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
     """Each line's signatures that a line of a fitting size may have too.
 
     Nearly all signatures occur once, and a single narrow shuffle drops these. Hash buckets that are crowded
-    enough to hold a hot signature go round that shuffle and are kept whole.
+    enough to hold a hot signature are scattered in that shuffle, and kept whole.
     """
-    entries = _entries(prefixes)
-    signature, reach = F.shiftright("entry", POSITION_BITS), F.expr(bounds.reach("size", f"(entry & {LAST_POSITION})"))
     buckets = LOAD_BUCKETS_PER_TASK * task_count(prefixes)
-    bucket = F.pmod(signature, F.lit(buckets))
-    loads = dict(entries.groupBy(bucket).count().collect())
+    bucket = F.pmod("signature", F.lit(buckets))
+    probes = _entries(prefixes.where(f"line_id % {LOAD_PROBE_SPACING} = 0"), bounds)
+    loads = dict(probes.groupBy(bucket).count().collect())
     usual_load = sum(loads.values()) / buckets
     is_crowded = bucket.isin([number for number, load in loads.items() if load > 8 * usual_load])
 
-    by_size = Window.partitionBy(signature).orderBy("size")
-    is_reached = F.max(reach).over(by_size.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("size")
-    is_shared = is_reached | (F.lead("size").over(by_size) <= reach)
-    shared = entries.where(~is_crowded).repartition(signature).withColumn("is_shared", is_shared).where("is_shared")
-    kept = shared.drop("is_shared").union(entries.where(is_crowded))
-    return kept.select("line_id", signature.alias("signature"), reach.alias("reach"))
+    tasks = max(sum(loads.values()) * LOAD_PROBE_SPACING // ENTRIES_PER_TASK, task_count(prefixes))
+    key = F.col("signature").bitwiseXOR(F.when(is_crowded, F.xxhash64("line_id")).otherwise(0))
+    entries = _entries(prefixes, bounds).repartition(tasks, key).withColumn("key", key)
+    others = entries.selectExpr("key AS other_key", "line_id AS other_id", "limits AS other").hint("shuffle_hash")
+    fit = f"shiftright(limits, 32) <= (other & {WORD_MASK}) AND shiftright(other, 32) <= (limits & {WORD_MASK})"
+    is_shared = F.expr("key = other_key") & (is_crowded | F.expr(f"line_id != other_id AND {fit}"))
+    shared = entries.join(others, is_shared, "left_semi")
+    return shared.selectExpr("line_id", "signature", f"limits & {WORD_MASK} AS reach")

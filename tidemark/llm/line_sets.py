@@ -12,8 +12,10 @@ similar lines have a signature in common, and the postings of that signature pas
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,14 +27,14 @@ PLACE = [*KEY, "line_no"]
 DETAILS = [*PLACE, "size", "reach", "bitmap"]
 
 # Words are counted by hash bucket, so the order by rarity has a fixed size. Any fixed order keeps the join exact.
+# Ranks are steps of the count's logarithm, few enough for their table to stay in a processor's cache.
 RARITY_BUCKETS = 2**16
+RANKS = 128
 BITMAP_LONGS = 4
 MAX_CLASS_BITS = 18
 
-# An entry packs a signature with the number of earlier words that a match would lack. Larger numbers count as the
-# largest that fits, which only weakens the positional filter.
-POSITION_BITS = 12
-LAST_POSITION = 2**POSITION_BITS - 1
+# Later positions in a prefix count as this one, which only weakens the positional filter.
+LAST_POSITION = 2**12 - 1
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,6 @@ class Bounds:
         return f"shiftleft(1, least((length(bin({self.spare(size)})) - 1) & -2, {MAX_CLASS_BITS}))"
 
 
-LineIndex = Callable[[DataFrame, Bounds], tuple[DataFrame, DataFrame]]
-
-
 def has_words(line: Column) -> Column:
     """Whether a line has a word. Most lines begin with one, which spares them the pattern."""
     return (line >= "!") | line.rlike("[^ \t\r]")
@@ -75,7 +74,7 @@ def has_words(line: Column) -> Column:
 def words_of(line: Column) -> Column:
     """The words, and an empty string wherever two gaps meet. This is much faster than splitting at a pattern."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
+    return F.split(F.lower(F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)), " ")
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
@@ -84,11 +83,20 @@ def worded_lines(docs: DataFrame) -> DataFrame:
     return lines.where(has_words(F.col("line")))
 
 
-def rarity_ranks(counts: DataFrame) -> list[int]:
-    """Each hash bucket's rank, the rarest first, from rows of a bucket and its words in the whole corpus."""
+def rarity_ranks(counts: DataFrame) -> tuple[list[int], list[int]]:
+    """Each hash bucket's rank, the rarest lowest, from rows of a bucket and its words in the whole corpus.
+
+    Also the ranks that part these words into one band for each part of a bitmap. The last band gets a double share,
+    as a line has its most common words many times over.
+    """
     counted = dict(counts.collect())
-    rarest_first = sorted(range(RARITY_BUCKETS), key=lambda bucket: counted.get(bucket, 0))
-    return sorted(range(RARITY_BUCKETS), key=rarest_first.__getitem__)
+    logs = [math.log1p(counted.get(bucket, 0)) for bucket in range(RARITY_BUCKETS)]
+    lowest, step = min(logs), (max(logs) - min(logs) or 1) / (RANKS - 1)
+    ranks, words = [round((own - lowest) / step) for own in logs], [0] * RANKS
+    for bucket, count in counted.items():
+        words[ranks[bucket]] += count
+    so_far = list(accumulate(words))
+    return ranks, [bisect_left(so_far, so_far[-1] * part / (BITMAP_LONGS + 1)) for part in range(1, BITMAP_LONGS)]
 
 
 def first_of_each_set(sets: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ until similar lines must share *two* words of one hash class, and these pairs ar
 Candidates pass the length and positional filters, and a bitmap filter (Sandes et al., 2020) that tells apart lines
 which merely share a passage. All these are exact. What remains is verified on the words themselves.
 
-The index of lines is built in Spark SQL by default. ``arrow_index`` builds it with NumPy for half the CPU time, and
-gives the same result.
+No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -24,33 +23,37 @@ from pyspark.sql import functions as F
 from tidemark.functions.barrier import computed_once
 from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
-from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, PLACE, Bounds, LineIndex, has_words, words_of
-from tidemark.operators.skew import Lookup
+from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, PLACE, Bounds, has_words, words_of
+from tidemark.operators.skew import Lookup, spread
 from tidemark.runtime import written
 
 OTHER_PLACE = [f"other_{name}" for name in PLACE]
 
+# The postings of a signature are met in tiles of about this many, so that a hot one is shared among tasks.
+TILE_POSTINGS = 256
 
-def dedupe_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
+
+def dedupe_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and the ``removed_lines`` from 0.
 
     Lines of any length take part whole. Lines without words always stay, and a null text stays null. Null ids
     come last, different texts under one id are ordered by a hash, and repeated rows all get the result of one.
+    An empty table gives no rows.
     """
-    return _cleaned(docs, threshold, index).select("doc_id", "text", "n_lines", "removed_lines")
+    return _cleaned(docs, threshold).select("doc_id", "text", "n_lines", "removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, and without the documents that lost all their words."""
-    remaining = _cleaned(docs, threshold, index).where("size(removed_lines) = 0 OR keeps_words")
+    remaining = _cleaned(docs, threshold).where("size(removed_lines) = 0 OR keeps_words")
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float, index: LineIndex) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
     if not 0.5 < threshold <= 1:
         raise ValueError("The threshold must be above 0.5 and at most 1.")
     docs, bounds = keyed(docs), Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    firsts, postings = index(docs, bounds)
+    firsts, postings = sql_index(docs, bounds)
     kept = Lookup(_later_matches(docs, written(postings), bounds), PLACE).join(firsts, "left_anti")
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
@@ -81,23 +84,33 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> Data
     settles a large family of variants without pairing its members. Only the rest meet all their candidates.
     """
     openers = postings.groupBy("signature").agg(F.min(F.struct(DETAILS)).alias("opener"))
-    votes = _candidates(postings, openers.select("signature", "opener.*"), bounds).groupBy(*PLACE, *OTHER_PLACE).count()
+    opened = _candidates(postings, openers.select("signature", "opener.*"), ["signature"], bounds)
+    votes = opened.groupBy(*PLACE, *OTHER_PLACE).count()
     likeliest = votes.groupBy(PLACE).agg(F.min(F.struct(-F.col("count"), *OTHER_PLACE)).alias("best"))
     settled = _verified(docs, likeliest.select(*PLACE, *(f"best.{name}" for name in OTHER_PLACE)), bounds)
     settled = Lookup(written(settled), PLACE, stored=True)
-    remaining = _candidates(settled.join(postings, "left_anti"), postings, bounds).distinct()
-    return settled.table.union(_verified(docs, remaining, bounds))
+    remaining = _candidates(*_tiled(settled.join(postings, "left_anti"), postings), ["signature", "tile"], bounds)
+    return settled.table.union(_verified(docs, remaining.distinct(), bounds))
+
+
+def _tiled(seekers: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each seeker once for every ``tile`` of its signature, and each posting in one of these."""
+    tiles = postings.groupBy("signature").agg(F.ceil(F.count("*") / TILE_POSTINGS).alias("tiles"))
+    hot = Lookup(tiles.where("tiles > 1"), ["signature"])
+    choices = (seekers, "explode(sequence(0, nvl(tiles, 1) - 1))"), (postings, "pmod(hash(*), nvl(tiles, 1))")
+    tiled = (hot.join(rows, "left", postings).withColumn("tile", F.expr(tile)) for rows, tile in choices)
+    return tuple(spread(rows.drop("tiles"), "signature", "tile") for rows in tiled)
 
 
-def _candidates(postings: DataFrame, others: DataFrame, bounds: Bounds) -> DataFrame:
+def _candidates(postings: DataFrame, others: DataFrame, keys: list[str], bounds: Bounds) -> DataFrame:
     """The place of each posting with that of each earlier one among ``others`` that passes the filters.
 
     Every bit in which the bitmaps differ stands for at least one word that only one of the lines has.
     """
     differing = " + ".join(f"bit_count(bitmap[{part}] ^ other_bitmap[{part}])" for part in range(BITMAP_LONGS))
-    others = others.select("signature", *(F.col(name).alias(f"other_{name}") for name in DETAILS))
+    others = others.select(*keys, *(F.col(name).alias(f"other_{name}") for name in DETAILS))
     return (
-        postings.join(others, "signature")
+        postings.join(others, keys)
         .where("size <= other_reach AND other_size <= reach")
         .where(f"{differing} <= size + other_size - 2 * {bounds.overlap('size', 'other_size')}")
         .where(F.struct(OTHER_PLACE) < F.struct(PLACE))

@@ -31,10 +31,10 @@ def word_hashes(texts: pa.Array, keep_punctuation: bool) -> tuple[np.ndarray, np
     Words are parted by white space, or by anything but letters and digits if punctuation is not kept.
     """
     narrow, wide = (ASCII_SPACE, WIDE_SPACE) if keep_punctuation else (ASCII_NON_WORD, WIDE_NON_WORD)
-    return hashes_between(narrow, pc.replace_substring_regex(pc.utf8_lower(texts), wide, " "))
+    return _hashes_between(narrow, pc.replace_substring_regex(pc.utf8_lower(texts), wide, " "))
 
 
-def hashes_between(gaps: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _hashes_between(gaps: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each run of bytes that are no ``gaps``, and the texts' offsets in these. A space must be a gap."""
     data, text_offsets = utf8(texts)
     data = np.append(np.insert(data, text_offsets[:-1], ord(" ")), np.full(8, ord(" "), np.uint8))
