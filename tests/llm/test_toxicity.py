@@ -1,11 +1,15 @@
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.llm.corpus import CLASHING_NAMES, documents, prose
-from tidemark.llm.toxicity import Training, fit_toxicity, score_toxicity, without_toxic
+from tidemark.llm import queries
+from tidemark.llm.toxicity import Training, _ftrl, fit_toxicity, score_toxicity, without_toxic
 from tidemark.llm.words import word_hashes
 
 LABELS = "doc_id long, toxic int"
@@ -38,7 +42,7 @@ def fitted(spark, training, partitions=3):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fitted(spark, Training(shard_bytes=400_000))
+    return fitted(spark, Training(shards=2, max_rows=3000))
 
 
 def test_a_sparse_model_finds_insults_and_gapped_phrases_in_unseen_texts(spark, model):
@@ -49,7 +53,7 @@ def test_a_sparse_model_finds_insults_and_gapped_phrases_in_unseen_texts(spark,
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
-    other = fitted(spark, Training(shard_bytes=400_000), partitions=7)
+    other = fitted(spark, Training(shards=2, max_rows=3000), partitions=7)
     assert other.features.tolist() == model.features.tolist() and other.weights == pytest.approx(model.weights)
 
 
@@ -80,3 +84,43 @@ def test_equal_words_and_only_these_have_equal_hashes():
     hashes, offsets = word_hashes(pa.array(texts), keep_punctuation=False)
     assert offsets.tolist() == [0, 3, 3, 7, 7]
     assert [hashes.tolist().index(value) for value in hashes.tolist()] == [0, 0, 2, 3, 4, 5, 3]
+
+
+def test_the_weights_equal_those_of_the_published_algorithm_step_by_step():
+    draw, training = random.Random(3), Training(alpha=0.5, l1=0.8, l2=0.1)
+    examples = [(own, draw.random(), int(1 in own)) for own in (draw.sample(range(1, 30), 4) for _ in range(300))]
+    z, n = [0.0] * 30, [0.0] * 30
+
+    def weight(i):
+        l1, stiffness = training.l1 if i else 0, (training.beta + math.sqrt(n[i])) / training.alpha + training.l2
+        return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / stiffness
+
+    for own, value, label in examples:
+        x = {0: 1, **dict.fromkeys(own, value)}
+        p = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in x)))
+        for i in x:
+            g = (p - label) * x[i]
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / training.alpha * weight(i)
+            n[i] += g * g
+    found = _ftrl(((np.array(own), *rest) for own, *rest in examples), 30, training)
+    assert found.tolist() == pytest.approx(list(map(weight, range(30)))) and 0 in found
+
+
+@pytest.mark.parametrize("shards", [1, 16])
+def test_a_small_sample_is_learnt_equally_well_by_any_number_of_shards(spark, shards):
+    texts, toxic = zip(*labelled_texts(400, 2))
+    model = fitted(spark, Training(shards=shards, updates=30_000))
+    scores = dict(score_toxicity(documents(spark, texts), model).collect())
+    assert sum((scores[number] >= 0.5) == label for number, label in enumerate(toxic)) >= 0.98 * len(texts)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    (texts, toxic), results = zip(*labelled_texts(200, 1)), []
+    labels = frame(spark, enumerate(toxic), LABELS)
+    flipped = labels.withColumn("toxic", F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    for name, own in (("given", labels), ("flipped", flipped)):
+        documents(spark, texts).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        own.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        scored = queries.score_document_toxicity(spark, f"{tmp_path}/{name}")
+        results.append(dict(scored.select("doc_id", "score").collect()))
+    assert results[0] == pytest.approx(results[1], rel=1e-12)

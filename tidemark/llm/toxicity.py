@@ -1,53 +1,58 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
 The model is learnt with FTRL-Proximal (McMahan et al., 2013). Its learning rate per feature lets a rare insult
-gain weight as fast as a common one, and its L1 penalty leaves nearly all weights at exactly zero. Shards of the
-training rows are learnt side by side and their weights averaged.
+gain weight as fast as a common one, and its L1 penalty leaves nearly all weights at exactly zero.
+
+The features are counted and chosen over the whole training sample. A fixed number of shards of it are then learnt
+side by side, and their weights averaged. A shard is always as large as its part of a full sample, so the shards of a
+smaller sample overlap, and no shard ever lacks the examples that it needs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import owners_of, text_blocks
+from tidemark.llm.batches import offsets_of, owners_of, text_blocks
 from tidemark.llm.documents import texts_of
 from tidemark.llm.words import GOLDEN, mixed, word_hashes
 from tidemark.operators.skew import spread
+from tidemark.own_files import Job
+from tidemark.runtime import written
 
 # Words are paired with the word this many places on: bigrams, and skip-grams that leave out one or two words.
 PAIR_DISTANCES = (1, 2, 3)
 BLOCK_BYTES = 2**19
-INTERCEPT = -1
 
 # The fit with dropout may add only features that are this many times more often in toxic examples, so it stays sparse.
 SUSPECT_ODDS = 3
 
-# A document's columns as 32-bit integers, the value that they take, and its label.
-Example = tuple[bytes, float, int]
+# A document's columns, the value that they take, and its label.
+Example = tuple[np.ndarray, float, int]
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is learnt.
 
-    ``max_rows`` bounds the sample of labelled documents, which is drawn by a hash of their ids. A task learns
-    from about ``shard_bytes`` of their text, and from the features that ``min_documents`` of its documents have.
-    It passes over them until it has made ``updates`` steps, at most ``max_epochs`` times.
+    ``max_rows`` bounds the sample of labelled documents, which is drawn by a hash of their ids. The features
+    are those that ``min_documents`` of its toxic texts have. Each of the ``shards`` has up to ``max_rows / shards``
+    rows, and passes over them in an order of its own until it has made ``updates`` steps, at most ``max_epochs`` times.
 
     Two fits are averaged. One sees whole texts, and learns that a single insult is enough. The other hides a share
     ``dropout`` of the features in each step, and learns a rare insult even if a common one always stands beside it.
-    ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's. A model with more than ``max_weights`` weights is refused.
+    ``alpha``, ``beta``, ``l1`` and ``l2`` are FTRL's. More than ``max_weights`` possible weights are refused.
     """
 
     max_rows: int = 100_000
-    shard_bytes: int = 32 * 2**20
+    shards: int = 8
     min_documents: int = 2
     updates: int = 100_000
     max_epochs: int = 40
@@ -95,20 +100,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     sample = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
-    examples = texts_of(docs).join(F.broadcast(sample), "doc_id")
-    text_bytes = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-    if text_bytes is None:
-        return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.inf)
-
-    shards = math.ceil(text_bytes / training.shard_bytes)
-    sharded = spread(examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards))), "shard")
-    fitted = sharded.groupBy("shard").applyInArrow(lambda rows: _fit(rows, training), "feature long, weight double")
-    summed = fitted.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards"))
-    model = summed.limit(training.max_weights + 1).toArrow().sort_by("feature")
-    if len(model) > training.max_weights:
-        raise ValueError(f"The model has more than {training.max_weights} weights; raise l1 or max_weights.")
-    weights = model["weight"].to_numpy() / model["shards"][0].as_py()
-    return ToxicityModel(model["feature"].to_numpy()[1:].astype(np.uint32), weights[1:], float(weights[0]))
+    labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    with Job():
+        texts = spread(labelled.select(F.xxhash64("text", "toxic").alias("key"), "text", "toxic"), "key")
+        texts = written(texts.dropDuplicates(["key"]))
+        if not (count := texts.count()):
+            return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.inf)
+        share = min(max(training.max_rows / count, 1) / training.shards, 1)
+        epochs = min(math.ceil(training.updates / (share * count)), training.max_epochs)
+        features = _toxic_features(texts, share * epochs, training)
+        weights = _averaged_fits(written(_examples(texts, features)), len(features) + 1, share, epochs, training)
+    kept = np.flatnonzero(weights[1:])
+    return ToxicityModel(features[kept], weights[1:][kept], float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -165,64 +168,94 @@ class _FeatureSet:
         return rows[found], columns[found]
 
 
-def _common_features(blocks: list[pa.Array], min_documents: int) -> np.ndarray:
-    listed = bytearray()
-    for texts in blocks:
-        listed += _distinct_pairs(*_features(texts)[:2])[1].tobytes()
-    hashes = np.frombuffer(listed, np.uint32)
-    hashes.sort()
-    later = hashes[min_documents - 1 :]
-    is_last_of_enough = later == hashes[: len(later)]
-    is_last_of_enough[:-1] &= later[:-1] != later[1:]
-    return later[is_last_of_enough]
-
-
-def _fit(shard: pa.Table, training: Training) -> pa.Table:
-    """The intercept and the weights that are not zero. The result does not depend on the order of the rows."""
-    blocks = [block["text"] for block in text_blocks(shard.to_batches(), BLOCK_BYTES)]
-    features = _common_features(blocks, training.min_documents)
-    known, toxic = _FeatureSet(features), iter(shard["toxic"].to_pylist())
-    examples = set()
-    for texts in blocks:
-        rows, hashes, values = _features(texts)
-        rows, columns = known.distinct_in(rows, hashes)
-        by_row = np.split(columns.astype(np.int32) + 1, np.searchsorted(rows, np.arange(1, len(texts))))
-        examples.update((own.tobytes(), value, next(toxic)) for own, value in zip(by_row, values))
-    examples, width = sorted(examples), len(features) + 1
-    plain = _ftrl(examples, np.ones(width, bool), training, dropout=0)
-    weights = (plain + _ftrl(examples, (plain != 0) | _suspects(examples, width), training, training.dropout)) / 2
-    kept = np.union1d([0], np.flatnonzero(weights))
-    return pa.table({"feature": np.append(INTERCEPT, features.astype(np.int64))[kept], "weight": weights[kept]})
-
-
-def _suspects(examples: list[Example], width: int) -> np.ndarray:
+def _toxic_features(texts: DataFrame, passes: float, training: Training) -> np.ndarray:
+    """The sorted features of enough toxic texts. Enough are as many as could outweigh ``l1`` in so many passes."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, BLOCK_BYTES):
+            rows, hashes, values = _features(block["text"])
+            rows, hashes = _distinct_pairs(rows, hashes)
+            yield pa.record_batch({"feature": hashes.astype(np.int64), "value": values[rows]})
+
+    found = texts.where("toxic = 1").mapInArrow(occurrences, "feature long, value double").groupBy("feature")
+    enough = F.expr(f"count(*) >= {training.min_documents} AND {passes} * sum(value) > {training.l1} AS enough")
+    features = found.agg(enough).where("enough").select("feature").limit(training.max_weights + 1).toArrow()
+    if len(features) > training.max_weights:
+        raise ValueError(f"The model may need more than {training.max_weights} weights; raise l1 or max_weights.")
+    return np.sort(features["feature"].to_numpy().astype(np.uint32))
+
+
+def _examples(texts: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each text's ``columns``, which are its features' numbers from 1, and the ``value`` that they take."""
+    shared = texts.sparkSession.sparkContext.broadcast(features)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _FeatureSet(shared.value)
+        for block in text_blocks(batches, BLOCK_BYTES):
+            rows, hashes, values = _features(block["text"])
+            rows, columns = known.distinct_in(rows, hashes)
+            offsets = offsets_of(np.bincount(rows, minlength=len(block)))
+            own = {"columns": pa.ListArray.from_arrays(offsets, columns.astype(np.int32) + 1), "value": values}
+            yield pa.record_batch({"key": block["key"], "toxic": block["toxic"], **own})
+
+    return texts.mapInArrow(encoded, "key long, toxic int, columns array<int>, value double")
+
+
+def _suspects(examples: DataFrame, width: int) -> np.ndarray:
     """The columns that several toxic examples have, and hardly any clean one."""
-    counts = np.zeros((2, width), np.int32)
-    for packed, _, toxic in examples:
-        counts[toxic, np.frombuffer(packed, np.int32)] += 1
-    return counts[1] >= SUSPECT_ODDS * (counts[0] + 1)
+    is_suspect = F.expr(f"sum(toxic) >= {SUSPECT_ODDS} * (sum(1 - toxic) + 1) AS is_suspect")
+    judged = examples.select(F.explode("columns").alias("column"), "toxic").groupBy("column").agg(is_suspect)
+    return np.isin(np.arange(width), judged.where("is_suspect").toArrow()["column"].to_numpy())
+
+
+def _averaged_fits(examples: DataFrame, width: int, share: float, epochs: int, training: Training) -> np.ndarray:
+    """The mean weight of each column. The examples lie on a circle, and each shard takes an arc of this ``share``."""
+    suspects = examples.sparkSession.sparkContext.broadcast(_suspects(examples, width))
+
+    def fit(key: tuple, shard: pa.Table) -> pa.Table:
+        shard, random = shard.sort_by("key"), np.random.default_rng(key[0].as_py())
+        turns = np.concatenate([random.permutation(len(shard)) for _ in range(epochs)])
+        plain = _ftrl(_in_turn(shard, turns), width, training)
+        usable = (plain != 0) | suspects.value
+
+        def thinned(columns: np.ndarray, value: float, toxic: int) -> Example:
+            columns = columns[usable[columns]]
+            return columns[random.random(len(columns)) >= training.dropout], value, toxic
+
+        weights = (plain + _ftrl(starmap(thinned, _in_turn(shard, turns)), width, training)) / 2
+        kept = np.union1d([0], np.flatnonzero(weights))
+        return pa.table({"column": kept, "weight": weights[kept]})
+
+    arcs = f"shard -> pmod(pmod(key, {2**32}) / {2**32} - shard / {training.shards}, 1) < {share}D"
+    dealt = examples.withColumn("shard", F.expr(f"explode(filter(sequence(0, {training.shards - 1}), {arcs}))"))
+    shards = dealt.repartitionById(training.shards, "shard").groupBy("shard")
+    by_column = shards.applyInArrow(fit, "column long, weight double").groupBy("column")
+    summed = by_column.agg(F.sum("weight").alias("weight"), F.count("*").alias("shards")).toArrow()
+    return np.bincount(summed["column"], summed["weight"], width) / np.max(summed["shards"])
+
+
+def _in_turn(shard: pa.Table, turns: np.ndarray) -> Iterator[Example]:
+    lists = shard["columns"].combine_chunks()
+    offsets, columns = lists.offsets.to_numpy(), lists.values.to_numpy()
+    values, labels = shard["value"].to_numpy(), shard["toxic"].to_numpy()
+    return ((columns[offsets[row] : offsets[row + 1]], values[row], labels[row]) for row in turns)
 
 
-def _ftrl(examples: list[Example], usable: np.ndarray, training: Training, dropout: float) -> np.ndarray:
-    """Learn weights for the ``usable`` columns, one example at a time. Column 0 is the intercept."""
-    z, root_n = np.zeros(len(usable)), np.zeros(len(usable))
+def _ftrl(examples: Iterable[Example], width: int, training: Training) -> np.ndarray:
+    """Learn weights from one example at a time. Column 0 is the intercept, which has no L1 penalty."""
+    z, root_n = np.zeros(width), np.zeros(width)
 
     def weights_of(z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         shrunk = np.copysign(np.maximum(np.abs(z) - training.l1, 0), -z)
         shrunk[0] = -z[0]
         return shrunk / ((training.beta + root_n) / training.alpha + training.l2)
 
-    random = np.random.default_rng(0)
-    for _ in range(min(math.ceil(training.updates / len(examples)), training.max_epochs)):
-        for number in random.permutation(len(examples)):
-            packed, value, toxic = examples[number]
-            own = np.frombuffer(packed, np.int32)
-            columns = np.concatenate([[0], own[usable[own] & (random.random(len(own)) >= dropout)]])
-            values = np.full(len(columns), value)
-            values[0] = 1
-            own_z, before = z[columns], root_n[columns]
-            weights = weights_of(own_z, before)
-            gradient = (_sigmoid(weights @ values) - toxic) * values
-            root_n[columns] = after = np.sqrt(before * before + gradient * gradient)
-            z[columns] = own_z + gradient - (after - before) / training.alpha * weights
+    for own, value, toxic in examples:
+        columns, values = np.concatenate([[0], own]), np.full(len(own) + 1, value)
+        values[0] = 1
+        own_z, before = z[columns], root_n[columns]
+        weights = weights_of(own_z, before)
+        gradient = (_sigmoid(weights @ values) - toxic) * values
+        root_n[columns] = after = np.sqrt(before * before + gradient * gradient)
+        z[columns] = own_z + gradient - (after - before) / training.alpha * weights
     return weights_of(z, root_n)
