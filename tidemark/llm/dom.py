@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 # A comment, a declaration, an element whose content is no text, or a tag. Unclosed ones run to the end of the page.
@@ -23,6 +24,10 @@ LAYOUT_TAGS = TABLE_TAGS.union(
     "header footer nav aside menu form fieldset dialog button select".split(),
 )
 BREAK_TAGS = frozenset(["br", "hr"])
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+
+CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 # Start tags that end an open element of these kinds, unless one of the second kinds has been opened within it.
 IMPLIED_ENDS = {
@@ -42,15 +47,22 @@ class Element:
         self.tag, self.parent, self.children = tag, parent, []
         self.names, self.is_hidden, self.size, self.linked = "", False, 0, 0
         if attribute_text:
-            attributes = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attribute_text.lower())}
-            self.names = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
-            self.is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+            attributes = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attribute_text)}
+            names = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
+            style = attributes.get("style", "").replace(" ", "").lower()
+            self.names = CAMEL_HUMP.sub("-", names).lower()
+            self.is_hidden = "hidden" in attributes or "display:none" in style
 
 
 class Page:
-    """``elements`` in the order of their start tags, below one root, and ``blocks`` of text with their elements."""
+    """``elements`` in the order of their start tags, below one root, and ``blocks`` of text with their elements.
+
+    An inline element that is hidden, or whose names mark it as an insert, loses its text, at most up to the end of
+    the block. Within code, names only say how to colour it.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, is_insert: Callable[[str], bool]):
+        self._is_insert, self._muting_tag, self._muted = is_insert, "", 0
         self.elements, self.blocks = [Element("", "", None)], []
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._parts, self._in_link = [], False
@@ -64,6 +76,8 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
+        if self._muted:
+            return
         self._parts.append(unescape(text))
         if self._in_link:
             self._open[-1].linked += len(self._parts[-1].strip())
@@ -75,10 +89,24 @@ class Page:
                 self._close(tag)
             else:
                 self._start(tag, attribute_text)
-        elif tag == "a":
-            self._in_link = not is_end and "href" in attribute_text.lower()
         elif tag in BREAK_TAGS:
             self._parts.append(" ")
+        elif tag not in VOID_TAGS:
+            self._add_inline_tag(tag, is_end, attribute_text)
+
+    def _add_inline_tag(self, tag: str, is_end: bool, attribute_text: str) -> None:
+        if tag == "a":
+            self._in_link = not is_end and "href" in attribute_text.lower()
+        elif tag == "code":
+            self._open_tags[tag] = int(not is_end)
+        if self._muted:
+            if tag == self._muting_tag:
+                self._muted += -1 if is_end else 1
+        elif attribute_text and not is_end and not attribute_text.endswith(('"/', "'/", " /")):
+            element = Element(tag, attribute_text, None)
+            in_code = self._open_tags.get("pre") or self._open_tags.get("code")
+            if element.is_hidden or (element.names and not in_code and self._is_insert(element.names)):
+                self._muting_tag, self._muted = tag, 1
 
     def _start(self, tag: str, attribute_text: str) -> None:
         if self._open[-1].tag == "p" and tag not in ("button", "select"):
@@ -102,6 +130,7 @@ class Page:
             self._open_tags[closed] -= 1
 
     def _end_block(self) -> None:
+        self._muted = 0
         if self._parts:
             text, self._parts = " ".join("".join(self._parts).split()), []
             if text:

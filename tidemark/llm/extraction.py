@@ -6,22 +6,24 @@ The tree is a table that ordinary aggregates build, so a large host is never gat
 gets the figures of its own nodes and loses its unimportant branches.
 
 Entropy cannot tell an article from adverts and comments that change as often, and says nothing about a host with a
-single page. So it is weighted by what the markup declares about a branch, and by the branch's share of link text.
+single page. So it is weighted by a prior from the markup, and by the branch's share of link text. The branch with the
+most weighted importance is the page's *core*, and no prior counts against it or its ancestors.
 """
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.dom import LAYOUT_TAGS, TABLE_TAGS, TEXT_TAGS, Element, Page
+from tidemark.llm.dom import HEADING_TAGS, LAYOUT_TAGS, TABLE_TAGS, TEXT_TAGS, Element, Page
+from tidemark.llm.markup_hints import DECLARED, is_insert, prior
 from tidemark.llm.urls import host_of
 from tidemark.operators.skew import Lookup
 from tidemark.runtime import written
@@ -35,18 +37,9 @@ UNSEEN_PAGES = 2
 # The weight of text outside the article on a page that marks one.
 OUTSIDE_ARTICLE = 0.2
 
-# Tags, and words in ids, classes and roles, that declare a branch to be no part of the main text.
-FURNITURE_TAGS = frozenset("nav aside footer header menu form dialog button select".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar "
-    "header masthead footer contentinfo copyright sidebar aside complementary widget related recommended "
-    "notice cookie cookies consent alert popup modal dialog newsletter subscribe signup login search "
-    "comment comments reply replies discussion share sharing social".split()
-)
-# Names such as has-sidebar describe a branch's surroundings or topic, not the branch.
-DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|without|tag|category)[-_]\S*")
-WORD = re.compile("[a-z]+")
+# How much more likely a branch is to be the page's core if it holds the headline.
+HEADLINE_ODDS = 4
+
 DIGITS = b"0123456789"
 PAGES_AT_ONCE = 256
 
@@ -58,25 +51,26 @@ OUTLINE = pa.schema(
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the main ``text`` of its whole ``html``.
 
-    A branch is removed if nothing in it reaches ``threshold`` times the importance of the page's best text.
+    A branch or block is removed if its weighted importance is below ``threshold`` times that of the page's core.
     Character references are decoded, white space is collapsed, and blocks are joined by a space in page order.
 
     A null or empty page, or one that is all furniture, has an empty text. Pages without a readable host belong to no
     site and are judged by their markup alone. Copies of a page count once in their site's tree, and ids play no part.
+    An empty table gives no rows.
     """
     host, html = host_of(F.col("url")), F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), html.alias("html"), F.xxhash64(host, html).alias("page"))
     outlines = written(_outlines(pages.where("host != ''")).distinct())
     visits = outlines.select("page", F.explode("nodes").alias("node"))
     tree = Lookup(written(_style_tree(outlines)), ["node"], stored=True)
-    own_nodes = F.collect_set(F.struct("node", "n_styles", "presentation", "content")).alias("tree")
+    own_nodes = F.collect_set(F.struct("node", "n_styles", "presentation", "content", "stock")).alias("tree")
     by_page = Lookup(written(tree.join(visits).groupBy("page").agg(own_nodes)), ["page"], stored=True)
 
     @F.arrow_udf("string")
     def main_text(hosts: pa.Array, htmls: pa.Array, trees: pa.Array) -> pa.Array:
         rows = zip(hosts.to_pylist(), htmls, trees)
-        texts = [_main_text(Page(html.as_py()), host, tree.as_py() or [], threshold) for host, html, tree in rows]
-        return pa.array(texts, pa.string())
+        rated = (_RatedPage(html.as_py(), host, tree.as_py() or []) for host, html, tree in rows)
+        return pa.array([page.main_text(threshold) for page in rated], pa.string())
 
     return by_page.join(pages, "left").select("page_id", "url", main_text("host", "html", "tree").alias("text"))
 
@@ -106,7 +100,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
     """Each page's ``nodes`` with their ``styles``, and its blocks' ``holders``, hashed ``texts`` and ``sizes``."""
 
     def outline(key: int, host: str, html: str) -> tuple:
-        page = Page(html)
+        page = Page(html, is_insert)
         nodes = _nodes_of(page, host)
         layouts = {
             node: hash(tuple(child for child, _ in groupby(map(nodes.get, element.children))))
@@ -130,7 +124,9 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     """The nodes that several pages have, with their importance from 0 to 1.
 
     ``presentation`` is the entropy of a node's styles. ``content`` is one less the mean entropy with which its
-    distinct blocks of text are spread over the pages. Both take the number of pages as their base.
+    distinct blocks of text are spread over the pages. Both take the number of pages as their base. ``stock`` has
+    the blocks that stand on most of the node's pages, with their ``novelty``, the share of pages without them. There
+    are fewer of these than twice the blocks of an average page.
     """
     styles = outlines.select(F.inline(F.arrays_zip("nodes", "styles"))).toDF("node", "style")
     presentation = (
@@ -140,87 +136,130 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         .agg(*map(F.expr, ["sum(uses) AS pages", "count(*) AS n_styles", "sum(uses * ln(uses)) AS sameness"]))
     )
     blocks = outlines.select(F.inline(F.arrays_zip("holders", "texts", "sizes"))).toDF("node", "text", "size")
-    content = (
-        blocks.groupBy("node", "text")
-        .agg(F.count("*").alias("uses"), F.max("size").alias("size"))
-        .groupBy("node")
-        .agg(F.expr("sum(size * ln(uses)) / sum(size) AS spread"))
+    shared = Lookup(presentation.where("pages > 1"), ["node"])
+    texts = blocks.groupBy("node", "text").agg(F.count("*").alias("uses"), F.max("size").alias("size"))
+    stock = f"if(2 * uses > pages, struct(text, 1 - uses / (pages + {UNSEEN_PAGES}) AS novelty), NULL)"
+    content = shared.join(texts).groupBy("node").agg(
+        F.expr("sum(size * ln(uses)) / sum(size) AS spread"), F.expr(f"collect_list({stock}) AS stock")
     )
-    return (
-        presentation.where("pages > 1")
-        .join(content, "node", "left")
-        .selectExpr(
-            "node",
-            "n_styles",
-            "round(1 - sameness / (pages * ln(pages)), 9) AS presentation",
-            f"greatest(round(1 - spread / ln(pages + {UNSEEN_PAGES}), 9), 1e-9) AS content",
-        )
+    return shared.table.join(content, "node", "left").selectExpr(
+        "node",
+        "n_styles",
+        "round(1 - sameness / (pages * ln(pages)), 9) AS presentation",
+        f"greatest(round(1 - spread / ln(pages + {UNSEEN_PAGES}), 9), 1e-9) AS content",
+        "coalesce(stock, array()) AS stock",
     )
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    words = set(WORD.findall(DESCRIPTIVE_NAME.sub("", element.names))) & FURNITURE_WORDS if element.names else set()
-    if element.tag in FURNITURE_TAGS:
-        words.add(element.tag)
-    if in_article:
-        words.discard("header")
-    return element.is_hidden or (bool(words) and element.tag not in ("html", "body", "main"))
-
-
-def _declared_parts(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that the markup declares to be furniture, and those that it declares to be the article.
-
-    An element that wraps the headline and most of the text is never furniture, whatever it is called.
-    """
-    sizes, headlined = {element: element.size for element in page.elements}, set()
-    for element in reversed(page.elements[1:]):
-        sizes[element.parent] += sizes[element]
-        if element.tag in ("h1", "main") or element in headlined:
-            headlined.add(element.parent)
-    wrappers = {e for e in headlined if e.tag in ("div", "form", "article") and 2 * sizes[e] > sizes[page.elements[0]]}
-
-    furniture, article, main = set(), set(), set()
-    for element in page.elements[1:]:
-        in_article = element.parent in article or element.parent in main
-        if element.parent in furniture or (element not in wrappers and _is_furniture(element, in_article)):
-            furniture.add(element)
-        elif element.tag == "article" or element.parent in article:
-            article.add(element)
-        elif element.tag == "main" or element.parent in main:
-            main.add(element)
-    if sum(element.size for element in article) <= OUTSIDE_ARTICLE * sum(element.size for element in main):
-        article |= main
-    return furniture, article if any(element.size for element in article) else set()
-
-
-def _main_text(page: Page, host: str, tree: list[dict], threshold: float) -> str:
-    """Work out each branch's composite importance from the leaves up, and keep the text of the important ones."""
-    known, nodes = {node["node"]: node for node in tree}, _nodes_of(page, host)
-    seen_once = {"n_styles": 0, "presentation": 1, "content": 1}
-    furniture, article = _declared_parts(page)
-    best_in_article = max((known.get(nodes[e], seen_once)["content"] for e in article if e.size), default=0)
-
-    own, composite, sizes, masses = {}, {}, Counter(), Counter()
-    for element in reversed(page.elements):
-        if element in furniture or not (element.size or element in sizes):
-            continue
-        node = known.get(nodes[element], seen_once)
-        if element.size:
-            weight = OUTSIDE_ARTICLE * best_in_article if article and element not in article else 1
-            own[element] = weight * node["content"] * max(1 - element.linked / element.size, 0.1)
-        size = sizes[element] + element.size
-        below = (masses[element] + own.get(element, 0) * element.size) / size
-        share = ATTENUATION ** node["n_styles"] if node["n_styles"] > 1 else 1
-        composite[element] = (1 - share) * node["presentation"] + share * below
-        sizes[element.parent] += size
-        masses[element.parent] += composite[element] * size
-
-    # Plain paragraphs, headings and table cells share the fate of an important article around them.
-    least, kept = threshold * max(own.values(), default=0), set()
-    for element in reversed(composite):
-        is_plain = not element.names and (element.tag in TEXT_TAGS or element.tag in TABLE_TAGS)
-        follows = is_plain and element in article and element.parent in kept
-        is_outside = bool(article) and element not in article
-        if follows or own.get(element, 0) >= least or (composite[element] >= least and not is_outside):
-            kept.add(element)
-    return " ".join(text for element, text in page.blocks if element in kept)
+class _RatedPage:
+    """A page whose branches and blocks have the importance that its site's ``tree`` gives them."""
+
+    def __init__(self, html: str, host: str, tree: list[dict]):
+        self._page = page = Page(html, is_insert)
+        known = {node["node"]: node | {"stock": dict(map(dict.values, node["stock"]))} for node in tree}
+        seen_once = {"n_styles": 0, "presentation": 1, "content": 1, "stock": {}}
+        self._nodes = {element: known.get(node, seen_once) for element, node in _nodes_of(page, host).items()}
+        self._composite = self._composite_importance()
+        self._importance = [self._of_block(element, text) for element, text in page.blocks]
+
+    def main_text(self, threshold: float) -> str:
+        """The blocks whose importance, as a share of the core's and weighted by the priors, reaches the threshold."""
+        core = self._core()
+        weights, article = self._weights(core), self._article(core)
+        rated = list(zip(self._page.blocks, self._importance))
+        usual = _median([(own, len(text) * weights[element]) for (element, text), own in rated if element in article])
+        kept, outside = [], OUTSIDE_ARTICLE if core.tag in ("article", "main") else 1
+        for (element, text), own in rated:
+            share = min(own / usual, 1)
+            if element not in article:
+                share *= outside * _unlinked_share(element)
+            elif element.tag in HEADING_TAGS or (element.tag in TABLE_TAGS and outside < 1):
+                # Articles of one kind share their headings and the labels in their tables.
+                share = 1
+            elif element.names or element.tag not in TEXT_TAGS:
+                share *= _unlinked_share(element)
+            if share * weights[element] >= threshold:
+                kept.append(text)
+        return " ".join(kept)
+
+    def _composite_importance(self) -> dict[Element, float]:
+        """From the leaves up: a branch's own presentation, blended with the importance of the text in it."""
+        composite, sizes, masses = {}, Counter(), Counter()
+        for element in reversed(self._page.elements):
+            if size := sizes[element] + element.size:
+                node = self._nodes[element]
+                below = (masses[element] + node["content"] * element.size) / size
+                share = ATTENUATION ** node["n_styles"] if node["n_styles"] > 1 else 1
+                composite[element] = (1 - share) * node["presentation"] + share * below
+                sizes[element.parent] += size
+                masses[element.parent] += composite[element] * size
+        return composite
+
+    def _of_block(self, element: Element, text: str) -> float:
+        node = self._nodes[element]
+        novelty = node["stock"].get(_hash(text), 1) if node["stock"] else 1
+        return min(max(node["content"], self._composite[element]), novelty)
+
+    def _weights(self, core: Element | None) -> dict[Element, float]:
+        """The product of the priors on the way to each element, without those of the core and its ancestors."""
+        spine, root = set(), self._page.elements[0]
+        while core:
+            spine.add(core)
+            core = core.parent
+        weights, declared = {root: 1}, set()
+        for element in self._page.elements[1:]:
+            own = 1 if element in spine else prior(element, element.parent in declared)
+            weights[element] = weights[element.parent] * own
+            if element.tag in ("article", "main") or element.parent in declared:
+                declared.add(element)
+        return weights
+
+    def _core(self) -> Element:
+        """The declared article with the most weighted importance, or else the element whose own paragraphs have it.
+
+        Within a tag that declares furniture, only a branch with the headline or a declared article can be the core.
+        """
+        elements, weights = self._page.elements, self._weights(None)
+        whole, direct, headlined = Counter(), Counter(), set()
+        for (element, text), own in zip(self._page.blocks, self._importance):
+            whole[element] += len(text) * own * _unlinked_share(element) * weights[element]
+        direct.update(whole)
+        for element in reversed(elements[1:]):
+            whole[element.parent] += whole[element]
+            if element.tag in TEXT_TAGS:
+                direct[element.parent] += direct.pop(element, 0)
+            if element.tag == "h1" or element in headlined:
+                headlined.add(element.parent)
+
+        def best(candidates: list[Element], masses: Counter) -> Element | None:
+            odds = {one: masses[one] * (HEADLINE_ODDS if one in headlined else 1) for one in candidates if masses[one]}
+            return max(odds, key=odds.get, default=None)
+
+        articles, mains = ([one for one in elements if one.tag == tag] for tag in ("article", "main"))
+        article, main = best(articles, whole), best(mains, whole)
+        if main and whole[article] <= OUTSIDE_ARTICLE * (whole[main] - whole[article]):
+            article = main
+        # If the page's article is empty, its adverts do not take that place.
+        least = 1 if articles and not article else 2 * DECLARED
+        undeclared = best([one for one in direct if weights[one] >= least or one in headlined], direct)
+        if article and (weights[article] == 1 or whole[article] >= direct[undeclared]):
+            return article
+        return undeclared or elements[0]
+
+    def _article(self, core: Element) -> set[Element]:
+        """The elements within the core or within any other declared article."""
+        within = set()
+        for element in self._page.elements:
+            if element is core or element.tag == "article" or element.parent in within:
+                within.add(element)
+        return within
+
+
+def _median(weighted: list[tuple[float, float]]) -> float:
+    values, weights = zip(*sorted(weighted or [(1, 1)]))
+    so_far = list(accumulate(weights))
+    return values[bisect_left(so_far, so_far[-1] / 2)]
+
+
+def _unlinked_share(element: Element) -> float:
+    return max(1 - element.linked / element.size, 0.1)
