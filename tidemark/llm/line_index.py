@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import line_sets
-from tidemark.llm.line_sets import BITMAP_LONGS, LAST_POSITION, PLACE, RARITY_BUCKETS, Bounds
+from tidemark.llm.line_sets import BITMAP, LAST_POSITION, PLACE, RARITY_BUCKETS, Bounds
 from tidemark.operators.skew import task_count
 from tidemark.runtime import written
 
@@ -52,12 +52,12 @@ def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
 
     # Each part of the bitmap stands for a band of ranks, so it is made from one slice of the words. Sorting fences
     # in among them tells where the slices end.
-    fences = [f"{(rank << RANK_SHIFT) - BITMAP_LONGS + number}L" for number, rank in enumerate(bands)]
+    fences = [f"{(rank << RANK_SHIFT) - len(BITMAP) + number}L" for number, rank in enumerate(bands)]
     ends = [f"int(array_position(fenced, {fence})) - {number + 1}" for number, fence in enumerate(fences)]
     own_bit = "shiftleft(1L, int(word & 63))"
     bits = (
-        f"aggregate(slice(words, ends[{n}] + 1, ends[{n + 1}] - ends[{n}]), 0L, (bits, word) -> bits | {own_bit})"
-        for n in range(BITMAP_LONGS)
+        f"aggregate(slice(words, ends[{n}] + 1, ends[{n + 1}] - ends[{n}]), 0L, (bits, word) -> bits ^ {own_bit})"
+        for n in range(len(BITMAP))
     )
     longest_prefix = f"{bounds.spare('size')} + {bounds.classes(bounds.longest('size'))} + 1"
     return (
@@ -70,7 +70,7 @@ def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
             "size",
             "xxhash64(words) AS digest",
             "xxhash64(1, words) AS second_digest",
-            f"array({', '.join(bits)}) AS bitmap",
+            *(f"{part} AS {name}" for part, name in zip(bits, BITMAP)),
             f"slice(words, 1, int({longest_prefix})) AS rarest",
         )
     )

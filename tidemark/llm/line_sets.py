@@ -7,7 +7,7 @@ similar lines have a signature in common, and the postings of that signature pas
 - ``size`` counts the line's different words.
 - ``reach`` is the size of the longest line that can be similar if this is their first shared pair. It holds the
   length filter and the positional filter: of the words before the pair's second, they share one per class at most.
-- ``bitmap`` has a bit set for the hash of every word.
+- The ``BITMAP`` has a bit flipped for the hash of every word, so the words that two lines share cancel out.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from tidemark.llm.documents import KEY
 from tidemark.runtime import written
 
 PLACE = [*KEY, "line_no"]
-DETAILS = [*PLACE, "size", "reach", "bitmap"]
+BITMAP = [f"bits_{part}" for part in range(6)]
+DETAILS = [*PLACE, "size", "reach", *BITMAP]
 
 # Words are counted by hash bucket, so the order by rarity has a fixed size. Any fixed order keeps the join exact.
 # Ranks are steps of the count's logarithm, few enough for their table to stay in a processor's cache.
 RARITY_BUCKETS = 2**16
 RANKS = 128
-BITMAP_LONGS = 4
 MAX_CLASS_BITS = 18
 
 # Later positions in a prefix count as this one, which only weakens the positional filter.
@@ -63,7 +63,7 @@ class Bounds:
 
     def classes(self, size: str) -> str:
         """How many hash classes two lines use if the longer has this size: a power of four near its spare words."""
-        return f"shiftleft(1, least((length(bin({self.spare(size)})) - 1) & -2, {MAX_CLASS_BITS}))"
+        return f"shiftleft(1, least((length(bin({self.spare(size)} * 3 div 2)) - 1) & -2, {MAX_CLASS_BITS}))"
 
 
 def has_words(line: Column) -> Column:
@@ -86,17 +86,17 @@ def worded_lines(docs: DataFrame) -> DataFrame:
 def rarity_ranks(counts: DataFrame) -> tuple[list[int], list[int]]:
     """Each hash bucket's rank, the rarest lowest, from rows of a bucket and its words in the whole corpus.
 
-    Also the ranks that part these words into one band for each part of a bitmap. The last band gets a double share,
-    as a line has its most common words many times over.
+    Also the ranks that part these words into an equally busy band for each part of a bitmap.
     """
     counted = dict(counts.collect())
     logs = [math.log1p(counted.get(bucket, 0)) for bucket in range(RARITY_BUCKETS)]
     lowest, step = min(logs), (max(logs) - min(logs) or 1) / (RANKS - 1)
     ranks, words = [round((own - lowest) / step) for own in logs], [0] * RANKS
+    once_a_line = sum(counted.values()) / (64 * len(BITMAP))
     for bucket, count in counted.items():
-        words[ranks[bucket]] += count
+        words[ranks[bucket]] += min(count, once_a_line)
     so_far = list(accumulate(words))
-    return ranks, [bisect_left(so_far, so_far[-1] * part / (BITMAP_LONGS + 1)) for part in range(1, BITMAP_LONGS)]
+    return ranks, [bisect_left(so_far, so_far[-1] * part / len(BITMAP)) for part in range(1, len(BITMAP))]
 
 
 def first_of_each_set(sets: DataFrame) -> DataFrame:

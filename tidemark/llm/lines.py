@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from tidemark.functions.barrier import computed_once
 from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
-from tidemark.llm.line_sets import BITMAP_LONGS, DETAILS, PLACE, Bounds, has_words, words_of
-from tidemark.operators.skew import Lookup, spread
+from tidemark.llm.line_sets import BITMAP, DETAILS, PLACE, Bounds, has_words, words_of
+from tidemark.operators.skew import Lookup, spread, top_per_group
 from tidemark.runtime import written
 
 OTHER_PLACE = [f"other_{name}" for name in PLACE]
 
+# A signature is opened by this many of its earliest postings.
+OPENERS = 4
+
 # The postings of a signature are met in tiles of about this many, so that a hot one is shared among tasks.
 TILE_POSTINGS = 256
 
@@ -80,47 +83,49 @@ def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
 def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> DataFrame:
     """The places of the lines that are similar to an earlier one.
 
-    One match settles a line. Each is first tried against the line that opens most of its signatures, which
-    settles a large family of variants without pairing its members. Only the rest meet all their candidates.
+    One match settles a line. Each is first tried against the likeliest of the lines that open its signatures, which
+    settles a large family of variants without pairing its members. Only the rest meet their other candidates, if they
+    can have any.
     """
-    openers = postings.groupBy("signature").agg(F.min(F.struct(DETAILS)).alias("opener"))
-    opened = _candidates(postings, openers.select("signature", "opener.*"), ["signature"], bounds)
-    votes = opened.groupBy(*PLACE, *OTHER_PLACE).count()
-    likeliest = votes.groupBy(PLACE).agg(F.min(F.struct(-F.col("count"), *OTHER_PLACE)).alias("best"))
-    settled = _verified(docs, likeliest.select(*PLACE, *(f"best.{name}" for name in OTHER_PLACE)), bounds)
-    settled = Lookup(written(settled), PLACE, stored=True)
-    remaining = _candidates(*_tiled(settled.join(postings, "left_anti"), postings), ["signature", "tile"], bounds)
-    return settled.table.union(_verified(docs, remaining.distinct(), bounds))
+    openers = top_per_group(postings, ["signature"], PLACE, OPENERS)
+    likeliest = (F.min_by(name, "excess").alias(name) for name in OTHER_PLACE)
+    tried = written(_candidates(postings, openers, ["signature"], bounds).groupBy(PLACE).agg(*likeliest))
+    outcomes = Lookup(written(_verified(docs, tried, bounds)), PLACE, stored=True)
+
+    counts = postings.groupBy("signature").count().where(F.col("count") > OPENERS + 1)
+    tiles = Lookup(counts.select("signature", F.ceil(F.col("count") / TILE_POSTINGS).alias("tiles")), ["signature"])
+    counted = tiles.join(postings, "left")
+    seekers = written(outcomes.join(counted, "left").where("coalesce(NOT is_match, tiles IS NOT NULL)"))
+    remaining = _candidates(*_tiled(seekers, counted), ["signature", "tile"], bounds).drop("excess").distinct()
+    return outcomes.table.union(_verified(docs, written(remaining), bounds)).where("is_match").select(PLACE)
 
 
 def _tiled(seekers: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each seeker once for every ``tile`` of its signature, and each posting in one of these."""
-    tiles = postings.groupBy("signature").agg(F.ceil(F.count("*") / TILE_POSTINGS).alias("tiles"))
-    hot = Lookup(tiles.where("tiles > 1"), ["signature"])
-    choices = (seekers, "explode(sequence(0, nvl(tiles, 1) - 1))"), (postings, "pmod(hash(*), nvl(tiles, 1))")
-    tiled = (hot.join(rows, "left", postings).withColumn("tile", F.expr(tile)) for rows, tile in choices)
-    return tuple(spread(rows.drop("tiles"), "signature", "tile") for rows in tiled)
+    """Each seeker once for every ``tile`` of its signature, and each posting of such a signature in one of these."""
+    sought = Lookup(seekers.select("signature").distinct(), ["signature"]).join(postings, "left_semi")
+    choices = (seekers, "explode(sequence(0, nvl(tiles, 1) - 1))"), (sought, "pmod(hash(*), nvl(tiles, 1))")
+    return tuple(spread(rows.withColumn("tile", F.expr(tile)), "signature", "tile") for rows, tile in choices)
 
 
 def _candidates(postings: DataFrame, others: DataFrame, keys: list[str], bounds: Bounds) -> DataFrame:
     """The place of each posting with that of each earlier one among ``others`` that passes the filters.
 
-    Every bit in which the bitmaps differ stands for at least one word that only one of the lines has.
+    Every bit in which the bitmaps differ stands for at least one word that only one of the lines has. Their ``excess``
+    over what the threshold allows is lowest for the likeliest matches.
     """
-    differing = " + ".join(f"bit_count(bitmap[{part}] ^ other_bitmap[{part}])" for part in range(BITMAP_LONGS))
+    differing = " + ".join(f"bit_count({bits} ^ other_{bits})" for bits in BITMAP)
     others = others.select(*keys, *(F.col(name).alias(f"other_{name}") for name in DETAILS))
     return (
         postings.join(others, keys)
         .where("size <= other_reach AND other_size <= reach")
-        .where(f"{differing} <= size + other_size - 2 * {bounds.overlap('size', 'other_size')}")
-        .where(F.struct(OTHER_PLACE) < F.struct(PLACE))
-        .select(*PLACE, *OTHER_PLACE)
+        .withColumn("excess", F.expr(f"{differing} - size - other_size + 2 * {bounds.overlap('size', 'other_size')}"))
+        .where((F.col("excess") <= 0) & (F.struct(OTHER_PLACE) < F.struct(PLACE)))
+        .select(*PLACE, *OTHER_PLACE, "excess")
     )
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
-    """The later places of the pairs whose words reach the threshold. Only their lines are fetched."""
-    pairs = written(pairs)
+    """The later place of each pair, and whether it ``is_match`` by its words. Only these lines are fetched."""
     wanted = pairs.select(PLACE).union(pairs.select(OTHER_PLACE))
     by_document = Lookup(wanted.groupBy(KEY).agg(F.collect_set("line_no").alias("numbers")), KEY)
     lines = written(
@@ -130,11 +135,10 @@ def _verified(docs: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
         .distinct()
     )
     own, other = (F.array_remove(F.array_distinct(words_of(F.col(name))), "") for name in ("line", "other_line"))
+    needed = bounds.overlap("size(sets.own)", "size(sets.other)")
     return (
         pairs.join(lines.toDF(*OTHER_PLACE, "other_line"), OTHER_PLACE)
         .join(lines, PLACE)
         .select(*PLACE, computed_once(F.struct(own.alias("own"), other.alias("other"))).alias("sets"))
-        .where(f"size(array_intersect(sets.own, sets.other)) >= {bounds.overlap('size(sets.own)', 'size(sets.other)')}")
-        .select(PLACE)
-        .distinct()
+        .selectExpr(*PLACE, f"size(array_intersect(sets.own, sets.other)) >= {needed} AS is_match")
     )
