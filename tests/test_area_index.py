@@ -12,6 +12,7 @@ from tidemark.operators.grid import PolygonGrid
 from tidemark.plans.area_index import AreaIndex, StaleIndex
 from tidemark.plans.stages import Stages
 from tidemark.plans.warehouse import Warehouse
+from tidemark.runtime import checkpointed
 from tidemark.settings import BROADCAST_BYTES, CELLS_PER_DEGREE, HOT_KEY_ROWS
 
 REGIONS = ["north", "south", "50% o'west"]
@@ -101,5 +102,5 @@ def test_a_hot_place_is_spread_over_the_buckets_and_all_matches_equal_brute_forc
     assert tuples(index.zones().matches(maze.points), "id", "mpa_id", "is_inside") == maze.matches()
 
     port = spark.range(4000).selectExpr("string(id) AS id", "'north' AS region", "0.5D AS lon", "0D AS lat")
-    tasks = index.zones().classify(port).groupBy("proximity_zone", F.spark_partition_id()).count()
+    tasks = index.zones().classify(checkpointed(port)).groupBy("proximity_zone", F.spark_partition_id()).count()
     assert max(tuples(tasks, "count")) < (1500,) and ("outside",) not in tuples(tasks, "proximity_zone")
