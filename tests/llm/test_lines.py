@@ -46,6 +46,7 @@ def test_removed_lines_equal_brute_force(spark, request, monkeypatch, threshold,
     if is_large:
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr("tidemark.llm.lines.TILE_POSTINGS", 8)
+        monkeypatch.setattr("tidemark.llm.lines.SHORT_LINE_WORDS", 24)
         monkeypatch.setattr("tidemark.llm.line_index.LOOK_BACKS", (1,))
         monkeypatch.setattr("tidemark.llm.line_index.LOAD_BUCKETS_PER_TASK", 2000)
     texts = related_lines(threshold + is_large)
@@ -70,21 +71,21 @@ def test_an_empty_table_and_a_bad_threshold(spark):
         dedupe_lines(documents(spark, []), 0.5)
 
 
-def test_a_hot_signature_is_spread_over_tasks_and_loses_no_match(spark, monkeypatch):
-    draw, tiled, tasks = random.Random(4), line_dedup._tiled, []
+def test_a_hot_signature_is_met_in_small_tiles_and_loses_no_match(spark, monkeypatch):
+    draw, tiled, loads = random.Random(4), line_dedup._tiles_for, []
     texts = [" ".join(f"w{word}" for word in draw.sample(range(26), 20)) for _ in range(1200)]
 
     def watched(*sides):
-        seekers, postings = tiled(*sides)
-        placed = postings.select("signature", F.spark_partition_id().alias("task")).groupBy("signature")
-        tasks.extend(placed.agg(F.count("*"), F.count_distinct("task")).drop("signature").collect())
-        return seekers, postings
+        postings = tiled(*sides)
+        by_signature = postings.groupBy("signature", "tile").count().groupBy("signature")
+        loads.extend(by_signature.agg(F.sum("count"), F.max("count")).drop("signature").collect())
+        return postings
 
     monkeypatch.setattr(line_dedup, "TILE_POSTINGS", 32)
-    monkeypatch.setattr(line_dedup, "_tiled", watched)
+    monkeypatch.setattr(line_dedup, "_tiles_for", watched)
     found = dedupe_lines(documents(spark, texts)).collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, 0.8)
-    assert max(tasks)[0] > 500 and max(tasks)[1] > 4
+    assert max(loads)[0] > 500 and max(in_a_tile for _, in_a_tile in loads) < 2 * 32
 
 
 def test_the_query_keeps_one_of_two_texts_under_one_id_whatever_their_order(spark, tmp_path):

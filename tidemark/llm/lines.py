@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.barrier import computed_once
+from tidemark.functions.barrier import computed_once, with_value
 from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
 from tidemark.llm.line_sets import BITMAP, DETAILS, PLACE, Bounds, has_words, words_of
@@ -35,6 +35,9 @@ OPENERS = 4
 # The postings of a signature are met in tiles of about this many, so that a hot one is shared among tasks.
 TILE_POSTINGS = 256
 
+# A line of up to this many different words is short.
+SHORT_LINE_WORDS = 512
+
 
 def dedupe_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and the ``removed_lines`` from 0.
@@ -84,61 +87,88 @@ def _later_matches(docs: DataFrame, postings: DataFrame, bounds: Bounds) -> Data
     """The places of the lines that are similar to an earlier one.
 
     One match settles a line. Each is first tried against the likeliest of the lines that open its signatures, which
-    settles a large family of variants without pairing its members. Only the rest meet their other candidates, if they
-    can have any.
+    settles most of a large family of variants. Only the rest search their other candidates, if they can have any.
     """
-    openers = top_per_group(postings, ["signature"], PLACE, OPENERS)
-    likeliest = (F.min_by(name, "excess").alias(name) for name in OTHER_PLACE)
-    tried = written(_candidates(postings, openers, ["signature"], bounds).groupBy(PLACE).agg(*likeliest))
-    outcomes = Lookup(written(_verified(docs, tried, bounds)), PLACE, stored=True)
+    openers = _as_others(top_per_group(postings, ["signature"], PLACE, OPENERS).drop("place"))
+    opened = postings.join(openers, _may_match(bounds))
+    tried = written(opened.groupBy(PLACE).agg(*(F.min_by(name, _excess(bounds)).alias(name) for name in OTHER_PLACE)))
+    lines = _lines_at(docs, tried.select(PLACE).union(tried.select(OTHER_PLACE)))
+    outcomes = Lookup(written(_verified(tried, lines, bounds)), PLACE, stored=True)
 
     counts = postings.groupBy("signature").count().where(F.col("count") > OPENERS + 1)
     tiles = Lookup(counts.select("signature", F.ceil(F.col("count") / TILE_POSTINGS).alias("tiles")), ["signature"])
     counted = tiles.join(postings, "left")
-    seekers = written(outcomes.join(counted, "left").where("coalesce(NOT is_match, tiles IS NOT NULL)"))
-    remaining = _candidates(*_tiled(seekers, counted), ["signature", "tile"], bounds).drop("excess").distinct()
-    return outcomes.table.union(_verified(docs, written(remaining), bounds)).where("is_match").select(PLACE)
+    seekers = outcomes.join(counted, "left").where("coalesce(NOT is_match, tiles IS NOT NULL)").drop("is_match")
+    return outcomes.table.where("is_match").select(PLACE).union(_searched(docs, written(seekers), counted, bounds))
+
+
+def _searched(docs: DataFrame, seekers: DataFrame, postings: DataFrame, bounds: Bounds) -> DataFrame:
+    """The places of the seekers that match any posting, by joins that stop at a seeker's first hit.
+
+    The first has the filters alone, so that texts are fetched only for the signatures that have a candidate. A long
+    line has too many postings to copy its text to each, so its distinct candidates are listed and verified instead.
+    """
+
+    def met(own: DataFrame, others: DataFrame, condition: Column, how: str = "left_semi") -> DataFrame:
+        own, others = (spread(rows, "signature", "tile") for rows in (own, others))
+        return own.join(_as_others(others).hint("merge"), F.expr("tile = other_tile") & condition, how)
 
+    in_every_tile = seekers.withColumn("tile", F.expr("explode(sequence(0, nvl(tiles, 1) - 1))"))
+    hopeful = written(met(in_every_tile, _tiles_for(seekers, postings), _may_match(bounds)))
+    rivals = written(_tiles_for(hopeful, postings))
+    lines = _lines_at(docs, rivals.select(PLACE))
+    short, long = hopeful.where(f"size <= {SHORT_LINE_WORDS}"), hopeful.where(f"size > {SHORT_LINE_WORDS}")
+    short_rivals = rivals.where(f"size <= {bounds.longest(str(SHORT_LINE_WORDS))}").join(lines, PLACE)
+    matched = met(short.join(lines, PLACE), short_rivals, _may_match(bounds) & _is_match(bounds)).select(PLACE)
+    pairs = met(long, rivals, _may_match(bounds), "inner").select(*PLACE, *OTHER_PLACE).distinct()
+    return matched.union(_verified(pairs, lines, bounds).where("is_match").select(PLACE)).distinct()
 
-def _tiled(seekers: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each seeker once for every ``tile`` of its signature, and each posting of such a signature in one of these."""
+
+def _verified(pairs: DataFrame, lines: DataFrame, bounds: Bounds) -> DataFrame:
+    """The later place of each pair, and whether it ``is_match``."""
+    with_texts = pairs.join(_as_others(lines), OTHER_PLACE).join(lines, PLACE)
+    return with_texts.select(*PLACE, _is_match(bounds).alias("is_match"))
+
+
+def _tiles_for(seekers: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings of the seekers' signatures, each in one ``tile``."""
     sought = Lookup(seekers.select("signature").distinct(), ["signature"]).join(postings, "left_semi")
-    choices = (seekers, "explode(sequence(0, nvl(tiles, 1) - 1))"), (sought, "pmod(hash(*), nvl(tiles, 1))")
-    return tuple(spread(rows.withColumn("tile", F.expr(tile)), "signature", "tile") for rows, tile in choices)
+    return sought.withColumn("tile", F.pmod(F.hash(*PLACE), F.expr("nvl(tiles, 1)")))
 
 
-def _candidates(postings: DataFrame, others: DataFrame, keys: list[str], bounds: Bounds) -> DataFrame:
-    """The place of each posting with that of each earlier one among ``others`` that passes the filters.
+def _as_others(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
-    Every bit in which the bitmaps differ stands for at least one word that only one of the lines has. Their ``excess``
-    over what the threshold allows is lowest for the likeliest matches.
-    """
+
+def _excess(bounds: Bounds) -> Column:
+    """How many more bits differ than similar lines can have words apart. Each stands for at least one such word."""
     differing = " + ".join(f"bit_count({bits} ^ other_{bits})" for bits in BITMAP)
-    others = others.select(*keys, *(F.col(name).alias(f"other_{name}") for name in DETAILS))
-    return (
-        postings.join(others, keys)
-        .where("size <= other_reach AND other_size <= reach")
-        .withColumn("excess", F.expr(f"{differing} - size - other_size + 2 * {bounds.overlap('size', 'other_size')}"))
-        .where((F.col("excess") <= 0) & (F.struct(OTHER_PLACE) < F.struct(PLACE)))
-        .select(*PLACE, *OTHER_PLACE, "excess")
-    )
+    return F.expr(f"{differing} - size - other_size + 2 * {bounds.overlap('size', 'other_size')}")
+
+
+def _may_match(bounds: Bounds) -> Column:
+    """Whether the other posting is an earlier one of the same signature that passes the filters."""
+    fits = F.expr("signature = other_signature AND size <= other_reach AND other_size <= reach")
+    return fits & (_excess(bounds) <= 0) & (F.struct(OTHER_PLACE) < F.struct(PLACE))
+
 
+def _is_match(bounds: Bounds) -> Column:
+    """Whether the words of ``line`` and ``other_line`` reach the threshold."""
 
-def _verified(docs: DataFrame, pairs: DataFrame, bounds: Bounds) -> DataFrame:
-    """The later place of each pair, and whether it ``is_match`` by its words. Only these lines are fetched."""
-    wanted = pairs.select(PLACE).union(pairs.select(OTHER_PLACE))
-    by_document = Lookup(wanted.groupBy(KEY).agg(F.collect_set("line_no").alias("numbers")), KEY)
-    lines = written(
+    def reaches(sets: Column) -> Column:
+        both, shared = F.size(sets[0]).cast("long") + F.size(sets[1]), F.size(F.array_intersect(sets[0], sets[1]))
+        return shared.cast("long") * (bounds.shared + bounds.whole) >= both * bounds.shared
+
+    sets = (F.array_remove(F.array_distinct(words_of(F.col(name))), "") for name in ("line", "other_line"))
+    return with_value(F.array(*sets), reaches)
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Each of these places once, with its ``line``."""
+    by_document = Lookup(places.groupBy(KEY).agg(F.collect_set("line_no").alias("numbers")), KEY)
+    return written(
         by_document.join(docs.drop("row"))
         .withColumn("lines", computed_once(F.split("text", "\n")))
         .selectExpr(*KEY, "inline(transform(numbers, number -> struct(number AS line_no, lines[number] AS line)))")
         .distinct()
     )
-    own, other = (F.array_remove(F.array_distinct(words_of(F.col(name))), "") for name in ("line", "other_line"))
-    needed = bounds.overlap("size(sets.own)", "size(sets.other)")
-    return (
-        pairs.join(lines.toDF(*OTHER_PLACE, "other_line"), OTHER_PLACE)
-        .join(lines, PLACE)
-        .select(*PLACE, computed_once(F.struct(own.alias("own"), other.alias("other"))).alias("sets"))
-        .selectExpr(*PLACE, f"size(array_intersect(sets.own, sets.other)) >= {needed} AS is_match")
-    )
