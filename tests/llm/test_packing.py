@@ -70,3 +70,24 @@ def test_an_empty_table_and_bad_options(spark):
     assert packed(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         packed(documents(spark, []), open_windows=0)
+
+
+def test_sequences_equal_those_of_a_plain_packer(spark):
+    sizes, windows, emitted = random.Random(7).choices(range(1, 40), k=300), [], []
+
+    def fill(window):
+        return sum(sizes[doc_id] for doc_id in window)
+
+    for doc_id, size in enumerate(sizes):
+        if not any(fill(window) + size <= 50 for window in windows):
+            if len(windows) == 4:
+                emitted.append(max(windows, key=fill))
+            windows = [window for window in windows if window not in emitted] + [[]]
+        max((window for window in windows if fill(window) + size <= 50), key=fill).append(doc_id)
+        emitted += [window for window in windows if fill(window) == 50]
+        windows = [window for window in windows if fill(window) < 50]
+
+    docs, found = documents(spark, [" a" * (size - 1) for size in sizes]).coalesce(1), defaultdict(list)
+    for piece in packed(docs, capacity=50, open_windows=4, max_padding=50).orderBy("offset").collect():
+        found[piece.sequence_id].append(piece.doc_id)
+    assert sorted(window for number, window in found.items() if number < FIRST_MERGED) == sorted(emitted)

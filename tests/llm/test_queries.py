@@ -1,5 +1,6 @@
 import hashlib
 import re
+import struct
 import zlib
 from collections import Counter
 from html import unescape
@@ -13,7 +14,8 @@ import corpus_pipeline
 from tests.llm.corpus import documents
 from tidemark.llm import queries
 from tidemark.llm.vocabulary import vocabulary_path
-from tidemark.runtime import written
+from tidemark.paths import SharedPath
+from tidemark.runtime import shared_folder, written
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +103,55 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
 
 def test_each_stage_passes_an_empty_table_on(spark, data_dir):
     assert all(stage(spark, documents(spark, []), data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_the_pipeline_packs_one_of_equal_long_texts_whole_and_leaves_only_its_result(spark, tmp_path):
+    long = " ".join(f"word{number}" for number in range(40_000))
+    docs = documents(spark, [(3, long), (2, long), (5, "other"), (4, None), (6, "")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    scratch = SharedPath(spark, shared_folder(spark))
+    before, tokens = set(scratch.names()), Counter()
+    for piece in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        tokens[piece.doc_id] += piece.length
+    library = Tokenizer.from_file(vocabulary_path(queries.BYTE_VOCABULARY))
+    assert tokens == {2: len(library.encode(long, add_special_tokens=False).ids) + 1, 4: 1, 5: 2}
+    assert len(set(scratch.names()) - before) == 1
+
+
+def test_the_checksums_of_packed_pieces_are_those_of_the_librarys_ids(spark, data_root):
+    library, data_dir = Tokenizer.from_file(vocabulary_path(queries.BYTE_VOCABULARY)), f"{data_root}/sf0.001"
+    texts, pieces = column(data_dir, "documents", "doc_id", "text"), queries.pack_documents(spark, data_dir).collect()
+    ids = {doc_id: [*library.encode(text, add_special_tokens=False).ids, 1] for doc_id, text in texts.items()}
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+
+
+def test_edited_texts_and_likenesses_follow_from_the_fingerprint_strings(spark, data_root):
+    texts = column(f"{data_root}/sf0.001", "documents", "doc_id", "text")
+    found = sorted(queries.fingerprint_documents(spark, f"{data_root}/sf0.001").collect(), reverse=True)
+
+    def likeness(*fingerprints):
+        own, other = ({anchor.partition(":")[2] for anchor in one.split()} for one in fingerprints)
+        return len(own & other) / len(own | other)
+
+    assert len(found) == len(texts)
+    for row, following in zip(found, [*found[1:], found[0]]):
+        text, half = texts[row.doc_id], row.n_chars // 2
+        assert row.edited_sha256 == sha256(text[: len(text) - half] + texts[following.doc_id][:half])
+        assert row.near_edited == likeness(row.fingerprint, row.edited_fingerprint)
+        assert row.near_next == likeness(row.fingerprint, following.fingerprint)
+
+
+def test_link_counts_and_classes_equal_a_comparison_of_all_documents(spark, data_root):
+    ngrams = {}
+    for doc_id, text in column(f"{data_root}/sf0.001", "documents", "doc_id", "text").items():
+        words = text.lower().split()
+        ngrams[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+    found = {row.doc_id: row for row in queries.join_similar_documents(spark, f"{data_root}/sf0.001").collect()}
+    for doc_id, own in ngrams.items():
+        alike = [found[other] for other, theirs in ngrams.items() if 5 * len(own & theirs) >= 4 * len(own | theirs)]
+        assert found[doc_id].n_links == len(alike) - 1 and len({row.class_id for row in alike}) == 1
+    assert any(row.n_links for row in found.values())

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pytest
@@ -66,3 +67,26 @@ def test_repeated_rows_empty_tables_and_bad_rules(spark):
     assert judged(spark, [], []) == []
     with pytest.raises(ValueError, match="deny"):
         judged(spark, [], [("com", "/", "deny")])
+
+
+def test_verdicts_equal_a_plain_rule_matcher_with_union_find_on_a_random_graph(spark):
+    draw = random.Random(12)
+    hosts = ["a.org", "b.org", "c.org", "x.net", "example.com", "www.example.com", "m.www.example.com", "com.org"]
+    places = [(draw.choice(hosts), f"/{draw.choice(['en', 'es', 'fr', 'de', 'it'])}/{n}") for n in range(400)]
+    links, roots = [(draw.randrange(400), draw.randrange(400)) for _ in range(190)], list(range(400))
+
+    def root_of(page):
+        return page if roots[page] == page else root_of(roots[page])
+
+    def ruled(host, path):
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        return max(fitting, key=lambda rule: len(rule[0] + rule[1]))[2] if fitting else None
+
+    for page, target in links:
+        roots[root_of(page)] = root_of(target)
+    blocked = {root_of(page) for page, place in enumerate(places) if ruled(*place) == "block"}
+    expected = [ruled(*place) or ("block" if root_of(n) in blocked else "allow") for n, place in enumerate(places)]
+    urls = [f"http://{host}{path}" for host, path in places]
+    pages = [(n, url, "".join(canonical(urls[b]) for a, b in links[:90] if a == n)) for n, url in enumerate(urls)]
+    found = judged(spark, pages, redirects=[(urls[a], urls[b]) for a, b in links[90:]])
+    assert [row.verdict for row in found] == expected and any(row.blocked_alias for row in found)
