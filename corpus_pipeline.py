@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents, whatever these are
+called. Every stage works on whole texts of any length, and passes an empty table on as an empty one.
 """
 
 from __future__ import annotations
@@ -9,29 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import lines, queries, toxicity
 from tidemark.llm.jaccard import JaccardJoin
-from tidemark.runtime import written
+from tidemark.own_files import Job
+from tidemark.runtime import kept, written
 
 # The joins before it leave the executors' heaps fully grown, so packing has less memory here than on its own.
 PACKING_BLOCK_BYTES = 2 * 2**20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels in ``sf_dir`` and drop the documents that the model rejects."""
+    """Learn toxicity from the labels in ``sf_dir`` and drop the documents that the model rejects.
+
+    A null text is scored as an empty one, repeated rows share their fate, and a score of exactly 0.5 is rejected.
+    """
     return toxicity.without_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that nearly repeat an earlier one, and the documents of which that leaves nothing."""
+    """Drop lines that nearly repeat an earlier one, and the documents of which that leaves nothing.
+
+    Of equal lines, the first in the document with the smallest id stays; null ids come last. Null, empty and blank
+    texts stay as they are, and repeated rows all get the result of one.
+    """
     return lines.without_repeated_lines(docs).withColumn("n_chars", queries.char_count("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies.
+
+    The first has the smallest id; null ids come last. Null, empty and blank texts are one class, and repeated rows
+    stay or go together.
+    """
     return JaccardJoin(docs).first_of_each_class()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in sequences."""
+    """Tokenize the documents and lay their pieces out in sequences.
+
+    A null or empty text is one separator token, a long one is cut into pieces, and a repeated row is packed each time.
+    """
     return queries.packed_pieces(docs, block_bytes=PACKING_BLOCK_BYTES)
 
 
@@ -46,6 +62,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. Each reads what the one before it wrote as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    with Job():
+        for _, stage in STAGES:
+            with Job():
+                docs = kept(written(stage(spark, docs, sf_dir)))
+        return kept(docs)
