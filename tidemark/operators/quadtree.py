@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.barrier import computed_once
 from tidemark.functions.geometry import distance_sql, segment
 from tidemark.operators.cells import CELL_KEY, ENTRY_KEY, SLACK, Square
 from tidemark.operators.skew import Lookup, spread
 from tidemark.runtime import release, written
 
 ENDS = ["x1", "y1", "x2", "y2"]
+CORNERS = [(x, y) for x in ("west", "east") for y in ("south", "north")]
 
 # What a step hands on. A side ``touches`` the cell if it is in its outline, and ``reaches`` it if it is in its fringe.
 NODE_COLUMNS = [*ENTRY_KEY, "radius", "odd", "in_reach", *ENDS, "touches", "reaches"]
@@ -90,35 +92,36 @@ def _settled(dealt: DataFrame, square: Square) -> DataFrame:
         *(F.min_by(end, "gap").alias(end) for end in ENDS),
     )
     states = states.where("is_odd OR is_reached OR is_touched OR is_near").withColumn("nearest", segment()).drop(*ENDS)
-    is_decided = "is_reached OR is_odd AND NOT is_touched"
+    to_corners = (distance_sql(getattr(square, x), getattr(square, y), "nearest") + f" AS {y}_{x}" for x, y in CORNERS)
     return (
-        Lookup(states, ENTRY_KEY)
+        Lookup(states.selectExpr("* EXCEPT (nearest)", *to_corners), ENTRY_KEY)
         .join(dealt)
-        .withColumn("reaches", F.expr(f"reaches AND NOT ({is_decided}) AND ({_is_hidden(square)}) IS NOT TRUE"))
+        .withColumn("reaches", F.expr("reaches AND NOT is_reached AND (is_touched OR NOT is_odd)"))
+        .transform(_without_hidden_fringe, square)
         .withColumns({"odd": F.expr("x1 IS NULL AND is_odd"), "in_reach": F.expr("x1 IS NULL AND is_reached")})
         .where("x1 IS NULL OR touches OR reaches")
         .select(NODE_COLUMNS)
     )
 
 
-def _is_hidden(square: Square) -> str:
-    """Whether every point of the cell is nearer to the side ``nearest`` than to ``side``.
+def _without_hidden_fringe(rows: DataFrame, square: Square) -> DataFrame:
+    """A side no longer ``reaches`` a cell in which every point is nearer to the side that is nearest to the centre.
 
     The distance to a side is convex, so it never falls below its tangent plane at the cell's centre. If the distance
-    to the other side is below that plane at all four corners, it is below it in between too.
+    to the nearest side is below that plane at all four corners, it is below it in between too.
     """
     x, y = square.centre
-    along = f"(({x} - side.x) * side.ux + ({y} - side.y) * side.uy)"
-    across = f"(({x} - side.x) * side.uy - ({y} - side.y) * side.ux)"
-    beyond = f"(signum({along}) * greatest(abs({along}) - side.half, 0D))"
-
-    def holds_at(dx: float, dy: float) -> str:
-        rise = f"{beyond} * ({dx}D * side.ux + {dy}D * side.uy) + {across} * ({dx}D * side.uy - {dy}D * side.ux)"
-        to_nearest = distance_sql(f"({x} + {dx}D)", f"({y} + {dy}D)", "nearest")
-        return f"{to_nearest} + {SLACK}D <= gap + try_divide({rise}, gap)"
-
-    steps = -square.size / 2, square.size / 2
-    return " AND ".join(holds_at(dx, dy) for dx in steps for dy in steps)
+    steps = {"west": "- rise_x", "east": "+ rise_x", "south": "- rise_y", "north": "+ rise_y"}
+    is_below = (f"{row}_{column} + {SLACK}D <= gap {steps[column]} {steps[row]}" for column, row in CORNERS)
+    is_hidden = " AND ".join(is_below)
+    return (
+        rows.withColumn("along", F.expr(f"({x} - side.x) * side.ux + ({y} - side.y) * side.uy"))
+        .withColumn("across", F.expr(f"({x} - side.x) * side.uy - ({y} - side.y) * side.ux"))
+        .withColumn("beyond", F.expr("signum(along) * greatest(abs(along) - side.half, 0D)"))
+        .withColumn("rise_x", F.expr(f"try_divide(beyond * side.ux + across * side.uy, gap) * {square.size / 2}D"))
+        .withColumn("rise_y", F.expr(f"try_divide(beyond * side.uy - across * side.ux, gap) * {square.size / 2}D"))
+        .withColumn("reaches", computed_once(F.expr(f"reaches AND ({is_hidden}) IS NOT TRUE")))
+    )
 
 
 def _gathered(nodes: DataFrame, square: Square, depth: int) -> DataFrame:
