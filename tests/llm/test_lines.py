@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose
 from tidemark.llm import lines as line_dedup
 from tidemark.llm import queries
+from tidemark.llm.line_index import sql_index
+from tidemark.llm.line_index_arrow import arrow_index
 from tidemark.llm.lines import dedupe_lines, without_repeated_lines
 
+with_either_index = pytest.mark.parametrize("index", [sql_index, arrow_index])
+
 
 def by_brute_force(texts, threshold):
     """Each document's remaining text and removed lines, from comparing every line with every earlier one."""
@@ -41,32 +45,36 @@ def related_lines(seed):
     return ["\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7)]
 
 
+@with_either_index
 @pytest.mark.parametrize("threshold, is_large", [(0.8, False), (0.8, True), (0.6, False), (1, False)])
-def test_removed_lines_equal_brute_force(spark, request, monkeypatch, threshold, is_large):
+def test_removed_lines_equal_brute_force(spark, request, monkeypatch, index, threshold, is_large):
     if is_large:
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr("tidemark.llm.line_index_arrow.WORDS_PER_BUCKET", 1000)
         monkeypatch.setattr("tidemark.llm.lines.TILE_POSTINGS", 8)
         monkeypatch.setattr("tidemark.llm.lines.SHORT_LINE_WORDS", 24)
         monkeypatch.setattr("tidemark.llm.line_index.LOOK_BACKS", (1,))
         monkeypatch.setattr("tidemark.llm.line_index.LOAD_BUCKETS_PER_TASK", 2000)
     texts = related_lines(threshold + is_large)
-    found = dedupe_lines(documents(spark, texts), threshold).collect()
+    found = dedupe_lines(documents(spark, texts), threshold, index).collect()
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, threshold)
 
 
-def test_odd_rows_have_defined_results(spark):
+@with_either_index
+def test_odd_rows_have_defined_results(spark, index):
     wide = [f"v{number}" for number in range(30_000)]
     tall = "\n".join(f"line{number % 15_000}" for number in range(30_000))
     rows = [(None, "a b c d\nlast"), (1, None), (2, ""), (3, "a b c d e"), (3, "a b c d e"), (4, "E D C B A\n \n")]
     rows += [(5, " ".join(wide)), (6, " ".join(wide[6000:]) + "\n" + " ".join(wide[:23_999])), (7, tall)]
-    kept = without_repeated_lines(documents(spark, rows))
+    kept = without_repeated_lines(documents(spark, rows), index=index)
     assert kept.columns == ["doc_id", "text", *CLASHING_NAMES]
     expected = [(None, "last"), *rows[1:5], rows[6], (6, " ".join(wide[:23_999])), (7, tall[: len(tall) // 2])]
     assert Counter(map(tuple, kept.collect())) == Counter((*row, *CLASHING_NAMES) for row in expected)
 
 
-def test_an_empty_table_and_a_bad_threshold(spark):
-    assert dedupe_lines(documents(spark, [])).isEmpty()
+@with_either_index
+def test_an_empty_table_and_a_bad_threshold(spark, index):
+    assert dedupe_lines(documents(spark, []), index=index).isEmpty()
     with pytest.raises(ValueError):
         dedupe_lines(documents(spark, []), 0.5)
 

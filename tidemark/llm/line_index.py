@@ -36,7 +36,7 @@ def sql_index(docs: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
 
 
 def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
-    """Each line's place, ``size``, digests, ``bitmap`` and ``rarest`` words."""
+    """Each line's place, ``size``, digests, bitmap and ``rarest`` words."""
     words = line_sets.words_of(F.col("line"))
     buckets = lines.select(F.explode(words).alias("word")).groupBy(F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1))
     ranks, bands = line_sets.rarity_ranks(buckets.count())

@@ -10,20 +10,21 @@ until similar lines must share *two* words of one hash class, and these pairs ar
 Candidates pass the length and positional filters, and a bitmap filter (Sandes et al., 2020) that tells apart lines
 which merely share a passage. All these are exact. What remains is verified on the words themselves.
 
-No Python runs on the executors.
+The index of lines is built in Spark SQL by default. ``arrow_index`` builds it with NumPy for about half the CPU time,
+and gives the same result.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.barrier import computed_once, with_value
 from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
-from tidemark.llm.line_sets import BITMAP, DETAILS, PLACE, Bounds, has_words, words_of
+from tidemark.llm.line_sets import BITMAP, DETAILS, PLACE, Bounds, LineIndex, has_words, words_of
 from tidemark.operators.skew import Lookup, spread, top_per_group
 from tidemark.runtime import written
 
@@ -39,27 +40,27 @@ TILE_POSTINGS = 256
 SHORT_LINE_WORDS = 512
 
 
-def dedupe_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def dedupe_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and the ``removed_lines`` from 0.
 
     Lines of any length take part whole. Lines without words always stay, and a null text stays null. Null ids
     come last, different texts under one id are ordered by a hash, and repeated rows all get the result of one.
     An empty table gives no rows.
     """
-    return _cleaned(docs, threshold).select("doc_id", "text", "n_lines", "removed_lines")
+    return _cleaned(docs, threshold, index).select("doc_id", "text", "n_lines", "removed_lines")
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, index: LineIndex = sql_index) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, and without the documents that lost all their words."""
-    remaining = _cleaned(docs, threshold).where("size(removed_lines) = 0 OR keeps_words")
+    remaining = _cleaned(docs, threshold, index).where("size(removed_lines) = 0 OR keeps_words")
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, threshold: float) -> DataFrame:
+def _cleaned(docs: DataFrame, threshold: float, index: LineIndex) -> DataFrame:
     if not 0.5 < threshold <= 1:
         raise ValueError("The threshold must be above 0.5 and at most 1.")
     docs, bounds = keyed(docs), Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    firsts, postings = sql_index(docs, bounds)
+    firsts, postings = index(docs, bounds)
     kept = Lookup(_later_matches(docs, written(postings), bounds), PLACE).join(firsts, "left_anti")
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
