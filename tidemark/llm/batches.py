@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+# An executor holds several copies of each Arrow batch outside its heap, so a batch should be little more than a block.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``block_bytes`` of ``text``, which bounds a task's memory."""

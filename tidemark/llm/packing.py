@@ -17,16 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import once_per_worker, text_blocks
+from tidemark.llm.batches import BATCH_BYTES_SETTING, once_per_worker, text_blocks
 from tidemark.llm.bpe import BLOCK_BYTES, Codec
 from tidemark.llm.documents import texts_of
 from tidemark.llm.vocabulary import read_definition
 from tidemark.operators.skew import Timelines
 from tidemark.runtime import unless_set, written
 
-# An executor holds several copies of each Arrow batch outside its heap, so a batch should be no more than a block.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 ID_BYTES = 4
 COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 

@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import offsets_of, owners_of, text_blocks
+from tidemark.llm.batches import BATCH_BYTES_SETTING, offsets_of, owners_of, text_blocks
 from tidemark.llm.documents import texts_of
 from tidemark.llm.words import GOLDEN, mixed, word_hashes
-from tidemark.operators.skew import spread
 from tidemark.own_files import Job
-from tidemark.runtime import written
+from tidemark.runtime import unless_set, written
 
 # Words are paired with the word this many places on: bigrams, and skip-grams that leave out one or two words.
 PAIR_DISTANCES = (1, 2, 3)
@@ -101,8 +100,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     sample = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = texts_of(docs).join(F.broadcast(sample), "doc_id")
-    with Job():
-        texts = spread(labelled.select(F.xxhash64("text", "toxic").alias("key"), "text", "toxic"), "key")
+    with Job(), unless_set(docs.sparkSession, BATCH_BYTES_SETTING, str(4 * BLOCK_BYTES)):
+        texts = labelled.select(F.xxhash64("text", "toxic").alias("key"), "text", "toxic")
         texts = written(texts.dropDuplicates(["key"]))
         if not (count := texts.count()):
             return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.inf)
