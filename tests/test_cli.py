@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from tests.builders import write_files
 from tests.compare import tuples
 from tidemark.cli import main
 from tidemark.plans.warehouse import Warehouse
@@ -56,3 +57,14 @@ def test_a_mistake_is_reported_in_one_line(spark, data_root, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["resume", f"--store={tmp_path}", f"--regions={data_root}/sf0.001", f"--landing={tmp_path}"], spark)
     assert capsys.readouterr().err == "tidemark: There is no run to resume.\n"
+
+
+def test_ingesting_a_download_indexing_and_rejecting_a_site_file(spark, data_root, tmp_path, capsys):
+    write_files(tmp_path, {"landing/d/amber_bank/events_gap.json": [{"id": "a"}], "sites.geojson": '{"type":'})
+    store, regions = f"--store={tmp_path}/store", f"--regions={data_root}/sf0.001"
+    assert main(["ingest", store, regions, f"--landing={tmp_path}/landing", "--download=d"], spark) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/store/streams/ingest/events"), "id") == [("a",)]
+    assert main(["index", store, regions], spark) == 0
+    with pytest.raises(SystemExit, match="2"):
+        main(["load-sites", store, f"--file={tmp_path}/sites.geojson"], spark)
+    assert "sites.geojson was rejected, because it is cut off" in capsys.readouterr().err

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import quality, staging
 from tidemark.operators.views import MAX_LIMIT
 from tidemark.plans import extracting, loading, releases, risk_run
+from tidemark.plans.area_index import AreaIndex
+from tidemark.plans.cold_start import WorldFeeds
 from tidemark.plans.serving import Results
 from tidemark.plans.stages import Stages
 from tidemark.plans.warehouse import Warehouse
@@ -23,6 +25,7 @@ from tidemark.runtime import build_session, checkpointed
 from tidemark.sources.landing import read_landed_lines, read_landing
 from tidemark.sources.region_file import read_region_file
 from tidemark.sources.tables import read_catalog, read_table, release_of
+from tidemark.streaming.ingest import EventIngest
 
 FEEDS = ("raw_events", "daily_effort")
 
@@ -32,6 +35,7 @@ REQUIRED_OPTIONS = {
     "landing": "folder of downloads, laid out as <download>/<region>/<file>",
     "sites": "folder with the worldwide site export",
     "data": "folder of input tables",
+    "file": "a GeoJSON file of any size",
 }
 
 VIEW_OPTIONS = {
@@ -102,22 +106,46 @@ def _load_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{set_aside.count()} line(s) were set aside.")
 
 
+def _load_sites(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the stored worldwide site layer by one GeoJSON file, if all of it is sound."""
+    print(f"The layer has {loading.load_site_collection(Warehouse(spark, args.store), args.file).count()} feature(s).")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the event files that the landing folder's manifest names and that are not yet ingested."""
+    job = EventIngest(spark, f"{args.store}/streams/ingest", _catalog(spark, args.regions), args.landing)
+    job.manifest.add_downloads(None if args.sweep else args.download)
+    job.catch_up(job.manifest.stream())
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the buffered areas and their spatial index up to date."""
+    renewed = AreaIndex(Warehouse(spark, args.store)).follow_raw_areas(_catalog(spark, args.regions))
+    print(f"Renewed the index of {len(renewed)} region(s).")
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rerun one stage for some regions from what is stored."""
     stages = Stages(Warehouse(spark, args.store), _catalog(spark, args.regions).only(args.region))
     getattr(stages, args.stage)()
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> risk_run.Inputs:
+    if args.feeds:
+        return WorldFeeds.of_folder(spark, args.feeds)
+    return risk_run.Downloads(read_landing(spark, args.landing), read_landed_lines(spark, args.landing))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load, score, map and alert, for all regions or one."""
     warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
-    _show_run(risk_run.run(warehouse, catalog, read_landing(spark, args.landing), args.region, args.run_id))
+    _show_run(risk_run.run(warehouse, catalog, _inputs(spark, args), args.region, args.run_id))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish the run that was started last."""
     warehouse, catalog = Warehouse(spark, args.store), _catalog(spark, args.regions)
-    _show_run(risk_run.resume(warehouse, catalog, read_landing(spark, args.landing)))
+    _show_run(risk_run.resume(warehouse, catalog, _inputs(spark, args)))
 
 
 def _show_run(run: risk_run.RiskRun) -> None:
@@ -203,13 +231,21 @@ def _parser() -> argparse.ArgumentParser:
         areas.add_argument("--plain-export", action="store_true", help="also read files not named *polygons")
     command("load-feeds", _load_feeds, "store", "regions", "data")
     command("load-lines", _load_lines, "store", "regions", "landing")
+    command("load-sites", _load_sites, "store", "file")
+    ingest = command("ingest", _ingest, "store", "regions", "landing")
+    ingest.add_argument("--download", action="append", default=[], help="announce this folder first; may be repeated")
+    ingest.add_argument("--sweep", action="store_true", help="announce every file in the landing folder first")
+    command("index", _index, "store", "regions")
     rebuild = command("rebuild", _rebuild, "store", "regions")
     rebuild.add_argument("stage", choices=["transform", "score", "export"])
     rebuild.add_argument("--region", action="append", required=True, help="a region to rebuild; may be repeated")
-    run = command("run", _run, "store", "regions", "landing")
+    run, resume = command("run", _run, "store", "regions"), command("resume", _resume, "store", "regions")
+    for options in (run, resume):
+        inputs = options.add_mutually_exclusive_group(required=True)
+        inputs.add_argument("--landing", help=REQUIRED_OPTIONS["landing"])
+        inputs.add_argument("--feeds", help="folder with the worldwide raw_events, daily_effort and world_sites tables")
     run.add_argument("--region", help="run for this region alone")
     run.add_argument("--run-id", help="name of the run; repeating it continues that run instead of starting another")
-    command("resume", _resume, "store", "regions", "landing")
     command("check", _check, "store")
     command("superseded", _superseded, "store")
     _add_views(command("show", _show, "store", "regions"))
