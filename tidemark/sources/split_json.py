@@ -29,7 +29,15 @@ from tidemark.runtime import written
 SEPARATOR = "}"
 ITEM_DEPTH = 3
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
+
+# By default Spark handles hundreds or thousands of rows at once, which for rows of this size would be whole splits.
+LARGE_ROW_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * BLOCK_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.check.estimate": "false",
+}
 
 # A frame is gathered in one row. A sound file has a few dozen bytes of it per block, a damaged one may be all frame.
 MAX_FRAME_BYTES = 64 * 2**20
