@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.barrier import computed_once, with_value
 from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
-from tidemark.llm.line_sets import BITMAP, DETAILS, PLACE, Bounds, LineIndex, has_words, words_of
+from tidemark.llm.line_sets import BITMAP, PLACE, Bounds, LineIndex, has_words, words_of
 from tidemark.operators.skew import Lookup, spread, top_per_group
 from tidemark.runtime import written
 
