@@ -63,3 +63,12 @@ def test_single_repeated_and_missing_rows_are_compared_too(spark):
     found = compare_with_edits(documents(spark, [(None, "nn"), (2, "bb"), (2, "bb"), (1, "aa")])).collect()
     assert sorted(row.edited_text for row in found) == ["an", "ba", "bb", "nb"]
     assert compare_with_edits(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_spaces_share_all_anchors_but_those_at_an_edit(spark):
+    draw = random.Random(3)
+    # Made-up text of random Han characters.
+    text = "".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(5000))
+    own, edited, spaced = anchors_of(spark, [text, f"{text[:2500]}word{text[2501:]}", " ".join(text)])
+    assert own == spaced and len(own) > 1000
+    assert {anchor.position for anchor in set(own) ^ set(edited)} <= set(range(2493, 2501)) and own != edited

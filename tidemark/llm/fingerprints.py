@@ -20,12 +20,16 @@ from tidemark.operators.skew import spread, task_count
 
 SLICES_PER_TASK = 8
 
+# Unicode ranges of scripts without spaces: Thai to Myanmar, Khmer, CJK punctuation and kana, and Han.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3001-\u30FF\u3400-\u9FFF\x{20000}-\x{323AF}]"
+
 
 @dataclass(frozen=True)
 class Syncmers:
     """Anchors of ``k`` lower-cased words, about ``2 / (k - s + 1)`` for each word of a text.
 
-    ``separator`` is the pattern between words. An empty one makes every character a word, for scripts without spaces.
+    ``separator`` is the pattern between words. Characters of scripts without spaces are first set between spaces,
+    which by default makes each of them a word.
     """
 
     k: int = 8
@@ -42,7 +46,8 @@ class Syncmers:
         An edge that ties for the smallest hash counts. A text that is too short to have an anchor gets one for
         all its words together, and so does an empty or null text.
         """
-        words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), self.separator), "")
+        spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+        words = F.array_remove(F.split(spaced, self.separator), "")
         return with_value(words, self._anchors_or_whole)
 
     def _anchors_or_whole(self, words: Column) -> Column:
