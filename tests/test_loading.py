@@ -280,3 +280,11 @@ def test_regions_from_a_file_get_defaults_and_month_windows(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="sites"):
         read_region_file(spark, str(tmp_path / "typo.yml"))
+
+
+def test_downloads_with_hidden_names_are_read_but_unfinished_writes_are_not(spark, tmp_path):
+    downloads, unfinished = [".old", "_late", "plain"], ["_draft-1", "_temporary"]
+    for ending, read in (("json", read_landing), ("jsonl", read_landed_lines)):
+        paths = [f"{download}/north/events_gap.{ending}" for download in downloads + unfinished]
+        write_files(tmp_path, dict.fromkeys(paths, "{}"))
+        assert tuples(read(spark, str(tmp_path)), "path") == [(path,) for path in paths[: len(downloads)]]
