@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +22,39 @@ def compute_again(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+class QueryChain:
+    """Running queries of which each feeds the next. They are awaited and stopped like a single one."""
+
+    def __init__(self, starting: Iterable[StreamingQuery]):
+        """If one of the queries fails to start, those before it are stopped."""
+        self.queries: list[StreamingQuery] = []
+        try:
+            for query in starting:
+                self.queries.append(query)
+        except BaseException:
+            self.stop()
+            raise
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived has passed through the last query."""
+        for query in self.queries:
+            query.processAllAvailable()
+            # The first call can be answered by a trigger that listed its source before the rows were there.
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until any query ends, stop the others, and raise its failure if it had one."""
+        try:
+            next(query for query in cycle(self.queries) if query.awaitTermination(1))
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all queries."""
+        for query in self.queries:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and output below ``folder``. A new job on that folder carries on."""
 

@@ -4,22 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark import schemas
-from tidemark.operators import features, hotspots, staging
-from tidemark.operators.features import FEATURES, GAP_END, VESSEL_KEY, VISIT_KEY
-from tidemark.operators.rules import apply_rules
-from tidemark.operators.skew import Lookup, first_sightings, thinned_out
-from tidemark.operators.zones import Zones
+from tidemark.operators import hotspots, staging
+from tidemark.operators.skew import first_sightings
 from tidemark.regions import RegionCatalog
-from tidemark.runtime import checkpointed, concurrently
 from tidemark.sinks.logs import UpsertTable
-from tidemark.streaming.job import ClassifyingJob, StreamJob, compute_again
-
-# How many current events a vessel has at an area that are gaps with one end, or others with one start.
-_MOMENT_KEY = [*VISIT_KEY, "event_type", "gap_end", "last_start"]
-_MOMENTS = """
-    region string, vessel_id string, mpa_id string, event_type string, gap_end timestamp_ntz,
-    last_start timestamp_ntz, events bigint"""
+from tidemark.streaming.job import StreamJob, compute_again
 
 
 class DailyHotspots(StreamJob):
@@ -54,96 +43,3 @@ class DailyHotspots(StreamJob):
 
     def read(self) -> DataFrame:
         return self.counts.read()
-
-
-class LiveVesselFeatures(ClassifyingJob):
-    """Keeps every vessel's features and flags equal to what a batch run over all events so far would give.
-
-    Spark's keyed state holds each event's versions. A version that becomes current counts 1, the one that it
-    displaces counts -1, and these changes are added to the stored features. Only reappearances cannot be added up,
-    so the times of gaps and sightings are stored too, and read for the vessels and areas that a batch touches.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        zones: Zones,
-        raw_effort: DataFrame,
-        earlier_events: DataFrame | None = None,
-    ):
-        super().__init__(spark, folder, zones, earlier_events)
-        self._effort = staging.stage_effort(raw_effort)
-        self._moments = UpsertTable(self.folder / "moments", _MOMENTS, _MOMENT_KEY, sought_by=VISIT_KEY)
-        schema = f"{schemas.VESSEL_FEATURES}, flags array<string>, has_effort boolean"
-        self._vessels = UpsertTable(self.folder / "vessels", schema, VESSEL_KEY)
-
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        # In a stream the current time is that of the micro-batch, also when the batch is replayed.
-        version = F.struct(staging.version_rank().alias("rank"), "mpa_id", "proximity_zone")
-        arrival = F.struct(version.alias("version"), F.current_timestamp().alias("at"))
-        copies = self.classified(source).drop("source_type", "vessel_name", "vessel_type")
-        return (
-            thinned_out(copies)
-            .select("event_id", "region", arrival.alias("arrival"))
-            .groupBy("event_id", "region")
-            .agg(F.collect_set("arrival").alias("arrivals"))
-            .selectExpr(
-                "region",
-                "array_min(arrivals.version) AS new",
-                "array_min(filter(arrivals, arrival -> arrival.at != current_timestamp()).version) AS old",
-            )
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store_batch)
-        )
-
-    def store_batch(self, versions: DataFrame, batch: int) -> None:
-        """Apply one micro-batch. It sees only what earlier batches stored, so a replay counts nothing twice."""
-        changes = checkpointed(
-            versions.where("NOT new <=> old")
-            .selectExpr("region", "stack(2, 1L, new, -1L, old) AS (events, version)")
-            .select("region", "events", "version.rank.*", "version.mpa_id", "version.proximity_zone")
-            .where("vessel_id IS NOT NULL")
-        )
-        moments = self._moments_after(changes, batch)
-        before, after = (moments.withColumn("events", F.col(name)).where("events > 0") for name in ("before", "events"))
-        taken_back = -F.col("dark_then_reappear_count")
-        added = features.add_up(
-            features.event_counts(changes),
-            features.dark_then_reappear(after),
-            features.dark_then_reappear(before).withColumn("dark_then_reappear_count", taken_back),
-        )
-        changed_moments = moments.where("events != before").withColumn("deleted", F.expr("events = 0"))
-        concurrently(
-            self.spark,
-            lambda: self._moments.upsert(changed_moments, batch),
-            lambda: self._vessels.upsert(self._vessels_after(added, batch), batch),
-        )
-
-    def _moments_after(self, changes: DataFrame, batch: int) -> DataFrame:
-        """The moments of the vessels and areas that changed, with their ``events`` now and ``before``."""
-        arrived = changes.where("mpa_id IS NOT NULL").selectExpr(
-            *VISIT_KEY, "event_type", f"{GAP_END} AS gap_end", "start_ts AS last_start", "events", "0L AS before"
-        )
-        known = self._moments.read(batch, Lookup(arrived.select(VISIT_KEY).distinct(), VISIT_KEY))
-        both = arrived.unionByName(known.withColumn("before", F.col("events")))
-        return checkpointed(both.groupBy(_MOMENT_KEY).agg(*(F.sum(name).alias(name) for name in ("events", "before"))))
-
-    def _vessels_after(self, added: DataFrame, batch: int) -> DataFrame:
-        """The rows of the vessels that changed. Effort is static, so it is read for the first batch only."""
-        touched = Lookup(added, VESSEL_KEY)
-        if batch == 0:
-            known = features.effort_by_vessel(self._effort).withColumn("has_effort", F.lit(True))
-        else:
-            known = self._vessels.read(batch, touched)
-        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in FEATURES]
-        return (
-            touched.table.unionByName(known, allowMissingColumns=True)
-            .groupBy(VESSEL_KEY)
-            .agg(*totals, F.expr("max(has_effort) IS TRUE AS has_effort"))
-            .transform(apply_rules)
-            .withColumn("deleted", F.expr("NOT has_effort AND events_inside + events_edge + events_outside = 0"))
-        )
-
-    def read(self) -> DataFrame:
-        return self._vessels.read().drop("has_effort")
