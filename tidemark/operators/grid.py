@@ -17,7 +17,7 @@ from tidemark.functions.geometry import distance_sql, segment, turn_sql
 from tidemark.functions.sizes import row_bytes
 from tidemark.operators import quadtree
 from tidemark.operators.cells import CELL_KEY, ENTRY_KEY, SLACK, Square, cell_sql, polygon_sides, with_cell
-from tidemark.operators.skew import Lookup, spread
+from tidemark.operators.skew import HotKeys, Lookup, spread
 from tidemark.own_files import Job
 from tidemark.runtime import checkpointed, kept, written
 from tidemark.settings import CELLS_PER_DEGREE, SIDES_PER_CELL
@@ -70,10 +70,10 @@ class Grid:
         def placed(rows: DataFrame) -> DataFrame:
             return with_cell(rows, self.size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
 
-        points_in_cells, like = placed(points), placed(points if like is None else like)
-        in_cells = self.cells.join(points_in_cells, "left", like, F.expr(in_leaf)).withColumn("entries", F.expr(near))
+        hot = HotKeys(placed(points if like is None else like), self.cells, self.strips)
+        in_cells = self.cells.join(placed(points), "left", hot, F.expr(in_leaf)).withColumn("entries", F.expr(near))
         found = F.expr(f"concat(coalesce(entries, array()), coalesce({around}, array()))")
-        return self.strips.join(in_cells, "left", like).select(*points.columns, computed_once(found).alias(name))
+        return self.strips.join(in_cells, "left", hot).select(*points.columns, computed_once(found).alias(name))
 
 
 class PolygonGrid(Grid):

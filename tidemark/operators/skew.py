@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,11 @@ class Lookup:
         self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES.get(table.sparkSession)
 
     def join(
-        self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None, condition: Column | None = None
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        like: DataFrame | HotKeys | None = None,
+        condition: Column | None = None,
     ) -> DataFrame:
         """Join ``facts`` on the keys and any further ``condition``. ``how`` is inner, left, left_semi or left_anti.
 
@@ -44,15 +49,13 @@ class Lookup:
         """
         if self.is_small:
             return _joined(facts, F.broadcast(self.table), self.keys, how, condition)
-        counted = facts if like is None else like
-        if counted.isStreaming:
+        hot_keys = like if isinstance(like, HotKeys) else HotKeys(facts if like is None else like, self)
+        if hot_keys.rows.isStreaming:
             return _joined(facts, self.table.hint("merge"), self.keys, how, condition)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
-        shards = F.ceil(F.count("*") / HOT_KEY_ROWS.get(facts.sparkSession)).alias("_shards")
-        hot = F.broadcast(checkpointed(counted.groupBy(bucket.alias("_bucket")).agg(shards).where("_shards > 1")))
+        hot = F.broadcast(hot_keys.of(self))
 
         def with_shards(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left").drop("_bucket")
+            return rows.withColumn("_bucket", _bucket(self.keys)).join(hot, "_bucket", "left").drop("_bucket")
 
         # The salt depends on nothing that a retried task could see differently.
         hashable = [F.col(f"`{name}`") for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
@@ -89,6 +92,27 @@ class BucketedLookup(Lookup):
         return joined.withColumns(found).select(*facts.columns, *values)
 
 
+class HotKeys:
+    """Which keys of some lookups are hot in ``rows``. These are scanned once, and never if all lookups are small."""
+
+    def __init__(self, rows: DataFrame, *lookups: Lookup):
+        self.rows, self._lookups = rows, [lookup for lookup in lookups if not lookup.is_small]
+
+    def of(self, lookup: Lookup) -> DataFrame:
+        """Each hash ``_bucket`` of a lookup's keys that needs several ``_shards``; ``KEY_BUCKETS`` rows at most."""
+        return self._counted.where(F.col("_lookup") == self._lookups.index(lookup)).drop("_lookup")
+
+    @cached_property
+    def _counted(self) -> DataFrame:
+        buckets = F.posexplode(F.array(*(_bucket(lookup.keys) for lookup in self._lookups))).alias("_lookup", "_bucket")
+        shards = F.ceil(F.count("*") / HOT_KEY_ROWS.get(self.rows.sparkSession)).alias("_shards")
+        return checkpointed(self.rows.select(buckets).groupBy("_lookup", "_bucket").agg(shards).where("_shards > 1"))
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+
+
 def _joined(facts: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return facts.join(table, keys, how)
