@@ -12,8 +12,9 @@ from tidemark.operators.grid import PolygonGrid
 from tidemark.plans.area_index import AreaIndex, StaleIndex
 from tidemark.plans.stages import Stages
 from tidemark.plans.warehouse import Warehouse
+from tidemark.queries import zones as zone_queries
 from tidemark.runtime import checkpointed
-from tidemark.settings import BROADCAST_BYTES, CELLS_PER_DEGREE, HOT_KEY_ROWS
+from tidemark.settings import BROADCAST_BYTES, CELLS_PER_DEGREE, HOT_KEY_ROWS, INDEX_FOLDER
 
 REGIONS = ["north", "south", "50% o'west"]
 
@@ -104,3 +105,49 @@ def test_a_hot_place_is_spread_over_the_buckets_and_all_matches_equal_brute_forc
     port = spark.range(4000).selectExpr("string(id) AS id", "'north' AS region", "0.5D AS lon", "0D AS lat")
     tasks = index.zones().classify(checkpointed(port)).groupBy("proximity_zone", F.spark_partition_id()).count()
     assert max(tuples(tasks, "count")) < (1500,) and ("outside",) not in tuples(tasks, "proximity_zone")
+
+
+def test_the_crowded_places_of_both_lookups_are_found_in_one_scan(spark, warehouse, catalog, as_if_large):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    port = frame(spark, [(str(number), "north", 0.5, 0.5) for number in range(50)], POINTS)
+    zoned = AreaIndex(warehouse).zones().classify(port, like=port.mapInArrow(counted, POINTS))
+    assert tuples(zoned, "proximity_zone") == [("inside",)] * 50 and rows_read.value == 50
+
+
+def test_a_table_without_versions_is_followed_by_its_content(spark, warehouse):
+    def follow(*rows):
+        return AreaIndex(warehouse).follow_table(frame(spark, list(rows), schemas.RAW_AREAS))
+
+    shell, hole = box(0, 0, 1, 1), box(0.2, 0.2, 0.8, 0.8)
+    north, south = raw_area(1, [shell], [hole]), raw_area(1, [shell], region="south")
+    assert follow() == [] and matched(spark, warehouse) == set()
+    assert follow(north, north, south, raw_area(1, [shell], region=None)) == ["north", "south"]
+    assert follow(south, north, north) == []
+    assert matched(spark, warehouse) == around_the_square("north", "south")
+
+    # The same positions in the same order, but now the inner square is a hole.
+    hollow = raw_area(1, [shell, hole])
+    assert follow(hollow, hollow, south) == ["north"]
+    assert follow(hollow, hollow) == ["south"]
+    assert follow(hollow, hollow) == []
+    assert matched(spark, warehouse) == {("north", 1.05, "1")}
+
+
+def test_ready_made_queries_share_the_index_in_a_named_folder(spark, data_root, configure, monkeypatch, tmp_path):
+    def answer(query):
+        return tuples(query(spark, f"{data_root}/sf0.001").fillna(""), "region", "event_id", "mpa_id")
+
+    classified, matches = answer(zone_queries.classify_events), answer(zone_queries.event_area_matches)
+    configure({INDEX_FOLDER: str(tmp_path)})
+    assert answer(zone_queries.event_area_matches) == matches
+
+    monkeypatch.setattr(PolygonGrid, "__init__", None)
+    files = sorted(tmp_path.rglob("*"))
+    assert answer(zone_queries.classify_events) == classified
+    assert sorted(tmp_path.rglob("*")) == files

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import anomalies, areas, features, rules, staging
 from tidemark.operators.zones import Zones
+from tidemark.plans.area_index import AreaIndex
+from tidemark.plans.warehouse import Warehouse
 from tidemark.runtime import checkpointed
+from tidemark.settings import INDEX_FOLDER
 from tidemark.sources.tables import read_table
 
 
@@ -27,7 +30,11 @@ class Analysis:
 
     @staticmethod
     def of_folder(spark: SparkSession, data_dir: str, detailed: bool = False) -> Analysis:
-        """The analysis of the raw tables in a folder. Only the tables that a question needs have to be there."""
+        """The analysis of the raw tables in a folder. Only the tables that a question needs have to be there.
+
+        If the session names a ``spark.tidemark.indexFolder``, the zones come from the index stored there, which is
+        first brought up to date with the folder's areas.
+        """
         return _FolderAnalysis(spark, data_dir, detailed)
 
     @property
@@ -117,7 +124,7 @@ class _FolderAnalysis(Analysis):
     """An analysis that opens each raw table when it is first needed."""
 
     def __init__(self, spark: SparkSession, data_dir: str, detailed: bool):
-        self._open = partial(read_table, spark, data_dir)
+        self._spark, self._open = spark, partial(read_table, spark, data_dir)
         self._detailed = detailed
 
     @cached_property
@@ -131,3 +138,12 @@ class _FolderAnalysis(Analysis):
     @cached_property
     def raw_areas(self) -> DataFrame:
         return self._open("raw_mpas")
+
+    @cached_property
+    def zones(self) -> Zones:
+        folder = self._spark.conf.get(INDEX_FOLDER, None)
+        if not folder:
+            return Zones(self.polygons)
+        index = AreaIndex(Warehouse(self._spark, f"{folder}/query_index"))
+        index.follow_table(self.raw_areas)
+        return index.zones()

@@ -6,6 +6,7 @@ import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators import areas, staging
 from tidemark.operators.grid import Grid, PolygonGrid
@@ -43,6 +44,19 @@ class AreaIndex:
             store.buffered_areas.replace(areas.with_configured_radius(buffered, catalog), due, stamps)
         return self.refresh(catalog.names)
 
+    def follow_table(self, raw_areas: DataFrame) -> list[str]:
+        """Make the index that of a whole table of raw areas from anywhere, with the default edge zone.
+
+        Such a table has no versions, so a region is stamped with a digest of its rows. One scan finds the regions that
+        were edited, added or removed, and only these are renewed and returned. Rewriting or reordering is no change.
+        """
+        stored = self._store.buffered_areas
+        stamps = dict.fromkeys(stored.regions(), "no rows") | _digests(raw_areas)
+        if due := stored.outdated(stamps):
+            changed = staging.stage_areas(raw_areas.where(F.col("region").isin(due)))
+            stored.replace(areas.buffered_areas(changed), due, stamps)
+        return self.refresh()
+
     def replace_areas(self, buffered: DataFrame, regions: Collection[str] | None = None) -> None:
         """Replace the buffered areas of some or all regions, also by none, together with their index."""
         self._store.buffered_areas.replace(buffered, regions)
@@ -83,3 +97,14 @@ class AreaIndex:
         staying = (part for region, part in self._store.area_cells.parts().items() if region not in apart_from)
         sizes = (json.loads(part.source)[1] for part in staying if part.size)
         return next(sizes, 1 / CELLS_PER_DEGREE.get(self._store.spark))
+
+
+def _digests(raw_areas: DataFrame) -> dict[str, str]:
+    """Per region, the number of rows and the sum of their hashes, in which repeated rows do not cancel out.
+
+    Spark's hash passes over nulls and the borders of arrays, so it would take a hole for a second polygon. The rows'
+    text keeps both.
+    """
+    row = F.xxhash64(F.to_json(F.struct(*sorted(raw_areas.columns)))).cast("decimal(20, 0)")
+    digest = F.concat_ws(" rows ", F.count("*"), F.sum(row))
+    return dict(raw_areas.dropna(subset="region").groupBy("region").agg(digest).collect())

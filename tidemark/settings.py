@@ -29,3 +29,6 @@ CELLS_PER_DEGREE = Setting("spark.tidemark.cellsPerDegree", 16)
 
 # A cell of that grid that needs more polygon sides than this is subdivided.
 SIDES_PER_CELL = Setting("spark.tidemark.sidesPerCell", 1024)
+
+# The key of a shared folder in which the ready-made queries keep that grid. Without it, each builds its own.
+INDEX_FOLDER = "spark.tidemark.indexFolder"
