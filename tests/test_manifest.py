@@ -4,11 +4,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import catalog_of, day, frame, write_files
 from tests.compare import tuples
 from tidemark.sources import landing, manifest
-from tidemark.streaming.ingest import EventIngest
+from tidemark.streaming.ingest import EventIngest, LineIngest
 
 
 @pytest.fixture
@@ -24,8 +25,8 @@ def job(spark, tmp_path, folder):
 def test_a_batch_lists_and_reads_no_more_when_the_folder_has_grown_tenfold(job, folder, monkeypatch):
     listed, json_files = [], landing.json_files
 
-    def noted(paths):
-        scan = json_files(paths)
+    def noted(*arguments):
+        scan = json_files(*arguments)
         listed.extend(scan.inputFiles())
         return scan
 
@@ -69,3 +70,31 @@ def test_a_large_announcement_is_taken_in_bounded_batches(spark, job, folder, mo
     job.catch_up(job.manifest.stream())
     assert tuples(job.read(), "path") == [(path,) for path in paths]
     assert max(tuples(job.events.read().groupBy("batch").count(), "count")) <= (2,)
+
+
+def test_a_line_file_is_split_over_tasks_and_ingested_once_despite_a_crash(
+    spark, tmp_path, folder, configure, monkeypatch
+):
+    def restarted():
+        return LineIngest(spark, str(tmp_path / "lines"), catalog_of(spark, "north"), str(folder))
+
+    configure({"spark.sql.files.maxPartitionBytes": "8000"})
+    large, empty, blank, missing, late = (f"{download}/north/events_gap.jsonl" for download in "abcde")
+    # The first line is made-up damage.
+    lines = ['{"id": "cut', *(json.dumps({"id": str(number)}) for number in range(2000))]
+    write_files(folder, {large: "\r\n".join(lines), empty: "", blank: " \n", "a/north/events_gap.json": [{"id": "x"}]})
+    job, entries = restarted(), frame(spark, [(path, day(1)) for path in (large, empty, blank, missing)], manifest.ENTRY)
+    assert job.manifest.open_lines(entries).select(F.spark_partition_id()).distinct().count() > 3
+
+    job.manifest.add(entries)
+    monkeypatch.setattr(job.unreadable_lines, "append", None)
+    with pytest.raises(Exception, match="not callable"):
+        job.catch_up(job.manifest.stream())
+
+    job = restarted()
+    write_files(folder, {late: '{"id": "late"}\n{"id": "late"}\n'})
+    job.manifest.add_downloads()
+    job.catch_up(job.manifest.stream())
+    assert tuples(job.read(), "id") == sorted([*((str(number),) for number in range(2000)), ("late",), ("late",)])
+    assert tuples(job.unreadable_lines.read(), "path", "landed_at", "bad_line") == [(large, day(1), lines[0])]
+    assert tuples(job.unreadable_files.read(), "path") == [(empty,), (blank,), (missing,)]

@@ -25,7 +25,7 @@ from tidemark.runtime import build_session, checkpointed
 from tidemark.sources.landing import read_landed_lines, read_landing
 from tidemark.sources.region_file import read_region_file
 from tidemark.sources.tables import read_catalog, read_table, release_of
-from tidemark.streaming.ingest import EventIngest
+from tidemark.streaming.ingest import EventIngest, LineIngest
 
 FEEDS = ("raw_events", "daily_effort")
 
@@ -113,9 +113,12 @@ def _load_sites(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the event files that the landing folder's manifest names and that are not yet ingested."""
-    job = EventIngest(spark, f"{args.store}/streams/ingest", _catalog(spark, args.regions), args.landing)
-    job.manifest.add_downloads(None if args.sweep else args.download)
-    job.catch_up(job.manifest.stream())
+    catalog = _catalog(spark, args.regions)
+    files = EventIngest(spark, f"{args.store}/streams/ingest", catalog, args.landing)
+    lines = LineIngest(spark, f"{args.store}/streams/line_ingest", catalog, args.landing)
+    files.manifest.add_downloads(None if args.sweep else args.download)
+    for job in (files, lines):
+        job.catch_up(job.manifest.stream())
 
 
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:

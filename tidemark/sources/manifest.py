@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -43,13 +43,13 @@ class Manifest:
         writer.options(maxRecordsPerFile=ENTRIES_PER_FILE, **ENTRY_OPTIONS).json(str(self._folder), mode="append")
 
     def add_downloads(self, downloads: Collection[str] | None = None) -> None:
-        """Announce the JSON files of some download folders, which are the only ones that are listed.
+        """Announce the JSON and JSON Lines files of some download folders, which are the only ones that are listed.
 
         Without names this sweeps the whole landing folder, to catch up with files that nobody has announced.
         """
         folders = [self._root] if downloads is None else [self._root / name for name in downloads]
         folders = [folder for folder in folders if folder.exists()]
-        if uris := folders and landing.json_files(folders).inputFiles():
+        if uris := folders and landing.json_files(folders, "*.{json,jsonl}").inputFiles():
             listed = self._root.spark.createDataFrame(pa.table({"uri": uris}))
             self.add(listed.select(relative_path(self._root, "uri").alias("path"), F.lit(None).alias("landed_at")))
 
@@ -64,18 +64,27 @@ class Manifest:
 
         A file that has no bytes, or that is not there, has an empty body.
         """
-        found = written(self._bodies([self._root / row.path for row in entries.select("path").collect()]))
+        found = written(self._scan(entries, lambda files, root: landing.with_bodies(landing.json_files(files), root)))
+        return found.union(entries.join(found.select("path"), "path", "left_anti").withColumn("body", F.lit("")))
+
+    def open_lines(self, entries: DataFrame) -> DataFrame:
+        """Like :meth:`open`, but a row per line of JSON Lines files, which are split over tasks however large."""
+        return self._scan(entries, landing.lines_of)
+
+    def _scan(self, entries: DataFrame, read: Callable[[list[SharedPath], SharedPath], DataFrame]) -> DataFrame:
+        """What ``read`` makes of the entries' files. They are looked for one by one only if some are missing."""
+
+        def scanned(files: list[SharedPath]) -> DataFrame:
+            if not files:
+                return no_rows(self._root.spark, schemas.LANDED_FILES)
+            try:
+                return read(files, self._root)
+            except AnalysisException:
+                present = [file for file in files if file.exists()]
+                if len(present) == len(files):
+                    raise
+                return scanned(present)
+
+        found = scanned([self._root / row.path for row in entries.select("path").collect()])
         announced = F.broadcast(entries.selectExpr("path", "landed_at AS announced_at"))
-        opened = found.join(announced, "path").selectExpr("path", "nvl(announced_at, landed_at) AS landed_at", "body")
-        return opened.union(entries.join(found.select("path"), "path", "left_anti").withColumn("body", F.lit("")))
-
-    def _bodies(self, files: list[SharedPath]) -> DataFrame:
-        if not files:
-            return no_rows(self._root.spark, schemas.LANDED_FILES)
-        try:
-            return landing.with_bodies(landing.json_files(files), self._root)
-        except AnalysisException:
-            present = [file for file in files if file.exists()]
-            if len(present) == len(files):
-                raise
-            return self._bodies(present)
+        return found.join(announced, "path").selectExpr("path", "nvl(announced_at, landed_at) AS landed_at", "body")

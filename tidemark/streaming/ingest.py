@@ -8,7 +8,7 @@ from tidemark import schemas
 from tidemark.functions.times import utc_time
 from tidemark.own_files import Job
 from tidemark.regions import RegionCatalog
-from tidemark.runtime import checkpointed
+from tidemark.runtime import checkpointed, written
 from tidemark.sinks.logs import BatchLog
 from tidemark.sources import landing
 from tidemark.sources.manifest import Manifest
@@ -22,6 +22,8 @@ class EventIngest(StreamJob):
     cannot be read, also those of zero bytes and those that are missing, are listed in ``unreadable_files`` instead.
     """
 
+    _FILE_NAME = landing.EVENT_FILE
+
     def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog, landing_folder: str):
         super().__init__(spark, folder)
         self._catalog, self.manifest = catalog, Manifest(spark, landing_folder)
@@ -29,7 +31,7 @@ class EventIngest(StreamJob):
         self.unreadable_files = BatchLog(self.folder / "unreadable_files", schemas.UNREADABLE_FILES)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        event_files = landing.recognised(source, self._catalog, landing.EVENT_FILE).drop("region")
+        event_files = landing.recognised(source, self._catalog, self._FILE_NAME).drop("region")
         return event_files.dropDuplicates(["path"]).writeStream.foreachBatch(self.store_batch)
 
     def store_batch(self, entries: DataFrame, batch: int) -> None:
@@ -37,9 +39,13 @@ class EventIngest(StreamJob):
         with Job():
             entries = checkpointed(entries)
             if not (self.unreadable_files.has(batch) or entries.isEmpty()):
-                parsed_files = checkpointed(landing.parse_event_files(self.manifest.open(entries), self._catalog))
-                self.events.append(landing.event_rows(parsed_files).where("is_record"), batch)
-                self.unreadable_files.append(landing.unreadable(parsed_files), batch)
+                self.unreadable_files.append(self._store_files(entries, batch), batch)
+
+    def _store_files(self, entries: DataFrame, batch: int) -> DataFrame:
+        """Store what the files hold and return the unreadable ones, whose list then marks the batch as complete."""
+        parsed_files = checkpointed(landing.parse_event_files(self.manifest.open(entries), self._catalog))
+        self.events.append(landing.event_rows(parsed_files).where("is_record"), batch)
+        return landing.unreadable(parsed_files)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("batch")
@@ -58,3 +64,24 @@ class EventIngest(StreamJob):
                 F.expr("max(start_ts) AS last_start"),
             )
         )
+
+
+class LineIngest(EventIngest):
+    """The same for the manifest's JSON Lines event files, which may be of any size and are read by many tasks.
+
+    A broken line goes to ``unreadable_lines``, and the rest of its file still counts. ``unreadable_files`` has the
+    files that gave no line at all, because they are missing, empty or blank.
+    """
+
+    _FILE_NAME = landing.EVENT_LINES_FILE
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: RegionCatalog, landing_folder: str):
+        super().__init__(spark, folder, catalog, landing_folder)
+        self.unreadable_lines = BatchLog(self.folder / "unreadable_lines", schemas.UNREADABLE_LINES)
+
+    def _store_files(self, entries: DataFrame, batch: int) -> DataFrame:
+        rows = written(landing.event_rows(landing.parse_event_lines(self.manifest.open_lines(entries), self._catalog)))
+        self.events.append(rows.where("is_record"), batch)
+        self.unreadable_lines.append(rows.where("NOT is_readable"), batch)
+        without_lines = entries.join(rows.select("path").distinct(), "path", "left_anti")
+        return landing.recognised(without_lines, self._catalog, self._FILE_NAME)
