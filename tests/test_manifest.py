@@ -83,7 +83,8 @@ def test_a_line_file_is_split_over_tasks_and_ingested_once_despite_a_crash(
     # The first line is made-up damage.
     lines = ['{"id": "cut', *(json.dumps({"id": str(number)}) for number in range(2000))]
     write_files(folder, {large: "\r\n".join(lines), empty: "", blank: " \n", "a/north/events_gap.json": [{"id": "x"}]})
-    job, entries = restarted(), frame(spark, [(path, day(1)) for path in (large, empty, blank, missing)], manifest.ENTRY)
+    job = restarted()
+    entries = frame(spark, [(path, day(1)) for path in (large, empty, blank, missing)], manifest.ENTRY)
     assert job.manifest.open_lines(entries).select(F.spark_partition_id()).distinct().count() > 3
 
     job.manifest.add(entries)
