@@ -91,6 +91,20 @@ def test_rows_read_and_state_touched_stay_flat_as_history_grows_tenfold(job, sou
     assert mapping(job.read(), "vessel_id", "events_inside") == dict.fromkeys(vessels, 11)
 
 
+def test_every_step_is_an_aggregate_with_its_state_on_disk(spark, job, source, land):
+    land([raw_event("gap", kind="gap", end=5), raw_event("back", start=6)])
+    chain = job.start(source, "100 milliseconds")
+    try:
+        chain.processAllAvailable()
+    finally:
+        chain.stop()
+    states = [own.stateOperators[0] for query in chain.queries for own in query.recentProgress if own.numInputRows]
+    assert [state.operatorName for state in states] == ["stateStoreSave"] * 3
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert mapping(job.read(), "vessel_id", "dark_then_reappear_count") == {"v1": 1}
+
+
 def test_crashes_of_the_later_steps_stop_the_chain_and_count_nothing_twice(job, source, land, monkeypatch):
     arrivals = {
         VesselTotals: [raw_event("gap", kind="gap", end=5), raw_event("back", start=6, landed=1)],

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.operators.staging import stage_events
 from tidemark.operators.zones import Zones
 from tidemark.paths import SharedPath
+from tidemark.runtime import unless_set
 from tidemark.sinks.frames import no_rows
 
 POLL_INTERVAL = "5 seconds"
@@ -56,7 +58,12 @@ class QueryChain:
 
 
 class StreamJob(ABC):
-    """A streaming query with its checkpoint and output below ``folder``. A new job on that folder carries on."""
+    """A streaming query with its checkpoint and output below ``folder``. A new job on that folder carries on.
+
+    The query runs with the job's ``settings`` wherever the session has none of its own.
+    """
+
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,7 +86,10 @@ class StreamJob(ABC):
         self._start(self._writer(source).trigger(availableNow=True)).awaitTermination()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+        with ExitStack() as starting:
+            for setting, value in self.settings.items():
+                starting.enter_context(unless_set(self.spark, setting, value))
+            return writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
 
 
 class ClassifyingJob(StreamJob):

@@ -8,19 +8,17 @@ micro-batch touches only its own keys:
 3. Per vessel the days are combined to its reappearances.
 
 Cutting by day spreads a busy vessel id over tasks. The last step sees one row for each of its days at an area.
+All three are aggregates, and their state is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark import schemas
+from tidemark.functions.barrier import computed_once
 from tidemark.operators import staging
 from tidemark.operators.features import EVENT_COUNTS, VESSEL_KEY, VISIT_KEY
 from tidemark.operators.rules import apply_rules
@@ -29,6 +27,14 @@ from tidemark.operators.zones import Zones
 from tidemark.sinks.logs import BatchLog, UpsertTable
 from tidemark.streaming.job import POLL_INTERVAL, ClassifyingJob, QueryChain, StreamJob, compute_again
 
+# The state has a row for every event, so it would outgrow the heap. Counting its rows would cost a read per write.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _COUNTS = ("effort_reports", *EVENT_COUNTS)
 
 # A moment is the end of a gap at an area, or the start of any other event there, which is a sighting.
@@ -36,22 +42,41 @@ _COUNTS = ("effort_reports", *EVENT_COUNTS)
 _CHANGES = f"""
     region string, vessel_id string, mpa_id string, moment timestamp_ntz, is_sighting boolean, events bigint,
     hours double, {", ".join(f"{name} bigint" for name in _COUNTS)}"""
-_DAY = "mpa_id string, day int, gaps bigint, sightings bigint, answered bigint"
+_DAY = "mpa_id string, day int, gaps bigint, sightings bigint, answered bigint, edits int"
 _TALLIES = f"region string, vessel_id string, revision bigint, hours double, counts array<bigint>, {_DAY}"
-_VESSEL_STATE = f"hours double, counts array<bigint>, days array<struct<{_DAY}>>"
-_VESSEL = "region string, vessel_id string, hours double, counts array<bigint>, reappearances bigint"
+
+_MOMENTS = "collect_list(nvl2(moment, struct(moment, is_sighting, -events AS withdrawn), NULL))"
 
 # The gaps of a day that a sighting of that day follows. Going back in time, withdrawals come before the sightings
 # that they cancel, so the running number of sightings first exceeds 0 at the latest one that still stands.
-_ANSWERED = """
+_ANSWERED = f"""
     aggregate(
-        sort_array(collect_list(nvl2(moment, struct(moment, is_sighting, -events AS withdrawn), NULL)), false),
+        sort_array({_MOMENTS}, false),
         struct(0L AS seen, 0L AS gaps),
         (so_far, own) -> struct(
             so_far.seen - if(own.is_sighting AND so_far.seen <= 0, own.withdrawn, 0) AS seen,
             so_far.gaps - if(NOT own.is_sighting AND so_far.seen > 0, own.withdrawn, 0) AS gaps)
     ).gaps"""
 
+# Any change to a day but a further sighting is an edit. Between edits a day can only become seen and gain answers, so
+# its greatest outcome is its latest, and a sighting that changes neither adds nothing to the vessel's state.
+_EDITS = f"size(filter({_MOMENTS}, own -> NOT own.is_sighting OR own.withdrawn > 0))"
+_OUTCOME = "nvl2(mpa_id, struct(mpa_id, day, edits, sightings > 0 AS seen, answered, gaps), NULL)"
+
+# Per area, the gaps answered on the last day with a sighting, and all gaps of the days before it.
+_REAPPEARANCES = """
+    aggregate(
+        sort_array(outcomes, false),
+        struct(string(NULL) AS mpa_id, 0 AS day, false AS seen, 0L AS gaps),
+        (later, own) -> CASE
+            WHEN NOT own.mpa_id <=> later.mpa_id
+            THEN struct(own.mpa_id AS mpa_id, own.day AS day, own.seen AS seen, later.gaps + own.answered AS gaps)
+            WHEN own.day = later.day THEN later
+            ELSE struct(
+                own.mpa_id AS mpa_id, own.day AS day, own.seen OR later.seen AS seen,
+                later.gaps + if(later.seen, own.gaps, own.answered) AS gaps) END
+    ).gaps"""
+
 
 class LiveVesselFeatures(ClassifyingJob):
     """Keeps every vessel's features and flags equal to what a batch run over all events so far would give.
@@ -59,6 +84,8 @@ class LiveVesselFeatures(ClassifyingJob):
     A copy that wins takes back what the earlier version added, and a vessel without events or effort has no row.
     """
 
+    settings = _STATE_ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,
@@ -120,6 +147,8 @@ class LiveVesselFeatures(ClassifyingJob):
 class RunningTallies(StreamJob):
     """Sums the logged changes per vessel, and per vessel, area and day, and logs each tally that a batch touched."""
 
+    settings = _STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = BatchLog(self.folder / "rows", _TALLIES)
@@ -133,6 +162,7 @@ class RunningTallies(StreamJob):
                 F.expr("sum(if(NOT is_sighting, events, 0)) AS gaps"),
                 F.expr("sum(if(is_sighting, events, 0)) AS sightings"),
                 F.expr(_ANSWERED).alias("answered"),
+                F.expr(_EDITS).alias("edits"),
             )
             .writeStream.outputMode("update")
             .foreachBatch(self.store_batch)
@@ -151,18 +181,22 @@ class RunningTallies(StreamJob):
 class VesselTotals(StreamJob):
     """Combines each vessel's tallies to its features and flags, and upserts the vessels that a batch touched."""
 
+    settings = _STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = UpsertTable(self.folder / "rows", f"{schemas.VESSEL_FEATURES}, flags array<string>", VESSEL_KEY)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        counts = (f"counts[{place}] AS {name}" for place, name in enumerate(_COUNTS))
+        counts = (f"latest.counts[{place}] AS {name}" for place, name in enumerate(_COUNTS))
         return (
             source.groupBy(*VESSEL_KEY)
-            .applyInPandasWithState(_combine_tallies, _VESSEL, _VESSEL_STATE, "update", GroupStateTimeout.NoTimeout)
-            .selectExpr(
-                *VESSEL_KEY, "hours AS total_fishing_hours", *counts, "reappearances AS dark_then_reappear_count"
+            .agg(
+                F.expr("max(nvl2(mpa_id, NULL, struct(revision, hours, counts))) AS latest"),
+                F.expr(f"collect_set({_OUTCOME}) AS outcomes"),
             )
+            .withColumn("dark_then_reappear_count", computed_once(F.expr(_REAPPEARANCES)))
+            .selectExpr(*VESSEL_KEY, "latest.hours AS total_fishing_hours", *counts, "dark_then_reappear_count")
             .transform(apply_rules)
             .withColumn("deleted", F.expr("effort_reports + events_inside + events_edge + events_outside = 0"))
             .writeStream.outputMode("update")
@@ -197,28 +231,3 @@ def _changes_of(versions: DataFrame) -> DataFrame:
             *(f"if(moment IS NULL AND {condition}, events, 0) AS {name}" for name, condition in EVENT_COUNTS.items()),
         )
     )
-
-
-def _combine_tallies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One vessel's totals after its new tallies have replaced those in the state."""
-    hours, counts, known = state.get if state.exists else (0.0, [0] * len(_COUNTS), [])
-    by_day = {tuple(day[:2]): tuple(day) for day in known}
-    rows = (row for tallies in batches for row in tallies.to_numpy(object)[:, len(key) :].tolist())
-    for _, new_hours, new_counts, mpa_id, day, *tally in sorted(rows, key=lambda row: row[0]):
-        if isinstance(mpa_id, str):
-            by_day[mpa_id, day] = (mpa_id, day, *tally)
-        else:
-            hours, counts = new_hours, new_counts.tolist()
-    state.update((hours, counts, list(by_day.values())))
-    totals = (*key, hours, counts, _reappearances(by_day.values()))
-    yield pd.DataFrame([totals], columns=[*VESSEL_KEY, "hours", "counts", "reappearances"])
-
-
-def _reappearances(days: Iterable[tuple]) -> int:
-    """Per area, the gaps answered on the last day with a sighting, and all gaps of the days before it."""
-    total, seen_later = 0, set()
-    for mpa_id, _, gaps, sightings, answered in sorted(days, reverse=True):
-        total += gaps if mpa_id in seen_later else answered
-        if sightings:
-            seen_later.add(mpa_id)
-    return total
