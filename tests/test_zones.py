@@ -10,6 +10,7 @@ from tidemark.operators import areas, staging
 from tidemark.operators.grid import PolygonGrid
 from tidemark.operators.nearest import nearest_area
 from tidemark.operators.screen import ZoneScreen
+from tidemark.operators.skew import Lookup
 from tidemark.operators.zones import MercatorZones, Zones, with_area_names
 from tidemark.settings import CELLS_PER_DEGREE
 
@@ -129,6 +130,29 @@ def test_matches_equal_brute_force_at_any_cell_size(maze, configure, cells_per_d
     assert tuples(matches, "id", "mpa_id", "is_inside") == maze.matches()
 
 
+def test_zones_equal_brute_force_where_areas_overlap(maze, at_either_size):
+    expected = dict.fromkeys(maze.facts, ("outside", None))
+    for point, area, inside in sorted(maze.matches(), key=lambda match: (not match[2], match[1]), reverse=True):
+        expected[point] = "inside" if inside else "edge", area
+    classified = Zones(maze.polygons).classify(maze.points)
+    assert tuples(classified, "id", "proximity_zone", "mpa_id") == sorted((key, *own) for key, own in expected.items())
+
+
+def test_a_point_is_not_paired_with_the_areas_that_cannot_win_its_cell(spark, monkeypatch):
+    nested = [raw_area(100 + n, [box(-n / 10_000, 0, 1, 1)]) for n in range(1, 100)]
+    zones, join, paired = Zones(areas.buffered_polygons(staged(spark, *nested))), Lookup.join, []
+
+    def watched(*arguments):
+        joined = join(*arguments)
+        if "entries" in arguments[0].table.columns:
+            paired.extend(tuples(joined.selectExpr("entries.label")))
+        return joined
+
+    monkeypatch.setattr(Lookup, "join", watched)
+    assert tuples(zones.classify(points_at(spark, {"a": (0.03, 0.5)})), "mpa_id") == [("101",)]
+    assert paired == [(["101"],)]
+
+
 def test_matches_equal_brute_force_when_areas_are_too_many_to_broadcast(maze, as_if_large):
     assert tuples(Zones(maze.polygons).matches(maze.points), "id", "mpa_id", "is_inside") == maze.matches()
 

@@ -9,10 +9,10 @@ subdivided, so the work per point is bounded. The join leaves one row per point
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.barrier import computed_once
+from tidemark.functions.barrier import computed_once, with_value
 from tidemark.functions.geometry import distance_sql, segment, turn_sql
 from tidemark.functions.sizes import row_bytes
 from tidemark.operators import quadtree
@@ -29,6 +29,8 @@ STRIP_BITS = 8
 # How a polygon relates to a point, closest first.
 HOLDS, REACHES, MISSES = 1, 2, 3
 
+_OWN_RUNS = "filter(runs, r -> r.after_x < cell_x AND cell_x < r.next_x)"
+
 
 class Grid:
     """Two lookups that find the polygons which hold a point or pass within their own ``radius`` of it.
@@ -46,34 +48,44 @@ class Grid:
         Only the point's own ``region`` is searched. Points ``like`` these tell which cells are hot; see
         :meth:`Lookup.join`.
         """
-        turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", y)
-        # A point on a side takes no branch, so the answer becomes null and stays null: not held.
-        holds = f"""
-            aggregate(e.outline, aggregate(e.flips, e.odd, (odd, flip) -> odd != (flip <= {y})), (odd, s) ->
-                CASE WHEN {y} < s.y1 OR {y} > s.y2 THEN odd
-                     WHEN lon > greatest(s.x1, s.x2) THEN odd
-                     WHEN lon < least(s.x1, s.x2) OR {turn} > 0 THEN odd != ({y} < s.y2)
-                     WHEN {turn} < 0 THEN odd END)"""
-        reaches = f"""
-            e.in_reach OR exists(e.fringe, s ->
-                hypot(lon - s.x, {y} - s.y) - s.half <= e.radius
-                AND {distance_sql("lon", y, "s")} <= e.radius)"""
-        relation = f"CASE WHEN {holds} THEN {HOLDS} WHEN {reaches} THEN {REACHES} ELSE {MISSES} END"
+        relation = f"CASE WHEN {_holds_sql(y)} THEN {HOLDS} WHEN {_reaches_sql(y)} THEN {REACHES} ELSE {MISSES} END"
         near = f"transform(entries, e -> named_struct('relation', {relation}, 'label', e.label))"
-        around = f"""
-            transform(filter(runs, r -> r.after_x < cell_x AND cell_x < r.next_x),
-                      r -> named_struct('relation', {HOLDS}, 'label', r.label))"""
-        in_leaf = f"""
-            leaf IS NULL OR lon >= leaf.west AND lon < leaf.west + leaf.size
-                            AND {y} >= leaf.south AND {y} < leaf.south + leaf.size"""
-
-        def placed(rows: DataFrame) -> DataFrame:
-            return with_cell(rows, self.size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
-
-        hot = HotKeys(placed(points if like is None else like), self.cells, self.strips)
-        in_cells = self.cells.join(placed(points), "left", hot, F.expr(in_leaf)).withColumn("entries", F.expr(near))
+        around = f"transform({_OWN_RUNS}, r -> named_struct('relation', {HOLDS}, 'label', r.label))"
+        hot = HotKeys(self._placed(points if like is None else like, y), self.cells, self.strips)
+        in_cells = self.cells.join(self._placed(points, y), "left", hot, _in_leaf(y))
+        in_strips = self.strips.join(in_cells.withColumn("entries", F.expr(near)), "left", hot)
         found = F.expr(f"concat(coalesce(entries, array()), coalesce({around}, array()))")
-        return self.strips.join(in_cells, "left", hot).select(*points.columns, computed_once(found).alias(name))
+        return in_strips.select(*points.columns, computed_once(found).alias(name))
+
+    def closest(self, points: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
+        """Add ``name``, the least of what :meth:`relate` finds. It has no label if all polygons miss the point.
+
+        Where many polygons overlap, few of them are tested: they are tried in the order of their labels up to the
+        first hit, and no distance is measured for a point that is held.
+        """
+        cells = self.cells.thinned(_contenders)
+        hot = HotKeys(self._placed(points if like is None else like), cells, self.strips)
+        in_strips = self.strips.join(self._placed(points), "left", hot)
+        by_runs = in_strips.withColumn("_holder", F.expr(f"array_min({_OWN_RUNS}.label)")).drop("runs")
+        holder = f"""
+            coalesce(aggregate(entries, _holder, (best, e) ->
+                if((best IS NULL OR e.label < best) AND (e.odd OR size(e.outline) > 0) AND {_holds_sql("lat")},
+                   e.label, best)), _holder)"""
+        reacher = F.expr(f"array_min(transform(entries, e -> if({_reaches_sql('lat')}, e.label, NULL)))")
+
+        def found(relation: int, label: Column) -> Column:
+            return F.struct(F.lit(relation).alias("relation"), label.alias("label"))
+
+        best = F.coalesce(
+            with_value(F.expr(holder), lambda label: F.when(label.isNotNull(), found(HOLDS, label))),
+            with_value(reacher, lambda label: F.when(label.isNotNull(), found(REACHES, label))),
+            found(MISSES, F.lit(None).cast("string")),
+        )
+        in_cells = cells.join(by_runs, "left", hot, _in_leaf("lat"))
+        return in_cells.select(*points.columns, computed_once(best).alias(name))
+
+    def _placed(self, points: DataFrame, y: str = "lat") -> DataFrame:
+        return with_cell(points, self.size, y).withColumn("strip", F.shiftright("cell_x", STRIP_BITS))
 
 
 class PolygonGrid(Grid):
@@ -168,6 +180,50 @@ class PolygonGrid(Grid):
             return kept(written(quadtree.leaves(dense, self._square.size, self._most_sides)))
 
 
+def _holds_sql(y: str) -> str:
+    """Whether the polygon of the entry ``e`` holds the point."""
+    turn = turn_sql("s.x1", "s.y1", "s.x2", "s.y2", "lon", y)
+    # A point on a side takes no branch, so the answer becomes null and stays null: not held.
+    return f"""
+        aggregate(e.outline, aggregate(e.flips, e.odd, (odd, flip) -> odd != (flip <= {y})), (odd, s) ->
+            CASE WHEN {y} < s.y1 OR {y} > s.y2 THEN odd
+                 WHEN lon > greatest(s.x1, s.x2) THEN odd
+                 WHEN lon < least(s.x1, s.x2) OR {turn} > 0 THEN odd != ({y} < s.y2)
+                 WHEN {turn} < 0 THEN odd END)"""
+
+
+def _reaches_sql(y: str) -> str:
+    """Whether the polygon of the entry ``e`` passes within its radius of the point."""
+    return f"""
+        (e.in_reach OR exists(e.fringe, s ->
+            hypot(lon - s.x, {y} - s.y) - s.half <= e.radius AND {distance_sql("lon", y, "s")} <= e.radius))"""
+
+
+def _in_leaf(y: str) -> Column:
+    return F.expr(f"""
+        leaf IS NULL OR lon >= leaf.west AND lon < leaf.west + leaf.size
+                        AND {y} >= leaf.south AND {y} < leaf.south + leaf.size""")
+
+
+def _contenders(cells: DataFrame) -> DataFrame:
+    """Keep the entries that can be the closest to a point in their cell, in the order of their labels.
+
+    After a polygon that holds the whole cell none can. After one that reaches all of it, only a holder can.
+    """
+    firsts = F.expr("""struct(
+        array_min(filter(entries, e -> e.odd AND size(e.outline) = 0).label) AS holder,
+        array_min(filter(entries, e -> e.in_reach).label) AS reacher)""")
+
+    def contending(first: Column) -> Column:
+        def is_beaten(entry: Column) -> Column:
+            holds_nothing = ~entry.odd & (F.size(entry.outline) == 0)
+            return ((entry.label > first.holder) | holds_nothing & (entry.label > first.reacher)).eqNullSafe(True)
+
+        return F.sort_array(F.filter("entries", lambda entry: ~is_beaten(entry)))
+
+    return cells.withColumn("entries", with_value(firsts, contending))
+
+
 def labels_sql(relations: str, at_most: int) -> str:
     """The distinct labels in a result of :meth:`Grid.relate` with a relation as close as ``at_most``."""
     return f"coalesce(array_distinct(filter({relations}, found -> found.relation <= {at_most}).label), array())"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
@@ -33,7 +34,13 @@ class Lookup:
         self.table, self.keys = table if stored else checkpointed(table), list(keys)
         if size is None:
             size = self.table.agg(F.sum(row_bytes(table.schema))).collect()[0][0] or 0
-        self.is_empty, self.is_small = size == 0, size <= BROADCAST_BYTES.get(table.sparkSession)
+        self.size, self.is_empty, self.is_small = size, size == 0, size <= BROADCAST_BYTES.get(table.sparkSession)
+
+    def thinned(self, change: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """The same lookup after a ``change`` to its table that leaves the keys alone and makes no row larger."""
+        changed = copy.copy(self)
+        changed.table = change(self.table)
+        return changed
 
     def join(
         self,

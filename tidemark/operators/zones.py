@@ -36,12 +36,8 @@ class Zones:
         ``like`` them.
         """
         zone = f"CASE best.relation WHEN {HOLDS} THEN 'inside' WHEN {REACHES} THEN 'edge' ELSE 'outside' END"
-        area = f"if(best.relation <= {REACHES}, best.label, NULL)"
-        return (
-            self._grid.relate(points, "around", like=like)
-            .withColumn("best", F.array_min("around"))
-            .selectExpr(*points.columns, f"{area} AS mpa_id", f"{zone} AS proximity_zone")
-        )
+        closest = self._grid.closest(points, "best", like)
+        return closest.selectExpr(*points.columns, "best.label AS mpa_id", f"{zone} AS proximity_zone")
 
     def holders(self, points: DataFrame) -> DataFrame:
         """Add ``holders``, the ids of all areas that each point is inside."""
