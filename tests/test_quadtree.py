@@ -59,6 +59,24 @@ def test_points_on_sides_and_on_the_borders_of_leaves_equal_brute_force(spark, c
     assert tuples(Zones(grid).matches(maze.points), "id", "mpa_id", "is_inside") == maze.matches()
 
 
+def test_only_the_rows_with_a_dense_cell_are_laid_out_again(spark, configure, monkeypatch):
+    configure({CELLS_PER_DEGREE.key: "1", SIDES_PER_CELL.key: "60"})
+    angles, lay_out, rows = np.linspace(0, 2 * np.pi, 50, endpoint=False), PolygonGrid._sides_by_cell, []
+
+    def watched(grid, sides):
+        by_cell = lay_out(grid, sides)
+        rows.append(tuples(by_cell.select("cell_y").distinct()))
+        return by_cell
+
+    monkeypatch.setattr(PolygonGrid, "_sides_by_cell", watched)
+    circle = 0.5 + 0.3 * np.array([np.cos(angles), np.sin(angles)]).T
+    shapes = {"detailed": ring(*circle.tolist()), "tall": box(-1.5, -5.5, 2.5, 5.5)}
+    grid = PolygonGrid(frame(spark, [("north", name, 0, RADIUS, [own]) for name, own in shapes.items()], POLYGONS))
+    assert rows == [[(row,) for row in range(-6, 6)], [(0,)]]
+    classified = Zones(grid).classify(points_at(spark, {"centre": (0.5, 0.5), "rim": (0.85, 0.5)}))
+    assert tuples(classified, "id", "mpa_id") == [("centre", "detailed"), ("rim", "tall")]
+
+
 def test_sides_that_meet_in_one_point_stay_together_in_the_smallest_leaf(spark, configure):
     configure({CELLS_PER_DEGREE.key: "4096", SIDES_PER_CELL.key: "8"})
     hub, rim = (1e-4, 1e-4), [(2e-4, step * 1e-5) for step in range(20)]
