@@ -96,6 +96,14 @@ def test_an_index_that_outgrows_broadcasting_is_bucketed_and_no_micro_batch_shuf
     assert plan.count("Bucketed: true") == plan.count("SortMergeJoin") == plan.count("Exchange") == 2
 
 
+def test_points_of_one_constant_region_do_not_shuffle_a_bucketed_index(spark, as_if_large, warehouse, catalog, capsys):
+    points = spark.range(2).selectExpr("string(id) AS id", "'north' AS region", "id + 0.05D AS lon", "0.5D AS lat")
+    zoned = AreaIndex(warehouse).zones().classify(points)
+    zoned.explain()
+    assert capsys.readouterr().out.count("Bucketed: true") == 2
+    assert tuples(zoned, "id", "region", "proximity_zone") == [("0", "north", "inside"), ("1", "north", "edge")]
+
+
 def test_a_hot_place_is_spread_over_the_buckets_and_all_matches_equal_brute_force(spark, warehouse, configure):
     configure({BROADCAST_BYTES.key: "20000", HOT_KEY_ROWS.key: "30"})
     maze, index = Maze(spark), AreaIndex(warehouse)

@@ -88,13 +88,15 @@ class BucketedLookup(Lookup):
         if how != "left" or not of_hot_keys.is_small:
             return super()._join_salted(facts, table, how, condition)
         first, values = self.table.schema[self.keys[0]], self.table.drop(*self.keys).columns
-        is_cold, own_key = F.isnull("_salt"), F.col(f"_own_{first.name}")
-        scattered = F.hash(own_key, "_salt").cast(first.dataType)
+        is_cold, own_keys = F.isnull("_salt"), {key: F.col(f"_own_{key}") for key in self.keys}
         answered = of_hot_keys.join(facts, "left", condition=condition)
-        answered = answered.withColumnsRenamed({name: f"_own_{name}" for name in (first.name, *values)})
-        routed = answered.withColumn(first.name, F.when(is_cold, own_key).otherwise(scattered))
+        answered = answered.withColumnsRenamed({name: f"_own_{name}" for name in (*self.keys, *values)})
+        # Spark would take a constant key out of the join, whose other keys would then not fit the buckets.
+        routes = {key: F.when(is_cold, own) for key, own in own_keys.items()}
+        scattered = F.hash(*own_keys.values(), "_salt").cast(first.dataType)
+        routed = answered.withColumns(routes | {first.name: routes[first.name].otherwise(scattered)})
         matches = is_cold if condition is None else is_cold & condition
-        found = {name: F.coalesce(f"_own_{name}", name) for name in values} | {first.name: own_key}
+        found = {name: F.coalesce(f"_own_{name}", name) for name in values} | own_keys
         joined = _joined(routed, self.table.hint("merge"), self.keys, "left", matches)
         return joined.withColumns(found).select(*facts.columns, *values)
 
