@@ -1,3 +1,4 @@
+import importlib
 import random
 import re
 from collections import Counter
@@ -96,6 +97,16 @@ def test_a_hot_signature_is_met_in_small_tiles_and_loses_no_match(spark, monkeyp
     assert max(loads)[0] > 500 and max(in_a_tile for _, in_a_tile in loads) < 2 * 32
 
 
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    texts = ["a b c d e\nfirst", "a b c d\nsecond"]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # Every Python function that Spark SQL runs in a task is wrapped by this one first.
+    monkeypatch.setattr(importlib.import_module("pyspark.sql.udf"), "_wrap_function", None)
+    found = queries.dedupe_document_lines(spark, str(tmp_path)).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == by_brute_force(texts, 0.8)
+
+
 def test_the_query_keeps_one_of_two_texts_under_one_id_whatever_their_order(spark, tmp_path):
     rows, results = [(1, "same line\nfirst"), (1, "same line\nsecond")], []
     for name, own in (("forwards", rows), ("backwards", rows[::-1])):
