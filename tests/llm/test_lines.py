@@ -4,15 +4,19 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose
+from tidemark.llm import line_index, queries
 from tidemark.llm import lines as line_dedup
-from tidemark.llm import queries
+from tidemark.llm.documents import keyed
 from tidemark.llm.line_index import sql_index
 from tidemark.llm.line_index_arrow import arrow_index
+from tidemark.llm.line_sets import Bounds, worded_lines
 from tidemark.llm.lines import dedupe_lines, without_repeated_lines
+from tidemark.runtime import written
 
 with_either_index = pytest.mark.parametrize("index", [sql_index, arrow_index])
 
@@ -97,6 +101,22 @@ def test_a_hot_signature_is_met_in_small_tiles_and_loses_no_match(spark, monkeyp
     assert max(loads)[0] > 500 and max(in_a_tile for _, in_a_tile in loads) < 2 * 32
 
 
+def test_the_index_stores_its_hashes_without_dictionaries(spark):
+    texts = [" ".join(f"w{word}" for word in range(30) if word != lacked) for lacked in range(30)]
+    _, postings = sql_index(keyed(documents(spark, texts)), Bounds(4, 5))
+    files = [pq.read_metadata(path).to_dict() for path in postings.inputFiles()]
+    chunks = [chunk for file in files for group in file["row_groups"] for chunk in group["columns"]]
+    assert {"signature", "marks.list.element"} <= {chunk["path_in_schema"] for chunk in chunks}
+    assert not any(chunk["has_dictionary_page"] for chunk in chunks)
+
+
+def test_the_index_leaves_no_slicing_to_the_interpreter(spark):
+    lines, bounds = worded_lines(keyed(documents(spark, ["a b c d e"]))), Bounds(4, 5)
+    prefixes = line_index._prefixes(line_index._sets(written(lines), bounds), bounds)
+    plan = prefixes._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(" in plan and not re.search(r"(aggregate|transform)\(slice\(", plan)
+
+
 def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
     texts = ["a b c d e\nfirst", "a b c d\nsecond"]
     docs = documents(spark, texts)

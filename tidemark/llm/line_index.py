@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.barrier import computed_once
 from tidemark.llm import line_sets
 from tidemark.llm.line_sets import BITMAP, LAST_POSITION, PLACE, RARITY_BUCKETS, Bounds
 from tidemark.operators.skew import task_count
-from tidemark.runtime import written
+from tidemark.runtime import PLAIN_PARQUET, written
 
 # A word's code packs its rank and this many bits of its hash.
 RANK_SHIFT = 56
 
-# A mark packs a prefix word's class, its position and 32 bits of its hash.
-CLASS_SHIFT, POSITION_SHIFT = 44, 32
-WORD_MASK = 2**POSITION_SHIFT - 1
+# A mark packs the low bits of a prefix word's code, which begin with its class, and this many for its position.
+POSITION_BITS = 20
+REACH_MASK = 2**32 - 1
 
 # A word's partners stand right before it. It looks back by the shortest of these that reaches beyond them, or else
 # all the way.
@@ -31,7 +32,8 @@ ENTRIES_PER_TASK = 2**19
 
 def sql_index(docs: DataFrame, bounds: Bounds) -> tuple[DataFrame, DataFrame]:
     """The first lines and their postings. No Python runs on the executors."""
-    prefixes = written(_prefixes(line_sets.first_of_each_set(_sets(line_sets.worded_lines(docs), bounds)), bounds))
+    firsts = line_sets.first_of_each_set(_sets(line_sets.worded_lines(docs), bounds))
+    prefixes = written(_prefixes(firsts, bounds), options=PLAIN_PARQUET)
     return line_sets.index_of(prefixes.where("is_own_size"), _shared_signatures(prefixes, bounds))
 
 
@@ -47,31 +49,29 @@ def _sets(lines: DataFrame, bounds: Bounds) -> DataFrame:
         rank = F.shiftleft(rank_of[word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1).cast("long"))], RANK_SHIFT)
         return F.coalesce(rank.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - RANK_SHIFT)), F.lit(0).cast("long"))
 
-    # The hashes are a column of their own, since whatever feeds a lambda directly is interpreted instead of compiled.
+    # Hashes and bands get columns of their own: whatever feeds a lambda directly is interpreted instead of compiled.
     hashes = F.array_except(F.transform(words, lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
 
     # Each part of the bitmap stands for a band of ranks, so it is made from one slice of the words. Sorting fences
     # in among them tells where the slices end.
     fences = [f"{(rank << RANK_SHIFT) - len(BITMAP) + number}L" for number, rank in enumerate(bands)]
-    ends = [f"int(array_position(fenced, {fence})) - {number + 1}" for number, fence in enumerate(fences)]
-    own_bit = "shiftleft(1L, int(word & 63))"
-    bits = (
-        f"aggregate(slice(words, ends[{n}] + 1, ends[{n + 1}] - ends[{n}]), 0L, (bits, word) -> bits ^ {own_bit})"
-        for n in range(len(BITMAP))
-    )
+    fenced = F.sort_array(F.concat(F.transform("hashes", ranked), F.array(*map(F.expr, fences))))
+    ends = [f"int(array_position(fenced, {fence}))" for fence in fences]
+    slices = {f"band_{n}": f"slice(fenced, ends[{n}] + 1, ends[{n + 1}] - ends[{n}] - 1)" for n in range(len(BITMAP))}
+    flip = "(bits, word) -> bits ^ shiftleft(1L, int(word & 63))"
     longest_prefix = f"{bounds.spare('size')} + {bounds.classes(bounds.longest('size'))} + 1"
     return (
         lines.select(*PLACE, hashes.alias("hashes"))
-        .select(*PLACE, F.size("hashes").alias("size"), F.sort_array(F.transform("hashes", ranked)).alias("words"))
-        .withColumn("fenced", F.expr(f"sort_array(words || array({', '.join(fences)}))"))
-        .withColumn("ends", F.expr(f"array(0, {', '.join(ends)}, size)"))
+        .select(*PLACE, F.size("hashes").alias("size"), fenced.alias("fenced"))
+        .withColumn("ends", F.expr(f"array(0, {', '.join(ends)}, size(fenced) + 1)"))
+        .withColumns({band: F.expr(part) for band, part in slices.items()})
         .selectExpr(
             *PLACE,
             "size",
-            "xxhash64(words) AS digest",
-            "xxhash64(1, words) AS second_digest",
-            *(f"{part} AS {name}" for part, name in zip(bits, BITMAP)),
-            f"slice(words, 1, int({longest_prefix})) AS rarest",
+            "xxhash64(fenced) AS digest",
+            "xxhash64(1, fenced) AS second_digest",
+            *(f"aggregate({band}, 0L, {flip}) AS {name}" for band, name in zip(slices, BITMAP)),
+            f"slice(concat({', '.join(slices)}), 1, int({longest_prefix})) AS rarest",
         )
     )
 
@@ -83,13 +83,15 @@ def _prefixes(firsts: DataFrame, bounds: Bounds) -> DataFrame:
     either line has no more words than these and those that the other lacks.
     """
     own, of_longest = bounds.classes("size"), bounds.classes(bounds.longest("size"))
-    lacking = f"if(classes = {own}, {bounds.spare('size')}, size - {bounds.overlap('size', 'size')})"
-    mark = f"""
-        shiftleft(shiftright(word, 28) & (classes - 1), {CLASS_SHIFT})
-        | shiftleft(bigint(least(position, {LAST_POSITION})), {POSITION_SHIFT}) | (word & {WORD_MASK})"""
-    marks = f"transform(slice(rarest, 1, int({lacking} + classes + 1)), (word, position) -> coalesce({mark}, 0L))"
-    copies = firsts.withColumn("classes", F.expr(f"explode(array_distinct(array({own}, {of_longest})))"))
-    return copies.selectExpr("* EXCEPT (rarest)", f"classes = {own} AS is_own_size", f"sort_array({marks}) AS marks")
+    lacking = f"if(is_own_size, {bounds.spare('size')}, size - {bounds.overlap('size', 'size')})"
+    mark = f"coalesce(shiftleft(word, {POSITION_BITS}) | if(position < {LAST_POSITION}, position, {LAST_POSITION}), 0L)"
+    return (
+        firsts.selectExpr("*", f"posexplode(array_distinct(array({own}, {of_longest}))) AS (copy, classes)")
+        .withColumn("is_own_size", F.expr("copy = 0"))
+        .withColumn("prefix", computed_once(F.expr(f"slice(rarest, 1, int({lacking} + classes + 1))")))
+        .withColumn("marks", F.expr(f"sort_array(transform(prefix, (word, position) -> {mark}))"))
+        .drop("rarest", "copy", "prefix")
+    )
 
 
 def _entries(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
@@ -100,20 +102,20 @@ def _entries(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
     """
 
     def is_partner(steps_back: int) -> str:
-        return f"shiftright(mark ^ get(marks, number - {steps_back}), {CLASS_SHIFT}) <=> 0"
+        return f"((mark ^ get(marks, number - {steps_back})) & class_mask) <=> 0"
 
     look_backs = " ".join(f"WHEN NOT {is_partner(steps + 1)} THEN least({steps}, number)" for steps in LOOK_BACKS)
-    own, other = f"mark & {WORD_MASK}", f"partner & {WORD_MASK}"
-    pair = f"xxhash64(classes, least({own}, {other}), greatest({own}, {other}))"
-    lacked = f"greatest((shiftright(mark, {POSITION_SHIFT}) & {LAST_POSITION}) - classes, 0)"
+    pair = f"xxhash64(mark & {-(2**POSITION_BITS)} | classes, shiftright(partner, {POSITION_BITS}))"
+    lacked = f"greatest(mark & {LAST_POSITION}, partner & {LAST_POSITION}, classes) - classes"
+    limits = f"shiftleft(bigint(size), 32) | greatest({bounds.reach('size', f'({lacked})')}, 0)"
     return (
-        prefixes.selectExpr("*", "posexplode(marks) AS (number, mark)")
+        prefixes.withColumn("class_mask", F.expr("~shiftrightunsigned(-1L, bit_count(classes - 1))"))
+        .selectExpr("*", "posexplode(marks) AS (number, mark)")
         .where(is_partner(1))
         .withColumn("back", F.expr(f"CASE {look_backs} ELSE number END"))
-        .withColumn("limits", F.expr(f"shiftleft(bigint(size), 32) | greatest({bounds.reach('size', lacked)}, 0)"))
         .withColumn("partner", F.expr("explode(slice(marks, number - back + 1, back))"))
-        .where(f"shiftright(mark ^ partner, {CLASS_SHIFT}) = 0")
-        .selectExpr("nvl(line_id, 0) AS line_id", f"{pair} AS signature", "nvl(limits, 0) AS limits")
+        .where("((mark ^ partner) & class_mask) = 0")
+        .selectExpr("nvl(line_id, 0) AS line_id", f"{pair} AS signature", f"nvl({limits}, 0) AS limits")
     )
 
 
@@ -134,7 +136,7 @@ def _shared_signatures(prefixes: DataFrame, bounds: Bounds) -> DataFrame:
     key = F.col("signature").bitwiseXOR(F.when(is_crowded, F.xxhash64("line_id")).otherwise(0))
     entries = _entries(prefixes, bounds).repartition(tasks, key).withColumn("key", key)
     others = entries.selectExpr("key AS other_key", "line_id AS other_id", "limits AS other").hint("shuffle_hash")
-    fit = f"shiftright(limits, 32) <= (other & {WORD_MASK}) AND shiftright(other, 32) <= (limits & {WORD_MASK})"
+    fit = f"shiftright(limits, 32) <= (other & {REACH_MASK}) AND shiftright(other, 32) <= (limits & {REACH_MASK})"
     is_shared = F.expr("key = other_key") & (is_crowded | F.expr(f"line_id != other_id AND {fit}"))
     shared = entries.join(others, is_shared, "left_semi")
-    return shared.selectExpr("line_id", "signature", f"limits & {WORD_MASK} AS reach")
+    return shared.selectExpr("line_id", "signature", f"limits & {REACH_MASK} AS reach")

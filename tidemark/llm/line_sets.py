@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.documents import KEY
-from tidemark.runtime import written
+from tidemark.runtime import PLAIN_PARQUET, written
 
 PLACE = [*KEY, "line_no"]
 BITMAP = [f"bits_{part}" for part in range(6)]
@@ -78,7 +78,9 @@ def has_words(line: Column) -> Column:
 def words_of(line: Column) -> Column:
     """The words, and an empty string wherever two gaps meet. This is much faster than splitting at a pattern."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)), " ")
+    # Spark searches bytes faster than text.
+    has_tab, has_return = (F.contains(line.cast("binary"), F.lit(gap)) for gap in (b"\t", b"\r"))
+    return F.split(F.lower(F.when(has_tab | has_return, spaced).otherwise(line)), " ")
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
@@ -115,4 +117,5 @@ def first_of_each_set(sets: DataFrame) -> DataFrame:
 
 def index_of(firsts: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The index, from the first lines and those of their (``line_id``, ``signature``, ``reach``) that may matter."""
-    return firsts.select(PLACE), written(shared).join(firsts, "line_id").select("signature", *DETAILS)
+    postings = written(shared, options=PLAIN_PARQUET).join(firsts, "line_id")
+    return firsts.select(PLACE), postings.select("signature", *DETAILS)

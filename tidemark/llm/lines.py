@@ -26,7 +26,7 @@ from tidemark.llm.documents import KEY, keyed
 from tidemark.llm.line_index import sql_index
 from tidemark.llm.line_sets import BITMAP, PLACE, Bounds, LineIndex, has_words, words_of
 from tidemark.operators.skew import Lookup, spread, top_per_group
-from tidemark.runtime import written
+from tidemark.runtime import PLAIN_PARQUET, written
 
 OTHER_PLACE = [f"other_{name}" for name in PLACE]
 
@@ -61,7 +61,9 @@ def _cleaned(docs: DataFrame, threshold: float, index: LineIndex) -> DataFrame:
         raise ValueError("The threshold must be above 0.5 and at most 1.")
     docs, bounds = keyed(docs), Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     firsts, postings = index(docs, bounds)
-    kept = Lookup(_later_matches(docs, written(postings), bounds), PLACE).join(firsts, "left_anti")
+    matches = _later_matches(docs, written(postings, options=PLAIN_PARQUET), bounds)
+    # A task holds hardly two lines of one document, so lists made before the shuffle would save nothing.
+    kept = Lookup(matches, PLACE).join(firsts, "left_anti").repartition(*KEY)
     by_document = Lookup(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")), KEY)
 
     lines, removed = F.col("lines"), F.col("removed_lines")
